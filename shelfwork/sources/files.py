@@ -1,0 +1,42 @@
+"""Small metadata files on any filesystem that Spark can reach."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop filesystem that holds `path`, and the path in its terms."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    filesystem, location = locate(spark, path)
+    return filesystem.exists(location)
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small UTF-8 file."""
+    filesystem, location = locate(spark, path)
+    stream = filesystem.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def publish_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a new file appear complete or not at all; an existing one is never replaced."""
+    filesystem, target = locate(spark, path)
+    draft = target.suffix(f".{uuid.uuid4().hex}.draft")
+    stream = filesystem.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if filesystem.exists(target) or not filesystem.rename(draft, target):
+        raise FileExistsError(f"{path} was written by someone else")
