@@ -14,3 +14,17 @@ def as_column(column: Column | str) -> Column:
 def named(**expressions: str) -> list[Column]:
     """SQL expressions as columns called by their keyword: `agg(*named(copies="count(*)"))`."""
     return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+
+
+def evaluated_once(**columns: Column) -> Column:
+    """Select costly columns so that later filters use their values instead of computing them anew.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it. It cannot
+    push one below the expansion of an array, even an array with one element.
+    """
+    return F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items()))))
+
+
+def set_fingerprint(column: str) -> str:
+    """An SQL aggregate that tells sets of distinct values apart by 128 bits, without listing them."""
+    return f"struct(bit_xor(xxhash64(0, {column})), bit_xor(xxhash64(1, {column})))"

@@ -23,7 +23,7 @@ from shelfwork.operators.outcomes import stack
 from shelfwork.scratch import materialize
 
 # Bits against a match: for each edit, and for each word in which both names have their own way.
-_PER_EDIT = 4
+_PER_EDIT = 2
 _PER_CONFLICT = 16
 # Bits by which a match must beat the odds of picking one name among all by chance.
 _MARGIN = 2
@@ -123,10 +123,11 @@ def _name_evidence(pairs: DataFrame, forms: DataFrame, everyone: int) -> DataFra
     against = compared.selectExpr(
         "a", "b", f"-if(is_typo, {_PER_EDIT}D * distance, {_PER_CONFLICT}D * conflicts) AS bits"
     )
+    # Given that one name has a word, only the other names with it can agree by chance.
     rarity = (
         forms.selectExpr("explode(split(form, ' ')) AS word")
         .groupBy("word")
-        .agg(*named(bits=f"log2({everyone} / count(*))"))
+        .agg(*named(bits=f"log2({everyone} / greatest(count(*) - 1, 1))"))
     )
     words = compared.selectExpr(
         "a", "b", "shared", "explode(if(is_typo, concat(shared, only_a, only_b), shared)) AS word"

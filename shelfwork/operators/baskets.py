@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.functions.columns import named
+from shelfwork.functions.columns import named, set_fingerprint
 from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
 from shelfwork.operators.numbering import top_k
 from shelfwork.operators.outcomes import stack
@@ -72,10 +72,8 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, top: int) -> DataFrame:
     Among the books of a kind that share nothing else with a book, the lowest ids win every tie, so
     only those can be new to its list.
     """
-    # Two independent hashes of the set of orders tell kinds apart without collecting the set.
-    fingerprint = "struct(bit_xor(xxhash64(invoiceid)), bit_xor(xxhash64(invoiceid, 1)))"
     books = bulk.groupBy("book_id").agg(
-        *named(fingerprint=fingerprint, largest="max(struct(size, invoiceid))")
+        *named(fingerprint=set_fingerprint("invoiceid"), largest="max(struct(size, invoiceid))")
     )
     lowest = books.groupBy("fingerprint").agg(*named(kind="min(book_id)"))
     books = materialize(skew_join(books, lowest, "fingerprint").drop("fingerprint"))

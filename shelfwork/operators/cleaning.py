@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions import parsing
+from shelfwork.functions.columns import evaluated_once
 from shelfwork.functions.spelling import CATALOG_RULES, Rule, SpellingRules, standardize
 from shelfwork.operators.outcomes import first_that_applies
 
@@ -115,10 +116,11 @@ def clean_sales(sales_raw: DataFrame) -> DataFrame:
         bad_user_id="raw.user_id IS NOT NULL AND user_id IS NULL",
         bad_date="raw.sale_date IS NOT NULL AND sale_date IS NULL",
     )
-    return sales_raw.select(
-        parsing.parse_id("invoiceid").alias("invoiceid"),
-        parsing.parse_id("user_id").alias("user_id"),
-        F.expr("rtrim(isbn) AS isbn"),
-        parsing.parse_date("sale_date").alias("sale_date"),
-        F.expr("struct(invoiceid, user_id, isbn, sale_date) AS raw"),
-    ).selectExpr("*", f"{reason} AS reason")
+    typed = evaluated_once(
+        invoiceid=parsing.parse_id("invoiceid"),
+        user_id=parsing.parse_id("user_id"),
+        isbn=F.rtrim("isbn"),
+        sale_date=parsing.parse_date("sale_date"),
+    )
+    raw = F.expr("struct(invoiceid, user_id, isbn, sale_date) AS raw")
+    return sales_raw.select(typed, raw).selectExpr("*", f"{reason} AS reason")

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork import sizing
+from shelfwork.scratch import materialize
 
 _SAMPLE_BYTES = 256 << 20
 _SMALLEST_SAMPLE = 1e-5
@@ -66,21 +67,28 @@ def skew_join(
     hot = hot or HotKeys(left, on)
     if not hot.can_matter or sizing.is_broadcastable(right) or not hot.tiles:
         return left.join(right, on, how)
-    left, right = _cut_into_tiles(left, right, on, hot.tiles)
-    return left.join(right, [*on, "_tile"], how).drop("_tile")
+    return _join_in_tiles(left, right, on, how, hot.tiles)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
-    """Inner join in which a key may have many rows on both sides, balanced by its output."""
+    """Inner join in which a key may have many rows on both sides, balanced by its output.
+
+    Even small inputs can multiply, so they are not exempt. If the right side is measurably small it
+    goes to every task instead, and the left rows are dealt out whatever their key.
+    """
     on = _as_list(on)
-    if not (sizing.is_small(left) and sizing.is_small(right)):
-        if tiles := _output_tiles(left, right, on):
-            left, right = _cut_into_tiles(left, right, on, tiles)
-            on = [*on, "_tile"]
-    # A fixed count keeps Spark from merging partitions that are small only before the join.
     partitions = sizing.shuffle_partitions(left.sparkSession)
-    left, right = (side.repartition(partitions, *on) for side in (left, right))
-    return left.join(right, on).drop("_tile")
+    fits = sizing.is_broadcastable(right)
+    if not fits and sizing.is_small(right):
+        right = materialize(right)
+        fits = sizing.is_broadcastable(right)
+    if fits:
+        dealt = left.repartition(partitions, *left.columns) if sizing.is_small(left) else left
+        return dealt.join(F.broadcast(right), on)
+    if tiles := _output_tiles(left, right, on):
+        return _join_in_tiles(left, right, on, "inner", tiles)
+    # A fixed count keeps Spark from merging partitions that are small only before the join.
+    return left.repartition(partitions, *on).join(right.repartition(partitions, *on), on)
 
 
 def salted_lookup(
@@ -137,12 +145,17 @@ def _heavy_keys(work: DataFrame) -> list[tuple[int, int, float]]:
     ]
 
 
-def _cut_into_tiles(
-    left: DataFrame, right: DataFrame, on: list[str], tiles: Tiles
-) -> tuple[DataFrame, DataFrame]:
-    """Give each left row one row of its key's grid of tiles, and each right row one column."""
+def _join_in_tiles(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, tiles: Tiles
+) -> DataFrame:
+    """Give each left row one row of its key's grid of tiles, and each right row one column.
+
+    A key's tiles go to consecutive partitions, so they cannot pile up by chance.
+    """
+    spark = left.sparkSession
+    partitions = sizing.shuffle_partitions(spark)
     heights, widths = zip(*tiles.values(), strict=True)
-    grids = left.sparkSession.createDataFrame(
+    grids = spark.createDataFrame(
         pa.table({"_key": list(tiles), "_height": heights, "_width": widths})
     )
     key = _key_hash(left, on)
@@ -159,12 +172,18 @@ def _cut_into_tiles(
                 f"pmod(_draw, {dealt_over}) AS _own",
                 f"explode(sequence(0, {copied_over} - 1)) AS _copy",
             )
-            .select(*side.columns, F.expr(f"{tile} AS _tile"))
+            .select(
+                *side.columns,
+                F.expr(f"{tile} AS _tile"),
+                F.expr(f"CAST(pmod(_key % {partitions} + {tile}, {partitions}) AS int) AS _place"),
+            )
+            .repartitionById(partitions, "_place")
         )
 
     return (
-        cut(left, "_height", "_width", "_own * _width + _copy"),
-        cut(right, "_width", "_height", "_copy * _width + _own"),
+        cut(left, "_height", "_width", "_own * _width + _copy")
+        .join(cut(right, "_width", "_height", "_copy * _width + _own"), [*on, "_tile", "_place"], how)
+        .drop("_tile", "_place")
     )
 
 

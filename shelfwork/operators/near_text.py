@@ -1,7 +1,9 @@
 """All pairs of texts within two edits of each other, found without comparing all pairs.
 
-Each text gets signatures that any text near it is bound to share, and only texts that share one
-are compared. No pair is missed.
+A text is cut into five pieces, of which two edits can touch only two. The other three make a
+signature, and only texts that share a signature are compared. Where very many do, as when names
+share a long beginning, they are told apart by what is left after deleting up to two characters.
+Near texts agree in one of those remainders too, so no pair is missed either way.
 """
 
 from __future__ import annotations
@@ -11,47 +13,46 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from shelfwork import sizing
-from shelfwork.operators.joins import fan_out_join
+from shelfwork.functions.columns import named
+from shelfwork.operators.joins import fan_out_join, skew_join
+from shelfwork.scratch import materialize
 
 MAX_DISTANCE = 2
 
-# A short text has a signature for every way to delete up to two characters. Those are very
-# selective, but their number grows with the square of the length. A long text is cut into pieces
-# instead, and has a signature for every way to leave out two of them.
-_LONGEST_SHORT = 48
-_PIECES = 6
+_PIECES = 5
 # By how much two edits can lengthen two pieces without shortening the whole text.
 _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
 
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """From one column of distinct texts: `first` < `second`, at a `distance` of 1 or 2 edits."""
-    partitions = sizing.shuffle_partitions(texts.sparkSession)
-    texts = texts.toDF("text").repartition(partitions, "text")
-    short = _deletion_signatures(texts.where(f"length(text) <= {_LONGEST_SHORT}"))
-    long = texts.where(f"length(text) > {_LONGEST_SHORT - MAX_DISTANCE}")
-    offered = short.union(_piece_signatures(long, _GROWTHS[:1]))
-    sought = short.union(_piece_signatures(long, _GROWTHS))
-    return (
-        fan_out_join(offered, sought.toDF("other", "signature"), "signature")
-        .where("text != other")
-        .selectExpr("least(text, other) AS first", "greatest(text, other) AS second")
-        .distinct()
-        .selectExpr("*", f"levenshtein(first, second, {MAX_DISTANCE}) AS distance")
-        .where("distance > 0")
+    texts = texts.toDF("text").repartition(sizing.shuffle_partitions(texts.sparkSession), "text")
+    offered, sought = _piece_signatures(texts, _GROWTHS[:1]), _piece_signatures(texts, _GROWTHS)
+    # A signature is crowded once comparing its texts costs more than listing their remainders.
+    crowded = (
+        offered.groupBy("signature")
+        .agg(*named(is_crowded="count(*) > 16 + pow(max(length(text)), 2) / 2"))
+        .where("is_crowded")
     )
+    if crowded.isEmpty():
+        return _compare(offered, sought).distinct()
+    crowded = materialize(crowded)
+    crowd = skew_join(sought, crowded, "signature", "left_semi").select("text").distinct()
+    remainders = _remainder_signatures(materialize(crowd))
+    uncrowded = skew_join(offered, crowded, "signature", "left_anti")
+    return _compare(uncrowded, sought).union(_compare(remainders, remainders)).distinct()
 
 
-def _deletion_signatures(texts: DataFrame) -> DataFrame:
-    # Position 0 deletes nothing.
-    def without(text: str, position: str) -> str:
-        return f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))"
-
+def _compare(offered: DataFrame, sought: DataFrame) -> DataFrame:
     return (
-        texts.selectExpr("text", "explode(sequence(0, length(text))) AS i")
-        .selectExpr("text", "i", f"{without('text', 'i')} AS shorter")
-        .selectExpr("text", "shorter", "explode(sequence(0, greatest(i - 1, 0))) AS j")
-        .selectExpr("text", f"xxhash64({without('shorter', 'j')}) AS signature")
+        fan_out_join(sought, offered.withColumnRenamed("text", "other"), "signature")
+        .where("text != other")
+        .selectExpr(
+            "least(text, other) AS first",
+            "greatest(text, other) AS second",
+            f"levenshtein(text, other, {MAX_DISTANCE}) AS distance",
+        )
+        .where("distance > 0")
     )
 
 
@@ -61,6 +62,8 @@ def _piece_signatures(texts: DataFrame, growths: tuple[tuple[int, int], ...]) ->
         f"({i}, {j}, {grow_i}, {grow_j})"
         for i, j in combinations(range(_PIECES), 2)
         for grow_i, grow_j in growths
+        # Of two neighbouring pieces only the total growth shows.
+        if j > i + 1 or grow_j == 0
     )
 
     def edge(piece: str) -> str:
@@ -74,3 +77,18 @@ def _piece_signatures(texts: DataFrame, growths: tuple[tuple[int, int], ...]) ->
         .selectExpr("*", "length(text) - grow_i - grow_j AS original")
         .selectExpr("text", f"xxhash64(original, i, j, {before}, {between}, {after}) AS signature")
     )
+
+
+def _remainder_signatures(texts: DataFrame) -> DataFrame:
+    """What is left of a text without characters i and j, where position 0 deletes nothing."""
+
+    def without(text: str, position: str) -> str:
+        return f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))"
+
+    return (
+        texts.repartition(sizing.shuffle_partitions(texts.sparkSession), "text")
+        .selectExpr("text", "explode(sequence(0, length(text))) AS i")
+        .selectExpr("text", "i", f"{without('text', 'i')} AS shorter")
+        .selectExpr("text", "shorter", "explode(sequence(0, greatest(i - 1, 0))) AS j")
+        .selectExpr("text", f"xxhash64({without('shorter', 'j')}) AS signature")
+    )

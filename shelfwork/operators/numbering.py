@@ -14,6 +14,7 @@ from shelfwork.scratch import materialize
 
 # monotonically_increasing_id() is documented to count a partition's rows in its low 33 bits.
 _ROW_BITS = 33
+_BLOCK_ROWS = 100_000
 
 Order = Sequence[Column | str]
 
@@ -28,12 +29,14 @@ def assign_ids(
     written out, so the numbers cannot change between uses or when an executor is lost.
     """
     order = ["_skipped", *order_by]
+    # Equal rows compress so well that Spark, left to choose, would merge their ranges again.
+    ranges = [] if sizing.is_small(rows) else [sizing.shuffle_partitions(rows.sparkSession)]
     ranged = materialize(
         rows.selectExpr(
             "*", f"({where or 'true'}) IS NOT TRUE AS _skipped", "spark_partition_id() AS _origin"
         )
         # The origin lets a long run of equal rows be cut into several ranges.
-        .repartitionByRange(*order, "_origin")
+        .repartitionByRange(*ranges, *order, "_origin")
         .sortWithinPartitions(*order)
         .selectExpr("* EXCEPT (_origin)", "monotonically_increasing_id() AS _slot")
     )
@@ -61,6 +64,32 @@ def rank_within(rows: DataFrame, group: Sequence[str], order_by: Order, name: st
     )
 
 
+def total_before(
+    rows: DataFrame, group: Sequence[str], order_by: Order, amount: str, name: str
+) -> DataFrame:
+    """Give each row the sum of `amount` over the earlier rows of its group, which has no nulls.
+
+    A large group is summed in blocks of rows, and then over the blocks' totals.
+    """
+
+    def running(over: Sequence[str], order: Order) -> Column:
+        earlier = Window.partitionBy(*over).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return F.sum(amount).over(earlier) - F.col(amount)
+
+    if sizing.is_small(rows):
+        return rows.withColumn(name, running(group, order_by))
+    block = [*group, "_block"]
+    placed = rank_within(rows, group, order_by, "_place")
+    placed = placed.selectExpr("*", f"_place DIV {_BLOCK_ROWS} AS _block")
+    offsets = (
+        placed.groupBy(*block)
+        .agg(F.sum(amount).alias(amount))
+        .select(*block, running(group, ["_block"]).alias("_offset"))
+    )
+    total = running(block, ["_place"]) + F.col("_offset")
+    return placed.join(offsets, block).select(*rows.columns, total.alias(name))
+
+
 def top_k(rows: DataFrame, group: Sequence[str], order_by: Order, k: int) -> DataFrame:
     """The first `k` rows of each group, numbered in `pos`.
 

@@ -1,122 +1,49 @@
-"""Recommending books through shared authorship."""
+"""Recommending the other books of a book's authors."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
-from shelfwork.operators.authorship import credits_of
-from shelfwork.operators.baskets import books_held
-from shelfwork.operators.joins import fan_out_join, skew_join
-from shelfwork.operators.numbering import list_heads, rank_within, top_k
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
+from shelfwork.operators.numbering import rank_within, total_before
 from shelfwork.operators.scores import books_with_score
 from shelfwork.scratch import materialize
 
 
 def same_author_books(seeds: DataFrame, book_authors: DataFrame, books: DataFrame) -> DataFrame:
     """Each seed row with every distinct author `name` and `title` by the authors of its `book_id`."""
-    return fan_out_join(seeds, _shelves(seeds, book_authors, books), "book_id").drop("book_id")
+    authors, titles = _authors_and_titles(seeds, book_authors, books)
+    suggested = fan_out_join(fan_out_join(seeds, authors, "book_id"), titles, "name")
+    return suggested.selectExpr(*seeds.drop("book_id").columns, "name", "title")
 
 
 def suggest(scores: DataFrame, book_authors: DataFrame, books: DataFrame, score: int) -> DataFrame:
-    """For every record with that score, its authors' titles, sorted by `seed_seq` and `pos`."""
+    """For every record with that score, its authors' titles, sorted by `seed_seq` and `pos`.
+
+    A title's position is its place among its author's titles, plus the titles of the seed's earlier
+    authors. Both are known before the lists are multiplied out.
+    """
     seeds = books_with_score(scores, score).withColumnRenamed("seq", "seed_seq")
-    shelves = rank_within(_shelves(seeds, book_authors, books), ["book_id"], ["name", "title"], "pos")
+    authors, titles = _authors_and_titles(seeds, book_authors, books)
+    titles = materialize(rank_within(titles, ["name"], ["title"], "place"))
+    authors = skew_join(authors, titles.groupBy("name").agg(*named(titles="count(*)")), "name")
+    authors = total_before(authors, ["book_id"], ["name"], "titles", "earlier")
     return (
-        fan_out_join(seeds, shelves, "book_id")
-        .selectExpr("seed_seq", "CAST(pos AS int) AS pos", "name", "title")
+        fan_out_join(fan_out_join(authors, seeds, "book_id"), titles, "name")
+        .selectExpr("seed_seq", "CAST(earlier + place AS int) AS pos", "name", "title")
         .orderBy("seed_seq", "pos")
     )
 
 
-def suggest_for_buyers(
-    sales: DataFrame,
-    editions: DataFrame,
-    book_authors: DataFrame,
-    books: DataFrame,
-    scores: DataFrame,
-    top: int = 5,
-) -> DataFrame:
-    """Each buyer's `top` unowned books by authors they own: best scored, then most shared authors.
-
-    The result is exact, yet no buyer is paired with all the books of a prolific author. A book that
-    is sure to rank behind `top` unowned books of the same author cannot make the list, so each
-    author's list is read only that deep: `top` plus what the buyer owns of it.
-    """
-    credits = credits_of(book_authors)
-    lists = materialize(_author_lists(credits, books, scores))
-    owned = materialize(books_held(sales, editions, "user_id"))
-    followed = materialize(
-        fan_out_join(owned, credits, "book_id")
-        .groupBy("user_id", "author_name")
-        .agg(*named(depth=f"count(*) + {int(top)}"))
-    )
-    reached = list_heads(followed, lists, ["author_name"])
-    candidates = (
-        stack([reached, owned.selectExpr("*", "true AS is_owned")])
-        .groupBy("user_id", "book_id")
-        .agg(
-            *named(
-                owned="count(is_owned)",
-                best_score="max(best_score)",
-                lead="max(lead)",
-                others="count_if(author_name != lead)",
-            )
-        )
-        .where("owned = 0")
-    )
-    # A book may lie too deep in its lead author's list to have been reached through it.
-    leads = followed.selectExpr("user_id", "author_name AS lead", "1 AS follows_lead")
-    candidates = candidates.join(leads, ["user_id", "lead"], "left").selectExpr(
-        "user_id", "book_id", "best_score", "others + coalesce(follows_lead, 0) AS shared_authors"
-    )
-    order = [F.desc_nulls_last("best_score"), F.desc("shared_authors"), "book_id"]
-    best = top_k(candidates, ["user_id"], order, top)
-    return skew_join(best, books.selectExpr("id AS book_id", "title"), "book_id").selectExpr(
-        "user_id", "pos", "book_id", "title", "best_score", "shared_authors"
-    )
-
-
-def _shelves(seeds: DataFrame, book_authors: DataFrame, books: DataFrame) -> DataFrame:
-    """The distinct `name` and `title` for each seed book, expanded once however often it is one."""
-    credits = book_authors.selectExpr("book_id", "author_name AS name").dropna()
-    authors = skew_join(credits, seeds.select("book_id").distinct(), "book_id").distinct()
-    titles = skew_join(credits, books.selectExpr("id AS book_id", "title"), "book_id")
-    return fan_out_join(authors, titles.select("name", "title").distinct(), "name")
-
-
-def _author_lists(credits: DataFrame, books: DataFrame, scores: DataFrame) -> DataFrame:
-    """Each author's books with the best `rank` that they can reach for a buyer of that author.
-
-    A book's `lead` is its most prolific author. If the lead is the only author that a buyer shares
-    with it, the book stands where score and id put it. Through any other author it may overtake
-    books of the same score, except those by the same authors with a lower id.
-    """
-    best_scores = scores.groupBy("book_id").agg(*named(best_score="max(score)"))
-    output = credits.groupBy("author_name").agg(*named(written="count(*)"))
-    about_books = (
-        skew_join(credits, output, "author_name")
-        .groupBy("book_id")
-        .agg(
-            *named(
-                lead="max_by(author_name, struct(written, author_name))",
-                team="bit_xor(xxhash64(author_name))",
-            )
-        )
-        .join(books.selectExpr("id AS book_id"), "book_id")
-        .join(best_scores, "book_id", "left")
-    )
-    entries = materialize(skew_join(credits, about_books, "book_id"))
-    order = [F.desc_nulls_last("best_score"), "book_id"]
-    entries = rank_within(entries, ["author_name"], order, "place")
-    entries = rank_within(entries, ["author_name", "best_score"], ["book_id"], "in_score")
-    entries = rank_within(entries, ["author_name", "best_score", "team"], ["book_id"], "in_team")
-    return entries.selectExpr(
-        "author_name",
-        "book_id",
-        "best_score",
-        "lead",
-        "if(author_name = lead, place, place - in_score + in_team) AS rank",
+def _authors_and_titles(
+    seeds: DataFrame, book_authors: DataFrame, books: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Each seed's `book_id` with its authors' `name`, and each of those with their `title`s."""
+    credits = book_authors.selectExpr("book_id", "author_name AS name").where("name IS NOT NULL")
+    authors = skew_join(credits, seeds.select("book_id").distinct(), "book_id", "left_semi")
+    written = skew_join(credits, authors.select("name").distinct(), "name", "left_semi")
+    titles = skew_join(
+        written, books.selectExpr("id AS book_id", "title"), "book_id", hot=HotKeys(credits, "book_id")
     )
+    return authors.distinct(), titles.select("name", "title").distinct()

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork.operators import suggestions
+from shelfwork.operators import buyer_suggestions, suggestions
 from shelfwork.operators.authorship import walk_from
 from shelfwork.operators.scores import books_with_score, require_score
 from shelfwork.plans.scoring.scores import BY_SCORE
@@ -46,7 +46,7 @@ def same_author_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_for_buyers(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """For every buyer, the best-scored books that they lack by authors whom they have bought."""
     store = Store(spark, data_dir)
-    return suggestions.suggest_for_buyers(
+    return buyer_suggestions.suggest_for_buyers(
         store.sales, store.editions, store.book_authors, store.books, store.scores, top
     )
 

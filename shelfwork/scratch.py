@@ -8,11 +8,19 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.sources import files
 
+_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may leave it unset."""
@@ -35,7 +43,33 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once and read them back. The files go when the application ends."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    rows.write.parquet(folder)
     filesystem, path = files.locate(spark, folder)
+    rows.write.parquet(folder)
     filesystem.deleteOnExit(path)
+    if (made := _made_in_block.get()) is not None:
+        made.append((filesystem, path))
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def side_by_side(*steps: Callable[[], Any]) -> list:
+    """Run steps that do not depend on each other at once, so that neither leaves the cluster idle."""
+    spark = SparkSession.active()
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
+        ]
+    return [step.result() for step in running]
+
+
+@contextmanager
+def discarding_steps() -> Iterator[None]:
+    """Remove what the block materializes when it ends, for applications that never do."""
+    made: list = []
+    token = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(token)
+        for filesystem, path in made:
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)

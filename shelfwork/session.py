@@ -12,7 +12,6 @@ from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -30,8 +29,10 @@ def build_session(
     app_name: str = "shelfwork", settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. `settings` and anything given to spark-submit win over the defaults."""
-    SparkContext._ensure_initialized()
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
+    chosen = list((settings or {}).items())
+    # What spark-submit was given shows only once the JVM is up, which needs its memory settings.
+    SparkContext._ensure_initialized(conf=SparkConf().setAll(chosen))
+    conf = SparkConf().setAppName(app_name).setAll(chosen)
     for key, value in DEFAULT_SETTINGS.items():
         conf.setIfMissing(key, value)
     return SparkSession.builder.config(conf=conf).getOrCreate()

@@ -10,7 +10,7 @@ from shelfwork.schemas import RAW_COLUMNS
 
 FIELDS = RAW_COLUMNS["sales_raw"]
 
-_RECORD = rf"\A[ \t]*({ID})[ \t]+({ID})[ \t]+([^ \t]+)[ \t]+({YEAR_FIRST_DATE})[ \t]*\z"
+_RECORD = rf"\A[ \t]*{ID}[ \t]+{ID}[ \t]+[^ \t]+[ \t]+{YEAR_FIRST_DATE}[ \t]*\z"
 # A file delivered again under the same name is another file.
 _FILE = (
     "concat_ws('|', _metadata.file_path, _metadata.file_size,"
@@ -31,9 +31,8 @@ def feed_lines(sales_raw: DataFrame, with_file: bool = False) -> DataFrame:
 
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add the four typed fields to each `line`; all are null unless the line is a whole record."""
-    line = F.col("line")
-    tokens = F.when(line.rlike(_RECORD), F.split(F.btrim(line, F.lit(" \t")), "[ \t]+"))
-    # Expanding a one-element array keeps later filters from each parsing the line again.
+    split = r"array_remove(split(replace(line, '\t', ' '), ' '), '')"
+    tokens = F.when(F.col("line").rlike(_RECORD), F.expr(split))
     record = """
         inline_outer(CASE WHEN _day IS NOT NULL THEN array(struct(
             CAST(_tokens[0] AS bigint) AS invoiceid,

@@ -46,7 +46,7 @@ class Layout:
     def matching(self, stored: DataFrame, values: Sequence) -> DataFrame:
         """The stored rows whose key is among `values`, filtered so that partitions are pruned."""
         keys = [F.lit(value).cast(stored.schema[self.key].dataType) for value in values]
-        if self.buckets:
+        if BUCKET in stored.columns:
             stored = stored.where(F.col(BUCKET).isin([self._bucket(key) for key in keys]))
         return stored.where(F.col(self.key).isin(keys))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork import schemas, scratch
+from shelfwork.operators.joins import skew_join
 from shelfwork.sources import files
 from shelfwork.sources.layout import Layout
 from shelfwork.sources.warehouse import Transaction, Warehouse
@@ -17,6 +18,8 @@ from shelfwork.sources.warehouse import Transaction, Warehouse
 # What an export of the store calls the tables whose name there differs.
 EXPORT_NAMES = {"users": "store_users", "sales": "sold_copies", "requests": "store_requests"}
 
+_BUILT_ON = "built_on"
+
 
 def _table(name: str) -> property:
     return property(lambda store: store.table(name), doc=f"The current `{name}` table.")
@@ -25,9 +28,10 @@ def _table(name: str) -> property:
 class Store:
     """The tables in `data_dir`, overlaid with every change committed to `out_dir`.
 
-    `data_dir` is an export with one `<table>.parquet` per table, or a folder that other jobs have
-    written. It is only read, unless it is also given as `out_dir`. Without an `out_dir`, changes
-    go to a new folder in the cluster's shared space, which makes any job a trial run.
+    `data_dir` is an export with one `<table>.parquet` per table, or the `out_dir` of earlier jobs,
+    which remembers where its unchanged tables lie. It is only read, unless it is also given as
+    `out_dir`. Without an `out_dir`, changes go to a new folder in the cluster's shared space, which
+    makes any job a trial run.
     """
 
     books_raw = _table("books_raw")
@@ -45,44 +49,54 @@ class Store:
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
-        self._source = Warehouse(spark, data_dir)
-        self._target = Warehouse(spark, out_dir) if out_dir else None
+        self._data_dir = files.qualify(spark, str(data_dir))
+        self._out_dir = out_dir and files.qualify(spark, str(out_dir))
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with what other jobs have committed since the store was opened."""
+        self._layers: dict[str, Warehouse] = {}
+        folders = [self._out_dir, self._data_dir]
+        for folder in folders:
+            if folder and folder not in self._layers:
+                self._layers[folder] = Warehouse(self.spark, folder)
+                folders.append(self._layers[folder].mark(_BUILT_ON))
 
     @property
     def warehouse(self) -> Warehouse:
         """Where changes are committed."""
-        if self._target is None:
-            self._target = Warehouse(self.spark, scratch.new_folder(self.spark, "store"))
-        return self._target
+        if not self._out_dir:
+            self._out_dir = scratch.new_folder(self.spark, "store")
+            self._layers = {self._out_dir: Warehouse(self.spark, self._out_dir, 0), **self._layers}
+        return self._layers[self._out_dir]
 
     def is_committed(self, name: str) -> bool:
         """Whether a job has written this table."""
-        return any(name in layer for layer in self._layers())
+        return any(name in layer for layer in self._layers.values())
 
     def table(self, name: str) -> DataFrame:
         """The current contents of a table."""
-        for layer in self._layers():
+        for layer in self._layers.values():
             if name in layer:
                 return layer.read(name)
         if name == "book_authors" and self.is_committed("relations"):
             names = self.table("authors").selectExpr("id AS author_id", "name AS author_name")
-            credits = self.table("relations").join(names, "author_id", "left")
+            credits = skew_join(self.table("relations"), names, "author_id", "left")
             return credits.select(*schemas.TABLES[name])
-        if name == "payment_methods":
-            return payment_methods(self.spark)
-        if name not in schemas.TABLES:
-            raise FileNotFoundError(f"no table {name!r} in {self._source.root}")
-        path = f"{self._source.root}/{EXPORT_NAMES.get(name, name)}.parquet"
-        if name == "scores" and self.is_committed("books") and not files.exists(self.spark, path):
+        for folder in self._layers if name in schemas.TABLES else ():
+            path = f"{folder}/{EXPORT_NAMES.get(name, name)}.parquet"
+            if files.exists(self.spark, path):
+                return self.spark.read.schema(schemas.ddl(name)).parquet(path)
+        if name == "scores" and self.is_committed("books"):
             return empty_table(self.spark, name)
-        return self.spark.read.schema(schemas.ddl(name)).parquet(path)
+        raise FileNotFoundError(f"no table {name!r} in {' or '.join(self._layers)}")
 
     def last_used(self, table: str, *columns: str) -> tuple[int, ...]:
         """The highest number that each column has ever held, deleted rows included; 0 if none."""
         stored = self.table(table).selectExpr(*(f"max({column})" for column in columns)).first()
         highest = []
         for column, value in zip(columns, stored, strict=True):
-            seen = [value, *(layer.mark(f"{table}.{column}") for layer in self._layers())]
+            seen = [value, *(layer.mark(f"{table}.{column}") for layer in self._layers.values())]
             highest.append(max((number for number in seen if number is not None), default=0))
         return tuple(highest)
 
@@ -90,11 +104,10 @@ class Store:
     def change(self) -> Iterator[Change]:
         """Writes made in this block are committed together, or not at all if it fails."""
         with self.warehouse.transaction() as transaction:
+            if not self.warehouse.mark(_BUILT_ON) and self._data_dir != self._out_dir:
+                transaction.set_mark(_BUILT_ON, self._data_dir)
             yield Change(self, transaction)
 
-    def _layers(self) -> list[Warehouse]:
-        return [layer for layer in (self._target, self._source) if layer is not None]
-
 
 class Change:
     """One transaction on a store. Its tables still read as before until it commits."""

@@ -55,8 +55,8 @@ class Warehouse:
         """The names of all tables."""
         return sorted(self._manifest["tables"])
 
-    def mark(self, name: str) -> int | None:
-        """A counter that was committed together with the tables, if there is one."""
+    def mark(self, name: str) -> int | str | None:
+        """A value that was committed together with the tables, if there is one."""
         return self._manifest["marks"].get(name)
 
     def layout(self, table: str) -> Layout | None:
@@ -173,8 +173,8 @@ class Transaction:
             self.append(table, rows)
         self._manifest["tables"][table]["upsert_key"] = list(key)
 
-    def set_mark(self, name: str, value: int) -> None:
-        """Commit a counter with the tables."""
+    def set_mark(self, name: str, value: int | str) -> None:
+        """Commit a value, such as a counter, with the tables."""
         self._manifest["marks"][name] = value
 
     def finish(self) -> dict:

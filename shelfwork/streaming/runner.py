@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from shelfwork import schemas
+from shelfwork.scratch import discarding_steps
 from shelfwork.sources.store import Change, Store
 
 
@@ -48,12 +49,13 @@ def start(
     mark = f"stream.{name}"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
+        store.refresh()
         committed = store.warehouse.mark(mark)
         if committed is not None and batch_id <= committed:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.change() as change:
+        with discarding_steps(), store.change() as change:
             apply(change, batch)
             change.set_mark(mark, batch_id)
 

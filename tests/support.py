@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.schemas import TABLES
+from shelfwork.sources import files
 from shelfwork.sources.store import EXPORT_NAMES
 
 EXPORTED = [table for table in TABLES if table != "product"]
@@ -55,7 +57,10 @@ def write_table(path: Path, table: str, rows: Iterable[tuple | dict]) -> None:
         for name, kind in columns.items()
     }
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.table(arrays), path)
+    # A running stream must never see half a file.
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(pa.table(arrays), hidden)
+    hidden.rename(path)
 
 
 def write_export(folder: Path, **tables: Iterable[tuple | dict]) -> str:
@@ -112,6 +117,28 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def files_read(result: DataFrame) -> int:
+    """How many files the scan of a plain, filtered read opens."""
+    fresh = result.select("*")
+    fresh.collect()
+    scan = fresh._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numFiles").value()
+
+
+@contextmanager
+def failing_commits(after_commit: bool = False) -> Iterator[None]:
+    """Make jobs stop with all their data written, just before or just after they commit it."""
+    publish = files.publish_text
+
+    def stop(*arguments) -> None:
+        if after_commit:
+            publish(*arguments)
+        raise OSError("stopped by the test")
+
+    with patch.object(files, "publish_text", stop):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
