@@ -82,9 +82,7 @@ def build_parser() -> argparse.ArgumentParser:
                 help=f"default: {parameter.default}" if is_plain else None,
                 **_OPTIONS[parameter.annotation.removesuffix(" | None")],
             )
-        command.add_argument(
-            "--save", metavar="FOLDER", help="write the result as Parquet instead of showing its top"
-        )
+        command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
     return parser
 
 

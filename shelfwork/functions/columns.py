@@ -26,5 +26,5 @@ def evaluated_once(**columns: Column) -> Column:
 
 
 def set_fingerprint(column: str) -> str:
-    """An SQL aggregate that tells sets of distinct values apart by 128 bits, without listing them."""
+    """An SQL aggregate that tells sets of distinct values apart by a hash of 128 bits."""
     return f"struct(bit_xor(xxhash64(0, {column})), bit_xor(xxhash64(1, {column})))"

@@ -73,7 +73,9 @@ def forecast_month(daily: DataFrame, month: date) -> DataFrame:
             f"array({weekdays}) AS weekdays",
             f"explode(sequence(DATE '{month}', last_day(DATE '{month}'))) AS sale_date",
         )
-        .selectExpr("language", "sale_date", "average_day * weekdays[weekday(sale_date)] AS forecast")
+        .selectExpr(
+            "language", "sale_date", "average_day * weekdays[weekday(sale_date)] AS forecast"
+        )
     )
 
 

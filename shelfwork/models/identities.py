@@ -19,7 +19,7 @@ from shelfwork.operators.author_names import MOST_USED, spellings
 from shelfwork.operators.components import connected_components
 from shelfwork.operators.joins import fan_out_join, skew_join
 from shelfwork.operators.near_text import near_pairs
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import materialize
 
 # Bits against a match: for each edit, and for each word in which both names have their own way.
@@ -47,13 +47,13 @@ def resolve_author_identities(catalog: DataFrame) -> DataFrame:
         .distinct()
     )
     pairs = materialize(
-        stack([_mistyped(names), _sharing_a_title(credits, forms, everyone)])
+        union_all([_mistyped(names), _sharing_a_title(credits, forms, everyone)])
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "distance", "title_bits")
         .where("a != b")
         .groupBy("a", "b")
         .agg(*named(distance="min(distance)", title_bits="coalesce(max(title_bits), 0)"))
     )
-    evidence = stack([_name_evidence(pairs, forms, everyone), _title_evidence(pairs, credits)])
+    evidence = union_all([_name_evidence(pairs, forms, everyone), _title_evidence(pairs, credits)])
     matches = (
         evidence.groupBy("a", "b")
         .agg(*named(bits="round(sum(bits), 6)"))
@@ -88,7 +88,7 @@ def _mistyped(names: DataFrame) -> DataFrame:
 
 
 def _sharing_a_title(credits: DataFrame, forms: DataFrame, everyone: int) -> DataFrame:
-    """Each form paired with the most used form that has one of its words under one of its titles."""
+    """Each form paired with the most used form that shares one of its words and titles."""
     titles = credits.select("title", "form").dropna().distinct()
     rarity = titles.groupBy("title").agg(*named(title_bits=f"log2({everyone} / count(*))"))
     words = skew_join(titles, forms, "form").selectExpr("*", "explode(split(form, ' ')) AS word")
@@ -102,12 +102,13 @@ def _sharing_a_title(credits: DataFrame, forms: DataFrame, everyone: int) -> Dat
 
 
 def _name_evidence(pairs: DataFrame, forms: DataFrame, everyone: int) -> DataFrame:
-    """Bits for every word that a pair agrees in, and against it for the ways in which it differs."""
+    """Bits for every word that a pair agrees in, and against it for how it differs."""
 
     def unmatched(own: str, other: str) -> str:
         # An initial agrees with the word that it starts; two-letter particles come and go.
         abbreviates = "startswith(x, y) AND length(y) = 1 OR startswith(y, x) AND length(x) = 1"
-        return f"size(filter({own}, x -> length(x) != 2 AND NOT exists({other}, y -> {abbreviates})))"
+        stands_alone = f"length(x) != 2 AND NOT exists({other}, y -> {abbreviates})"
+        return f"size(filter({own}, x -> {stands_alone}))"
 
     compared = pairs.selectExpr(
         "*",
@@ -138,7 +139,7 @@ def _name_evidence(pairs: DataFrame, forms: DataFrame, everyone: int) -> DataFra
         .groupBy("a", "b", *named(slot="if(array_contains(shared, word), word, NULL)"))
         .agg(*named(bits="min(bits)"))
     )
-    return stack([against, in_favour.drop("slot")])
+    return union_all([against, in_favour.drop("slot")])
 
 
 def _title_evidence(pairs: DataFrame, credits: DataFrame) -> DataFrame:
@@ -150,6 +151,10 @@ def _title_evidence(pairs: DataFrame, credits: DataFrame) -> DataFrame:
         .groupBy("a", "b", "title_bits", "isbn")
         .agg(*named(has_a="max(form = a)", has_b="max(form = b)"))
         .groupBy("a", "b", "title_bits")
-        .agg(*named(both="count_if(has_a AND has_b)", fewer="least(count_if(has_a), count_if(has_b))"))
+        .agg(
+            *named(
+                both="count_if(has_a AND has_b)", fewer="least(count_if(has_a), count_if(has_b))"
+            )
+        )
         .selectExpr("a", "b", "title_bits * (1 - both / fewer) AS bits")
     )

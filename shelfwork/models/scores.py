@@ -20,9 +20,8 @@ _LEAST_VARIANCE = 1.0
 
 def predict_scores(known: DataFrame, book_authors: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `wanted` rows with the `predicted_score` of their `book_id`, learned from `known`."""
-    scored = materialize(
-        known.groupBy("book_id").agg(*named(n="count(*)", mean="avg(score)", spread="var_samp(score)"))
-    )
+    moments = named(n="count(*)", mean="avg(score)", spread="var_samp(score)")
+    scored = materialize(known.groupBy("book_id").agg(*moments))
     average, noise, between_books = scored.selectExpr(
         f"coalesce(avg(mean), {(LOWEST_SCORE + TOP_SCORE) / 2}D)",
         "coalesce(avg(spread), 0)",

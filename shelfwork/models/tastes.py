@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.numbering import assign_ids, list_heads, rank_within, top_k
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import materialize
 
 # All of a reader's votes together weigh less than this many copies, so a wholesaler cannot decide.
@@ -68,7 +68,7 @@ def recommend_from_purchases(
         bought.selectExpr("user_id", "book_id", "true AS is_owned"),
     ]
     candidates = (
-        stack(offers)
+        union_all(offers)
         .groupBy("user_id", "book_id")
         .agg(*named(appeal="max(appeal)", owned="count(is_owned)"))
         .where("owned = 0")

@@ -13,7 +13,7 @@ from shelfwork.functions.columns import named
 from shelfwork.functions.names import ascii_lower
 from shelfwork.operators.components import linked_groups
 from shelfwork.operators.joins import HotKeys, skew_join
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import materialize
 
 _STEPS_PER_SAVE = 5
@@ -74,8 +74,8 @@ def authorship_distance(books: DataFrame, book_authors: DataFrame, title: str) -
             .groupBy("book_id")
             .agg(*named(via_book_id="min(via_book_id)"))
         )
-        rings.append(materialize(reached.join(stack(rings[-2:]), "book_id", "left_anti")))
-    return stack(
+        rings.append(materialize(reached.join(union_all(rings[-2:]), "book_id", "left_anti")))
+    return union_all(
         ring.selectExpr("book_id", f"{hops} AS hops", "via_book_id")
         for hops, ring in enumerate(rings)
     )

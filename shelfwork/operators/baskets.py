@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwork.functions.columns import named, set_fingerprint
 from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
 from shelfwork.operators.numbering import top_k
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import materialize
 
 # An invoice with more different books than this is a bulk order.
@@ -39,7 +39,8 @@ def bought_together(
     only how pairs are counted, never the result.
     """
     held = materialize(books_held(sales, editions, "invoiceid"))
-    bulk_orders = held.groupBy("invoiceid").agg(*named(size="count(*)")).where(f"size > {bulk_order}")
+    sizes = held.groupBy("invoiceid").agg(*named(size="count(*)"))
+    bulk_orders = sizes.where(f"size > {int(bulk_order)}")
     if bulk_orders.isEmpty():
         pairs = _shared_invoices(held, "book_id", "other_id").where("book_id != other_id")
     else:
@@ -82,7 +83,8 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, top: int) -> DataFrame:
 
     pairs = materialize(pairs.where("book_id != other_id"))
     typed = skew_join(pairs, kinds, "book_id", "left")
-    typed = materialize(skew_join(typed, other_kinds, "other_id", "left", HotKeys(pairs, "other_id")))
+    typed = skew_join(typed, other_kinds, "other_id", "left", HotKeys(pairs, "other_id"))
+    typed = materialize(typed)
     between = materialize(_orders_between_kinds(bulk, books, typed.select("kind", "other_kind")))
     known = skew_join(typed, between, ["kind", "other_kind"], "left").selectExpr(
         "book_id", "other_id", "invoices + coalesce(orders, 0) AS invoices"
@@ -94,7 +96,7 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, top: int) -> DataFrame:
     partners = top_k(partners, ["kind"], [F.desc("orders"), "other_id"], top + 1)
     new = skew_join(kinds, partners, "kind").where("book_id != other_id")
     return (
-        stack([known, new.selectExpr("book_id", "other_id", "orders AS invoices")])
+        union_all([known, new.selectExpr("book_id", "other_id", "orders AS invoices")])
         .groupBy("book_id", "other_id")
         .agg(*named(invoices="max(invoices)"))
     )
@@ -107,10 +109,11 @@ def _orders_between_kinds(bulk: DataFrame, books: DataFrame, asked: DataFrame) -
     shared order that this can miss is the smaller of the two largest, which is then looked up.
     """
     largest = books.where("book_id = kind").select("kind", "largest")
-    orders = materialize(skew_join(bulk.selectExpr("book_id AS kind", "invoiceid"), largest, "kind"))
+    orders = skew_join(bulk.selectExpr("book_id AS kind", "invoiceid"), largest, "kind")
+    orders = materialize(orders)
     counted = _shared_invoices(orders.where("invoiceid != largest.invoiceid"), "kind", "other_kind")
     pairs = materialize(
-        stack([counted, asked.dropna()])
+        union_all([counted, asked.dropna()])
         .groupBy("kind", "other_kind")
         .agg(*named(counted="coalesce(sum(invoices), 0)"))
     )
@@ -191,7 +194,7 @@ def similar_books_by_buyers(
         "left_semi",
     )
     return (
-        stack([candidates, also_shared.selectExpr(*pair, "1L AS met")])
+        union_all([candidates, also_shared.selectExpr(*pair, "1L AS met")])
         .groupBy(*pair)
         .agg(*named(shared_buyers="sum(met)"))
         .where(qualifies("shared_buyers"))

@@ -18,7 +18,7 @@ from shelfwork.operators.authorship import credits_of
 from shelfwork.operators.baskets import books_held
 from shelfwork.operators.joins import fan_out_join, skew_join
 from shelfwork.operators.numbering import list_heads, rank_within, top_k
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import materialize, side_by_side
 
 # A book with more authors than this is an anthology.
@@ -117,7 +117,7 @@ def _author_lists(credits: DataFrame, books: DataFrame, scores: DataFrame) -> Da
 def _unowned(reached: list[DataFrame], owned: DataFrame, followed: DataFrame) -> DataFrame:
     """The reached books that a buyer lacks, with the followed authors as `shared_authors`."""
     candidates = (
-        stack([*reached, owned.selectExpr("*", "true AS is_owned")])
+        union_all([*reached, owned.selectExpr("*", "true AS is_owned")])
         .groupBy("user_id", "book_id")
         .agg(
             *named(
@@ -161,7 +161,8 @@ def _unowned_with_clubs(
         list_heads(followed, lists, ["author_name"]),
         list_heads(members, club_lists, ["club"]),
     ]
-    candidates = skew_join(materialize(_unowned(reached, owned, followed)), clubs, "user_id", "left")
+    candidates = materialize(_unowned(reached, owned, followed))
+    candidates = skew_join(candidates, clubs, "user_id", "left")
     counts = club_lists.select("club", "book_id", "through_club")
     return skew_join(candidates, counts, ["club", "book_id"], "left").withColumn(
         "shared_authors", F.expr("shared_authors + coalesce(through_club, 0)")

@@ -97,7 +97,8 @@ def clean_catalog(books_raw: DataFrame, rules: SpellingRules = CATALOG_RULES) ->
 def clean_prices(prices_raw: DataFrame) -> DataFrame:
     """The price list without headers: unpadded `isbn`, typed `price` and the `price_text`."""
     listed = drop_header_rows(prices_raw, *HEADER_MARKERS["prices_raw"])
-    return parse_prices(listed.selectExpr("rtrim(isbn) AS isbn", "price", "price AS price_text"), "price")
+    listed = listed.selectExpr("rtrim(isbn) AS isbn", "price", "price AS price_text")
+    return parse_prices(listed, "price")
 
 
 def clean_users(users_raw: DataFrame) -> DataFrame:

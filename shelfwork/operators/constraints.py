@@ -8,7 +8,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 
 from shelfwork.functions.columns import named
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.schemas import PAYMENT_METHODS
 
 
@@ -92,13 +92,12 @@ def check_constraints(tables: Mapping[str, DataFrame], rules: Rules) -> DataFram
             (table, column, "length", f"count_if(length({column}) > {limit})")
             for column, limit in rule.max_length.items()
         ]
-        checks += [
-            (table, column, "foreign_key", f"count_if({column} NOT IN ({', '.join(map(str, ids))}))")
-            for column, ids in rule.allowed_ids.items()
-        ]
+        for column, ids in rule.allowed_ids.items():
+            allowed = ", ".join(map(str, ids))
+            checks.append((table, column, "foreign_key", f"count_if({column} NOT IN ({allowed}))"))
         if checks:
             reports.append(_report(tables[table], checks))
-    return stack(reports)
+    return union_all(reports)
 
 
 def _check_keys(target: str, tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
@@ -114,7 +113,7 @@ def _check_keys(target: str, tables: Mapping[str, DataFrame], rules: Rules) -> D
         if points_to == target
     ]
     counts = (
-        stack(
+        union_all(
             tables[table].selectExpr(f"{column} AS value", f"{i} AS source")
             for i, (table, column) in enumerate([(target, key), *users])
         )

@@ -11,7 +11,7 @@ from shelfwork.functions.parsing import parse_date, parse_id, parse_isbn, parse_
 from shelfwork.operators.cleaning import HEADER_MARKERS, drop_header_rows
 from shelfwork.operators.joins import skew_join
 from shelfwork.operators.normalize import TITLE_AND_DATE, books_by_isbn, titled
-from shelfwork.operators.outcomes import first_that_applies, stack
+from shelfwork.operators.outcomes import first_that_applies, union_all
 
 # The key, date and price columns of each raw table, with the reader that must accept them.
 AUDITED = {
@@ -45,7 +45,7 @@ def audit_delivery(raw: Mapping[str, DataFrame]) -> DataFrame:
             )
         )
     values = (
-        stack(cells)
+        union_all(cells)
         .groupBy("table_name", "column_name", "is_missing", "value")
         .agg(*named(n="count(*)"))
     )
@@ -53,7 +53,7 @@ def audit_delivery(raw: Mapping[str, DataFrame]) -> DataFrame:
     zeros = ", ".join(f"('{t}', '{c}', 0L)" for t, readers in AUDITED.items() for c in readers)
     audited = values.sparkSession.sql(f"VALUES {zeros} AS audited(table_name, column_name, n)")
     return (
-        stack([values, audited])
+        union_all([values, audited])
         .groupBy("table_name", "column_name")
         .agg(
             *named(
@@ -85,7 +85,7 @@ def delivery_losses(catalog: DataFrame, prices: DataFrame, sales_raw: DataFrame)
         unlisted="count(listed) = 0",
     )
     return (
-        stack(mentions)
+        union_all(mentions)
         .groupBy("isbn")
         .agg(*named(reason=reason, sales_rows="count(sold)"))
         .where("isbn IS NOT NULL AND reason IS NOT NULL")

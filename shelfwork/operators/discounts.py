@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
-from shelfwork.operators.outcomes import first_that_applies, stack
+from shelfwork.operators.outcomes import first_that_applies, union_all
 from shelfwork.operators.periods import as_date, day_number, join_covering, merge_periods, with_days
 
 
@@ -67,53 +67,27 @@ def discount_performance(discounts: DataFrame, sales: DataFrame) -> DataFrame:
     """Sales during each closed discount period, beside those of the equally long period before.
 
     Sales become running totals per ISBN and day, and per day for the whole store. A period's
-    sales are the difference of two such totals, so no sale is ever paired with a discount. A
-    running total has at most one row per calendar day.
+    sales are the difference of two such totals, so no sale is ever paired with all its discounts.
     """
-    # As a struct, the null ISBN of the whole store is a join key like any other.
     periods = with_days(discounts.dropna(subset=["start_date", "end_date"])).selectExpr(
-        "id", "struct(isbn) AS scope", "first_day", "last_day", "last_day - first_day + 1 AS days"
+        "id", "isbn", "first_day", "last_day", "last_day - first_day + 1 AS days"
     )
     readings = periods.selectExpr(
         "id",
-        "scope",
+        "isbn",
         "days",
         # Each reading counts with these signs towards the period and towards the one before.
         "stack(3, last_day, 1, 0, first_day - 1, -1, 1, first_day - 1 - days, 0, -1)"
         " AS (day, during, before)",
     )
-    dated = sales.where("sale_date IS NOT NULL").selectExpr(
-        "isbn", "price", "discount_id", f"{day_number('sale_date')} AS day"
-    )
-    scoped = dated.selectExpr("explode(array_distinct(array(isbn, NULL))) AS isbn", "day", "price")
-    so_far = "OVER (PARTITION BY scope ORDER BY day)"
-    running = (
-        stack(
-            [
-                scoped.selectExpr("struct(isbn) AS scope", "day", "price", "true AS is_sale"),
-                readings.select("scope", "day"),
-            ]
-        )
-        .groupBy("scope", "day")
-        .agg(
-            *named(
-                sold="count(is_sale)",
-                priced="count(price)",
-                paid="coalesce(sum(price), 0)",
-                is_read="count(*) > count(is_sale)",
-            )
-        )
-        .selectExpr(
-            "scope",
-            "day",
-            "is_read",
-            *(f"sum({total}) {so_far} AS {total}" for total in ("sold", "priced", "paid")),
-        )
-        .where("is_read")
+    dated = sales.where("sale_date IS NOT NULL")
+    dated = dated.selectExpr("*", f"{day_number('sale_date')} AS day")
+    claims = dated.where("discount_id IS NOT NULL").selectExpr(
+        "discount_id AS id", "isbn AS sold_isbn", "day"
     )
     used = (
-        skew_join(dated.selectExpr("discount_id AS id", "isbn", "day"), periods, "id")
-        .where("(scope.isbn IS NULL OR scope.isbn = isbn) AND day BETWEEN first_day AND last_day")
+        skew_join(claims, periods, "id")
+        .where("(isbn IS NULL OR isbn = sold_isbn) AND day BETWEEN first_day AND last_day")
         .selectExpr("id", "days", "true AS is_used")
     )
 
@@ -122,7 +96,7 @@ def discount_performance(discounts: DataFrame, sales: DataFrame) -> DataFrame:
         return f"CASE WHEN sum({sign} * priced) > 0 THEN {signed} END"
 
     return (
-        stack([skew_join(readings, running, ["scope", "day"]), used])
+        union_all([_with_running_totals(readings, dated.select("isbn", "day", "price")), used])
         .groupBy("id", "days")
         .agg(
             *named(
@@ -136,6 +110,35 @@ def discount_performance(discounts: DataFrame, sales: DataFrame) -> DataFrame:
     )
 
 
+def _with_running_totals(readings: DataFrame, sales: DataFrame) -> DataFrame:
+    """Add to each reading how much its `isbn`, or the store, had `sold`, `priced` and been `paid`.
+
+    An ISBN's totals start at its first reading, since only differences matter. Sales are summed
+    per day first, so a running total has at most one row per calendar day.
+    """
+    spans = readings.groupBy("isbn").agg(*named(earliest="min(day)", latest="max(day)"))
+    per_day = named(sold="count(*)", priced="count(price)", paid="sum(price)")
+    parts = [
+        skew_join(sales, spans, "isbn")
+        .where("day BETWEEN earliest AND latest")
+        .groupBy("isbn", "day")
+        .agg(*per_day),
+        sales.groupBy("day").agg(*per_day),
+        readings.selectExpr("isbn", "day", "true AS is_read").distinct(),
+    ]
+    so_far = [
+        f"coalesce(sum({total}) OVER (PARTITION BY isbn ORDER BY day), 0) AS {total}"
+        for total in ("sold", "priced", "paid")
+    ]
+    # As a struct, the null ISBN of the whole store is a join key like any other.
+    running = union_all(parts).selectExpr("struct(isbn, day) AS key", "is_read", *so_far)
+    return skew_join(
+        readings.selectExpr("struct(isbn, day) AS key", "* EXCEPT (isbn, day)"),
+        running.where("is_read"),
+        "key",
+    )
+
+
 def publisher_discount_days(discounts: DataFrame, editions: DataFrame) -> DataFrame:
     """The longest stretches of days on which each publisher had any edition on discount."""
     publishers = editions.where("editorial_name IS NOT NULL").select("isbn", "editorial_name")

@@ -65,7 +65,11 @@ def skew_join(
         raise ValueError(f"a {how} join would repeat the copied right rows")
     on = _as_list(on)
     hot = hot or HotKeys(left, on)
-    if not hot.can_matter or sizing.is_broadcastable(right) or not hot.tiles:
+    if not hot.can_matter:
+        return left.join(right, on, how)
+    if sizing.input_bytes(right) < sizing.input_bytes(left):
+        right = _measured(right)
+    if sizing.is_broadcastable(right) or not hot.tiles:
         return left.join(right, on, how)
     return _join_in_tiles(left, right, on, how, hot.tiles)
 
@@ -78,13 +82,9 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     """
     on = _as_list(on)
     partitions = sizing.shuffle_partitions(left.sparkSession)
-    fits = sizing.is_broadcastable(right)
-    if not fits and sizing.is_small(right):
-        right = materialize(right)
-        fits = sizing.is_broadcastable(right)
-    if fits:
-        dealt = left.repartition(partitions, *left.columns) if sizing.is_small(left) else left
-        return dealt.join(F.broadcast(right), on)
+    right = _measured(right)
+    if sizing.is_broadcastable(right):
+        return sizing.spread(left).join(F.broadcast(right), on)
     if tiles := _output_tiles(left, right, on):
         return _join_in_tiles(left, right, on, "inner", tiles)
     # A fixed count keeps Spark from merging partitions that are small only before the join.
@@ -107,6 +107,13 @@ def salted_lookup(
     return dealt.join(copied, [*on, "_tile"], "left").drop("_tile")
 
 
+def _measured(right: DataFrame) -> DataFrame:
+    """Write out a side that may only look large, which costs less than a needless shuffle."""
+    if sizing.is_guessed(right) and not sizing.is_broadcastable(right):
+        return materialize(right)
+    return right
+
+
 def _output_tiles(left: DataFrame, right: DataFrame, on: list[str]) -> Tiles:
     """Split each heavy key into about square tiles, which copies the fewest rows."""
     left_counts, right_counts = (
@@ -180,11 +187,9 @@ def _join_in_tiles(
             .repartitionById(partitions, "_place")
         )
 
-    return (
-        cut(left, "_height", "_width", "_own * _width + _copy")
-        .join(cut(right, "_width", "_height", "_copy * _width + _own"), [*on, "_tile", "_place"], how)
-        .drop("_tile", "_place")
-    )
+    dealt = cut(left, "_height", "_width", "_own * _width + _copy")
+    copied = cut(right, "_width", "_height", "_copy * _width + _own")
+    return dealt.join(copied, [*on, "_tile", "_place"], how).drop("_tile", "_place")
 
 
 def _key_hash(left: DataFrame, on: list[str]) -> Column:

@@ -64,7 +64,7 @@ def merge_users(users: DataFrame, delivered: DataFrame) -> DataFrame:
 def new_editions(
     catalog: DataFrame, prices: DataFrame, books: DataFrame, editions: DataFrame, last_book_id: int
 ) -> DataFrame:
-    """The listed ISBNs that the store lacks, each with its `book_id` and whether it is a `new_book`.
+    """The listed ISBNs that the store lacks, with their `book_id` and whether it is a `new_book`.
 
     An ISBN joins the lowest stored book with its title and date. The others get one new book per
     title and date, numbered after `last_book_id`.

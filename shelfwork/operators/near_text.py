@@ -26,8 +26,9 @@ _GROWTHS = ((0, 0), (1, -1), (-1, 1), (1, 0), (0, 1), (2, 0), (1, 1), (0, 2))
 
 def near_pairs(texts: DataFrame) -> DataFrame:
     """From one column of distinct texts: `first` < `second`, at a `distance` of 1 or 2 edits."""
-    texts = texts.toDF("text").repartition(sizing.shuffle_partitions(texts.sparkSession), "text")
-    offered, sought = _piece_signatures(texts, _GROWTHS[:1]), _piece_signatures(texts, _GROWTHS)
+    texts = sizing.spread(texts.toDF("text"))
+    offered = materialize(_piece_signatures(texts, _GROWTHS[:1]))
+    sought = _piece_signatures(texts, _GROWTHS)
     # A signature is crowded once comparing its texts costs more than listing their remainders.
     crowded = (
         offered.groupBy("signature")
@@ -38,7 +39,7 @@ def near_pairs(texts: DataFrame) -> DataFrame:
         return _compare(offered, sought).distinct()
     crowded = materialize(crowded)
     crowd = skew_join(sought, crowded, "signature", "left_semi").select("text").distinct()
-    remainders = _remainder_signatures(materialize(crowd))
+    remainders = materialize(_remainder_signatures(crowd))
     uncrowded = skew_join(offered, crowded, "signature", "left_anti")
     return _compare(uncrowded, sought).union(_compare(remainders, remainders)).distinct()
 
@@ -86,7 +87,7 @@ def _remainder_signatures(texts: DataFrame) -> DataFrame:
         return f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))"
 
     return (
-        texts.repartition(sizing.shuffle_partitions(texts.sparkSession), "text")
+        sizing.spread(texts)
         .selectExpr("text", "explode(sequence(0, length(text))) AS i")
         .selectExpr("text", "i", f"{without('text', 'i')} AS shorter")
         .selectExpr("text", "shorter", "explode(sequence(0, greatest(i - 1, 0))) AS j")

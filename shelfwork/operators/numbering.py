@@ -73,8 +73,9 @@ def total_before(
     """
 
     def running(over: Sequence[str], order: Order) -> Column:
-        earlier = Window.partitionBy(*over).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(amount).over(earlier) - F.col(amount)
+        window = Window.partitionBy(*over).orderBy(*order)
+        so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.sum(amount).over(so_far) - F.col(amount)
 
     if sizing.is_small(rows):
         return rows.withColumn(name, running(group, order_by))

@@ -29,6 +29,6 @@ def rejected(outcomes: DataFrame) -> DataFrame:
     return outcomes.where("reason IS NOT NULL")
 
 
-def stack(parts: Iterable[DataFrame]) -> DataFrame:
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of all parts, matched by column name; a column that a part lacks is null."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), parts)

@@ -8,9 +8,10 @@ from shelfwork.functions.columns import named
 from shelfwork.functions.money import less_percent
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.numbering import assign_ids
-from shelfwork.operators.outcomes import first_that_applies, if_accepted, stack
+from shelfwork.operators.outcomes import first_that_applies, if_accepted, union_all
 from shelfwork.operators.periods import day_number, join_covering, with_days
 from shelfwork.schemas import CARD, RAW_COLUMNS, SALE_PRICE
+from shelfwork.scratch import materialize, side_by_side
 
 _RECORD = RAW_COLUMNS["sales_raw"]
 _LOWEST_ID = {"discount_id": "min(discount_id)", "discount": "min_by(discount, discount_id)"}
@@ -27,28 +28,36 @@ def price_sales_by_date(records: DataFrame, editions: DataFrame, discounts: Data
     The ISBN's own lowest-id valid discount wins; failing that, the lowest-id valid store-wide one.
     The choice is made once per ISBN and day, not once per sale.
     """
-    dated = records.selectExpr("*", f"{day_number('sale_date')} AS day")
-    days = dated.select("isbn", "day").distinct()
+    dated = materialize(records.selectExpr("*", f"{day_number('sale_date')} AS day"))
     periods = with_days(discounts.withColumnRenamed("id", "discount_id"))
     periods = periods.groupBy("isbn", "first_day", "last_day").agg(*named(**_LOWEST_ID))
-    own = join_covering(days, periods, ["isbn"]).groupBy("isbn", "day").agg(*named(**_LOWEST_ID))
     general = (
-        join_covering(days.select("day").distinct(), periods.where("isbn IS NULL").drop("isbn"))
+        join_covering(dated.select("day").distinct(), periods.where("isbn IS NULL").drop("isbn"))
         .groupBy("day")
         .agg(*named(general_id=_LOWEST_ID["discount_id"], general=_LOWEST_ID["discount"]))
     )
-    # Each ISBN is down to one row per day here, so no ISBN can crowd this join.
-    offers = days.join(own, ["isbn", "day"], "left").join(
-        editions.selectExpr("isbn", "price AS list_price"), "isbn", "left"
+    hot_isbns = HotKeys(dated, "isbn")
+    spans = periods.groupBy("isbn").agg(*named(earliest="min(first_day)", latest="max(last_day)"))
+    days = (
+        skew_join(dated.select("isbn", "day"), spans, "isbn", hot=hot_isbns)
+        .where("day BETWEEN earliest AND latest")
+        .select("isbn", "day")
+        .distinct()
     )
-    offers = skew_join(offers, general, "day", "left", HotKeys(dated, "day")).selectExpr(
-        "isbn",
-        "day",
+    own = join_covering(days, periods, ["isbn"]).groupBy("isbn", "day").agg(*named(**_LOWEST_ID))
+
+    own, general = side_by_side(lambda: materialize(own), lambda: materialize(general))
+    list_prices = editions.selectExpr("isbn", "price AS list_price")
+    offered = skew_join(dated, list_prices, "isbn", "left", hot_isbns)
+    for chosen, on in ((own, ["isbn", "day"]), (general, ["day"])):
+        offered = skew_join(offered, chosen, on, "left", HotKeys(dated, on))
+    offered = offered.selectExpr(
+        *records.columns,
         "list_price",
         "coalesce(discount_id, general_id) AS discount_id",
         "coalesce(discount, general) AS discount",
     )
-    return _with_price(skew_join(dated, offers, ["isbn", "day"], "left"), records.columns)
+    return _with_price(offered, records.columns)
 
 
 def judge_feed(
@@ -84,7 +93,7 @@ def _with_offers(records: DataFrame, editions: DataFrame, discounts: DataFrame)
         discounts.selectExpr("isbn", "id AS discount_id", "discount"),
     ]
     offers = (
-        stack(facts)
+        union_all(facts)
         .groupBy("isbn")
         .agg(*named(is_edition="max(is_edition)", list_price="max(price)", **_LOWEST_ID))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import materialize
 
 
@@ -102,7 +102,9 @@ def language_revenue(sales: DataFrame, editions: DataFrame, language: str) -> Da
     return revenue(sales, _having(editions, "language", language))
 
 
-def publisher_discount_periods(discounts: DataFrame, editions: DataFrame, publisher: str) -> DataFrame:
+def publisher_discount_periods(
+    discounts: DataFrame, editions: DataFrame, publisher: str
+) -> DataFrame:
     """Question 8: the period of every discount on one of the publisher's editions."""
     isbns = _having(editions, "editorial_name", publisher).select("isbn")
     return skew_join(discounts.select("isbn", "start_date", "end_date"), isbns, "isbn").drop("isbn")
@@ -111,7 +113,7 @@ def publisher_discount_periods(discounts: DataFrame, editions: DataFrame, publis
 def users_never_bought(
     users: DataFrame, sales: DataFrame, editions: DataFrame, features: Sequence[str]
 ) -> DataFrame:
-    """Question 9: for each `feature`, the `id` of every user who never bought an edition with it."""
+    """Question 9: for each `feature`, the `id` of every user who never bought it."""
     asked = F.lit(list(dict.fromkeys(features))).cast("array<string>")
     offered = editions.select("isbn", F.filter(asked, F.col("info").contains).alias("features"))
     purchases = sales.select("isbn", "user_id").where("user_id IS NOT NULL")
@@ -132,7 +134,7 @@ def answer_catalog_questions(
         "stack(2, '1a', num_editions, '1b', num_languages) AS (question, number)"
     )
     periods = publisher_discount_periods(discounts, editions, publisher)
-    return stack([counts, periods.selectExpr("'8' AS question", "*")])
+    return union_all([counts, periods.selectExpr("'8' AS question", "*")])
 
 
 def answer_sales_questions(
@@ -158,7 +160,8 @@ def answer_sales_questions(
         (F.col("language") == about.revenue_language).alias("counts_revenue"),
         F.col("info").contains(about.feature).alias("has_feature"),
     )
-    tags = skew_join(tags, written.selectExpr("id AS book_id", "true AS by_author"), "book_id", "left")
+    by_author = written.selectExpr("id AS book_id", "true AS by_author")
+    tags = skew_join(tags, by_author, "book_id", "left")
     sold = sales.select("isbn", "user_id", "price", "discount_id")
     buyers = materialize(
         skew_join(sold, tags, "isbn", "left")
@@ -188,8 +191,8 @@ def answer_sales_questions(
         ) AS (question, number, amount)"""
     )
     with_feature = buyers.where("feature_copies > 0").selectExpr("user_id AS id")
-    never = users.join(with_feature, "id", "left_anti").selectExpr("'9' AS question", "id AS number")
-    return stack([totals, never])
+    never = users.join(with_feature, "id", "left_anti")
+    return union_all([totals, never.selectExpr("'9' AS question", "id AS number")])
 
 
 def _having(rows: DataFrame, column: str, value: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
 from shelfwork.operators.numbering import top_k
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.schemas import PAYMENT_METHODS, TOTAL
 
 _SOLD = {"copies": "coalesce(sum(copies), 0)", "revenue": "sum(revenue)"}
@@ -38,9 +38,9 @@ def sales_with_editions(sales: DataFrame, editions: DataFrame) -> DataFrame:
     """The sales of known editions, each with its edition's details and `list_price`."""
     sold = ("id", "invoiceid", "user_id", "isbn", "price", "discount_id", "sale_date")
     details = ("book_id", "editorial_name", "language", "info")
-    return skew_join(
-        sales.selectExpr(*sold), editions.selectExpr("isbn", *details, "price AS list_price"), "isbn"
-    ).selectExpr(*sold, *details, "list_price")
+    listed = editions.selectExpr("isbn", *details, "price AS list_price")
+    enriched = skew_join(sales.selectExpr(*sold), listed, "isbn")
+    return enriched.selectExpr(*sold, *details, "list_price")
 
 
 def sales_via_product(sales: DataFrame, product: DataFrame) -> DataFrame:
@@ -109,7 +109,7 @@ def language_sales(editions: DataFrame, sales: DataFrame) -> DataFrame:
     languages = editions.select("isbn", "language")
     sold = skew_join(sales.select("isbn", "user_id", "price"), languages, "isbn")
     return (
-        stack([sold, editions.select("language")])
+        union_all([sold, editions.select("language")])
         .groupBy("language")
         .agg(
             *named(
@@ -123,29 +123,52 @@ def language_sales(editions: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def sales_summary(sales: DataFrame, editions: DataFrame) -> DataFrame:
-    """Sales by year, language and payment method, with subtotals at each `depth` down to 0."""
+    """Sales by year, language and payment method, with subtotals at each `depth` down to 0.
+
+    A distinct count in a rollup would shuffle every buyer once per depth. Instead each buyer's
+    groups, of which there are only so many, are put in order. The buyer is new to a group from the
+    depth at which it first differs from their previous one, and such counts simply add up.
+    """
     methods = " ".join(f"WHEN {i} THEN '{name}'" for i, name in enumerate(PAYMENT_METHODS))
     sold = sales.selectExpr(
         "isbn", "user_id", "price", "payment_method", "year(sale_date) AS sale_year"
     )
     groups = ("sale_year", "language", "payment")
+    in_order = f"OVER (PARTITION BY user_id ORDER BY {', '.join(groups)})"
+    differs = " ".join(
+        f"WHEN NOT {column} <=> lag({column}) {in_order} THEN {depth}"
+        for depth, column in enumerate(("user_id", *groups))
+    )
+    depths = range(len(groups) + 1)
+    buyers = ", ".join(f"sum(if(new_from <= {depth}, buyers, 0))" for depth in depths)
     return (
         skew_join(sold, editions.select("isbn", "language"), "isbn", "left")
         .selectExpr("*", f"CASE payment_method {methods} END AS payment")
-        # The rollup repeats its input once per depth, so it gets buyers instead of sales.
         .groupBy(*groups, "user_id")
         .agg(*named(n="count(*)", paid="sum(price)"))
+        .selectExpr("*", f"CASE {differs} END AS new_from")
+        .groupBy(*groups, "new_from")
+        .agg(
+            *named(
+                copies="sum(n)",
+                registered="sum(if(user_id IS NULL, 0, n))",
+                buyers="count(user_id)",
+                paid="sum(paid)",
+            )
+        )
         .rollup(*groups)
         .agg(
             *named(
                 depth=f"{len(groups)} - bit_count(grouping_id())",
-                copies="sum(n)",
-                registered_copies="sum(if(user_id IS NULL, 0, n))",
-                buyers="count(DISTINCT user_id)",
+                copies="sum(copies)",
+                registered_copies="sum(registered)",
+                buyers=f"array({buyers})",
                 revenue="sum(paid)",
             )
         )
-        .selectExpr("depth", "* EXCEPT (depth)")
+        .selectExpr(
+            "depth", *groups, "copies", "registered_copies", "buyers[depth] AS buyers", "revenue"
+        )
     )
 
 
@@ -170,21 +193,18 @@ def monthly_bestsellers(
 
 def invoice_totals(sales: DataFrame) -> DataFrame:
     """One row per invoice. Buyer, payment method and date are those of its first line."""
+    lines = sales.where("invoiceid IS NOT NULL").groupBy("invoiceid")
+    heads = {name: f"min_by({name}, id)" for name in ("user_id", "payment_method", "sale_date")}
+    sums = {
+        "unpriced": "count_if(price IS NULL)",
+        "discounted": "count(discount_id)",
+        "total": "sum(price)",
+    }
+    # Beside a distinct count, every other measure would be shuffled once per ISBN of an invoice.
     return (
-        sales.where("invoiceid IS NOT NULL")
-        .groupBy("invoiceid")
-        .agg(
-            *named(
-                user_id="min_by(user_id, id)",
-                payment_method="min_by(payment_method, id)",
-                sale_date="min_by(sale_date, id)",
-                copies="count(*)",
-                isbns="count(DISTINCT isbn)",
-                unpriced="count_if(price IS NULL)",
-                discounted="count(discount_id)",
-                total="sum(price)",
-            )
-        )
+        lines.agg(*named(copies="count(*)", **heads, **sums))
+        .join(lines.agg(*named(isbns="count(DISTINCT isbn)")), "invoiceid")
+        .selectExpr("invoiceid", *heads, "copies", "isbns", *sums)
     )
 
 

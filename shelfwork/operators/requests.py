@@ -14,7 +14,7 @@ from shelfwork.functions.columns import named
 from shelfwork.functions.parsing import parse_date
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.numbering import assign_ids
-from shelfwork.operators.outcomes import accepted, first_that_applies, if_accepted, stack
+from shelfwork.operators.outcomes import accepted, first_that_applies, if_accepted, union_all
 
 # The arguments that each command takes.
 ARGUMENTS = {
@@ -27,7 +27,8 @@ ARGUMENTS = {
 
 def with_command(requests: DataFrame, command: str) -> DataFrame:
     """The `seq` and arguments of each request with that command, without its retries."""
-    return requests.where(f"command = '{command}'").selectExpr("seq", *ARGUMENTS[command]).distinct()
+    chosen = requests.where(f"command = '{command}'")
+    return chosen.selectExpr("seq", *ARGUMENTS[command]).distinct()
 
 
 def listed_isbns(requests: DataFrame) -> DataFrame:
@@ -115,8 +116,13 @@ def replay(purchases: DataFrame, cancellations: DataFrame, sales: DataFrame) ->
     baskets = purchases.groupBy("seq").agg(
         *named(invoiceid="max(invoiceid)", copies="count(id)", amount="sum(price)")
     )
-    stored = sales.groupBy("invoiceid").agg(*named(copies="count(*)", amount="sum(price)"))
-    invoices = stack([stored, baskets.withColumnRenamed("seq", "made_at")])
+    named_invoices = cancellations.select("invoiceid").distinct()
+    stored = (
+        skew_join(sales.select("invoiceid", "price"), named_invoices, "invoiceid", "left_semi")
+        .groupBy("invoiceid")
+        .agg(*named(copies="count(*)", amount="sum(price)"))
+    )
+    invoices = union_all([stored, baskets.withColumnRenamed("seq", "made_at")])
     effective = (
         skew_join(cancellations, invoices, "invoiceid")
         .where("made_at IS NULL OR made_at < seq")

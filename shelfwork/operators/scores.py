@@ -33,9 +33,8 @@ def resolve_titles(requests: DataFrame, books: DataFrame, editions: DataFrame) -
     If that book has no edition the request fails, even when a namesake has one.
     """
     first_editions = editions.groupBy("book_id").agg(*named(isbn="min(isbn)"))
-    titles = (
-        books.groupBy("title").agg(*named(book_id="min(id)")).join(first_editions, "book_id", "left")
-    )
+    first_books = books.groupBy("title").agg(*named(book_id="min(id)"))
+    titles = first_books.join(first_editions, "book_id", "left")
     return skew_join(requests, titles, "title", "left").selectExpr(
         *requests.columns, "book_id", "isbn", f"{first_that_applies(**_UNRESOLVED)} AS reason"
     )

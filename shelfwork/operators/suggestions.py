@@ -12,7 +12,7 @@ from shelfwork.scratch import materialize
 
 
 def same_author_books(seeds: DataFrame, book_authors: DataFrame, books: DataFrame) -> DataFrame:
-    """Each seed row with every distinct author `name` and `title` by the authors of its `book_id`."""
+    """Each seed row with every distinct `name` and `title` by the authors of its `book_id`."""
     authors, titles = _authors_and_titles(seeds, book_authors, books)
     suggested = fan_out_join(fan_out_join(seeds, authors, "book_id"), titles, "name")
     return suggested.selectExpr(*seeds.drop("book_id").columns, "name", "title")
@@ -43,7 +43,6 @@ def _authors_and_titles(
     credits = book_authors.selectExpr("book_id", "author_name AS name").where("name IS NOT NULL")
     authors = skew_join(credits, seeds.select("book_id").distinct(), "book_id", "left_semi")
     written = skew_join(credits, authors.select("name").distinct(), "name", "left_semi")
-    titles = skew_join(
-        written, books.selectExpr("id AS book_id", "title"), "book_id", hot=HotKeys(credits, "book_id")
-    )
+    titles = books.selectExpr("id AS book_id", "title")
+    titles = skew_join(written, titles, "book_id", hot=HotKeys(credits, "book_id"))
     return authors.distinct(), titles.select("name", "title").distinct()

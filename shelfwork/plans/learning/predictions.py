@@ -22,7 +22,8 @@ def predict_missing_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     editions = Store(spark, data_dir).editions
     is_wanted = "price IS NULL OR right(isbn, 1) IN ('0', '5')"
-    predicted = prices.predict_prices(editions.where(f"NOT ({is_wanted})"), editions.where(is_wanted))
+    known, wanted = editions.where(f"NOT ({is_wanted})"), editions.where(is_wanted)
+    predicted = prices.predict_prices(known, wanted)
     return with_doubles(
         predicted.selectExpr(
             "isbn", "if(price IS NULL, 'missing', 'test') AS subset", "price", "predicted_price"

@@ -1,4 +1,4 @@
-"""Keeping copies of the store's tables as stand-alone, append-only tables."""
+"""Housekeeping: stand-alone, append-only copies of the store's tables, and compaction."""
 
 from __future__ import annotations
 
@@ -44,3 +44,13 @@ def scan_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
 def lookup_table(spark: SparkSession, path: str, values: Sequence[str]) -> DataFrame:
     """The rows of a clustered archive that have one of these keys."""
     return with_doubles(tables.lookup_table(spark, path, values))
+
+
+def compact_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "sales"
+) -> DataFrame:
+    """Rewrite a table that many appends have left in small files; its rows and layout stay."""
+    store = Store(spark, data_dir, out_dir)
+    with store.change() as change:
+        change.replace(table, store.table(table).hint("rebalance"))
+    return with_doubles(store.table(table))

@@ -90,7 +90,7 @@ def cast_columns(
 
 
 def audit_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the missing, malformed and repeated keys, dates and prices before anything is loaded."""
+    """Count the missing, malformed and repeated keys, dates and prices before a load."""
     store = Store(spark, data_dir)
     return delivery_checks.audit_delivery({table: store.table(table) for table in RAW_COLUMNS})
 

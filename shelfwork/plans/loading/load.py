@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from concurrent.futures import Future
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwork.functions.money import with_doubles
 from shelfwork.functions.spelling import CATALOG_RULES, SpellingRules
 from shelfwork.operators import cleaning, constraints, normalize
-from shelfwork.operators.outcomes import accepted, rejected, stack
+from shelfwork.operators.outcomes import accepted, rejected, union_all
 from shelfwork.operators.reports import refresh_expenses
-from shelfwork.schemas import RAW_COLUMNS, TOTAL
-from shelfwork.scratch import materialize
+from shelfwork.schemas import RAW_COLUMNS
+from shelfwork.scratch import materialize, side_by_side
 from shelfwork.sources import generator
 from shelfwork.sources.store import EXPORT_NAMES, Store, empty_table, payment_methods
 from shelfwork.sources.tsv import read_staging_tsv
-from shelfwork.sources.warehouse import Warehouse
+from shelfwork.sources.warehouse import Transaction, Warehouse
 
 _AMOUNTS = {"editions": "price", "sales": "price", "users": "expenses"}
 
+_Written = dict[str, Future[DataFrame]]
+
 
 def load_bookstore(
     spark: SparkSession, delivery_dir: str, out_dir: str, rules: SpellingRules = CATALOG_RULES
@@ -36,45 +39,28 @@ def load_bookstore(
         for table, columns in RAW_COLUMNS.items()
     }
     raw = {table: accepted(rows).drop("line") for table, rows in staged.items()}
+    catalog = cleaning.clean_catalog(raw["books_raw"], rules)
     prices = cleaning.clean_prices(raw["prices_raw"])
     users = cleaning.clean_users(accepted(staged["users_raw"]))
     sales = cleaning.clean_sales(raw["sales_raw"])
-    sales_line = r"array_join(array(raw.*), '\t', '') AS line"
-    refused = [*staged.items(), ("users_raw", users), ("sales_raw", sales.selectExpr("*", sales_line))]
+    sales_lines = sales.selectExpr(r"array_join(array(raw.*), '\t', '') AS line", "reason")
+    refused = union_all(
+        rejected(rows).selectExpr(f"'{table}' AS table_name", "line", "reason")
+        for table, rows in [*staged.items(), ("users_raw", users), ("sales_raw", sales_lines)]
+    )
 
     warehouse = Warehouse(spark, out_dir)
     with warehouse.transaction() as transaction:
-        written = {}
-
-        def write(table: str, rows: DataFrame) -> None:
-            written[table] = transaction.replace(table, rows)
-
-        write("payment_methods", payment_methods(spark))
-        write("discounts", empty_table(spark, "discounts"))
-        write(
-            "rejected_rows",
-            stack(
-                rejected(rows).selectExpr(f"'{table}' AS table_name", "line", "reason")
-                for table, rows in refused
-            ),
+        transaction.replace("rejected_rows", refused)
+        of_catalog, of_trade = side_by_side(
+            lambda: _load_catalog(transaction, catalog, prices),
+            lambda: _load_trade(transaction, sales, users, prices),
         )
-        write("sales", normalize.build_sales(sales, prices))
-
-        catalog = materialize(cleaning.clean_catalog(raw["books_raw"], rules))
-        books, authors = normalize.build_books(catalog), normalize.build_authors(catalog)
-        write("books", books)
-        write("authors", authors)
-        editions = normalize.build_editions(catalog, books, prices)
-        write("editions", editions.selectExpr("*", "CAST(NULL AS string) AS editor_name"))
-        unspent = accepted(normalize.build_users(users))
-        unspent = unspent.selectExpr("*", f"CAST(NULL AS {TOTAL}) AS expenses")
-        write("users", refresh_expenses(unspent, written["sales"].result()).drop("copies"))
-        write("relations", normalize.build_relations(catalog, books, authors))
+        tables = {table: rows.result() for table, rows in (of_catalog | of_trade).items()}
+        report = constraints.check_constraints(tables, constraints.LOADED_RULES)
+        transaction.replace("constraint_report", report)
 
-        tables = {table: rows.result() for table, rows in written.items()}
-        write("constraint_report", constraints.check_constraints(tables, constraints.LOADED_RULES))
-
-    return stack(
+    return union_all(
         warehouse.read(table).selectExpr(
             f"'{table}' AS table_name",
             "count(*) AS row_count",
@@ -84,6 +70,37 @@ def load_bookstore(
     )
 
 
+def _load_catalog(transaction: Transaction, catalog: DataFrame, prices: DataFrame) -> _Written:
+    catalog = materialize(catalog)
+    books, authors = side_by_side(
+        lambda: normalize.build_books(catalog), lambda: normalize.build_authors(catalog)
+    )
+    editions = normalize.build_editions(catalog, books, prices)
+    editions = union_all([empty_table(catalog.sparkSession, "editions"), editions])
+    written = _write(transaction, books=books, authors=authors, editions=editions)
+    relations = normalize.build_relations(catalog, books, authors)
+    return written | _write(transaction, relations=relations)
+
+
+def _load_trade(
+    transaction: Transaction, sales: DataFrame, users: DataFrame, prices: DataFrame
+) -> _Written:
+    spark = sales.sparkSession
+    written = _write(
+        transaction,
+        sales=normalize.build_sales(sales, prices),
+        payment_methods=payment_methods(spark),
+        discounts=empty_table(spark, "discounts"),
+    )
+    users = union_all([empty_table(spark, "users"), accepted(normalize.build_users(users))])
+    users = refresh_expenses(users, written["sales"].result())
+    return written | _write(transaction, users=users.drop("copies"))
+
+
+def _write(transaction: Transaction, **tables: DataFrame) -> _Written:
+    return {table: transaction.replace(table, rows) for table, rows in tables.items()}
+
+
 def generate_store(
     spark: SparkSession, out_dir: str, size: int, seed: int, today: date
 ) -> DataFrame:
@@ -93,10 +110,7 @@ def generate_store(
     """
     warehouse = Warehouse(spark, out_dir)
     with warehouse.transaction() as transaction:
-        written = {
-            table: transaction.replace(table, rows)
-            for table, rows in generator.generate_tables(spark, size, seed, today).items()
-        }
+        written = _write(transaction, **generator.generate_tables(spark, size, seed, today))
         tables = {table: rows.result() for table, rows in written.items()}
         report = constraints.check_constraints(tables, constraints.COPY_RULES)
         if broken := report.where("violations > 0").collect():
@@ -122,5 +136,5 @@ def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, data_dir)
     tables = {table: store.table(table) for table in constraints.STORE_RULES}
     report = constraints.check_constraints(tables, constraints.STORE_RULES)
-    exported = {table: name for table, name in EXPORT_NAMES.items() if not store.is_committed(table)}
-    return report.replace(exported, subset=["table_name"])
+    names = {table: name for table, name in EXPORT_NAMES.items() if not store.is_committed(table)}
+    return report.replace(names, subset=["table_name"])

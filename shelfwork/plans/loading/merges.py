@@ -28,7 +28,8 @@ def merge_price_list(spark: SparkSession, data_dir: str, out_dir: str | None = N
     with store.change() as change:
         change.replace("rejected_prices_raw", rejected(judged))
         merged = materialize(merging.merge_price_list(editions, prices))
-        change.replace("editions", merged.where("status != 'unknown'").selectExpr(*editions.columns))
+        updated = merged.where("status != 'unknown'").selectExpr(*editions.columns)
+        change.replace("editions", updated)
     return with_doubles(merged.selectExpr("isbn", "old_price", "price", "status"))
 
 

@@ -8,6 +8,7 @@ from shelfwork.functions.money import with_doubles
 from shelfwork.operators import normalize, numbering
 from shelfwork.operators.cleaning import clean_catalog, clean_prices, clean_sales, clean_users
 from shelfwork.operators.outcomes import rejected
+from shelfwork.scratch import side_by_side
 from shelfwork.sources.store import Store
 
 
@@ -24,7 +25,9 @@ def build_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bridge between books and authors, matched on name, title and date."""
     catalog = clean_catalog(Store(spark, data_dir).books_raw)
-    books, authors = normalize.build_books(catalog), normalize.build_authors(catalog)
+    books, authors = side_by_side(
+        lambda: normalize.build_books(catalog), lambda: normalize.build_authors(catalog)
+    )
     return normalize.build_relations(catalog, books, authors)
 
 

@@ -8,7 +8,9 @@ from shelfwork.operators import estimates
 from shelfwork.sources.store import Store
 
 
-def approx_buyer_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def approx_buyer_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Distinct buyers per language and month, and over all months, from stored sketches.
 
     The table `buyer_sketches` stays, so `estimate_buyers` can answer for any other set of months

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import questions
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.operators.questions import Subjects
 from shelfwork.operators.reports import sales_via_product
 from shelfwork.sources.layout import Layout
@@ -55,7 +55,7 @@ def business_questions(
         ),
     ]
     with store.change() as change:
-        change.replace("answers", stack(answers), Layout("question"))
+        change.replace("answers", union_all(answers), Layout("question"))
     return with_doubles(store.table("answers"))
 
 
@@ -95,6 +95,12 @@ def editions_with_feature(spark: SparkSession, data_dir: str, feature: str = FEA
     return with_doubles(questions.editions_with_feature(Store(spark, data_dir).editions, feature))
 
 
+def title_editions(spark: SparkSession, data_dir: str, title: str = TITLE) -> DataFrame:
+    """Question 1: how many editions, in how many languages, one title has."""
+    store = Store(spark, data_dir)
+    return questions.title_editions(store.books, store.editions, title)
+
+
 def author_sales_count(spark: SparkSession, data_dir: str, author: str = AUTHOR) -> DataFrame:
     """Question 2: copies sold of one author's books."""
     store = Store(spark, data_dir)

@@ -68,9 +68,12 @@ def next_invoice_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.next_invoice_id(Store(spark, data_dir).sales)
 
 
-def sales_with_editions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def sales_with_editions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Publish the sales with their editions' details as a table, replacing an earlier one."""
     store = Store(spark, data_dir, out_dir)
+    enriched = reports.sales_with_editions(store.sales, store.editions)
     with store.change() as change:
-        change.replace("sales_with_editions", reports.sales_with_editions(store.sales, store.editions))
+        change.replace("sales_with_editions", enriched)
     return with_doubles(store.table("sales_with_editions"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwork.functions.columns import named
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import lookups, scores
-from shelfwork.operators.outcomes import accepted, stack
+from shelfwork.operators.outcomes import accepted, union_all
 from shelfwork.operators.requests import with_command
 from shelfwork.plans.ledger import claim_requests
 from shelfwork.schemas import SCORE, TOP_SCORE
@@ -27,7 +27,9 @@ def add_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return store.table(SCORE_LOG)
 
 
-def add_scores_clustered(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def add_scores_clustered(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Add scores to a table partitioned by score; give what each partition then holds.
 
     The table keeps that layout under later appends by any job.
@@ -38,7 +40,7 @@ def add_scores_clustered(spark: SparkSession, data_dir: str, out_dir: str | None
         record_scores(change, store.requests)
     added = accepted(store.table(SCORE_LOG)).selectExpr("score", "true AS is_added")
     return (
-        stack([store.scores, added])
+        union_all([store.scores, added])
         .groupBy("score")
         .agg(
             *named(
@@ -97,7 +99,7 @@ def build_postings(
         for key in keys:
             postings = lookups.build_postings(store.scores, key, "seq", block_size)
             change.replace(f"scores_by_{key}", postings.sortWithinPartitions(key, "block"))
-    return stack(
+    return union_all(
         store.table(f"scores_by_{key}").selectExpr(
             f"'{key}' AS key_name",
             f"CAST({key} AS string) AS key_value",

@@ -32,7 +32,8 @@ def suggest_clustered(
     if store.warehouse.layout("scores") != BY_SCORE:
         with store.change() as change:
             change.adopt("scores", BY_SCORE)
-    seeds = store.warehouse.lookup("scores", wanted).selectExpr("score", "seq AS seed_seq", "book_id")
+    records = store.warehouse.lookup("scores", wanted)
+    seeds = records.selectExpr("score", "seq AS seed_seq", "book_id")
     return suggestions.same_author_books(seeds, store.book_authors, store.books)
 
 

@@ -17,7 +17,8 @@ from shelfwork.sources.store import Change, Store
 def read_sales_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     """Each line of the feed files with its typed fields, or else the reason `malformed`."""
     reason = first_that_applies(malformed="sale_date IS NULL")
-    return parse_feed(read_feed(spark, feed_path).drop("file")).selectExpr("*", f"{reason} AS reason")
+    parsed = parse_feed(read_feed(spark, feed_path).drop("file"))
+    return parsed.selectExpr("*", f"{reason} AS reason")
 
 
 def price_sales_feed(spark: SparkSession, data_dir: str, feed_path: str | None = None) -> DataFrame:

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import lookups, requests
-from shelfwork.operators.outcomes import accepted, stack
+from shelfwork.operators.outcomes import accepted, union_all
 from shelfwork.plans.ledger import claim_requests
 from shelfwork.schemas import BUY, CAMPAIGN, CANCEL
-from shelfwork.scratch import materialize
 from shelfwork.sources.store import Change, Store
 
 CAMPAIGN_LOG = "campaign_log"
@@ -27,7 +26,8 @@ def add_discounts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     with store.change() as change:
         change.adopt("discounts")
         campaigns = claim_requests(change, store.requests, CAMPAIGN)
-        lines = requests.add_discounts(campaigns, store.editions, *store.last_used("discounts", "id"))
+        (last_id,) = store.last_used("discounts", "id")
+        lines = requests.add_discounts(campaigns, store.editions, last_id)
         change.append("discounts", accepted(lines).drop("seq", "pos"))
         change.append(CAMPAIGN_LOG, lines)
         change.quarantine("campaigns", lines)
@@ -46,15 +46,16 @@ def delete_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Remove every line of the cancelled invoices; give the sales that remain."""
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
-        # With their true size known, a few cancellations are broadcast and the sales stay put.
-        cancelled = materialize(claim_requests(change, store.requests, CANCEL))
+        cancelled = claim_requests(change, store.requests, CANCEL)
         change.replace("sales", requests.delete_invoices(store.sales, cancelled))
         last_id, last_invoice = store.last_used("sales", "id", "invoiceid")
         change.retire("sales", id=last_id, invoiceid=last_invoice)
     return with_doubles(store.sales)
 
 
-def replay_buy_requests(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def replay_buy_requests(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Apply purchases and cancellations in request order; give what each request did."""
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
@@ -64,7 +65,7 @@ def replay_buy_requests(spark: SparkSession, data_dir: str, out_dir: str | None
         logged = change.append(REPLAY_LOG, requests.replay(purchases, cancellations, store.sales))
         last_id, last_invoice = highest_numbers(purchases, *last_used)
         change.retire("sales", id=last_id, invoiceid=last_invoice)
-        everything = stack([store.sales, requests.as_sales(purchases)])
+        everything = union_all([store.sales, requests.as_sales(purchases)])
         deleted = logged.result().where("status = 'deleted'")
         change.replace("sales", requests.delete_invoices(everything, deleted))
     return with_doubles(store.table(REPLAY_LOG))
@@ -86,7 +87,7 @@ def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
             "'user' AS kind", "nick AS key_value", "id"
         ),
     ]
-    return stack(found)
+    return union_all(found)
 
 
 def record_purchases(change: Change, log: DataFrame) -> None:

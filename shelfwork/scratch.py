@@ -52,12 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def side_by_side(*steps: Callable[[], Any]) -> list:
-    """Run steps that do not depend on each other at once, so that neither leaves the cluster idle."""
+    """Run steps that do not depend on each other at once, to keep the cluster busy."""
     spark = SparkSession.active()
+    targets = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps
-        ]
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [step.result() for step in running]
 
 

@@ -6,8 +6,12 @@ broadcast threshold, so setting that to -1 sends every operator down its large-i
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+_RESIZING_STEP = re.compile(r"^\W*(Aggregate|Filter|Join) ", re.MULTILINE)
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that a shuffle of this session starts with."""
@@ -22,7 +26,7 @@ def input_bytes(rows: DataFrame) -> int:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether all inputs of `rows` together are so small that no key can overload a task."""
-    return input_bytes(rows) <= 4 * _broadcast_limit(rows.sparkSession)
+    return input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
@@ -31,6 +35,19 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return _estimated_bytes(plan) <= _broadcast_limit(rows.sparkSession)
 
 
+def is_guessed(rows: DataFrame) -> bool:
+    """Whether `rows` pass through a step whose effect on their size the planner cannot know."""
+    return bool(_RESIZING_STEP.search(rows._jdf.queryExecution().optimizedPlan().treeString()))
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out over the cores before it is multiplied; a large one already is."""
+    spark = rows.sparkSession
+    if not is_small(rows):
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

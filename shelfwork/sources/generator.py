@@ -52,7 +52,7 @@ class _Draws:
         return f"CAST({self.between(label, low, high)} * 0.01BD AS {kind})"
 
     def day(self, label: str, earliest: int, latest: int) -> str:
-        return f"date_add(DATE '{self._today.isoformat()}', {self.between(label, earliest, latest)})"
+        return f"date_add(DATE '{self._today}', {self.between(label, earliest, latest)})"
 
     def code(self, label: str) -> str:
         return f"lpad(conv({self.below(label, 36**12)}, 10, 36), 12, '0')"

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import salted_lookup
-from shelfwork.operators.outcomes import stack
+from shelfwork.operators.outcomes import union_all
 from shelfwork.schemas import CANCEL
 from shelfwork.sources.store import Store
 from shelfwork.streaming.runner import ONCE, Pace, start
@@ -34,7 +34,7 @@ def stream_user_expenses(
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, sales_inbox: str, out_dir: str, pace: Pace = ONCE
 ) -> StreamingQuery:
-    """Keep the table `daily_sales` current per day and language. A late sale corrects its own day."""
+    """Keep the table `daily_sales` current per day and language, correcting days for late sales."""
     store = Store(spark, data_dir, out_dir)
     dated = pace.arriving(spark, sales_inbox, "sales").where("sale_date IS NOT NULL")
     key = ["sale_date", "language"]
@@ -69,7 +69,7 @@ def stream_cancellations(
         .dropDuplicates()
     )
     refunds = (
-        stack([lines, cancellations])
+        union_all([lines, cancellations])
         .where("invoiceid IS NOT NULL")
         .groupBy("invoiceid")
         .agg(

@@ -114,7 +114,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
         return mostly(hot(ISBNS), [None, " ", "ISBN ", ISBNS[1] + "  ", " " + ISBNS[1], "unlisted"])
 
     def price():
-        return mostly(f"{rng.randrange(5000) / 100:.2f}", [None, None, "0", "-1.5", "9999999999.99"])
+        usual = f"{rng.randrange(5000) / 100:.2f}"
+        return mostly(usual, [None, None, "0", "-1.5", "9999999999.99"])
 
     book_ids = [*range(1, 31), -7, 2**40]
     user_ids = [*range(1, 16), 0, -3]
@@ -157,7 +158,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
     ]
     return {
         "books_raw": [*catalog, *catalog[:9], ("Autor", "Titulo"), ()],
-        "prices_raw": [(raw_isbn(), hot(PRICE_TEXTS)) for _ in range(90)] + [("ISBN", "Precio"), ()],
+        "prices_raw": [(raw_isbn(), hot(PRICE_TEXTS)) for _ in range(90)]
+        + [("ISBN", "Precio"), ()],
         "users_raw": [("uid",)]
         + [
             (mostly(str(hot(range(10, 22))), ODD_IDS), hot(NICKS), rng.choice(["A", " b", None]))
@@ -182,7 +184,8 @@ def awkward_tables(seed: int) -> dict[str, list]:
             for n in rng.sample(range(-5, 200), 90)
         ],
         "users": [
-            (id_, rng.choice(["A", None]), hot(NICKS), rng.choice(["0000", "0" * 20, None]), price())
+            (id_, rng.choice(["A", None]), hot(NICKS))
+            + (rng.choice(["0000", "0" * 20, None]), price())
             for id_ in user_ids
         ],
         "sales": [

@@ -78,7 +78,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     for table in EXPORTED:
         name = EXPORT_NAMES.get(table, table)
         path = Path(data_dir) / f"{name}.parquet"
-        connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        source = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM '{source}'")
     return connection
 
 
@@ -108,7 +109,8 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         difference = f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} LIMIT 5"
         return connection.sql(difference).fetchall()
 
-    unexpected, missing = only_in("found_rows", "expected_rows"), only_in("expected_rows", "found_rows")
+    unexpected = only_in("found_rows", "expected_rows")
+    missing = only_in("expected_rows", "found_rows")
     assert not unexpected and not missing, f"unexpected {unexpected}, missing {missing}"
 
 

@@ -12,7 +12,8 @@ from shelfwork.sources.store import Store
 from tests.support import assert_rows, connect, sample_dir
 
 EXACT_BUYERS = """
-    SELECT language, date_trunc('month', sale_date)::DATE AS month, count(*), count(DISTINCT user_id)
+    SELECT language, date_trunc('month', sale_date)::DATE AS month,
+           count(*), count(DISTINCT user_id)
     FROM sold_copies JOIN editions USING (isbn)
     WHERE user_id IS NOT NULL AND language IS NOT NULL AND sale_date >= DATE '{since}'
     GROUP BY language, ROLLUP (month)
@@ -25,7 +26,8 @@ def data_dir(request, awkward_dir):
 
 
 def assert_buyers_near(estimated, data_dir, since):
-    exact = {row[:2]: row[2:] for row in connect(data_dir).sql(EXACT_BUYERS.format(since=since)).fetchall()}
+    counted = connect(data_dir).sql(EXACT_BUYERS.format(since=since))
+    exact = {row[:2]: row[2:] for row in counted.fetchall()}
     found = {row[:2]: row[2:] for row in estimated.collect()}
     assert found.keys() == exact.keys()
     for group, (copies, buyers) in exact.items():
@@ -34,7 +36,8 @@ def assert_buyers_near(estimated, data_dir, since):
 
 
 def test_stored_sketches_count_buyers_over_any_months(spark, data_dir, out_dir):
-    assert_buyers_near(estimates.approx_buyer_counts(spark, data_dir, out_dir), data_dir, "0001-01-01")
+    estimated = estimates.approx_buyer_counts(spark, data_dir, out_dir)
+    assert_buyers_near(estimated, data_dir, "0001-01-01")
     sketches = Store(spark, out_dir).table("buyer_sketches")
     recent = estimate_buyers(sketches.where("sale_month >= '2017-06-01'"))
     assert_buyers_near(recent, data_dir, "2017-06-01")
@@ -60,6 +63,6 @@ def test_price_quantiles_are_paid_prices_of_about_the_right_rank(spark, data_dir
 
 def test_a_bestseller_is_found_although_a_long_tail_follows_it(spark):
     sales = spark.range(100_000, numPartitions=3).selectExpr(
-        "CASE WHEN id < 100 THEN 'early' WHEN id % 1000 = 500 THEN 'steady' ELSE string(id) END AS isbn"
+        "if(id < 100, 'early', if(id % 1000 = 500, 'steady', string(id))) AS isbn"
     )
     assert_rows(frequent_isbns(sales), [("early", 100, 100_000), ("steady", 100, 100_000)])

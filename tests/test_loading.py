@@ -123,7 +123,8 @@ def test_a_loaded_store_takes_purchases_and_scores(spark, loaded, out_dir):
     with Warehouse(spark, out_dir).transaction() as transaction:
         transaction.append("requests", requests)
     assert_rows(add_purchases(spark, loaded[0], out_dir), [(9, 1, 6, 6, 3, "C1", 7.5, None)])
-    assert rows_of(add_scores(spark, loaded[0], out_dir), "reason") == {(None,): 4, ("no_edition",): 1}
+    reasons = rows_of(add_scores(spark, loaded[0], out_dir), "reason")
+    assert reasons == {(None,): 4, ("no_edition",): 1}
     assert score_match(spark, out_dir, "Alpha").count() == 6
     assert [tuple(row) for row in suggest(spark, out_dir).collect()] == [
         (0, 1, AUTHOR, "Alpha"),
@@ -153,9 +154,11 @@ def test_merging_a_price_list_again_updates_nothing(spark, export, out_dir):
         [("A", 6.5, 6.5, "kept"), ("B", 7.0, 7.0, "kept"), ("Z", None, None, "unknown")],
     )
     store = Store(spark, out_dir)
-    assert_rows(store.editions.select("isbn", "price", "info"), [("A", 6.5, "kept"), ("B", 7, None)])
+    editions = store.editions.select("isbn", "price", "info")
+    assert_rows(editions, [("A", 6.5, "kept"), ("B", 7, None)])
     assert_rows(
-        store.table("rejected_prices_raw"), [("B", "cheap", "bad_price"), ("Z", "1", "unknown_isbn")]
+        store.table("rejected_prices_raw"),
+        [("B", "cheap", "bad_price"), ("Z", "1", "unknown_isbn")],
     )
 
 
@@ -182,7 +185,8 @@ def test_merging_a_catalog_reuses_books_and_credits_authors_once(spark, export,
     assert merges.merge_catalog(spark, data_dir, out_dir).count() == 0
     store = Store(spark, out_dir)
     assert_rows(store.books.select("id", "title"), [(7, "Old"), (8, "New")])
-    assert_rows(store.editions.select("isbn", "book_id"), [("O1", 7), ("N1", 7), ("N2", 8), ("N3", 8)])
+    editions = store.editions.select("isbn", "book_id")
+    assert_rows(editions, [("O1", 7), ("N1", 7), ("N2", 8), ("N3", 8)])
     assert_rows(store.book_authors, [(3, 7, "Ana"), (4, 7, "Bo"), (5, 8, "Cy")])
 
 

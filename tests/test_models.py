@@ -60,8 +60,8 @@ def test_scores_beat_the_mean(spark):
     error, baseline = ask(
         data_dir,
         predictions.predict_scores(spark, data_dir),
-        """SELECT sqrt(avg((score - predicted_score) ^ 2)), sqrt(avg((score - usual) ^ 2)) FROM found,
-           (SELECT avg(score) AS usual FROM scores ANTI JOIN found USING (seq))""",
+        """SELECT sqrt(avg((score - predicted_score) ^ 2)), sqrt(avg((score - usual) ^ 2))
+           FROM found, (SELECT avg(score) AS usual FROM scores ANTI JOIN found USING (seq))""",
     )
     assert error < 0.85 * baseline
 
@@ -73,7 +73,8 @@ def test_an_unscored_book_takes_after_its_author(spark, export):
         + [(5 * book, "i", "t", 50, book) for book in (10, 11, 12)],
         book_authors=[(n, n, "good" if n < 4 or n == 10 else "poor") for n in [*range(8), 10, 11]],
     )
-    found = {row.book_id: row.predicted_score for row in predictions.predict_scores(spark, data_dir).collect()}
+    predicted = predictions.predict_scores(spark, data_dir)
+    found = dict(predicted.select("book_id", "predicted_score").collect())
     assert found[10] > 80 and found[11] < 30 and found[12] == pytest.approx(56)
 
 
@@ -84,8 +85,10 @@ def test_the_forecast_beats_repeating_november(spark):
         data_dir,
         predictions.forecast_daily_copies(spark, data_dir),
         """SELECT avg(abs(copies - forecast)), avg(abs(copies - coalesce(usual, 0))) FROM found
-           LEFT JOIN (SELECT language, count(*) / 30 AS usual FROM sold_copies JOIN editions USING (isbn)
-                      WHERE strftime(sale_date, '%Y-%m') = '2017-11' GROUP BY ALL) USING (language)""",
+           LEFT JOIN (
+               SELECT language, count(*) / 30 AS usual FROM sold_copies JOIN editions USING (isbn)
+               WHERE strftime(sale_date, '%Y-%m') = '2017-11' GROUP BY ALL
+           ) USING (language)""",
     )
     assert error < 0.6 * baseline
 
@@ -110,7 +113,10 @@ def test_every_reader_gets_ten_unbought_books_or_all_that_are_left(spark, any_si
     lines = [(user, book) for user, books in owned.items() for book in books]
     data_dir = export(
         editions=[(str(book), book) for book in range(40)],
-        sales=[(n, n, user, str(book), 1, None, 0, "2016-01-01") for n, (user, book) in enumerate(lines)],
+        sales=[
+            {"id": n, "user_id": user, "isbn": str(book), "sale_date": "2016-01-01"}
+            for n, (user, book) in enumerate(lines)
+        ],
     )
     found = defaultdict(dict)
     for user, pos, book in predictions.recommend_from_purchases(spark, data_dir).collect():
@@ -181,11 +187,8 @@ def test_nothing_is_learned_from_nothing(spark, empty_dir, job):
 def test_learned_identities_recover_the_hand_written_rules(spark):
     found = predictions.resolve_author_identities(spark, sample_dir("sf0.01"))
     standards = {rule.standard for rule in CATALOG_RULES.authors}
-    ruled = [
-        row
-        for row in found.select("person", standardize("author_name", CATALOG_RULES.authors)).collect()
-        if row[1] in standards
-    ]
+    both = found.select("person", standardize("author_name", CATALOG_RULES.authors))
+    ruled = [row for row in both.collect() if row[1] in standards]
     verdicts = [(a[0] == b[0], a[1] == b[1]) for a, b in combinations(ruled, 2)]
     assert (True, False) not in verdicts
     assert verdicts.count((True, True)) >= 0.9 * sum(same for _, same in verdicts)
@@ -200,7 +203,7 @@ def test_variants_are_merged_but_relatives_and_namesakes_are_not(spark, any_size
         ("M. Ontaro Quesel", "Uno", "f"),
         *[("Rodolfo Ontaro Quesel", "Uno", isbn) for isbn in "ab"],
         ("Maribel Vindas Lopra", "Uno", "g"),
-        *[(f"{letter * 5} {letter * 8}", letter, letter * 2) for letter in "abcdefghijklnopqrstuvwxyz"],
+        *[(f"{c * 5} {c * 8}", c, c * 2) for c in "abcdefghijklnopqrstuvwxyz"],
     ]
     data_dir = export(
         books_raw=[{"author_name": n, "book_name": t, "isbn": i} for n, t, i in credits] + [()]

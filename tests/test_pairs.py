@@ -62,7 +62,8 @@ def test_similar_author_names_in_the_sample_catalog(spark):
     data_dir = sample_dir("sf0.01")
     names = clean_catalog(spark, data_dir).select("author_name").dropna()
     rows = dict(names.groupBy("author_name").count().collect())
-    expected = [(a, b, d, rows[a], rows[b]) for a, b, d in all_near_pairs(names.distinct()).collect()]
+    near = all_near_pairs(names.distinct()).collect()
+    expected = [(a, b, distance, rows[a], rows[b]) for a, b, distance in near]
     assert expected
     assert_rows(similar_author_names(spark, data_dir), expected)
 
@@ -99,7 +100,8 @@ def test_suggestions_for_buyers_among_many_ties_and_coauthors(spark, export, see
         for book in range(3, 150)
         for author in rng.choices("abcdefghij", [20, 12, 3, 2, *[1] * 6], k=rng.randrange(4))
     ]
-    credits += [(book, name) for book, names in enumerate(["cdef", "efgh", "bhij"]) for name in names]
+    for book, names in enumerate(["cdef", "efgh", "bhij"]):
+        credits += [(book, name) for name in names]
     data_dir = shop(
         export,
         {n: [n % 6, *rng.sample(range(150), rng.choice([0, 1, 2, 5, 120]))] for n in range(90)},

@@ -48,7 +48,7 @@ def run_with_stop(start, after_commit: bool) -> None:
     start().awaitTermination()
 
 
-def stream_awkward_requests(job, spark, awkward_dir, requests, out_dir) -> Store:
+def stream_requests(job, spark, awkward_dir, requests, out_dir) -> Store:
     log = awkward_tables(seed=1)["requests"]
     random.Random(0).shuffle(log)
     start = partial(job, spark, awkward_dir, str(requests.path), out_dir, Pace(files_per_batch=1))
@@ -64,7 +64,8 @@ def test_expenses_are_current_after_each_batch(spark, sales, out_dir, after_comm
     sales.deliver((1, 1, 1, "A", 5, None, 0, "2018-01-02"), (2, 1, None, "A", None))
     run_with_stop(start, after_commit)
     assert_rows(
-        Store(spark, out_dir).table("user_expenses"), [(1, 1, 5, date(2018, 1, 2)), (None, 1, None, None)]
+        Store(spark, out_dir).table("user_expenses"),
+        [(1, 1, 5, date(2018, 1, 2)), (None, 1, None, None)],
     )
     sales.deliver((3, 2, 1, "A", 2, None, 0, "1999-01-01"), (4, 2, 2, "A", 1))
     start().awaitTermination()
@@ -78,7 +79,9 @@ def test_a_very_late_sale_corrects_its_own_day(spark, large, export, sales, out_
     data_dir = export(editions=[{"isbn": "A", "language": "Inglés"}])
     query = totals.stream_daily_sales(spark, data_dir, str(sales.path), out_dir, Pace("1 second"))
     try:
-        sales.deliver((1, 1, 1, "A", 5, 3, 0, "2001-01-01"), (2, 2, 1, "Z", 1, None, 0, "2018-01-01"))
+        sales.deliver(
+            (1, 1, 1, "A", 5, 3, 0, "2001-01-01"), (2, 2, 1, "Z", 1, None, 0, "2018-01-01")
+        )
         query.processAllAvailable()
         sales.deliver((3, 3, None, "A", 2, None, 0, "2001-01-01"), (4, 4, 1, "A", 9))
         query.processAllAvailable()
@@ -94,7 +97,8 @@ def test_cancellations_meet_their_lines_in_either_order(spark, sales, requests,
     def cancel(seq, invoiceid):
         return {"seq": seq, "command": "buy del", "invoiceid": invoiceid}
 
-    start = partial(totals.stream_cancellations, spark, str(sales.path), str(requests.path), out_dir)
+    inboxes = str(sales.path), str(requests.path)
+    start = partial(totals.stream_cancellations, spark, *inboxes, out_dir)
     requests.deliver(cancel(5, 100), cancel(6, 300), cancel(7, None))
     sales.deliver((1, 200, 1, "A", 3), (2, 400, 1, "A", 9), (3, None, 1, "A", 9))
     start().awaitTermination()
@@ -124,7 +128,7 @@ def test_equal_feed_lines_are_separate_sales_but_no_file_counts_twice(
 
 
 def test_streamed_purchases_get_one_new_invoice_each(spark, awkward_dir, requests, out_dir):
-    store = stream_awkward_requests(intake.stream_purchases, spark, awkward_dir, requests, out_dir)
+    store = stream_requests(intake.stream_purchases, spark, awkward_dir, requests, out_dir)
     log = store.table("purchase_log")
     expected = f"SELECT * EXCLUDE (id, invoiceid) FROM ({spec_sql('add_purchases')})"
     assert_matches_sql(with_doubles(log.drop("id", "invoiceid")), expected, awkward_dir)
@@ -139,7 +143,7 @@ def test_streamed_purchases_get_one_new_invoice_each(spark, awkward_dir, request
 
 
 def test_streamed_scores_equal_the_batch(spark, awkward_dir, requests, out_dir):
-    store = stream_awkward_requests(intake.stream_scores, spark, awkward_dir, requests, out_dir)
+    store = stream_requests(intake.stream_scores, spark, awkward_dir, requests, out_dir)
     expected = f"""
         FROM scores UNION ALL
         SELECT * EXCLUDE (reason) FROM ({spec_sql("add_scores")}) WHERE reason IS NULL
@@ -148,7 +152,7 @@ def test_streamed_scores_equal_the_batch(spark, awkward_dir, requests, out_dir):
 
 
 def test_a_retried_top_score_suggests_nothing_twice(spark, awkward_dir, requests, out_dir):
-    store = stream_awkward_requests(intake.stream_suggestions, spark, awkward_dir, requests, out_dir)
+    store = stream_requests(intake.stream_suggestions, spark, awkward_dir, requests, out_dir)
     expected = f"""
         SELECT seq AS seed_seq, name, shelf.title
         FROM ({spec_sql("add_scores")}) JOIN ({spec_sql("author_shelves")}) shelf USING (book_id)

@@ -83,7 +83,8 @@ def test_a_stopped_job_shows_nothing_and_a_repeated_one_adds_nothing(
 
     result, stored = rows_of(job(spark, data_dir, out_dir)), contents(spark, out_dir)
     assert stored[table].total() == rows
-    assert sum(stored[name].total() for name in stored if name.startswith("rejected")) == quarantined
+    rejects = [rows for name, rows in stored.items() if name.startswith("rejected")]
+    assert sum(rows.total() for rows in rejects) == quarantined
     assert rows_of(job(spark, data_dir, out_dir)) == result
     assert contents(spark, out_dir) == stored
 
