@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
+from shelfwork.scratch import materialize
 
 # 2^14 registers: at most 16 KB a sketch, and a standard error of about 0.8%.
 _SKETCH_BITS = 14
@@ -65,11 +66,16 @@ def frequent_isbns(sales: DataFrame, share: float = 0.001) -> DataFrame:
     if not 0.0002 <= share <= 1:
         raise ValueError(f"share must lie between 0.0002 and 1, not {share}")
     isbns = sales.select("isbn").where("isbn IS NOT NULL")
-    total = isbns.count()
-    candidates = isbns.freqItems(["isbn"], share / 2).selectExpr("explode(isbn_freqItems) AS isbn")
-    return (
-        isbns.join(F.broadcast(candidates), "isbn", "left_semi")
-        .groupBy("isbn")
-        .agg(*named(copies="count(*)", total_copies=f"{total}L"))
-        .where(f"copies >= {share}BD * total_copies")
+    # One task merges the partial summaries, so there is one per core, not one per input split.
+    summarised = isbns.coalesce(sales.sparkSession.sparkContext.defaultParallelism)
+    candidates = summarised.freqItems(["isbn"], share / 2).selectExpr(
+        "explode(isbn_freqItems) AS isbn", "true AS is_candidate"
+    )
+    counted = materialize(
+        isbns.join(F.broadcast(candidates), "isbn", "left")
+        .groupBy(*named(isbn="if(is_candidate, isbn, NULL)"))
+        .agg(*named(copies="count(*)"))
     )
+    total = counted.selectExpr("coalesce(sum(copies), 0)").first()[0]
+    frequent = counted.where(f"isbn IS NOT NULL AND copies >= {share}BD * {total}")
+    return frequent.selectExpr("*", f"{total}L AS total_copies")

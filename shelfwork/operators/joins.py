@@ -46,10 +46,9 @@ class HotKeys:
     def tiles(self) -> Tiles:
         """How finely to split each key that needs it."""
         fraction = _SAMPLE_BYTES / max(sizing.input_bytes(self._rows), _SAMPLE_BYTES)
-        sample = self._rows.select(F.xxhash64(*self._on).alias("key")).sample(
-            max(fraction, _SMALLEST_SAMPLE), seed=0
-        )
-        heavy = _heavy_keys(sample.selectExpr("key", "1D AS left_rows", "1D AS work"))
+        sample = self._rows.select(*self._on).sample(max(fraction, _SMALLEST_SAMPLE), seed=0)
+        keys = sample.select(F.xxhash64(*self._on).alias("key"))
+        heavy = _heavy_keys(keys.selectExpr("key", "1D AS left_rows", "1D AS work"))
         return {key: (parts, 1) for key, parts, _ in heavy}
 
 
@@ -91,22 +90,6 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     return left.repartition(partitions, *on).join(right.repartition(partitions, *on), on)
 
 
-def salted_lookup(
-    stream: DataFrame, table: DataFrame, on: Keys, spread_by: str, salts: int = 16
-) -> DataFrame:
-    """Left join for a stream, whose hot keys cannot be known beforehand: all keys are split.
-
-    `spread_by` is a column that differs between rows of one key. A table that is small enough to
-    be broadcast is joined as it is.
-    """
-    on = _as_list(on)
-    if sizing.is_broadcastable(table):
-        return stream.join(table, on, "left")
-    dealt = stream.selectExpr("*", f"pmod(hash({spread_by}), {salts}) AS _tile")
-    copied = table.selectExpr("*", f"explode(sequence(0, {salts - 1})) AS _tile")
-    return dealt.join(copied, [*on, "_tile"], "left").drop("_tile")
-
-
 def _measured(right: DataFrame) -> DataFrame:
     """Write out a side that may only look large, which costs less than a needless shuffle."""
     if sizing.is_guessed(right) and not sizing.is_broadcastable(right):

@@ -172,6 +172,24 @@ def sales_summary(sales: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
+def daily_sales(sales: DataFrame, editions: DataFrame) -> DataFrame:
+    """Copies and revenue of the dated sales per day and language, which is null if unknown."""
+    dated = sales.where("sale_date IS NOT NULL")
+    dated = dated.select("isbn", "sale_date", "user_id", "discount_id", "price")
+    return (
+        skew_join(dated, editions.select("isbn", "language"), "isbn", "left")
+        .groupBy("sale_date", "language")
+        .agg(
+            *named(
+                copies="count(*)",
+                registered_copies="count(user_id)",
+                discounted_copies="count(discount_id)",
+                revenue="sum(price)",
+            )
+        )
+    )
+
+
 def monthly_bestsellers(
     sales: DataFrame, editions: DataFrame, books: DataFrame, top: int = 10
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from shelfwork.operators.joins import skew_join
 from shelfwork.operators.requests import with_command
-from shelfwork.sources.store import Change
+from shelfwork.sources.store import Change, Store
 
 HANDLED_REQUESTS = "handled_requests"
 READ_FEED_FILES = "read_feed_files"
@@ -19,24 +19,28 @@ READ_FEED_FILES = "read_feed_files"
 
 def claim_requests(change: Change, requests: DataFrame, command: str) -> DataFrame:
     """The requests with that command that are new to the store; they count as handled from now."""
-    new = unseen(with_command(requests, command), change, HANDLED_REQUESTS, "seq")
+    new = unseen(with_command(requests, command), change.store, HANDLED_REQUESTS, "seq")
     change.append(HANDLED_REQUESTS, new.select("seq"))
     return new
 
 
-def claim_feed(change: Change, lines: DataFrame) -> DataFrame:
-    """The lines of the feed files that are new to the store; they count as read from now."""
-    if change.store.is_committed(READ_FEED_FILES):
-        lines = skew_join(lines, change.store.table(READ_FEED_FILES), "file", "left_anti")
+def unread_lines(lines: DataFrame, store: Store) -> DataFrame:
+    """The feed lines whose `file` the store has not read yet."""
+    if not store.is_committed(READ_FEED_FILES):
+        return lines
+    return skew_join(lines, store.table(READ_FEED_FILES), "file", "left_anti")
+
+
+def note_as_read(change: Change, lines: DataFrame) -> None:
+    """Count the files of these lines as read from now."""
     change.append(READ_FEED_FILES, lines.select("file").distinct())
-    return lines.drop("file")
 
 
-def unseen(requests: DataFrame, change: Change, table: str, column: str) -> DataFrame:
+def unseen(requests: DataFrame, store: Store, table: str, column: str) -> DataFrame:
     """The requests whose `seq` is not in that column of a stored table, if the table exists."""
-    if not change.store.is_committed(table):
+    if not store.is_committed(table):
         return requests
     # Request numbers rise with time, so this bound lets Parquet skip most of the history.
     oldest = requests.selectExpr("coalesce(min(seq), 0)").first()[0]
-    seen = change.store.table(table).selectExpr(f"{column} AS seq").where(f"seq >= {oldest}")
+    seen = store.table(table).selectExpr(f"{column} AS seq").where(f"seq >= {oldest}")
     return requests.join(seen.distinct(), "seq", "left_anti")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-from concurrent.futures import Future
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,10 @@ from shelfwork.sources.store import EXPORT_NAMES, Store, empty_table, payment_me
 from shelfwork.sources.tsv import read_staging_tsv
 from shelfwork.sources.warehouse import Transaction, Warehouse
 
+_REJECTED = "rejected_rows"
+_REPORT = "constraint_report"
 _AMOUNTS = {"editions": "price", "sales": "price", "users": "expenses"}
 
-_Written = dict[str, Future[DataFrame]]
-
 
 def load_bookstore(
     spark: SparkSession, delivery_dir: str, out_dir: str, rules: SpellingRules = CATALOG_RULES
@@ -32,8 +31,12 @@ def load_bookstore(
 
     `delivery_dir` holds `books_raw.tsv`, `prices_raw.tsv`, `users_raw.tsv` and `sales_raw.tsv`,
     each a file or a folder of files. The tables are committed together with `rejected_rows` and
-    `constraint_report`, and replace those of an earlier load.
+    `constraint_report`. They may replace those of an earlier load, but a store that other jobs have
+    written to is refused, because a load numbers its books afresh. Merge into that instead.
     """
+    warehouse = Warehouse(spark, out_dir)
+    if others := set(warehouse.tables()) - {*constraints.LOADED_RULES, _REJECTED, _REPORT}:
+        raise ValueError(f"{out_dir} is in use: it also holds {sorted(others)}")
     staged = {
         table: read_staging_tsv(spark, f"{delivery_dir}/{table}.tsv", columns)
         for table, columns in RAW_COLUMNS.items()
@@ -49,16 +52,17 @@ def load_bookstore(
         for table, rows in [*staged.items(), ("users_raw", users), ("sales_raw", sales_lines)]
     )
 
-    warehouse = Warehouse(spark, out_dir)
     with warehouse.transaction() as transaction:
-        transaction.replace("rejected_rows", refused)
-        of_catalog, of_trade = side_by_side(
+        transaction.replace(_REJECTED, refused)
+        transaction.replace("payment_methods", payment_methods(spark))
+        transaction.replace("discounts", empty_table(spark, "discounts"))
+        side_by_side(
             lambda: _load_catalog(transaction, catalog, prices),
             lambda: _load_trade(transaction, sales, users, prices),
         )
-        tables = {table: rows.result() for table, rows in (of_catalog | of_trade).items()}
+        tables = {table: transaction.read(table) for table in constraints.LOADED_RULES}
         report = constraints.check_constraints(tables, constraints.LOADED_RULES)
-        transaction.replace("constraint_report", report)
+        transaction.replace(_REPORT, report)
 
     return union_all(
         warehouse.read(table).selectExpr(
@@ -70,35 +74,29 @@ def load_bookstore(
     )
 
 
-def _load_catalog(transaction: Transaction, catalog: DataFrame, prices: DataFrame) -> _Written:
+def _load_catalog(transaction: Transaction, catalog: DataFrame, prices: DataFrame) -> None:
     catalog = materialize(catalog)
     books, authors = side_by_side(
         lambda: normalize.build_books(catalog), lambda: normalize.build_authors(catalog)
     )
+    transaction.replace("books", books)
+    transaction.replace("authors", authors)
     editions = normalize.build_editions(catalog, books, prices)
-    editions = union_all([empty_table(catalog.sparkSession, "editions"), editions])
-    written = _write(transaction, books=books, authors=authors, editions=editions)
-    relations = normalize.build_relations(catalog, books, authors)
-    return written | _write(transaction, relations=relations)
+    transaction.replace("editions", _with_all_columns("editions", editions))
+    transaction.replace("relations", normalize.build_relations(catalog, books, authors))
 
 
 def _load_trade(
     transaction: Transaction, sales: DataFrame, users: DataFrame, prices: DataFrame
-) -> _Written:
-    spark = sales.sparkSession
-    written = _write(
-        transaction,
-        sales=normalize.build_sales(sales, prices),
-        payment_methods=payment_methods(spark),
-        discounts=empty_table(spark, "discounts"),
-    )
-    users = union_all([empty_table(spark, "users"), accepted(normalize.build_users(users))])
-    users = refresh_expenses(users, written["sales"].result())
-    return written | _write(transaction, users=users.drop("copies"))
+) -> None:
+    transaction.replace("sales", normalize.build_sales(sales, prices))
+    users = _with_all_columns("users", accepted(normalize.build_users(users)))
+    transaction.replace("users", refresh_expenses(users, transaction.read("sales")).drop("copies"))
 
 
-def _write(transaction: Transaction, **tables: DataFrame) -> _Written:
-    return {table: transaction.replace(table, rows) for table, rows in tables.items()}
+def _with_all_columns(table: str, rows: DataFrame) -> DataFrame:
+    """The rows with null in the table's columns that a delivery does not fill."""
+    return union_all([empty_table(rows.sparkSession, table), rows])
 
 
 def generate_store(
@@ -110,8 +108,9 @@ def generate_store(
     """
     warehouse = Warehouse(spark, out_dir)
     with warehouse.transaction() as transaction:
-        written = _write(transaction, **generator.generate_tables(spark, size, seed, today))
-        tables = {table: rows.result() for table, rows in written.items()}
+        for table, rows in generator.generate_tables(spark, size, seed, today).items():
+            transaction.replace(table, rows)
+        tables = {table: transaction.read(table) for table in constraints.COPY_RULES}
         report = constraints.check_constraints(tables, constraints.COPY_RULES)
         if broken := report.where("violations > 0").collect():
             raise RuntimeError(f"the generated store breaks its constraints: {broken}")

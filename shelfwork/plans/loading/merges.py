@@ -54,14 +54,14 @@ def merge_catalog(
     store = Store(spark, data_dir, out_dir)
     catalog, prices = clean_catalog(store.books_raw, rules), clean_prices(store.prices_raw)
     with store.change() as change:
-        (last_book,) = store.last_used("books", "id")
+        (last_book,) = change.last_used("books")
         added = materialize(
             merging.new_editions(catalog, prices, store.books, store.editions, last_book)
         )
         new_books = added.where("new_book").selectExpr("book_id AS id", "title", "publication_date")
         change.append("books", new_books.distinct())
         change.append("editions", added.drop("new_book", "title", "publication_date"))
-        (last_credit,) = store.last_used("book_authors", "id")
+        (last_credit,) = change.last_used("book_authors")
         change.append(
             "book_authors", merging.new_credits(catalog, added, store.book_authors, last_credit)
         )

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import reports
-from shelfwork.operators.outcomes import union_all
-from shelfwork.operators.requests import as_sales, delete_invoices
-from shelfwork.plans.ledger import claim_feed, claim_requests
+from shelfwork.operators.requests import as_sales
+from shelfwork.plans.ledger import claim_requests
 from shelfwork.plans.trading.feed import open_feed, take_feed
 from shelfwork.plans.trading.requests import highest_numbers, take_baskets
 from shelfwork.schemas import CANCEL
@@ -35,17 +34,15 @@ def close_trading_period(
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
         cancelled = claim_requests(change, store.requests, CANCEL)
-        parts = [change.replace("sales", delete_invoices(store.sales, cancelled))]
-        last_id, last_invoice = store.last_used("sales", "id", "invoiceid")
-        change.retire("sales", id=last_id, invoiceid=last_invoice)
+        change.delete("sales", cancelled.select("invoiceid"))
+        last_id, last_invoice = change.last_used("sales")
 
-        feed = take_feed(change, claim_feed(change, open_feed(store, feed_path)), last_id)
-        parts.append(change.append("sales", as_sales(feed)))
+        feed = take_feed(change, open_feed(store, feed_path), last_id)
+        change.append("sales", as_sales(feed))
         last_id, last_invoice = highest_numbers(feed, last_id, last_invoice)
         baskets = take_baskets(change, store.requests, last_id, last_invoice)
-        parts.append(change.append("sales", as_sales(baskets)))
+        change.append("sales", as_sales(baskets))
 
-        sales = union_all(part.result() for part in parts)
-        users = materialize(reports.refresh_expenses(store.users, sales))
+        users = materialize(reports.refresh_expenses(store.users, change.read("sales")))
         change.replace("users", users.drop("copies"))
     return with_doubles(users.select("id", "copies", "expenses"))

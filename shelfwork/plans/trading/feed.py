@@ -8,8 +8,9 @@ from shelfwork.functions.money import with_doubles
 from shelfwork.operators import pricing
 from shelfwork.operators.outcomes import first_that_applies
 from shelfwork.operators.requests import as_sales
-from shelfwork.plans.ledger import claim_feed
+from shelfwork.plans.ledger import note_as_read, unread_lines
 from shelfwork.schemas import TABLES
+from shelfwork.scratch import materialize
 from shelfwork.sources.feed import feed_lines, feed_records, parse_feed, read_feed
 from shelfwork.sources.store import Change, Store
 
@@ -47,8 +48,8 @@ def append_sales_feed(
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
         change.adopt("sales")
-        lines = claim_feed(change, read_feed(spark, feed_path))
-        outcomes = take_feed(change, lines, *store.last_used("sales", "id"))
+        last_id, _ = change.last_used("sales")
+        outcomes = take_feed(change, read_feed(spark, feed_path), last_id)
         change.append("sales", as_sales(outcomes))
     return with_doubles(outcomes.selectExpr(*TABLES["sales"], "reason"))
 
@@ -61,9 +62,11 @@ def open_feed(store: Store, feed_path: str | None) -> DataFrame:
 
 
 def take_feed(change: Change, lines: DataFrame, last_id: int) -> DataFrame:
-    """Price and number feed lines, and quarantine those that are refused with their text."""
+    """Price and number the lines of unread feed files; quarantine refused ones with their text."""
     store = change.store
-    judged = pricing.judge_feed(parse_feed(lines), store.editions, store.discounts, store.users)
+    parsed = materialize(parse_feed(unread_lines(lines, store)))
+    note_as_read(change, parsed)
+    judged = pricing.judge_feed(parsed.drop("file"), store.editions, store.discounts, store.users)
     # Only refused lines take their text along through the sort.
     judged = judged.selectExpr("* EXCEPT (line)", "if(reason IS NULL, NULL, line) AS line")
     outcomes = pricing.number_feed(judged, last_id)

@@ -26,7 +26,7 @@ def add_discounts(spark: SparkSession, data_dir: str, out_dir: str | None = None
     with store.change() as change:
         change.adopt("discounts")
         campaigns = claim_requests(change, store.requests, CAMPAIGN)
-        (last_id,) = store.last_used("discounts", "id")
+        (last_id,) = change.last_used("discounts")
         lines = requests.add_discounts(campaigns, store.editions, last_id)
         change.append("discounts", accepted(lines).drop("seq", "pos"))
         change.append(CAMPAIGN_LOG, lines)
@@ -47,9 +47,9 @@ def delete_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
         cancelled = claim_requests(change, store.requests, CANCEL)
-        change.replace("sales", requests.delete_invoices(store.sales, cancelled))
-        last_id, last_invoice = store.last_used("sales", "id", "invoiceid")
-        change.retire("sales", id=last_id, invoiceid=last_invoice)
+        change.delete("sales", cancelled.select("invoiceid"))
+        # Noting the highest numbers now keeps those of the deleted lines from being used again.
+        change.last_used("sales")
     return with_doubles(store.sales)
 
 
@@ -60,14 +60,13 @@ def replay_buy_requests(
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
         cancellations = claim_requests(change, store.requests, CANCEL)
-        last_used = store.last_used("sales", "id", "invoiceid")
+        last_used = change.last_used("sales")
         purchases = take_baskets(change, store.requests, *last_used)
         logged = change.append(REPLAY_LOG, requests.replay(purchases, cancellations, store.sales))
-        last_id, last_invoice = highest_numbers(purchases, *last_used)
-        change.retire("sales", id=last_id, invoiceid=last_invoice)
-        everything = union_all([store.sales, requests.as_sales(purchases)])
-        deleted = logged.result().where("status = 'deleted'")
-        change.replace("sales", requests.delete_invoices(everything, deleted))
+        change.use_up("sales", *highest_numbers(purchases, *last_used))
+        deleted = logged.result().where("status = 'deleted'").select("invoiceid")
+        change.delete("sales", deleted)
+        change.append("sales", requests.delete_invoices(requests.as_sales(purchases), deleted))
     return with_doubles(store.table(REPLAY_LOG))
 
 
@@ -93,7 +92,7 @@ def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_purchases(change: Change, log: DataFrame) -> None:
     """Append the sales of the new baskets in a request log."""
     change.adopt("sales")
-    lines = take_baskets(change, log, *change.store.last_used("sales", "id", "invoiceid"))
+    lines = take_baskets(change, log, *change.last_used("sales"))
     change.append("sales", requests.as_sales(lines))
 
 

@@ -84,6 +84,14 @@ TABLES = {
     },
 }
 
+# The columns whose numbers the store hands out itself.
+SERIAL_COLUMNS = {
+    "books": ("id",),
+    "book_authors": ("id",),
+    "discounts": ("id",),
+    "sales": ("id", "invoiceid"),
+}
+
 # A method's id is its position here. Sales that do not name one are paid by card.
 PAYMENT_METHODS = ("Credit Card", "Cash", "Bitcoin")
 CARD = 0

@@ -28,7 +28,7 @@ ROWS_PER_UNIT = {
 LANGUAGES = ("ES", "EN", "FR", "OS", "AM", "KK")
 PAYMENT_METHODS = ("Card", "Cash", "Paypal", "Bitcoin")
 
-_ROWS_PER_TASK = 2_000_000
+_ROWS_PER_TASK = 500_000
 
 
 class _Draws:

@@ -19,7 +19,8 @@ _FEWEST_WRITERS = 8
 class Layout:
     """One Parquet partition per value of `key`, or per hash bucket if it has many values.
 
-    Rows are also sorted by the key, so file statistics narrow a lookup down within a bucket.
+    Rows are also sorted by the key, so file statistics narrow a lookup down within a bucket. Free
+    text needs buckets, since a folder name cannot tell empty text from null.
     """
 
     key: str
@@ -43,12 +44,14 @@ class Layout:
             .parquet(folder)
         )
 
-    def matching(self, stored: DataFrame, values: Sequence) -> DataFrame:
-        """The stored rows whose key is among `values`, filtered so that partitions are pruned."""
-        keys = [F.lit(value).cast(stored.schema[self.key].dataType) for value in values]
-        if BUCKET in stored.columns:
-            stored = stored.where(F.col(BUCKET).isin([self._bucket(key) for key in keys]))
-        return stored.where(F.col(self.key).isin(keys))
+    def read(self, stored: DataFrame, values: Sequence | None = None) -> DataFrame:
+        """The stored rows, or those whose key is among `values`, which prunes partitions."""
+        if values is not None:
+            keys = [F.lit(value).cast(stored.schema[self.key].dataType) for value in values]
+            stored = stored.where(F.col(self.key).isin(keys))
+            if BUCKET in stored.columns:
+                stored = stored.where(F.col(BUCKET).isin([self._bucket(key) for key in keys]))
+        return stored.drop(BUCKET)
 
     def _bucket(self, key: Column) -> Column:
         return F.pmod(F.hash(key), F.lit(self.buckets))

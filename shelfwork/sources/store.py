@@ -7,13 +7,12 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwork import schemas, scratch
 from shelfwork.operators.joins import skew_join
 from shelfwork.sources import files
 from shelfwork.sources.layout import Layout
-from shelfwork.sources.warehouse import Transaction, Warehouse
+from shelfwork.sources.warehouse import PART, Transaction, Warehouse
 
 # What an export of the store calls the tables whose name there differs.
 EXPORT_NAMES = {"users": "store_users", "sales": "sold_copies", "requests": "store_requests"}
@@ -74,6 +73,11 @@ class Store:
         """Whether a job has written this table."""
         return any(name in layer for layer in self._layers.values())
 
+    def mark(self, name: str) -> int | str | None:
+        """The latest value that a job has committed under that name, if any."""
+        marks = (layer.mark(name) for layer in self._layers.values())
+        return next((value for value in marks if value is not None), None)
+
     def table(self, name: str) -> DataFrame:
         """The current contents of a table."""
         for layer in self._layers.values():
@@ -91,15 +95,6 @@ class Store:
             return empty_table(self.spark, name)
         raise FileNotFoundError(f"no table {name!r} in {' or '.join(self._layers)}")
 
-    def last_used(self, table: str, *columns: str) -> tuple[int, ...]:
-        """The highest number that each column has ever held, deleted rows included; 0 if none."""
-        stored = self.table(table).selectExpr(*(f"max({column})" for column in columns)).first()
-        highest = []
-        for column, value in zip(columns, stored, strict=True):
-            seen = [value, *(layer.mark(f"{table}.{column}") for layer in self._layers.values())]
-            highest.append(max((number for number in seen if number is not None), default=0))
-        return tuple(highest)
-
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Writes made in this block are committed together, or not at all if it fails."""
@@ -110,7 +105,7 @@ class Store:
 
 
 class Change:
-    """One transaction on a store. Its tables still read as before until it commits."""
+    """One transaction on a store. The store's tables still read as before until it commits."""
 
     def __init__(self, store: Store, transaction: Transaction):
         self.store = store
@@ -118,6 +113,7 @@ class Change:
         self.replace = transaction.replace
         self.upsert = transaction.upsert
         self.set_mark = transaction.set_mark
+        self.read = transaction.read
 
     def adopt(self, table: str, layout: Layout | None = None) -> None:
         """Copy a table into the output folder, unless it is there already and laid out as asked."""
@@ -126,26 +122,69 @@ class Change:
             self.replace(table, store.table(table), layout)
 
     def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
-        """Add rows to a table. Columns of the store's own tables that the rows lack are null."""
+        """Add rows to a table. Columns of an existing table that the rows lack are null."""
         if table in schemas.TABLES or self.store.is_committed(table):
             self.adopt(table)
-            absent = {
-                name: F.expr(f"CAST(NULL AS {kind})")
-                for name, kind in self.store.table(table).dtypes
+            absent = [
+                f"CAST(NULL AS {kind}) AS `{name}`"
+                for name, kind in self._transaction.columns(table).items()
                 if name not in rows.columns
-            }
-            rows = rows.withColumns(absent) if absent else rows
+            ]
+            rows = rows.selectExpr("*", *absent)
         return self._transaction.append(table, rows)
 
+    def delete(self, table: str, keys: DataFrame) -> None:
+        """Remove the stored rows that equal a row of `keys` in its columns.
+
+        Only the parts that hold such rows are written again, so removing recent rows costs little
+        however long the table's history is. Call this before appending to the table.
+        """
+        warehouse, on = self.store.warehouse, keys.columns
+        keys = keys.distinct()
+        if table not in warehouse:
+            rows = self.store.table(table)
+            self.replace(table, skew_join(rows, keys, on, "left_anti").select(*rows.columns))
+            return
+        stored = warehouse.read_parts(table, warehouse.parts(table)).select(PART, *on)
+        holding = skew_join(stored, keys, on, "left_semi").select(PART).distinct()
+        if parts := [part for (part,) in holding.collect()]:
+            rows = warehouse.read_parts(table, parts).drop(PART)
+            self._transaction.replace_parts(table, parts, skew_join(rows, keys, on, "left_anti"))
+
     def quarantine(self, table: str, outcomes: DataFrame) -> None:
         """Keep the rows that carry a `reason` in the table `rejected_<table>`."""
         self.append(f"rejected_{table}", outcomes.where("reason IS NOT NULL"))
 
-    def retire(self, table: str, **highest: int) -> None:
-        """Remember the highest numbers in use, so that deleting their rows does not free them."""
-        for column, number in highest.items():
+    def last_used(self, table: str) -> tuple[int, ...]:
+        """The highest number ever stored in each of the table's serial columns; 0 if none.
+
+        The answer is committed too. So deleted numbers stay used, and next time only the parts
+        written since then are read.
+        """
+        store, columns = self.store, schemas.SERIAL_COLUMNS[table]
+        found = [[store.mark(f"{table}.{column}") for column in columns]]
+        if (unread := self._written_since(table, f"{table}.as_of")) is not None:
+            found.append(unread.selectExpr(*(f"max({column})" for column in columns)).first())
+        highest = tuple(
+            max((number for number in numbers if number is not None), default=0)
+            for numbers in zip(*found, strict=True)
+        )
+        self.use_up(table, *highest)
+        self.set_mark(f"{table}.as_of", store.warehouse.version)
+        return highest
+
+    def use_up(self, table: str, *highest: int) -> None:
+        """Keep the numbers up to these from being handed out again, stored or not."""
+        for column, number in zip(schemas.SERIAL_COLUMNS[table], highest, strict=True):
             self.set_mark(f"{table}.{column}", number)
 
+    def _written_since(self, table: str, mark: str) -> DataFrame | None:
+        warehouse = self.store.warehouse
+        if table not in warehouse:
+            return self.store.table(table)
+        parts = warehouse.parts(table, warehouse.mark(mark) or 0)
+        return warehouse.read_parts(table, parts) if parts else None
+
 
 def payment_methods(spark: SparkSession) -> DataFrame:
     """The ways to pay that the store accepts."""

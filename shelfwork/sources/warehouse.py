@@ -1,7 +1,7 @@
 """A folder of Parquet tables that change together or not at all.
 
 Spark's file sink cannot update a table in place or commit two tables at once. So every write goes
-to a new folder, and one small manifest then names the folders that make up each table::
+to a new folder, called a part, and one small manifest then names the parts of each table::
 
     <root>/sales/write_id=v0000000007-3f2a.../*.parquet
     <root>/_versions/7.json
@@ -20,7 +20,7 @@ from collections.abc import Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict
+from dataclasses import asdict, dataclass, field
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from shelfwork.sources import files
 from shelfwork.sources.layout import Layout
 
+# The partition column that names the part which a stored row lies in.
+PART = "write_id"
+
 _CONCURRENT_WRITES = 8
 _UPSERTS_BEFORE_FOLDING = 16
 
@@ -37,6 +40,23 @@ class SchemaMismatch(ValueError):
     """Rows were offered to a table whose columns or types differ from theirs."""
 
 
+@dataclass
+class _Table:
+    """What the manifest says about a table."""
+
+    columns: dict[str, str]
+    layout: Layout | None = None
+    upsert_key: list[str] = field(default_factory=list)
+    parts: list[str] = field(default_factory=list)
+
+    def declared(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.columns))
+
+    def newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.columns), PART).alias("newest")
+        return rows.groupBy(*self.upsert_key).agg(newest).select("newest.*")
+
+
 class Warehouse:
     """The tables under `root` as of the latest commit, or of an earlier `version`."""
 
@@ -44,69 +64,85 @@ class Warehouse:
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.version = self._latest_version() if version is None else version
-        self._manifest = {"tables": {}, "marks": {}}
+        self._tables: dict[str, _Table] = {}
+        self._marks: dict[str, int | str] = {}
         if self.version:
-            self._manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
+            manifest = json.loads(files.read_text(spark, self._manifest_path(self.version)))
+            self._marks = manifest["marks"]
+            for name, entry in manifest["tables"].items():
+                layout = entry.pop("layout")
+                self._tables[name] = _Table(layout=layout and Layout(**layout), **entry)
 
     def __contains__(self, table: str) -> bool:
-        return table in self._manifest["tables"]
+        return table in self._tables
 
     def tables(self) -> list[str]:
         """The names of all tables."""
-        return sorted(self._manifest["tables"])
+        return sorted(self._tables)
 
     def mark(self, name: str) -> int | str | None:
         """A value that was committed together with the tables, if there is one."""
-        return self._manifest["marks"].get(name)
+        return self._marks.get(name)
 
     def layout(self, table: str) -> Layout | None:
         """How the table is arranged for lookups, if it exists and is."""
-        return _layout_of(self._manifest["tables"].get(table))
+        return self._tables[table].layout if table in self else None
+
+    def parts(self, table: str, after_version: int = 0) -> list[str]:
+        """The parts of the table, oldest first; only the newer ones if a version is given."""
+        return [part for part in self._table(table).parts if part > _stamp(after_version + 1)]
 
-    def folders(self, table: str) -> list[str]:
-        """The Parquet folders that make up the table, oldest first."""
-        return [self._folder(table, part) for part in self._entry(table)["parts"]]
+    def folder(self, table: str, part: str) -> str:
+        """Where the Parquet files of a part lie."""
+        return f"{self.root}/{table}/{PART}={part}"
 
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
-        return self._read(table, self._entry(table))
+        return self._current(table, self._table(table))
+
+    def read_parts(self, table: str, parts: Sequence[str]) -> DataFrame:
+        """The rows of one or more parts, each with its part in the column `PART`."""
+        return self._scan(table, self._table(table), parts)
 
     def lookup(self, table: str, values: Sequence) -> DataFrame:
         """The rows whose layout key is among `values`, read without touching the rest."""
-        if self.layout(table) is None:
+        entry = self._table(table)
+        if entry.layout is None:
             raise ValueError(f"table {table!r} in {self.root} is not arranged for lookups")
-        return self._read(table, self._entry(table), values)
+        return entry.declared(self._scan(table, entry, entry.parts, values))
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and publish them as one new version when the block ends without error."""
+        tables, marks = deepcopy(self._tables), dict(self._marks)
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            transaction = Transaction(self, pool)
+            transaction = Transaction(self, tables, marks, pool)
             yield transaction
-            manifest = transaction.finish()
-        files.publish_text(self.spark, self._manifest_path(self.version + 1), json.dumps(manifest))
-        self.version, self._manifest = self.version + 1, manifest
-
-    def _entry(self, table: str) -> dict:
-        if table not in self:
-            raise FileNotFoundError(f"no table {table!r} in {self.root}")
-        return self._manifest["tables"][table]
-
-    def _read(self, table: str, entry: dict, values: Sequence | None = None) -> DataFrame:
-        columns = [name for name, _ in entry["columns"]]
-        stored = (
-            self.spark.read.schema(", ".join(f"`{name}` {kind}" for name, kind in entry["columns"]))
+            transaction.wait()
+        manifest = json.dumps({"tables": tables, "marks": marks}, default=asdict)
+        files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
+        self.version, self._tables, self._marks = self.version + 1, tables, marks
+
+    def _table(self, name: str) -> _Table:
+        if name not in self:
+            raise FileNotFoundError(f"no table {name!r} in {self.root}")
+        return self._tables[name]
+
+    def _scan(
+        self, table: str, entry: _Table, parts: Sequence[str], keys: Sequence | None = None
+    ) -> DataFrame:
+        schema = ", ".join(f"`{name}` {kind}" for name, kind in entry.columns.items())
+        rows = (
+            self.spark.read.schema(f"{schema}, {PART} string")
             .option("basePath", f"{self.root}/{table}")
-            .parquet(*(self._folder(table, part) for part in entry["parts"]))
+            .parquet(*(self.folder(table, part) for part in parts))
         )
-        if values is not None:
-            stored = _layout_of(entry).matching(stored, values)
-        if entry.get("upsert_key") and len(entry["parts"]) > 1:
-            stored = _newest(stored, entry["upsert_key"], columns)
-        return stored.selectExpr(*(f"`{name}`" for name in columns))
+        return entry.layout.read(rows, keys) if entry.layout else rows
 
-    def _folder(self, table: str, part: str) -> str:
-        return f"{self.root}/{table}/write_id={part}"
+    def _current(self, table: str, entry: _Table) -> DataFrame:
+        rows = self._scan(table, entry, entry.parts)
+        is_superseded = entry.upsert_key and len(entry.parts) > 1
+        return entry.declared(entry.newest(rows) if is_superseded else rows)
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version}.json"
@@ -129,82 +165,87 @@ class Transaction:
     step to build on without computing them again.
     """
 
-    def __init__(self, warehouse: Warehouse, pool: ThreadPoolExecutor):
+    def __init__(
+        self, warehouse: Warehouse, tables: dict[str, _Table], marks: dict, pool: ThreadPoolExecutor
+    ):
         self._warehouse = warehouse
+        self._tables = tables
+        self._marks = marks
         self._pool = pool
-        self._manifest = deepcopy(warehouse._manifest)
-        self._writes: list[Future] = []
+        self._writes: list[tuple[str, Future]] = []
 
     def __contains__(self, table: str) -> bool:
-        return table in self._manifest["tables"]
+        return table in self._tables
+
+    def columns(self, table: str) -> dict[str, str]:
+        """The names and types of a table's columns."""
+        return dict(self._tables[table].columns)
 
     def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows, creating the table if need be. Column names and types must be the table's."""
-        if table not in self:
-            return self.replace(table, rows)
-        entry = self._manifest["tables"][table]
-        if dict(rows.dtypes) != dict(entry["columns"]):
-            raise SchemaMismatch(
-                f"table {table!r} holds {dict(entry['columns'])}, not {dict(rows.dtypes)}"
-            )
-        return self._write(table, entry, rows)
+        offered = dict(rows.dtypes)
+        entry = self._tables.setdefault(table, _Table(offered))
+        if offered != entry.columns:
+            raise SchemaMismatch(f"table {table!r} holds {entry.columns}, not {offered}")
+        warehouse = self._warehouse
+        part = f"{_stamp(warehouse.version + 1)}-{uuid.uuid4().hex}"
+        entry.parts.append(part)
+
+        @inheritable_thread_target(warehouse.spark)
+        def write() -> DataFrame:
+            if entry.layout:
+                entry.layout.write(rows, warehouse.folder(table, part))
+            else:
+                rows.write.parquet(warehouse.folder(table, part))
+            return entry.declared(warehouse._scan(table, entry, [part]))
+
+        written = self._pool.submit(write)
+        self._writes.append((table, written))
+        return written
 
     def replace(
         self, table: str, rows: DataFrame, layout: Layout | None = None
     ) -> Future[DataFrame]:
         """Make `rows` the whole table. It keeps its layout unless another is given."""
-        layout = layout or _layout_of(self._manifest["tables"].get(table))
-        entry = {"columns": rows.dtypes, "layout": layout and asdict(layout), "parts": []}
-        self._manifest["tables"][table] = entry
-        return self._write(table, entry, rows)
+        self._tables[table] = _Table(dict(rows.dtypes), layout or self._warehouse.layout(table))
+        return self.append(table, rows)
+
+    def replace_parts(self, table: str, parts: Sequence[str], rows: DataFrame) -> None:
+        """Put `rows` in place of some parts of a table, and leave the others as they are."""
+        entry = self._tables[table]
+        entry.parts = [part for part in entry.parts if part not in parts]
+        self.append(table, rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows`, one per key, in place of the stored rows with the same key.
 
         Only the changed rows are written and readers pick the newest per key. Now and then the
-        table is folded into one folder again, which bounds their extra work.
+        table is folded into one part again, which bounds their extra work.
         """
-        warehouse = self._warehouse
-        if table in warehouse and len(warehouse.folders(table)) >= _UPSERTS_BEFORE_FOLDING:
-            stored = warehouse.read(table).withColumn("write_id", F.lit(0))
-            both = stored.unionByName(rows.withColumn("write_id", F.lit(1)))
-            self.replace(table, _newest(both, key, rows.columns))
+        if table in self and len(self._tables[table].parts) >= _UPSERTS_BEFORE_FOLDING:
+            stored = self.read(table).withColumn(PART, F.lit(0))
+            both = stored.unionByName(rows.withColumn(PART, F.lit(1)))
+            self.replace(table, self._tables[table].newest(both))
         else:
             self.append(table, rows)
-        self._manifest["tables"][table]["upsert_key"] = list(key)
+        self._tables[table].upsert_key = list(key)
 
     def set_mark(self, name: str, value: int | str) -> None:
         """Commit a value, such as a counter, with the tables."""
-        self._manifest["marks"][name] = value
-
-    def finish(self) -> dict:
-        """Wait for every write, raising the first failure, and give the manifest to publish."""
-        for write in self._writes:
-            write.result()
-        return self._manifest
-
-    def _write(self, table: str, entry: dict, rows: DataFrame) -> Future[DataFrame]:
-        warehouse, layout = self._warehouse, _layout_of(entry)
-        # These names sort in commit order.
-        part = f"v{warehouse.version + 1:010d}-{uuid.uuid4().hex}"
-        entry["parts"].append(part)
-
-        @inheritable_thread_target(warehouse.spark)
-        def write() -> DataFrame:
-            if layout:
-                layout.write(rows, warehouse._folder(table, part))
-            else:
-                rows.write.parquet(warehouse._folder(table, part))
-            return warehouse._read(table, {**entry, "parts": [part]})
-
-        self._writes.append(self._pool.submit(write))
-        return self._writes[-1]
+        self._marks[name] = value
 
+    def read(self, table: str) -> DataFrame:
+        """A table as it will be after the commit, once its writes so far are done."""
+        self.wait(table)
+        return self._warehouse._current(table, self._tables[table])
 
-def _layout_of(entry: dict | None) -> Layout | None:
-    return Layout(**entry["layout"]) if entry and entry["layout"] else None
+    def wait(self, table: str | None = None) -> None:
+        """Wait for the writes to one table or to all, and raise the first failure."""
+        for written_to, write in list(self._writes):
+            if table in (None, written_to):
+                write.result()
 
 
-def _newest(rows: DataFrame, key: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    newest = F.max_by(F.struct(*columns), "write_id").alias("newest")
-    return rows.groupBy(*key).agg(newest).select("newest.*")
+def _stamp(version: int) -> str:
+    """How the names of a version's parts begin. They sort in commit order."""
+    return f"v{version:010d}"

@@ -59,7 +59,7 @@ def stream_suggestions(
 
     def record(change: Change, log: DataFrame) -> None:
         # A retry of a request that gave no suggestions gives none again.
-        new = unseen(with_command(log, SCORE), change, "suggestions", "seed_seq")
+        new = unseen(with_command(log, SCORE), store, "suggestions", "seed_seq")
         books = store.books
         seeds = accepted(add_scores(new, books, store.editions, store.scores))
         seeds = materialize(seeds.selectExpr("seq AS seed_seq", "book_id"))

@@ -1,4 +1,4 @@
-"""Running totals, held in Spark's state store and upserted into a table after each batch.
+"""Running totals, upserted into a table after each batch.
 
 Every task sums its own rows before the shuffle, so a key with most of the rows, such as the
 anonymous buyer, costs one partial row per task.
@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.functions.columns import named
-from shelfwork.operators.joins import salted_lookup
 from shelfwork.operators.outcomes import union_all
+from shelfwork.operators.reports import daily_sales
 from shelfwork.schemas import CANCEL
-from shelfwork.sources.store import Store
+from shelfwork.sources.store import Change, Store
 from shelfwork.streaming.runner import ONCE, Pace, start
 
 
@@ -34,23 +34,28 @@ def stream_user_expenses(
 def stream_daily_sales(
     spark: SparkSession, data_dir: str, sales_inbox: str, out_dir: str, pace: Pace = ONCE
 ) -> StreamingQuery:
-    """Keep the table `daily_sales` current per day and language, correcting days for late sales."""
+    """Keep the table `daily_sales` current per day and language, correcting days for late sales.
+
+    The table has only a row per day and language, so it serves as its own state. That lets each
+    batch be joined to the editions with its own hot ISBNs split.
+    """
     store = Store(spark, data_dir, out_dir)
-    dated = pace.arriving(spark, sales_inbox, "sales").where("sale_date IS NOT NULL")
-    key = ["sale_date", "language"]
-    totals = (
-        salted_lookup(dated, store.editions.select("isbn", "language"), "isbn", spread_by="id")
-        .groupBy(*key)
-        .agg(
-            *named(
-                copies="count(*)",
-                registered_copies="count(user_id)",
-                discounted_copies="count(discount_id)",
-                revenue="sum(price)",
+    table, key = "daily_sales", ["sale_date", "language"]
+
+    def add(change: Change, sales: DataFrame) -> None:
+        totals = daily_sales(sales, store.editions)
+        if table in store.warehouse:
+            sums = {name: f"CAST(sum({name}) AS {kind})" for name, kind in totals.drop(*key).dtypes}
+            totals = (
+                union_all([totals.selectExpr("*", "true AS is_changed"), store.table(table)])
+                .groupBy(*key)
+                .agg(*named(**sums, is_changed="max(is_changed)"))
+                .where("is_changed")
+                .drop("is_changed")
             )
-        )
-    )
-    return _keep_current(totals, store, "daily_sales", key, pace)
+        change.upsert(table, totals, key)
+
+    return start(pace.arriving(spark, sales_inbox, "sales"), store, table, add, pace)
 
 
 def stream_cancellations(
@@ -85,4 +90,5 @@ def stream_cancellations(
 def _keep_current(
     totals: DataFrame, store: Store, table: str, key: Sequence[str], pace: Pace
 ) -> StreamingQuery:
+    """Upsert the rows of an aggregate in Spark's state store whenever they change."""
     return start(totals, store, table, lambda change, rows: change.upsert(table, rows, key), pace)

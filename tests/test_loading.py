@@ -99,6 +99,12 @@ def test_the_load_reports_what_it_refused_and_what_dangles(spark, loaded):
     )
 
 
+def test_a_load_refuses_a_store_that_is_in_use(spark, empty_dir, out_dir):
+    add_scores(spark, empty_dir, out_dir)
+    with pytest.raises(ValueError, match="in use"):
+        load.load_bookstore(spark, empty_dir, out_dir)
+
+
 def test_a_loaded_store_answers_the_business_questions(spark, loaded, out_dir):
     answers = questions.business_questions(
         spark, loaded[0], out_dir, title="Alpha", author=AUTHOR, publisher="Pub "
@@ -109,7 +115,8 @@ def test_a_loaded_store_answers_the_business_questions(spark, loaded, out_dir):
         answers.select("question", "number", "amount"),
         [(q, n, None) for q, n in numbers] + [(q, None, amount) for q, amount in amounts],
     )
-    (folder,) = Warehouse(spark, out_dir).folders("answers")
+    stored = Warehouse(spark, out_dir)
+    folder = stored.folder("answers", *stored.parts("answers"))
     assert spark.read.parquet(f"{folder}/question=4b").first().amount == Decimal("24.39")
 
 

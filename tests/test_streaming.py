@@ -135,7 +135,7 @@ def test_streamed_purchases_get_one_new_invoice_each(spark, awkward_dir, request
 
     invoices = set(rows_of(log.where("reason IS NULL"), "seq", "invoiceid"))
     assert len(invoices) == len(dict(invoices)) == len({invoice for _, invoice in invoices})
-    (last_invoice,) = Store(spark, awkward_dir).last_used("sales", "invoiceid")
+    (last_invoice,) = Store(spark, awkward_dir).sales.selectExpr("max(invoiceid)").first()
     assert min(invoice for _, invoice in invoices) > last_invoice
     old_ids = rows_of(Store(spark, awkward_dir).sales, "id")
     new_ids = rows_of(log.where("reason IS NULL"), "id")

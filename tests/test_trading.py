@@ -120,6 +120,17 @@ def test_cancelling_a_purchase_undoes_it_but_does_not_free_its_numbers(spark, ex
     assert_rows(later.where("seq = 9").select("id", "invoiceid"), [(15, 103)])
 
 
+def test_cancelling_a_recent_invoice_leaves_older_files_alone(spark, export, out_dir):
+    requests.add_purchases(spark, export(**STORE, requests=[buy(1, "ana", "A")]), out_dir)
+    requests.add_purchases(spark, export(**STORE, requests=[buy(2, "bo", "A")]), out_dir)
+    before = Warehouse(spark, out_dir).parts("sales")
+    left = requests.delete_invoices(spark, export(**STORE, requests=[cancel(3, 103)]), out_dir)
+    assert_rows(left.select("id"), [(10,), (11,), (12,), (13,)])
+    assert set(before) - set(Warehouse(spark, out_dir).parts("sales")) == {before[-1]}
+    later = requests.add_purchases(spark, export(**STORE, requests=[buy(4, "bo", "A")]), out_dir)
+    assert_rows(later.where("seq = 4").select("id", "invoiceid"), [(15, 104)])
+
+
 def test_closing_a_period_numbers_baskets_after_the_feed(spark, export, out_dir):
     closing.close_trading_period(spark, export(**STORE, requests=REQUESTS), out_dir)
     stored = Warehouse(spark, out_dir)

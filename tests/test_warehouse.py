@@ -64,7 +64,7 @@ def test_upserts_keep_the_newest_row_and_are_folded(spark, out_dir, monkeypatch)
             transaction.upsert("totals", rows, ["key"])
         expected |= changed
         assert_rows(stored.read("totals"), expected.items())
-    assert len(stored.folders("totals")) == 2
+    assert len(stored.parts("totals")) == 2
 
 
 def test_a_table_describes_itself_and_refuses_other_types(spark, out_dir):
