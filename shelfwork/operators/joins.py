@@ -92,9 +92,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
 
 def _measured(right: DataFrame) -> DataFrame:
     """Write out a side that may only look large, which costs less than a needless shuffle."""
-    if sizing.is_guessed(right) and not sizing.is_broadcastable(right):
-        return materialize(right)
-    return right
+    return materialize(right) if sizing.may_prove_broadcastable(right) else right
 
 
 def _output_tiles(left: DataFrame, right: DataFrame, on: list[str]) -> Tiles:

@@ -35,9 +35,11 @@ def is_broadcastable(rows: DataFrame) -> bool:
     return _estimated_bytes(plan) <= _broadcast_limit(rows.sparkSession)
 
 
-def is_guessed(rows: DataFrame) -> bool:
-    """Whether `rows` pass through a step whose effect on their size the planner cannot know."""
-    return bool(_RESIZING_STEP.search(rows._jdf.queryExecution().optimizedPlan().treeString()))
+def may_prove_broadcastable(rows: DataFrame) -> bool:
+    """Whether `rows` only look too large, after steps whose effect the planner cannot know."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    looks_too_large = 0 <= _broadcast_limit(rows.sparkSession) < _estimated_bytes(plan)
+    return looks_too_large and bool(_RESIZING_STEP.search(plan.treeString()))
 
 
 def spread(rows: DataFrame) -> DataFrame:

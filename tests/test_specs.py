@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfwork.cli import JOBS
 from shelfwork.specs import has_spec, spec_sql
-from tests.support import assert_matches_sql, plan_of, sample_dir
-
-SPECIFIED = [name for name in JOBS if has_spec(name)]
+from tests.support import AS_IF_LARGE, assert_matches_sql, plan_of, sample_dir
 
 UNSCALABLE = re.compile(
     r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
@@ -18,19 +17,34 @@ UNSCALABLE = re.compile(
 )
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_sample_tables(spark, name):
-    data_dir = sample_dir("sf0.01")
-    assert_matches_sql(JOBS[name](spark, data_dir), spec_sql(name), data_dir)
-
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_hot_keys_and_odd_values(spark, large, awkward_dir, name):
-    result = JOBS[name](spark, awkward_dir)
+def compare(name, spark, data_dir):
+    result = JOBS[name](spark, data_dir)
     assert not UNSCALABLE.search(plan_of(result))
-    assert_matches_sql(result, spec_sql(name), awkward_dir)
-
-
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(JOBS[name](spark, empty_dir), spec_sql(name), empty_dir)
+    assert_matches_sql(result, spec_sql(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir, empty_dir):
+    """The selected comparisons, run several at a time because each mostly waits on tiny jobs."""
+    as_if_large = spark.newSession()
+    for key, value in AS_IF_LARGE.items():
+        as_if_large.conf.set(key, value)
+    inputs = {
+        "sample": (spark, sample_dir("sf0.01")),
+        "awkward": (as_if_large, awkward_dir),
+        "empty": (spark, empty_dir),
+    }
+    cases = [
+        (item.callspec.params["name"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {(name, tables): pool.submit(compare, name, *inputs[tables]) for name, tables in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("name", [name for name in JOBS if has_spec(name)])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
