@@ -31,9 +31,12 @@ class SpellingRules:
 
     @classmethod
     def from_json(cls, text: str) -> SpellingRules:
-        """Read `{"authors": [{"standard": ..., "prefixes": [...], "equals": [...]}], ...}`."""
-        columns = json.loads(text)
-        return cls(**{name: [Rule(**rule) for rule in rules] for name, rules in columns.items()})
+        """Read an object whose `authors` and `formats` list rules by their field names."""
+        given = json.loads(text)
+        return cls(
+            authors=[Rule(**rule) for rule in given["authors"]],
+            formats=[Rule(**rule) for rule in given["formats"]],
+        )
 
 
 # The author and format variants that the catalogue's suppliers are known to use.

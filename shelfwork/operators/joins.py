@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork import sizing
+from shelfwork.functions.columns import named
 from shelfwork.scratch import materialize
 
 _SAMPLE_BYTES = 256 << 20
@@ -47,9 +48,10 @@ class HotKeys:
         """How finely to split each key that needs it."""
         fraction = _SAMPLE_BYTES / max(sizing.input_bytes(self._rows), _SAMPLE_BYTES)
         sample = self._rows.select(*self._on).sample(max(fraction, _SMALLEST_SAMPLE), seed=0)
-        keys = sample.select(F.xxhash64(*self._on).alias("key"))
-        heavy = _heavy_keys(keys.selectExpr("key", "1D AS left_rows", "1D AS work"))
-        return {key: (parts, 1) for key, parts, _ in heavy}
+        counts = sample.groupBy(F.xxhash64(*self._on).alias("key")).count()
+        grids = _tiles_for(counts.selectExpr("key", "count AS left_rows", "0 AS right_rows"))
+        # An outer, semi or anti join needs all right rows of a key in each of its tiles.
+        return {key: (height * width, 1) for key, (height, width) in grids.items()}
 
 
 def skew_join(
@@ -96,41 +98,35 @@ def _measured(right: DataFrame) -> DataFrame:
 
 
 def _output_tiles(left: DataFrame, right: DataFrame, on: list[str]) -> Tiles:
-    """Split each heavy key into about square tiles, which copies the fewest rows."""
-    left_counts, right_counts = (
-        side.groupBy(*on).agg(F.expr(f"CAST(count(*) AS double) AS {name}"))
-        for side, name in ((left, "left_rows"), (right, "right_rows"))
-    )
-    work = left_counts.join(right_counts, on).select(
-        _key_hash(left, on).alias("key"), "left_rows", F.expr("left_rows * right_rows AS work")
-    )
-    tiles = {}
-    for key, parts, left_per_right in _heavy_keys(work):
-        left_parts = min(parts, math.ceil(math.sqrt(parts * left_per_right)))
-        tiles[key] = (left_parts, math.ceil(parts / left_parts))
-    return tiles
+    key = _key_hash(left, on).alias("key")
+    keys = left.select(key, F.expr("true AS is_left")).union(right.select(key, F.lit(False)))
+    sides = named(left_rows="count_if(is_left)", right_rows="count_if(NOT is_left)")
+    return _tiles_for(keys.groupBy("key").agg(*sides))
 
 
-def _heavy_keys(work: DataFrame) -> list[tuple[int, int, float]]:
-    """Each key with more than one tile's share of the work: its tiles, and its left-right ratio.
+def _tiles_for(counts: DataFrame) -> Tiles:
+    """A grid for each key whose rows, read and produced, are more than one tile's share of all.
 
     Fewer than `shares` keys can exceed 1/`shares` of the total, which bounds what is collected
     here and broadcast later by the number of partitions, whatever the size of the data.
     """
-    shares = _TILES_PER_PARTITION * sizing.shuffle_partitions(work.sparkSession)
-    largest = (
-        work.rollup("key")
-        .agg(F.sum("left_rows").alias("left_rows"), F.sum("work").alias("work"))
+    shares = _TILES_PER_PARTITION * sizing.shuffle_partitions(counts.sparkSession)
+    rows_handled = "sum(1D * left_rows * right_rows + left_rows + right_rows)"
+    heaviest = (
+        counts.rollup("key")
+        .agg(*named(work=rows_handled, ratio="max(left_rows / greatest(right_rows, 1))"))
         .orderBy(F.desc("work"))
         .limit(shares + 1)
         .collect()
     )
-    total = max((row.work for row in largest), default=0)
-    return [
-        (row.key, math.ceil(shares * row.work / total), row.left_rows**2 / row.work)
-        for row in largest
-        if row.key is not None and shares * row.work > total
-    ]
+    total = max((row.work for row in heaviest), default=0)
+    tiles = {}
+    for key, work, ratio in heaviest:
+        if key is not None and (parts := math.ceil(shares * work / total)) > 1:
+            # Tiles that are about square copy the fewest rows.
+            left_parts = min(parts, max(1, math.ceil(math.sqrt(parts * ratio))))
+            tiles[key] = (left_parts, math.ceil(parts / left_parts))
+    return tiles
 
 
 def _join_in_tiles(
@@ -149,8 +145,7 @@ def _join_in_tiles(
     key = _key_hash(left, on)
 
     def cut(side: DataFrame, dealt_over: str, copied_over: str, tile: str) -> DataFrame:
-        # The input partition separates identical rows and, unlike rand(), is the same on a retry.
-        draw = F.xxhash64(*side.columns, F.spark_partition_id())
+        draw = F.xxhash64(*side.columns, sizing.tie_break(side))
         return (
             side.withColumns({"_key": key, "_draw": draw})
             .join(F.broadcast(grids), "_key", "left")

@@ -32,13 +32,11 @@ def assign_ids(
     # Equal rows compress so well that Spark, left to choose, would merge their ranges again.
     ranges = [] if sizing.is_small(rows) else [sizing.shuffle_partitions(rows.sparkSession)]
     ranged = materialize(
-        rows.selectExpr(
-            "*", f"({where or 'true'}) IS NOT TRUE AS _skipped", "spark_partition_id() AS _origin"
-        )
-        # The origin lets a long run of equal rows be cut into several ranges.
-        .repartitionByRange(*ranges, *order, "_origin")
+        rows.selectExpr("*", f"({where or 'true'}) IS NOT TRUE AS _skipped")
+        .withColumn("_tie_break", sizing.tie_break(rows))
+        .repartitionByRange(*ranges, *order, "_tie_break")
         .sortWithinPartitions(*order)
-        .selectExpr("* EXCEPT (_origin)", "monotonically_increasing_id() AS _slot")
+        .selectExpr("* EXCEPT (_tie_break)", "monotonically_increasing_id() AS _slot")
     )
     range_number = f"CAST(shiftright(_slot, {_ROW_BITS}) AS int)"
     sizes = dict(ranged.groupBy(F.expr(range_number)).count().collect())

@@ -1,16 +1,19 @@
-"""Size checks that let an operator skip precautions which only large inputs need.
+"""What a plan tells about its rows, so that operators take only the precautions that they need.
 
-All of them read file sizes and planner statistics; none runs a job. The yardstick is Spark's own
-broadcast threshold, so setting that to -1 sends every operator down its large-input path.
+Everything here reads file sizes and planner statistics; nothing runs a job. The yardstick for size
+is Spark's own broadcast threshold, so setting that to -1 sends every operator down its large-input
+path.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_RESIZING_STEP = re.compile(r"^\W*(Aggregate|Filter|Join) ", re.MULTILINE)
+_RESIZING_STEPS = {"Aggregate", "Filter", "Join"}
+_ORDER_KEEPING_STEPS = {"Filter", "Generate", "LogicalRelation", "Project", "Range", "Union"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -39,7 +42,7 @@ def may_prove_broadcastable(rows: DataFrame) -> bool:
     """Whether `rows` only look too large, after steps whose effect the planner cannot know."""
     plan = rows._jdf.queryExecution().optimizedPlan()
     looks_too_large = 0 <= _broadcast_limit(rows.sparkSession) < _estimated_bytes(plan)
-    return looks_too_large and bool(_RESIZING_STEP.search(plan.treeString()))
+    return looks_too_large and any(step in _RESIZING_STEPS for step in _steps(plan))
 
 
 def spread(rows: DataFrame) -> DataFrame:
@@ -50,6 +53,25 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
+def tie_break(rows: DataFrame) -> Column:
+    """A number that sets identical rows apart in a shuffle, and is the same when a task is retried.
+
+    With rand(), the retry of a lost task would send its rows elsewhere, losing some and doubling
+    others. So would a row's position, unless the rows come straight from files in a fixed order.
+    """
+    plan = rows._jdf.queryExecution().analyzed()
+    if all(step in _ORDER_KEEPING_STEPS for step in _steps(plan)):
+        return F.monotonically_increasing_id()
+    return F.spark_partition_id()
+
+
+def _steps(plan) -> Iterator[str]:
+    yield plan.nodeName()
+    children = plan.children()
+    for i in range(children.size()):
+        yield from _steps(children.apply(i))
+
+
 def _estimated_bytes(plan) -> int:
     return int(str(plan.stats().sizeInBytes()))
 

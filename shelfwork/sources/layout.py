@@ -29,7 +29,7 @@ class Layout:
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write new files. Ranges are cut within a key too, so a frequent one has many writers."""
         partition, order = self.key, [self.key]
-        tie_break = F.xxhash64(*rows.columns, F.spark_partition_id())
+        tie_break = F.xxhash64(*rows.columns, sizing.tie_break(rows))
         if self.buckets:
             rows = rows.withColumn(BUCKET, self._bucket(F.col(self.key)))
             partition, order = BUCKET, [BUCKET, self.key]

@@ -27,8 +27,9 @@ def stream_sales_feed(
     store = Store(spark, data_dir, out_dir)
 
     def record(change: Change, lines: DataFrame) -> None:
-        judged = judge_feed(parse_feed(lines), store.editions, store.discounts, store.users)
-        outcomes = materialize(judged)
+        parsed = materialize(parse_feed(lines))
+        outcomes = judge_feed(parsed, store.editions, store.discounts, store.users)
+        outcomes = materialize(outcomes)
         change.append("feed_sales", as_sales(outcomes).drop("id"))
         change.quarantine("feed_lines", outcomes.select("line", "reason"))
 

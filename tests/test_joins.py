@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
+from shelfwork.sizing import tie_break
 from tests.support import plan_of, rows_of
 
 
@@ -68,3 +69,27 @@ def test_fan_out_join_splits_the_right_side_for_a_single_left_row(spark, large):
     joined = fan_out_join(left, right, "key")
     assert joined.count() == 5000
     assert largest_share(joined) < 0.35
+
+
+@pytest.mark.parametrize("after_a_shuffle", [False, True])
+def test_a_split_join_survives_lost_shuffle_files(spark, large, facts, details, after_a_shuffle):
+    left = facts.repartition(5, "fact") if after_a_shuffle else facts
+    tracker = spark._jsc.sc().env().mapOutputTracker()
+
+    def shuffles() -> set[int]:
+        return {int(n) for n in tracker.shuffleStatuses().keys().mkString(" ").split()}
+
+    joined = skew_join(left, details, "key", "left")
+    earlier = shuffles()
+    whole = rows_of(joined)
+    for shuffle in shuffles() - earlier:
+        outputs = tracker.shuffleStatuses().apply(shuffle).mapStatuses()
+        for task in range(0, len(outputs), 2):
+            tracker.unregisterMapOutput(shuffle, task, outputs[task].location())
+        assert tracker.getNumAvailableOutputs(shuffle) < len(outputs)
+    assert rows_of(joined) == whole
+
+
+def test_row_positions_break_ties_only_where_their_order_is_fixed(facts):
+    assert "monotonically_increasing_id" in str(tie_break(facts.where("fact > 0")))
+    assert "spark_partition_id" in str(tie_break(facts.distinct()))
