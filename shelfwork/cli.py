@@ -72,28 +72,49 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
-        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command = commands.add_parser(
+            name,
+            help=about.splitlines()[0],
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            is_plain = isinstance(parameter.default, str | int | float | date | tuple)
-            command.add_argument(
-                "--" + parameter.name.replace("_", "-"),
-                required=parameter.default is parameter.empty,
-                default=argparse.SUPPRESS,
-                help=f"default: {parameter.default}" if is_plain else None,
-                **_OPTIONS[parameter.annotation.removesuffix(" | None")],
-            )
+            _add_option(command, parameter)
         command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet")
+        command.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    name, save = options.pop("job"), options.pop("save")
-    result = JOBS[name](build_session(f"shelfwork {name}"), **options)
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    name, save, settings = options.pop("job"), options.pop("save"), dict(options.pop("conf"))
+    try:
+        result = JOBS[name](build_session(f"shelfwork {name}", settings), **options)
+    except (ValueError, FileNotFoundError) as refusal:
+        parser.exit(2, f"shelfwork {name}: {refusal}\n")
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif save:
         result.write.parquet(save)
     else:
         result.show(truncate=60)
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    is_plain = isinstance(parameter.default, str | int | float | date | tuple)
+    command.add_argument(
+        "--" + parameter.name.replace("_", "-"),
+        required=parameter.default is parameter.empty,
+        default=argparse.SUPPRESS,
+        help=f"default: {parameter.default}" if is_plain else None,
+        **_OPTIONS[parameter.annotation.removesuffix(" | None")],
+    )
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value

@@ -17,10 +17,10 @@ from shelfwork.functions.columns import named
 from shelfwork.functions.names import plain_words
 from shelfwork.operators.author_names import MOST_USED, spellings
 from shelfwork.operators.components import connected_components
-from shelfwork.operators.joins import fan_out_join, skew_join
+from shelfwork.operators.joins import skew_join
 from shelfwork.operators.near_text import near_pairs
 from shelfwork.operators.outcomes import union_all
-from shelfwork.scratch import materialize
+from shelfwork.scratch import materialize, side_by_side
 
 # Bits against a match: for each edit, and for each word in which both names have their own way.
 _PER_EDIT = 2
@@ -37,28 +37,17 @@ def resolve_author_identities(catalog: DataFrame) -> DataFrame:
     names = materialize(spellings(catalog).withColumn("form", _form("author_name")))
     forms = names.groupBy("form").agg(*named(uses="sum(row_count)"))
     everyone = max(forms.count(), 1)
-    credits = materialize(
-        catalog.where("author_name IS NOT NULL")
-        .select(
-            _form("author_name").alias("form"),
-            F.nullif(F.array_join(plain_words("book_name"), " "), F.lit("")).alias("title"),
-            "isbn",
-        )
-        .distinct()
+    candidates = side_by_side(
+        lambda: _mistyped(names), lambda: _sharing_a_title(catalog, forms, everyone)
     )
     pairs = materialize(
-        union_all([_mistyped(names), _sharing_a_title(credits, forms, everyone)])
+        union_all(candidates)
         .selectExpr("least(a, b) AS a", "greatest(a, b) AS b", "distance", "title_bits")
         .where("a != b")
         .groupBy("a", "b")
         .agg(*named(distance="min(distance)", title_bits="coalesce(max(title_bits), 0)"))
     )
-    evidence = union_all([_name_evidence(pairs, forms, everyone), _title_evidence(pairs, credits)])
-    matches = (
-        evidence.groupBy("a", "b")
-        .agg(*named(bits="round(sum(bits), 6)"))
-        .where(f"bits >= {math.log2(everyone) + _MARGIN}")
-    )
+    matches = _weigh(pairs, forms, everyone).where(f"bits >= {math.log2(everyone) + _MARGIN}")
     persons = connected_components(forms.selectExpr("form AS node"), matches)
     grouped = materialize(skew_join(names, persons.selectExpr("node AS form", "leader"), "form"))
     leaders = grouped.groupBy("leader").agg(*named(person=MOST_USED, spellings="count(*)"))
@@ -75,34 +64,53 @@ def apply_identities(catalog: DataFrame, identities: DataFrame) -> DataFrame:
     )
 
 
+def _plain(text: str) -> Column:
+    return F.array_join(plain_words(text), " ")
+
+
 def _form(name: str) -> Column:
+    """A name's sorted words, or the name itself if it has none."""
     return F.coalesce(F.nullif(F.array_join(F.sort_array(plain_words(name)), " "), F.lit("")), name)
 
 
 def _mistyped(names: DataFrame) -> DataFrame:
     """Pairs of forms whose words, in the order written, are within two edits."""
-    plain = names.select(F.array_join(plain_words("author_name"), " ").alias("plain"))
+    plain = names.select(_plain("author_name").alias("plain"))
     return near_pairs(plain.where("plain != ''").distinct()).select(
         _form("first").alias("a"), _form("second").alias("b"), "distance"
     )
 
 
-def _sharing_a_title(credits: DataFrame, forms: DataFrame, everyone: int) -> DataFrame:
-    """Each form paired with the most used form that shares one of its words and titles."""
-    titles = credits.select("title", "form").dropna().distinct()
-    rarity = titles.groupBy("title").agg(*named(title_bits=f"log2({everyone} / count(*))"))
-    words = skew_join(titles, forms, "form").selectExpr("*", "explode(split(form, ' ')) AS word")
+def _sharing_a_title(catalog: DataFrame, forms: DataFrame, everyone: int) -> DataFrame:
+    """Each form paired with the most used form that shares one of its words and titles.
+
+    The title is evidence, in `title_bits`, only as far as the two are not credited for the very
+    same ISBNs, as co-authors would be.
+    """
+    credits = materialize(
+        catalog.dropna(subset=["author_name", "book_name"])
+        .select(_form("author_name").alias("form"), _plain("book_name").alias("title"), "isbn")
+        .distinct()
+    )
+    rarity = credits.groupBy("title").agg(*named(bits=f"log2({everyone} / count(DISTINCT form))"))
+    words = skew_join(credits, forms, "form").selectExpr("*", "explode(split(form, ' ')) AS word")
     hubs = (
         words.groupBy("title", "word")
-        .agg(*named(b="max_by(form, struct(uses, form))", forms="count(*)"))
-        .where("forms > 1")
+        .agg(*named(b="max_by(form, struct(uses, form))", is_shared="min(form) < max(form)"))
+        .where("is_shared")
+    )
+    paired = skew_join(words, skew_join(hubs, rarity, "title"), ["title", "word"])
+    paired = paired.where("form != b").selectExpr("form AS a", "b", "isbn", "bits")
+    credited = credits.selectExpr("form AS b", "isbn", "true AS together").distinct()
+    return (
+        skew_join(paired, credited, ["b", "isbn"], "left")
+        .groupBy("a", "b")
+        .agg(*named(title_bits="max(bits) * (1 - count(together) / count(*))"))
     )
-    hubs = skew_join(hubs, rarity, "title")
-    return skew_join(words, hubs, ["title", "word"]).selectExpr("form AS a", "b", "title_bits")
 
 
-def _name_evidence(pairs: DataFrame, forms: DataFrame, everyone: int) -> DataFrame:
-    """Bits for every word that a pair agrees in, and against it for how it differs."""
+def _weigh(pairs: DataFrame, forms: DataFrame, everyone: int) -> DataFrame:
+    """Each pair's `bits`: for its title and every word that it agrees in, less its differences."""
 
     def unmatched(own: str, other: str) -> str:
         # An initial agrees with the word that it starts; two-letter particles come and go.
@@ -121,9 +129,8 @@ def _name_evidence(pairs: DataFrame, forms: DataFrame, everyone: int) -> DataFra
         "length(array_join(only_a, '')) >= 3 * distance AS is_typo",
         f"least({unmatched('only_a', 'only_b')}, {unmatched('only_b', 'only_a')}) AS conflicts",
     )
-    against = compared.selectExpr(
-        "a", "b", f"-if(is_typo, {_PER_EDIT}D * distance, {_PER_CONFLICT}D * conflicts) AS bits"
-    )
+    against = f"if(is_typo, {_PER_EDIT} * distance, {_PER_CONFLICT} * conflicts)"
+    per_pair = compared.selectExpr("a", "b", f"title_bits - {against} AS bits")
     # Given that one name has a word, only the other names with it can agree by chance.
     rarity = (
         forms.selectExpr("explode(split(form, ' ')) AS word")
@@ -134,27 +141,9 @@ def _name_evidence(pairs: DataFrame, forms: DataFrame, everyone: int) -> DataFra
         "a", "b", "shared", "explode(if(is_typo, concat(shared, only_a, only_b), shared)) AS word"
     )
     # A mistyped word says as much as its more common spelling does.
-    in_favour = (
+    per_word = (
         skew_join(words, rarity, "word")
         .groupBy("a", "b", *named(slot="if(array_contains(shared, word), word, NULL)"))
         .agg(*named(bits="min(bits)"))
     )
-    return union_all([against, in_favour.drop("slot")])
-
-
-def _title_evidence(pairs: DataFrame, credits: DataFrame) -> DataFrame:
-    """A shared title counts only as far as the two are not co-authors of the very same ISBNs."""
-    isbns = credits.select("form", "isbn").distinct()
-    sides = pairs.where("title_bits > 0").selectExpr("*", "explode(array(a, b)) AS form")
-    return (
-        fan_out_join(sides, isbns, "form")
-        .groupBy("a", "b", "title_bits", "isbn")
-        .agg(*named(has_a="max(form = a)", has_b="max(form = b)"))
-        .groupBy("a", "b", "title_bits")
-        .agg(
-            *named(
-                both="count_if(has_a AND has_b)", fewer="least(count_if(has_a), count_if(has_b))"
-            )
-        )
-        .selectExpr("a", "b", "title_bits * (1 - both / fewer) AS bits")
-    )
+    return union_all([per_pair, per_word]).groupBy("a", "b").agg(*named(bits="round(sum(bits), 6)"))

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork import sizing
 from shelfwork.functions.columns import named, set_fingerprint
 from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
 from shelfwork.operators.numbering import top_k
@@ -42,10 +43,10 @@ def bought_together(
     sizes = held.groupBy("invoiceid").agg(*named(size="count(*)"))
     bulk_orders = sizes.where(f"size > {int(bulk_order)}")
     if bulk_orders.isEmpty():
-        pairs = _shared_invoices(held, "book_id", "other_id").where("book_id != other_id")
+        pairs = _pairs_on_ordinary_invoices(held)
     else:
         sized = skew_join(held, materialize(bulk_orders), "invoiceid", "left")
-        pairs = _shared_invoices(sized.where("size IS NULL"), "book_id", "other_id")
+        pairs = materialize(_pairs_on_ordinary_invoices(sized.where("size IS NULL")))
         pairs = _add_bulk_orders(pairs, sized.where("size IS NOT NULL"), top)
     frequent = pairs.where(f"invoices >= {_FEWEST_INVOICES}")
     totals = held.groupBy("book_id").agg(*named(total="count(*)"))
@@ -56,13 +57,17 @@ def bought_together(
     )
 
 
-def _shared_invoices(held: DataFrame, item: str, other: str) -> DataFrame:
-    """For each ordered pair of items, an item with itself included, the `invoices` holding both."""
-    others = held.selectExpr("invoiceid", f"{item} AS {other}")
+def _pairs_on_ordinary_invoices(held: DataFrame) -> DataFrame:
+    """The `invoices` that each `book_id` shares with an `other_id`; none may be a bulk order."""
+    baskets = held.groupBy("invoiceid").agg(*named(books="collect_list(book_id)"))
     return (
-        fan_out_join(held.select("invoiceid", item), others, "invoiceid")
-        .groupBy(item, other)
+        sizing.spread(baskets.select("books").where("size(books) > 1"))
+        .selectExpr("books", "explode(books) AS lower")
+        .selectExpr("lower", "explode(books) AS higher")
+        .where("lower < higher")
+        .groupBy("lower", "higher")
         .agg(*named(invoices="count(*)"))
+        .selectExpr("stack(2, lower, higher, higher, lower) AS (book_id, other_id)", "invoices")
     )
 
 
@@ -81,7 +86,6 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, top: int) -> DataFrame:
     kinds = books.select("book_id", "kind")
     other_kinds = kinds.toDF("other_id", "other_kind")
 
-    pairs = materialize(pairs.where("book_id != other_id"))
     typed = skew_join(pairs, kinds, "book_id", "left")
     typed = skew_join(typed, other_kinds, "other_id", "left", HotKeys(pairs, "other_id"))
     typed = materialize(typed)
@@ -111,11 +115,12 @@ def _orders_between_kinds(bulk: DataFrame, books: DataFrame, asked: DataFrame) -
     largest = books.where("book_id = kind").select("kind", "largest")
     orders = skew_join(bulk.selectExpr("book_id AS kind", "invoiceid"), largest, "kind")
     orders = materialize(orders)
-    counted = _shared_invoices(orders.where("invoiceid != largest.invoiceid"), "kind", "other_kind")
+    smaller = orders.where("invoiceid != largest.invoiceid").select("invoiceid", "kind")
+    met = fan_out_join(smaller, smaller.toDF("invoiceid", "other_kind"), "invoiceid")
     pairs = materialize(
-        union_all([counted, asked.dropna()])
+        union_all([met, asked.dropna()])
         .groupBy("kind", "other_kind")
-        .agg(*named(counted="coalesce(sum(invoices), 0)"))
+        .agg(*named(counted="count(invoiceid)"))
     )
     probes = skew_join(
         skew_join(pairs, largest, "kind"),

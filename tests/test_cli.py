@@ -35,6 +35,12 @@ def test_a_missing_option_is_named(capsys):
     assert "--data-dir" in capsys.readouterr().err
 
 
+def test_a_refused_argument_is_explained_in_one_line(spark, empty_dir, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["suggest", "--data-dir", empty_dir, "--score", "0"])
+    assert capsys.readouterr().err == "shelfwork suggest: a score runs from 1 to 100, not 0\n"
+
+
 def test_the_readme_names_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     assert [name for name in JOBS if f"`{name}`" not in readme] == []
