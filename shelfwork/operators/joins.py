@@ -110,7 +110,8 @@ def _tiles_for(counts: DataFrame) -> Tiles:
     Fewer than `shares` keys can exceed 1/`shares` of the total, which bounds what is collected
     here and broadcast later by the number of partitions, whatever the size of the data.
     """
-    shares = _TILES_PER_PARTITION * sizing.shuffle_partitions(counts.sparkSession)
+    partitions = sizing.shuffle_partitions(counts.sparkSession)
+    shares = _TILES_PER_PARTITION * partitions
     rows_handled = "sum(1D * left_rows * right_rows + left_rows + right_rows)"
     heaviest = (
         counts.rollup("key")
@@ -122,10 +123,12 @@ def _tiles_for(counts: DataFrame) -> Tiles:
     total = max((row.work for row in heaviest), default=0)
     tiles = {}
     for key, work, ratio in heaviest:
-        if key is not None and (parts := math.ceil(shares * work / total)) > 1:
+        parts = min(math.ceil(shares * work / total), partitions)
+        if key is not None and parts > 1:
             # Tiles that are about square copy the fewest rows.
-            left_parts = min(parts, max(1, math.ceil(math.sqrt(parts * ratio))))
-            tiles[key] = (left_parts, math.ceil(parts / left_parts))
+            left_parts = min(parts, max(1, round(math.sqrt(parts * ratio))))
+            right_parts = parts // left_parts
+            tiles[key] = (parts // right_parts, right_parts)
     return tiles
 
 
@@ -134,38 +137,30 @@ def _join_in_tiles(
 ) -> DataFrame:
     """Give each left row one row of its key's grid of tiles, and each right row one column.
 
-    A key's tiles go to consecutive partitions, so they cannot pile up by chance.
+    A key's tiles are consecutive partitions, so they cannot pile up by chance.
     """
     spark = left.sparkSession
     partitions = sizing.shuffle_partitions(spark)
     heights, widths = zip(*tiles.values(), strict=True)
-    grids = spark.createDataFrame(
-        pa.table({"_key": list(tiles), "_height": heights, "_width": widths})
-    )
+    grids = {"_key": list(tiles), "_height": heights, "_width": widths}
     key = _key_hash(left, on)
 
     def cut(side: DataFrame, dealt_over: str, copied_over: str, tile: str) -> DataFrame:
-        draw = F.xxhash64(*side.columns, sizing.tie_break(side))
+        draw = F.pmod(F.xxhash64(*side.columns, "_tie_break"), dealt_over)
+        is_copied = max(grids[copied_over]) > 1
+        copies = f"explode(sequence(0, coalesce({copied_over} - 1, 0)))" if is_copied else "0"
+        place = f"CAST(pmod(_key % {partitions} + coalesce({tile}, 0), {partitions}) AS int)"
         return (
-            side.withColumns({"_key": key, "_draw": draw})
-            .join(F.broadcast(grids), "_key", "left")
-            .fillna(1, ["_height", "_width"])
-            .selectExpr(
-                "*",
-                f"pmod(_draw, {dealt_over}) AS _own",
-                f"explode(sequence(0, {copied_over} - 1)) AS _copy",
-            )
-            .select(
-                *side.columns,
-                F.expr(f"{tile} AS _tile"),
-                F.expr(f"CAST(pmod(_key % {partitions} + {tile}, {partitions}) AS int) AS _place"),
-            )
-            .repartitionById(partitions, "_place")
+            side.withColumns({"_key": key, "_tie_break": sizing.tie_break(side)})
+            .join(F.broadcast(spark.createDataFrame(pa.table(grids))), "_key", "left")
+            .select("*", draw.alias("_own"), F.expr(f"{copies} AS _copy"))
+            .select(*side.columns, F.expr(f"{place} AS _tile"))
+            .repartitionById(partitions, "_tile")
         )
 
-    dealt = cut(left, "_height", "_width", "_own * _width + _copy")
-    copied = cut(right, "_width", "_height", "_copy * _width + _own")
-    return dealt.join(copied, [*on, "_tile", "_place"], how).drop("_tile", "_place")
+    left = cut(left, "_height", "_width", "_own * _width + _copy")
+    right = cut(right, "_width", "_height", "_copy * _width + _own")
+    return left.join(right, [*on, "_tile"], how).drop("_tile")
 
 
 def _key_hash(left: DataFrame, on: list[str]) -> Column:

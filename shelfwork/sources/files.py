@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that fit a glob pattern."""
+    filesystem, location = locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     filesystem, location = locate(spark, path)

@@ -96,6 +96,13 @@ class Warehouse:
         """Where the Parquet files of a part lie."""
         return f"{self.root}/{table}/{PART}={part}"
 
+    def unused_folders(self) -> list[str]:
+        """Parts that were replaced or never committed, for an operator to remove between jobs."""
+        latest = Warehouse(self.spark, self.root)
+        used = {part for table in latest.tables() for part in latest.parts(table)}
+        found = files.matching(self.spark, f"{self.root}/*/{PART}=*")
+        return [folder for folder in found if folder.rpartition("=")[2] not in used]
+
     def read(self, table: str) -> DataFrame:
         """All rows of the table."""
         return self._current(table, self._table(table))

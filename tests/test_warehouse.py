@@ -36,7 +36,10 @@ def test_nothing_shows_before_the_commit_and_old_versions_stay(spark, out_dir):
         assert transaction.replace("a", spark.range(5, 7)).result().count() == 2
         assert_rows(Warehouse(spark, out_dir).read("a"), [(0,)])
     assert_rows(Warehouse(spark, out_dir).read("a"), [(5,), (6,)])
-    assert_rows(Warehouse(spark, out_dir, version=1).read("a"), [(0,)])
+    first = Warehouse(spark, out_dir, version=1)
+    assert_rows(first.read("a"), [(0,)])
+    (unused,) = Warehouse(spark, out_dir).unused_folders()
+    assert unused.endswith(first.folder("a", *first.parts("a")))
 
 
 def test_a_writer_that_was_overtaken_fails(spark, out_dir):
