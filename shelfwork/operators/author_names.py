@@ -8,7 +8,7 @@ from shelfwork.functions.columns import named
 from shelfwork.functions.names import name_key
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.near_text import near_pairs
-from shelfwork.scratch import materialize
+from shelfwork.scratch import materialize, reusable
 
 MOST_USED = "min_by(author_name, struct(-row_count, author_name))"
 
@@ -21,7 +21,7 @@ def spellings(catalog: DataFrame) -> DataFrame:
 
 def author_spelling_groups(catalog: DataFrame) -> DataFrame:
     """Names that differ only in case, accents, punctuation or word order, and the most used one."""
-    keyed = spellings(catalog).withColumn("name_key", name_key("author_name"))
+    keyed = reusable(spellings(catalog).withColumn("name_key", name_key("author_name")))
     proposals = (
         keyed.groupBy("name_key")
         .agg(*named(proposed_name=MOST_USED, names="count_if(name_key != '')"))

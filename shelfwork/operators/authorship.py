@@ -14,7 +14,7 @@ from shelfwork.functions.names import ascii_lower
 from shelfwork.operators.components import linked_groups
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.outcomes import union_all
-from shelfwork.scratch import materialize
+from shelfwork.scratch import materialize, reusable
 
 _STEPS_PER_SAVE = 5
 
@@ -61,14 +61,12 @@ def authorship_distance(books: DataFrame, book_authors: DataFrame, title: str) -
     )
     rings = [materialize(starts)]
     while not rings[-1].isEmpty():
-        authors = (
+        # Once its size is known, a narrow ring is broadcast and the credits are not shuffled.
+        authors = reusable(
             skew_join(credits, rings[-1].select("book_id"), "book_id", "left_semi", hot_books)
             .groupBy("author_name")
             .agg(*named(via_book_id="min(book_id)"))
         )
-        if hot_authors.can_matter:
-            # Once its size is known, a narrow ring is broadcast and the credits are not shuffled.
-            authors = materialize(authors)
         reached = (
             skew_join(credits, authors, "author_name", hot=hot_authors)
             .groupBy("book_id")
@@ -96,7 +94,7 @@ def walk_from(
     total = counted.selectExpr("sum(n)").first()[0] or 1
     bases = counted.selectExpr("book_id", f"coalesce(n, 0) / {total} AS base")
 
-    credits = credits_of(book_authors, books)
+    credits = reusable(credits_of(book_authors, books))
     about_books = credits.groupBy("book_id").agg(*named(authors="count(*)")).join(bases, "book_id")
     about_authors = credits.groupBy("author_name").agg(*named(written="count(*)"))
     links = skew_join(credits, about_authors, "author_name")

@@ -16,7 +16,7 @@ from shelfwork.functions.columns import named, set_fingerprint
 from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
 from shelfwork.operators.numbering import top_k
 from shelfwork.operators.outcomes import union_all
-from shelfwork.scratch import materialize
+from shelfwork.scratch import materialize, reusable
 
 # An invoice with more different books than this is a bulk order.
 BULK_ORDER = 256
@@ -41,11 +41,11 @@ def bought_together(
     """
     held = materialize(books_held(sales, editions, "invoiceid"))
     sizes = held.groupBy("invoiceid").agg(*named(size="count(*)"))
-    bulk_orders = sizes.where(f"size > {int(bulk_order)}")
+    bulk_orders = reusable(sizes.where(f"size > {int(bulk_order)}"))
     if bulk_orders.isEmpty():
         pairs = _pairs_on_ordinary_invoices(held)
     else:
-        sized = skew_join(held, materialize(bulk_orders), "invoiceid", "left")
+        sized = materialize(skew_join(held, bulk_orders, "invoiceid", "left"))
         pairs = materialize(_pairs_on_ordinary_invoices(sized.where("size IS NULL")))
         pairs = _add_bulk_orders(pairs, sized.where("size IS NOT NULL"), top)
     frequent = pairs.where(f"invoices >= {_FEWEST_INVOICES}")
@@ -159,7 +159,7 @@ def similar_books_by_buyers(
 
     held = materialize(books_held(sales, editions, "user_id"))
     activity = held.groupBy("user_id").agg(*named(activity="count(*)"))
-    held = skew_join(held, activity, "user_id")
+    held = reusable(skew_join(held, activity, "user_id"))
     # Buyers are ranked by activity, of which even a bestseller has few distinct values.
     cutoffs = (
         held.groupBy("book_id", "activity")

@@ -19,7 +19,7 @@ from shelfwork.operators.baskets import books_held
 from shelfwork.operators.joins import fan_out_join, skew_join
 from shelfwork.operators.numbering import list_heads, rank_within, top_k
 from shelfwork.operators.outcomes import union_all
-from shelfwork.scratch import materialize, side_by_side
+from shelfwork.scratch import materialize, reusable, side_by_side
 
 # A book with more authors than this is an anthology.
 ANTHOLOGY = 64
@@ -62,7 +62,7 @@ def _best_first(*counts: str) -> list[Column]:
 
 
 def _marked_credits(book_authors: DataFrame, anthology: int) -> DataFrame:
-    credits = credits_of(book_authors)
+    credits = reusable(credits_of(book_authors))
     sizes = credits.groupBy("book_id").agg(*named(in_anthology=f"count(*) > {int(anthology)}"))
     return skew_join(credits, sizes, "book_id")
 
@@ -79,16 +79,16 @@ def _followed_authors(owned: DataFrame, credits: DataFrame, top: int) -> DataFra
 def _author_lists(credits: DataFrame, books: DataFrame, scores: DataFrame) -> DataFrame:
     """Each author's books with the best `rank` that they can reach for a buyer of that author.
 
-    A book's `lead` is its most prolific author. If the lead is the only author that a buyer shares
-    with it, the book stands where score and id put it. Through any other author it may overtake
-    books of the same score, except those by the same authors with a lower id. A book has no lead
-    if a buyer could share one of its co-authors through an anthology.
+    A book's `lead` stands for its most prolific author. If that is the only author whom a buyer
+    shares with it, the book stays where score and id put it. Through any other author it may
+    overtake books of the same score, except those by the same authors with a lower id. A book has
+    no lead if a buyer could share one of its co-authors through an anthology.
     """
     best_scores = scores.groupBy("book_id").agg(*named(best_score="max(score)"))
     authors = credits.groupBy("author_name").agg(
         *named(written="count(*)", is_anthologised="max(in_anthology)")
     )
-    most_prolific = "max_by(author_name, struct(written, author_name))"
+    most_prolific = "xxhash64(max_by(author_name, struct(written, author_name)))"
     about_books = (
         skew_join(credits, authors, "author_name")
         .groupBy("book_id")
@@ -110,7 +110,8 @@ def _author_lists(credits: DataFrame, books: DataFrame, scores: DataFrame) -> Da
         "book_id",
         "best_score",
         "lead",
-        "if(author_name = lead, place, place - in_score + in_team) AS rank",
+        "xxhash64(author_name) <=> lead AS is_lead",
+        "if(is_lead, place, place - in_score + in_team) AS rank",
     )
 
 
@@ -124,13 +125,13 @@ def _unowned(reached: list[DataFrame], owned: DataFrame, followed: DataFrame) ->
                 owned="count(is_owned)",
                 best_score="max(best_score)",
                 lead="max(lead)",
-                others="count(nullif(author_name, lead))",
+                others="count_if(NOT is_lead)",
             )
         )
         .where("owned = 0")
     )
     # A book may lie too deep in its lead author's list to have been reached through it.
-    leads = followed.selectExpr("user_id", "author_name AS lead", "1 AS follows_lead")
+    leads = followed.selectExpr("user_id", "xxhash64(author_name) AS lead", "1 AS follows_lead")
     return candidates.join(leads, ["user_id", "lead"], "left").selectExpr(
         "user_id", "book_id", "best_score", "others + coalesce(follows_lead, 0) AS shared_authors"
     )

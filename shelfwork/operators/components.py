@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
-from shelfwork.scratch import materialize
+from shelfwork.scratch import materialize, reusable
 
 # Send the two task-side helpers with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -33,6 +33,7 @@ def linked_groups(memberships: DataFrame, node: str, through: Sequence[str]) ->
     Gives one row per node with its group's least node (`leader`) and `size`. Nodes that share a
     value are each tied to the least of them, never to one another, so edges stay linear.
     """
+    memberships = reusable(memberships)
     shared = memberships.dropna(subset=list(through))
     hubs = shared.groupBy(*through).agg(*named(b=f"min({node})"))
     edges = skew_join(shared, hubs, through).selectExpr(f"{node} AS a", "b")
@@ -58,7 +59,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     final = passes.pop()
     while passes:
         final = materialize(_follow(passes.pop(), final))
-    labelled = nodes.join(final, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+    labelled = reusable(
+        nodes.join(final, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
+    )
     components = labelled.groupBy("root").agg(*named(leader="min(node)", size="count(*)"))
     return skew_join(labelled, components, "root").drop("root")
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfwork import sizing
 from shelfwork.functions.columns import named
-from shelfwork.scratch import materialize
+from shelfwork.scratch import materialize, reusable
 
 _SAMPLE_BYTES = 256 << 20
 _SMALLEST_SAMPLE = 1e-5
@@ -39,9 +39,9 @@ class HotKeys:
         self._on = _as_list(on)
 
     @cached_property
-    def can_matter(self) -> bool:
-        """Whether there are enough rows for any key to overload a task."""
-        return not sizing.is_small(self._rows)
+    def is_small(self) -> bool:
+        """Whether there are too few rows for any key to overload a task."""
+        return sizing.is_small(self._rows)
 
     @cached_property
     def tiles(self) -> Tiles:
@@ -59,18 +59,22 @@ def skew_join(
 ) -> DataFrame:
     """Join many `left` rows per key to few `right` rows: inner, left, left_semi or left_anti.
 
-    Pass `hot` to reuse one search for several joins, or to search a cheaper table that has the
-    same keys as `left`.
+    A side may be written out first, to learn its size or to search it without computing it twice.
+    With `hot`, a search shared by several joins or made on a cheaper table with the same keys as
+    `left`, both sides stay lazy.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
     on = _as_list(on)
-    hot = hot or HotKeys(left, on)
-    if not hot.can_matter:
+    if hot.is_small if hot else sizing.is_small(left):
         return left.join(right, on, how)
-    if sizing.input_bytes(right) < sizing.input_bytes(left):
-        right = _measured(right)
-    if sizing.is_broadcastable(right) or not hot.tiles:
+    right = right if hot else _measured(right)
+    if sizing.is_broadcastable(right):
+        return left.join(right, on, how)
+    if not hot:
+        left = reusable(left)
+        hot = HotKeys(left, on)
+    if not hot.tiles:
         return left.join(right, on, how)
     return _join_in_tiles(left, right, on, how, hot.tiles)
 
@@ -86,6 +90,7 @@ def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
     right = _measured(right)
     if sizing.is_broadcastable(right):
         return sizing.spread(left).join(F.broadcast(right), on)
+    left, right = reusable(left), reusable(right)
     if tiles := _output_tiles(left, right, on):
         return _join_in_tiles(left, right, on, "inner", tiles)
     # A fixed count keeps Spark from merging partitions that are small only before the join.

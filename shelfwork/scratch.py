@@ -17,6 +17,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork import sizing
 from shelfwork.sources import files
 
 _made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
@@ -51,6 +52,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def reusable(rows: DataFrame) -> DataFrame:
+    """The rows, materialized unless they are so few or so plain that reading again is cheaper."""
+    return rows if sizing.is_small(rows) or sizing.is_plain_scan(rows) else materialize(rows)
+
+
 def side_by_side(*steps: Callable[[], Any]) -> list:
     """Run steps that do not depend on each other at once, to keep the cluster busy."""
     spark = SparkSession.active()

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _RESIZING_STEPS = {"Aggregate", "Filter", "Join"}
-_ORDER_KEEPING_STEPS = {"Filter", "Generate", "LogicalRelation", "Project", "Range", "Union"}
+_SCANNING_STEPS = {"Filter", "LogicalRelation", "Project", "Range", "Union"}
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -45,6 +45,11 @@ def may_prove_broadcastable(rows: DataFrame) -> bool:
     return looks_too_large and any(step in _RESIZING_STEPS for step in _steps(plan))
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether `rows` come straight from files, so that they are cheap to read again."""
+    return all(step in _SCANNING_STEPS for step in _steps(rows._jdf.queryExecution().analyzed()))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal a small input out over the cores before it is multiplied; a large one already is."""
     spark = rows.sparkSession
@@ -59,10 +64,7 @@ def tie_break(rows: DataFrame) -> Column:
     With rand(), the retry of a lost task would send its rows elsewhere, losing some and doubling
     others. So would a row's position, unless the rows come straight from files in a fixed order.
     """
-    plan = rows._jdf.queryExecution().analyzed()
-    if all(step in _ORDER_KEEPING_STEPS for step in _steps(plan)):
-        return F.monotonically_increasing_id()
-    return F.spark_partition_id()
+    return F.monotonically_increasing_id() if is_plain_scan(rows) else F.spark_partition_id()
 
 
 def _steps(plan) -> Iterator[str]:
