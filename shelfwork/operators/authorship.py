@@ -13,7 +13,6 @@ from shelfwork.functions.columns import named
 from shelfwork.functions.names import ascii_lower
 from shelfwork.operators.components import linked_groups
 from shelfwork.operators.joins import HotKeys, skew_join
-from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import materialize, reusable
 
 _STEPS_PER_SAVE = 5
@@ -48,37 +47,6 @@ def catalog_work_groups(catalog: DataFrame) -> DataFrame:
     return groups.selectExpr("isbn", "leader AS work_isbn", "size AS work_size")
 
 
-def authorship_distance(books: DataFrame, book_authors: DataFrame, title: str) -> DataFrame:
-    """Every book reachable from the title: its `hops`, and the lowest neighbour one hop nearer.
-
-    A breadth-first search that writes only each new ring of books. A ring can touch no ring but
-    the one before and the one after it, so no ever-growing set of visited books is kept.
-    """
-    credits = materialize(credits_of(book_authors, books))
-    hot_books, hot_authors = HotKeys(credits, "book_id"), HotKeys(credits, "author_name")
-    starts = books.where(F.col("title") == title).selectExpr(
-        "id AS book_id", "CAST(NULL AS bigint) AS via_book_id"
-    )
-    rings = [materialize(starts)]
-    while not rings[-1].isEmpty():
-        # Once its size is known, a narrow ring is broadcast and the credits are not shuffled.
-        authors = reusable(
-            skew_join(credits, rings[-1].select("book_id"), "book_id", "left_semi", hot_books)
-            .groupBy("author_name")
-            .agg(*named(via_book_id="min(book_id)"))
-        )
-        reached = (
-            skew_join(credits, authors, "author_name", hot=hot_authors)
-            .groupBy("book_id")
-            .agg(*named(via_book_id="min(via_book_id)"))
-        )
-        rings.append(materialize(reached.join(union_all(rings[-2:]), "book_id", "left_anti")))
-    return union_all(
-        ring.selectExpr("book_id", f"{hops} AS hops", "via_book_id")
-        for hops, ring in enumerate(rings)
-    )
-
-
 def walk_from(
     seeds: DataFrame, books: DataFrame, book_authors: DataFrame, steps: int, restart: float
 ) -> DataFrame:

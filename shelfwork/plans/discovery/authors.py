@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.spelling import SpellingRules
-from shelfwork.operators import author_names, authorship
+from shelfwork.operators import author_names, authorship, distance
 from shelfwork.operators.cleaning import clean_catalog
 from shelfwork.plans.reports.questions import TITLE
 from shelfwork.sources.store import Store
@@ -35,4 +35,4 @@ def catalog_work_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def authorship_distance(spark: SparkSession, data_dir: str, title: str = TITLE) -> DataFrame:
     """How many steps through shared authors separate each book from a title."""
     store = Store(spark, data_dir)
-    return authorship.authorship_distance(store.books, store.book_authors, title)
+    return distance.authorship_distance(store.books, store.book_authors, title)

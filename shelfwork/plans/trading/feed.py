@@ -47,10 +47,7 @@ def append_sales_feed(
     """Price the feed's unread files and append them to the sales; give what became of each line."""
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
-        change.adopt("sales")
-        last_id, _ = change.last_used("sales")
-        outcomes = take_feed(change, read_feed(spark, feed_path), last_id)
-        change.append("sales", as_sales(outcomes))
+        outcomes = record_feed(change, read_feed(spark, feed_path))
     return with_doubles(outcomes.selectExpr(*TABLES["sales"], "reason"))
 
 
@@ -61,6 +58,15 @@ def open_feed(store: Store, feed_path: str | None) -> DataFrame:
     return feed_lines(store.sales_raw, with_file=True)
 
 
+def record_feed(change: Change, lines: DataFrame) -> DataFrame:
+    """Append the sales of the unread feed files; give what became of each of their lines."""
+    change.adopt("sales")
+    last_id, _ = change.last_used("sales")
+    outcomes = take_feed(change, lines, last_id)
+    change.append("sales", as_sales(outcomes))
+    return outcomes
+
+
 def take_feed(change: Change, lines: DataFrame, last_id: int) -> DataFrame:
     """Price and number the lines of unread feed files; quarantine refused ones with their text."""
     store = change.store

@@ -20,7 +20,12 @@ _FILE = (
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Every `line` of the UTF-8 feed files at `path`, with the `file` that it came from."""
-    return spark.read.text(path).selectExpr("value AS line", _FILE)
+    return with_files(spark.read.text(path))
+
+
+def with_files(text: DataFrame) -> DataFrame:
+    """The `line` and `file` of each row from a batch or streaming text source."""
+    return text.selectExpr("value AS line", _FILE)
 
 
 def feed_lines(sales_raw: DataFrame, with_file: bool = False) -> DataFrame:

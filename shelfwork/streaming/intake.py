@@ -6,16 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfwork.operators.outcomes import accepted
-from shelfwork.operators.pricing import judge_feed
-from shelfwork.operators.requests import as_sales, with_command
+from shelfwork.operators.requests import with_command
 from shelfwork.operators.scores import add_scores
 from shelfwork.operators.suggestions import same_author_books
 from shelfwork.plans.ledger import unseen
 from shelfwork.plans.scoring.scores import record_scores
+from shelfwork.plans.trading.feed import record_feed
 from shelfwork.plans.trading.requests import record_purchases
 from shelfwork.schemas import SCORE, TOP_SCORE
 from shelfwork.scratch import materialize
-from shelfwork.sources.feed import parse_feed
+from shelfwork.sources.feed import with_files
 from shelfwork.sources.store import Change, Store
 from shelfwork.streaming.runner import ONCE, Pace, start
 
@@ -23,17 +23,9 @@ from shelfwork.streaming.runner import ONCE, Pace, start
 def stream_sales_feed(
     spark: SparkSession, data_dir: str, feed_inbox: str, out_dir: str, pace: Pace = ONCE
 ) -> StreamingQuery:
-    """Price arriving feed files into the table `feed_sales`, and quarantine refused lines."""
-    store = Store(spark, data_dir, out_dir)
-
-    def record(change: Change, lines: DataFrame) -> None:
-        parsed = materialize(parse_feed(lines))
-        outcomes = judge_feed(parsed, store.editions, store.discounts, store.users)
-        outcomes = materialize(outcomes)
-        change.append("feed_sales", as_sales(outcomes).drop("id"))
-        change.quarantine("feed_lines", outcomes.select("line", "reason"))
-
-    return start(pace.reader(spark).text(feed_inbox).toDF("line"), store, "feed", record, pace)
+    """Price arriving feed files into the sales table, and quarantine refused lines."""
+    lines = with_files(pace.reader(spark).text(feed_inbox))
+    return start(lines, Store(spark, data_dir, out_dir), "feed", record_feed, pace)
 
 
 def stream_purchases(
@@ -55,7 +47,10 @@ def stream_scores(
 def stream_suggestions(
     spark: SparkSession, data_dir: str, requests_inbox: str, out_dir: str, pace: Pace = ONCE
 ) -> StreamingQuery:
-    """Append same-author titles to the table `suggestions` whenever a new top score arrives."""
+    """Append same-author titles to the table `suggestions` whenever a new top score arrives.
+
+    A score is new if the score table lacks it, so run this ahead of any job that records it there.
+    """
     store = Store(spark, data_dir, out_dir)
 
     def record(change: Change, log: DataFrame) -> None:

@@ -37,7 +37,7 @@ def start(
     stream: DataFrame,
     store: Store,
     name: str,
-    apply: Callable[[Change, DataFrame], None],
+    apply: Callable[[Change, DataFrame], object],
     pace: Pace,
 ) -> StreamingQuery:
     """Run `apply` on each batch in a transaction of its own.

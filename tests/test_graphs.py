@@ -6,10 +6,13 @@ import random
 
 import pytest
 
+from shelfwork.operators import distance
 from shelfwork.operators.components import connected_components
 from shelfwork.plans.discovery.authors import authorship_distance
+from shelfwork.plans.reports.questions import TITLE
 from shelfwork.plans.scoring.suggestions import suggest_by_walk
-from tests.support import assert_rows
+from shelfwork.specs import spec_sql
+from tests.support import assert_matches_sql, assert_rows
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark, any_size):
@@ -42,6 +45,29 @@ def test_distance_takes_the_shortest_way_and_the_lowest_neighbour(spark, export)
     )
 
 
+def test_distance_follows_a_chain_of_thousands_of_books(spark, export):
+    books = range(3000)
+    data_dir = export(
+        books=[(n, f"Tomo {n}") for n in books],
+        book_authors=[(2 * n + side, n, f"Autora {n + side}") for n in books for side in (0, 1)],
+    )
+    expected = [(n, n, n - 1 if n else None) for n in books]
+    assert_rows(authorship_distance(spark, data_dir, "Tomo 0"), expected)
+
+
+def test_distance_is_the_same_with_some_tails_too_large_to_follow(spark, export, monkeypatch):
+    monkeypatch.setattr(distance, "_RINGS_BEFORE_TAILS", 4)
+    monkeypatch.setattr(distance, "_MOST_CREDITS_IN_A_TAIL", 60)
+    rng = random.Random(0)
+    data_dir = export(
+        books=[(n, TITLE if n < 12 else "other") for n in range(400)],
+        book_authors=[(n, n // 2, f"Autora {rng.randrange(520)}") for n in range(800)],
+    )
+    found = authorship_distance(spark, data_dir)
+    assert found.where("hops > 8").count() > 0
+    assert_matches_sql(found, spec_sql("authorship_distance"), data_dir)
+
+
 def test_one_step_of_the_walk_by_hand(spark, export):
     data_dir = export(
         books=[(n, "t") for n in range(1, 5)],

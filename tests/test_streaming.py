@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shelfwork.functions.money import with_doubles
+from shelfwork.plans.trading.feed import append_sales_feed
 from shelfwork.sources.store import Store
 from shelfwork.specs import spec_sql
 from shelfwork.streaming import intake, totals
@@ -123,8 +124,9 @@ def test_equal_feed_lines_are_separate_sales_but_no_file_counts_twice(
     start = partial(intake.stream_sales_feed, spark, data_dir, str(inbox), out_dir, pace)
     run_with_stop(start, after_commit=True)
     store = Store(spark, out_dir)
-    assert_rows(store.table("feed_sales"), [(7, 1, "A", 7.5, 1, 0, date(2018, 1, 1))] * 4)
+    assert_rows(store.sales, [(n, 7, 1, "A", 7.5, 1, 0, date(2018, 1, 1)) for n in range(1, 5)])
     assert_rows(store.table("rejected_feed_lines"), [("7 2 A 2018-1-1", "unknown_user")] * 2)
+    assert append_sales_feed(spark, data_dir, str(inbox), out_dir).isEmpty()
 
 
 def test_streamed_purchases_get_one_new_invoice_each(spark, awkward_dir, requests, out_dir):
