@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork import sizing
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
 from shelfwork.scratch import materialize
@@ -66,8 +67,8 @@ def frequent_isbns(sales: DataFrame, share: float = 0.001) -> DataFrame:
     if not 0.0002 <= share <= 1:
         raise ValueError(f"share must lie between 0.0002 and 1, not {share}")
     isbns = sales.select("isbn").where("isbn IS NOT NULL")
-    # One task merges the partial summaries, so there is one per core, not one per input split.
-    summarised = isbns.coalesce(sales.sparkSession.sparkContext.defaultParallelism)
+    # One task merges the partial summaries, so their number must not grow with the input's splits.
+    summarised = isbns.coalesce(sizing.shuffle_partitions(sales.sparkSession))
     candidates = summarised.freqItems(["isbn"], share / 2).selectExpr(
         "explode(isbn_freqItems) AS isbn", "true AS is_candidate"
     )

@@ -66,17 +66,17 @@ def skew_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the copied right rows")
     on = _as_list(on)
-    if hot.is_small if hot else sizing.is_small(left):
+    is_small = hot.is_small if hot else sizing.is_small(left)
+    if not is_small and hot is None:
+        right = _measured(right)
+    if is_small or sizing.is_broadcastable(right):
         return left.join(right, on, how)
-    right = right if hot else _measured(right)
-    if sizing.is_broadcastable(right):
-        return left.join(right, on, how)
-    if not hot:
+    if hot is None:
         left = reusable(left)
         hot = HotKeys(left, on)
-    if not hot.tiles:
-        return left.join(right, on, how)
-    return _join_in_tiles(left, right, on, how, hot.tiles)
+    if hot.tiles:
+        return _join_in_tiles(left, right, on, how, hot.tiles)
+    return left.join(right, on, how)
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, on: Keys) -> DataFrame:
@@ -117,23 +117,19 @@ def _tiles_for(counts: DataFrame) -> Tiles:
     """
     partitions = sizing.shuffle_partitions(counts.sparkSession)
     shares = _TILES_PER_PARTITION * partitions
-    rows_handled = "sum(1D * left_rows * right_rows + left_rows + right_rows)"
-    heaviest = (
-        counts.rollup("key")
-        .agg(*named(work=rows_handled, ratio="max(left_rows / greatest(right_rows, 1))"))
-        .orderBy(F.desc("work"))
-        .limit(shares + 1)
-        .collect()
-    )
-    total = max((row.work for row in heaviest), default=0)
+    work = counts.selectExpr("*", "1D * left_rows * right_rows + left_rows + right_rows AS work")
+    total = work.selectExpr("sum(work)").scalar()
+    heavy = work.select(
+        "key",
+        F.ceil(shares * F.col("work") / total).alias("parts"),
+        F.expr("left_rows / greatest(right_rows, 1) AS ratio"),
+    ).where("parts > 1")
     tiles = {}
-    for key, work, ratio in heaviest:
-        parts = min(math.ceil(shares * work / total), partitions)
-        if key is not None and parts > 1:
-            # Tiles that are about square copy the fewest rows.
-            left_parts = min(parts, max(1, round(math.sqrt(parts * ratio))))
-            right_parts = parts // left_parts
-            tiles[key] = (parts // right_parts, right_parts)
+    for key, wanted_parts, ratio in heavy.collect():
+        parts = min(wanted_parts, partitions)
+        # Tiles that are about square copy the fewest rows.
+        right_parts = parts // min(parts, max(1, round(math.sqrt(parts * ratio))))
+        tiles[key] = (parts // right_parts, right_parts)
     return tiles
 
 
