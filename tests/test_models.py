@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import date, timedelta
 from itertools import combinations
 
 import pytest
@@ -55,6 +56,25 @@ def test_prices_beat_the_median(spark):
     assert error < 0.5 * baseline
 
 
+def test_price_factors_carry_over_to_unseen_combinations(spark, export):
+    formats, publishers = {"Tapa dura_FIRMADO": 60, "Espiral": 20, None: 30}, {"a": 1, "b": 2}
+    priced = [
+        {"isbn": f"{info}{name}{n}X", "info": info, "editorial_name": name, "price": base * factor}
+        for info, base in formats.items()
+        for name, factor in publishers.items()
+        for n in range(5)
+        if (info, name) != ("Espiral", "b")
+    ]
+    unpriced = [
+        {"isbn": "new", "info": "ESPIRAL", "editorial_name": "b"},
+        {"isbn": "odd", "info": "__", "editorial_name": "", "language": "\U0001f4da"},
+    ]
+    found = predictions.predict_missing_prices(spark, export(editions=priced + unpriced))
+    found = dict(found.select("isbn", "predicted_price").collect())
+    assert found["new"] == pytest.approx(40, rel=0.05)
+    assert 20 <= found["odd"] <= 120
+
+
 def test_scores_beat_the_mean(spark):
     data_dir = sample_dir("sf0.01")
     error, baseline = ask(
@@ -93,6 +113,22 @@ def test_the_forecast_beats_repeating_november(spark):
     assert error < 0.6 * baseline
 
 
+def test_the_forecast_finds_weekly_and_yearly_rhythm_despite_a_freak_day(spark, export):
+    def usual(day: date) -> int:
+        return (9 if day.weekday() == 5 else 3) * (2 if day.month == 12 else 1)
+
+    days = [date(2016, 1, 1) + timedelta(n) for n in range(731)]
+    sold = [day for day in days for _ in range(usual(day))] + [date(2017, 11, 8)] * 1500 + [None]
+    data_dir = export(
+        editions=[{"isbn": "A", "language": "Inglés"}],
+        sales=[{"id": n, "isbn": "A", "sale_date": day} for n, day in enumerate(sold)],
+    )
+    december = predictions.forecast_daily_copies(spark, data_dir).collect()
+    assert len(december) == 31
+    for _, day, copies, forecast in december:
+        assert copies == usual(day) and forecast == pytest.approx(copies, rel=0.15)
+
+
 def test_recommendations_beat_the_bestsellers(spark):
     data_dir = sample_dir("sf0.01")
     hits, baseline = ask(
