@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from shelfwork.functions import parsing
 from shelfwork.functions.columns import evaluated_once
 from shelfwork.functions.spelling import CATALOG_RULES, Rule, SpellingRules, standardize
-from shelfwork.operators.outcomes import first_that_applies
+from shelfwork.operators.outcomes import first_that_applies, if_rejected
+from shelfwork.schemas import RAW_COLUMNS
 
 # The column and word that mark a header row in each raw table. The sales file has no marker.
 HEADER_MARKERS = {
@@ -111,7 +112,10 @@ def clean_users(users_raw: DataFrame) -> DataFrame:
 
 
 def clean_sales(sales_raw: DataFrame) -> DataFrame:
-    """Past sales typed, with the `raw` fields and a reason if one is malformed. Null is allowed."""
+    """Past sales typed. A row with a malformed field gets a reason and keeps its `raw` fields.
+
+    A null field is allowed. Any further columns are passed through.
+    """
     reason = first_that_applies(
         bad_invoiceid="raw.invoiceid IS NOT NULL AND invoiceid IS NULL",
         bad_user_id="raw.user_id IS NOT NULL AND user_id IS NULL",
@@ -124,4 +128,7 @@ def clean_sales(sales_raw: DataFrame) -> DataFrame:
         sale_date=parsing.parse_date("sale_date"),
     )
     raw = F.expr("struct(invoiceid, user_id, isbn, sale_date) AS raw")
-    return sales_raw.select(typed, raw).selectExpr("*", f"{reason} AS reason")
+    further = [name for name in sales_raw.columns if name not in RAW_COLUMNS["sales_raw"]]
+    return sales_raw.select(typed, raw, *further).selectExpr(
+        "* EXCEPT (raw)", f"{reason} AS reason", if_rejected("raw")
+    )

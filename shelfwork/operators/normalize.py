@@ -13,7 +13,7 @@ from shelfwork.functions.columns import named
 from shelfwork.operators.joins import fan_out_join, skew_join
 from shelfwork.operators.numbering import assign_ids
 from shelfwork.operators.outcomes import accepted
-from shelfwork.schemas import CARD, SALE_PRICE
+from shelfwork.schemas import CARD, RAW_COLUMNS, SALE_PRICE
 
 TITLE_AND_DATE = ["title", "publication_date"]
 
@@ -82,8 +82,9 @@ def build_users(users: DataFrame) -> DataFrame:
 
 def build_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Well-formed past sales at list price, once per list row of their ISBN, numbered from 1."""
-    priced = skew_join(accepted(sales).drop("raw"), prices.select("isbn", "price"), "isbn")
-    return assign_ids(priced, ["invoiceid", "user_id", "isbn", "sale_date", "price"]).selectExpr(
+    fields = RAW_COLUMNS["sales_raw"]
+    priced = skew_join(accepted(sales).select(*fields), prices.select("isbn", "price"), "isbn")
+    return assign_ids(priced, [*fields, "price"]).selectExpr(
         "id",
         "invoiceid",
         "user_id",

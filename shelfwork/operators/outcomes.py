@@ -19,6 +19,11 @@ def if_accepted(column: str) -> str:
     return f"CASE WHEN reason IS NULL THEN {column} END AS {column}"
 
 
+def if_rejected(column: str) -> str:
+    """SQL that keeps a column, such as the original text, only in rows with a reason."""
+    return f"CASE WHEN reason IS NOT NULL THEN {column} END AS {column}"
+
+
 def accepted(outcomes: DataFrame) -> DataFrame:
     """The rows without a reason."""
     return outcomes.where("reason IS NULL").drop("reason")

@@ -6,11 +6,12 @@ import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.functions.spelling import CATALOG_RULES, SpellingRules
 from shelfwork.operators import cleaning, constraints, normalize
-from shelfwork.operators.outcomes import accepted, rejected, union_all
+from shelfwork.operators.outcomes import accepted, if_rejected, rejected, union_all
 from shelfwork.operators.reports import refresh_expenses
 from shelfwork.schemas import RAW_COLUMNS
 from shelfwork.scratch import materialize, side_by_side
@@ -41,24 +42,14 @@ def load_bookstore(
         table: read_staging_tsv(spark, f"{delivery_dir}/{table}.tsv", columns)
         for table, columns in RAW_COLUMNS.items()
     }
-    raw = {table: accepted(rows).drop("line") for table, rows in staged.items()}
-    catalog = cleaning.clean_catalog(raw["books_raw"], rules)
-    prices = cleaning.clean_prices(raw["prices_raw"])
-    users = cleaning.clean_users(accepted(staged["users_raw"]))
-    sales = cleaning.clean_sales(raw["sales_raw"])
-    sales_lines = sales.selectExpr(r"array_join(array(raw.*), '\t', '') AS line", "reason")
-    refused = union_all(
-        rejected(rows).selectExpr(f"'{table}' AS table_name", "line", "reason")
-        for table, rows in [*staged.items(), ("users_raw", users), ("sales_raw", sales_lines)]
-    )
+    prices = cleaning.clean_prices(accepted(staged["prices_raw"]))
 
     with warehouse.transaction() as transaction:
-        transaction.replace(_REJECTED, refused)
         transaction.replace("payment_methods", payment_methods(spark))
         transaction.replace("discounts", empty_table(spark, "discounts"))
         side_by_side(
-            lambda: _load_catalog(transaction, catalog, prices),
-            lambda: _load_trade(transaction, sales, users, prices),
+            lambda: _load_catalog(transaction, staged["books_raw"], prices, rules),
+            lambda: _load_trade(transaction, staged, prices),
         )
         tables = {table: transaction.read(table) for table in constraints.LOADED_RULES}
         report = constraints.check_constraints(tables, constraints.LOADED_RULES)
@@ -74,8 +65,11 @@ def load_bookstore(
     )
 
 
-def _load_catalog(transaction: Transaction, catalog: DataFrame, prices: DataFrame) -> None:
-    catalog = materialize(catalog)
+def _load_catalog(
+    transaction: Transaction, staged: DataFrame, prices: DataFrame, rules: SpellingRules
+) -> None:
+    """Write the books, authors, editions and relations."""
+    catalog = materialize(cleaning.clean_catalog(accepted(staged).drop("line"), rules))
     books, authors = side_by_side(
         lambda: normalize.build_books(catalog), lambda: normalize.build_authors(catalog)
     )
@@ -86,9 +80,19 @@ def _load_catalog(transaction: Transaction, catalog: DataFrame, prices: DataFram
     transaction.replace("relations", normalize.build_relations(catalog, books, authors))
 
 
-def _load_trade(
-    transaction: Transaction, sales: DataFrame, users: DataFrame, prices: DataFrame
-) -> None:
+def _load_trade(transaction: Transaction, staged: dict[str, DataFrame], prices: DataFrame) -> None:
+    """Write the sales and users, and the refused lines of all four files."""
+    users = cleaning.clean_users(accepted(staged["users_raw"]))
+    # The sales file is by far the largest, so it is read and parsed only once.
+    sales = cleaning.clean_sales(staged["sales_raw"].withColumnRenamed("reason", "unstaged"))
+    sales = sales.withColumn("reason", F.coalesce("unstaged", "reason")).drop("unstaged", "raw")
+    sales = materialize(sales.selectExpr("* EXCEPT (line)", if_rejected("line")))
+    judged = [*(staged | {"sales_raw": sales}).items(), ("users_raw", users)]
+    refused = union_all(
+        rejected(rows).selectExpr(f"'{table}' AS table_name", "line", "reason")
+        for table, rows in judged
+    )
+    transaction.replace(_REJECTED, refused)
     transaction.replace("sales", normalize.build_sales(sales, prices))
     users = _with_all_columns("users", accepted(normalize.build_users(users)))
     transaction.replace("users", refresh_expenses(users, transaction.read("sales")).drop("copies"))

@@ -8,7 +8,7 @@ from shelfwork.functions.money import with_doubles
 from shelfwork.operators import normalize, numbering
 from shelfwork.operators.cleaning import clean_catalog, clean_prices, clean_sales, clean_users
 from shelfwork.operators.outcomes import rejected
-from shelfwork.scratch import side_by_side
+from shelfwork.scratch import reusable, side_by_side
 from shelfwork.sources.store import Store
 
 
@@ -46,7 +46,7 @@ def build_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The sales table: past sales at list price with dense ids. Malformed rows are quarantined."""
     store = Store(spark, data_dir, out_dir)
-    typed = clean_sales(store.sales_raw)
+    typed = reusable(clean_sales(store.sales_raw))
     with store.change() as change:
         change.replace("rejected_sales_raw", rejected(typed).selectExpr("raw.*", "reason"))
         return with_doubles(normalize.build_sales(typed, clean_prices(store.prices_raw)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import pricing
-from shelfwork.operators.outcomes import first_that_applies
+from shelfwork.operators.outcomes import first_that_applies, if_rejected
 from shelfwork.operators.requests import as_sales
 from shelfwork.plans.ledger import note_as_read, unread_lines
 from shelfwork.schemas import TABLES
@@ -74,7 +74,7 @@ def take_feed(change: Change, lines: DataFrame, last_id: int) -> DataFrame:
     note_as_read(change, parsed)
     judged = pricing.judge_feed(parsed.drop("file"), store.editions, store.discounts, store.users)
     # Only refused lines take their text along through the sort.
-    judged = judged.selectExpr("* EXCEPT (line)", "if(reason IS NULL, NULL, line) AS line")
+    judged = judged.selectExpr("* EXCEPT (line)", if_rejected("line"))
     outcomes = pricing.number_feed(judged, last_id)
     change.quarantine("feed_lines", outcomes.select("line", "reason"))
     return outcomes
