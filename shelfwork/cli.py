@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -89,6 +90,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("shelfwork").setLevel(logging.INFO)
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     name, save, settings = options.pop("job"), options.pop("save"), dict(options.pop("conf"))

@@ -16,9 +16,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
-from shelfwork.operators.joins import skew_join
+from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.scratch import materialize, reusable
 
 # Send the two task-side helpers with the job, so executors need not have this package installed.
@@ -69,11 +70,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the `roots` that it fell under: at most one per slice of the edges."""
     kind = edges.schema["a"].dataType.simpleString()
+    both_ways = reusable(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
+    hot = HotKeys(both_ways, "a")
+    # The edges of a node with very many go with their other ends instead.
+    is_hub = F.xxhash64("a").isin([] if hot.is_small else list(hot.tiles))
     return (
-        edges.where("a != b")
-        .selectExpr("stack(2, a, b, b, a) AS (a, b)")
-        # Unlike repartition, rebalance splits the partition of a node with very many edges.
-        .hint("rebalance", "a")
+        both_ways.withColumn("home", F.when(is_hub, F.col("b")).otherwise(F.col("a")))
+        .repartition("home")
+        # In a fixed order, a retried task cuts the same slices and so finds the same roots.
+        .sortWithinPartitions("home", "a", "b")
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_order", f"xxhash64({seed}, b) AS b_order")
         .mapInArrow(_merge_slices, f"node {kind}, root {kind}")
         .groupBy("node")

@@ -9,6 +9,7 @@ shuffled as usual, and inputs too small for skew to matter skip the search.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from functools import cached_property
@@ -21,6 +22,8 @@ from shelfwork import sizing
 from shelfwork.functions.columns import named
 from shelfwork.scratch import materialize, reusable
 
+logger = logging.getLogger(__name__)
+
 _SAMPLE_BYTES = 256 << 20
 _SMALLEST_SAMPLE = 1e-5
 # No tile should hold more than half of what an average partition does.
@@ -45,7 +48,7 @@ class HotKeys:
 
     @cached_property
     def tiles(self) -> Tiles:
-        """How finely to split each key that needs it."""
+        """How finely to split each key that needs it, by the key's xxhash64."""
         fraction = _SAMPLE_BYTES / max(sizing.input_bytes(self._rows), _SAMPLE_BYTES)
         sample = self._rows.select(*self._on).sample(max(fraction, _SMALLEST_SAMPLE), seed=0)
         counts = sample.groupBy(F.xxhash64(*self._on).alias("key")).count()
@@ -140,6 +143,7 @@ def _join_in_tiles(
 
     A key's tiles are consecutive partitions, so they cannot pile up by chance.
     """
+    logger.info("splitting %d heavy values of %s in a join", len(tiles), ", ".join(on))
     spark = left.sparkSession
     partitions = sizing.shuffle_partitions(spark)
     heights, widths = zip(*tiles.values(), strict=True)

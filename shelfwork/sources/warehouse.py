@@ -14,6 +14,7 @@ that finds that another has committed since it read the tables fails instead of
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from shelfwork.sources import files
 from shelfwork.sources.layout import Layout
 
+logger = logging.getLogger(__name__)
+
 # The partition column that names the part which a stored row lies in.
 PART = "write_id"
 
@@ -128,7 +131,9 @@ class Warehouse:
             transaction.wait()
         manifest = json.dumps({"tables": tables, "marks": marks}, default=asdict)
         files.publish_text(self.spark, self._manifest_path(self.version + 1), manifest)
+        changed = [name for name, table in tables.items() if table != self._tables.get(name)]
         self.version, self._tables, self._marks = self.version + 1, tables, marks
+        logger.info("committed version %d of %s: %s", self.version, self.root, ", ".join(changed))
 
     def _table(self, name: str) -> _Table:
         if name not in self:

@@ -6,16 +6,16 @@ import random
 
 import pytest
 
-from shelfwork.operators import distance
-from shelfwork.operators.components import connected_components
+from shelfwork.operators import components, distance
 from shelfwork.plans.discovery.authors import authorship_distance
 from shelfwork.plans.reports.questions import TITLE
 from shelfwork.plans.scoring.suggestions import suggest_by_walk
 from shelfwork.specs import spec_sql
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, settings
 
 
-def test_components_of_a_long_chain_a_star_and_random_links(spark, any_size):
+def test_components_of_a_long_chain_a_star_and_random_links(spark, any_size, monkeypatch):
+    monkeypatch.setattr(components, "_EDGES_IN_MEMORY", 500)
     rng = random.Random(0)
     edges = [(n, n + 1) for n in range(1500)]
     edges += [(2999, n) for n in range(2000, 3000)]
@@ -26,9 +26,10 @@ def test_components_of_a_long_chain_a_star_and_random_links(spark, any_size):
         big |= small
         members.update(dict.fromkeys(small, big))
 
-    found = connected_components(
-        spark.range(4000).toDF("node"), spark.createDataFrame(edges, "a bigint, b bigint")
-    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = components.connected_components(
+            spark.range(4000).toDF("node"), spark.createDataFrame(edges, "a bigint, b bigint")
+        )
     assert_rows(found, ((node, min(group), len(group)) for node, group in members.items()))
 
 
