@@ -55,6 +55,7 @@ def _database_file(path: str) -> Database:
 # How a parameter of each declared type is read from the command line.
 _OPTIONS = {
     "str": {},
+    "bool": {"action": "store_true"},
     "int": {"type": int},
     "float": {"type": float},
     "date": {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},

@@ -151,11 +151,14 @@ def answer_sales_questions(
     buyer and tag, and every answer follows from that much smaller table.
     """
     written = author_books(book_authors, books, about.author)
-    maker = ("editor_name", about.editor) if about.editor else ("editorial_name", about.publisher)
+    if about.editor is None:
+        by_maker = F.col("editorial_name") == about.publisher
+    else:
+        by_maker = F.col("editor_name") == about.editor
     tags = editions.select(
         "isbn",
         "book_id",
-        (F.col(maker[0]) == maker[1]).alias("by_maker"),
+        by_maker.alias("by_maker"),
         (F.col("language") == about.buyer_language).alias("counts_buyers"),
         (F.col("language") == about.revenue_language).alias("counts_revenue"),
         F.col("info").contains(about.feature).alias("has_feature"),

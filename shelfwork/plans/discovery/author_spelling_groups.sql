@@ -1,8 +1,8 @@
 WITH keyed AS (
     SELECT author_name, count(*) AS row_count,
            array_to_string(list_sort([lower(word) FOR word IN regexp_extract_all(
-               translate(author_name, 'áéíóúüñÁÉÍÓÚÜÑ', 'aeiouunaeiouun'), '[A-Za-z]+')]), ' ')
-               AS name_key
+               translate(author_name, 'áéíóúüñÁÉÍÓÚÜÑ', 'aeiouunaeiouun'), '[A-Za-z]+'
+           )]), ' ') AS name_key
     FROM books_raw WHERE author_name != 'Autor' GROUP BY author_name
 )
 SELECT author_name, name_key,

@@ -7,6 +7,7 @@ WITH RECURSIVE links AS (
     UNION
     SELECT other, origin FROM reached JOIN links ON one = author_name WHERE origin < other
 )
-SELECT author_name, min(origin) AS group_name, count(*) OVER (PARTITION BY min(origin)) AS group_size
+SELECT author_name, min(origin) AS group_name,
+       count(*) OVER (PARTITION BY min(origin)) AS group_size
 FROM reached
 GROUP BY author_name

@@ -6,11 +6,13 @@ WITH keys(table_name, column_name, key) AS (
     UNION ALL SELECT 'store_users', 'id', id FROM store_users
     UNION ALL SELECT 'sold_copies', 'id', id FROM sold_copies
 ), bad_keys AS (
-    SELECT table_name FROM keys QUALIFY key IS NULL OR count(*) OVER (PARTITION BY table_name, key) > 1
+    SELECT table_name FROM keys
+    QUALIFY key IS NULL OR count(*) OVER (PARTITION BY table_name, key) > 1
 ), report(table_name, column_name, rule, violations) AS (
     SELECT name, if(name = 'editions', 'isbn', 'id'), 'primary_key',
            (SELECT count(*) FROM bad_keys WHERE table_name = name)
-    FROM unnest(['books', 'book_authors', 'editions', 'discounts', 'store_users', 'sold_copies']) t(name)
+    FROM unnest(['books', 'book_authors', 'editions', 'discounts', 'store_users', 'sold_copies'])
+        AS t(name)
     UNION ALL SELECT 'books', 'title', 'not_null', count(*) FROM books WHERE title IS NULL
     UNION ALL SELECT 'book_authors', 'book_id', 'not_null', count(*)
         FROM book_authors WHERE book_id IS NULL

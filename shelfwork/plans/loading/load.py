@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.functions.spelling import CATALOG_RULES, SpellingRules
+from shelfwork.models.identities import apply_identities, resolve_author_identities
 from shelfwork.operators import cleaning, constraints, normalize
 from shelfwork.operators.outcomes import accepted, if_rejected, rejected, union_all
 from shelfwork.operators.reports import refresh_expenses
@@ -26,7 +27,11 @@ _AMOUNTS = {"editions": "price", "sales": "price", "users": "expenses"}
 
 
 def load_bookstore(
-    spark: SparkSession, delivery_dir: str, out_dir: str, rules: SpellingRules = CATALOG_RULES
+    spark: SparkSession,
+    delivery_dir: str,
+    out_dir: str,
+    rules: SpellingRules = CATALOG_RULES,
+    learn_authors: bool = False,
 ) -> DataFrame:
     """Load a delivery into the store's eight tables; give each one's row count and total amount.
 
@@ -34,6 +39,8 @@ def load_bookstore(
     each a file or a folder of files. The tables are committed together with `rejected_rows` and
     `constraint_report`. They may replace those of an earlier load, but a store that other jobs have
     written to is refused, because a load numbers its books afresh. Merge into that instead.
+
+    With `learn_authors`, spellings of one author that the rules miss are found and merged too.
     """
     warehouse = Warehouse(spark, out_dir)
     if others := set(warehouse.tables()) - {*constraints.LOADED_RULES, _REJECTED, _REPORT}:
@@ -43,12 +50,15 @@ def load_bookstore(
         for table, columns in RAW_COLUMNS.items()
     }
     prices = cleaning.clean_prices(accepted(staged["prices_raw"]))
+    catalog = cleaning.clean_catalog(accepted(staged["books_raw"]).drop("line"), rules)
+    if learn_authors:
+        catalog = apply_identities(catalog, resolve_author_identities(catalog))
 
     with warehouse.transaction() as transaction:
         transaction.replace("payment_methods", payment_methods(spark))
         transaction.replace("discounts", empty_table(spark, "discounts"))
         side_by_side(
-            lambda: _load_catalog(transaction, staged["books_raw"], prices, rules),
+            lambda: _load_catalog(transaction, catalog, prices),
             lambda: _load_trade(transaction, staged, prices),
         )
         tables = {table: transaction.read(table) for table in constraints.LOADED_RULES}
@@ -65,11 +75,9 @@ def load_bookstore(
     )
 
 
-def _load_catalog(
-    transaction: Transaction, staged: DataFrame, prices: DataFrame, rules: SpellingRules
-) -> None:
+def _load_catalog(transaction: Transaction, catalog: DataFrame, prices: DataFrame) -> None:
     """Write the books, authors, editions and relations."""
-    catalog = materialize(cleaning.clean_catalog(accepted(staged).drop("line"), rules))
+    catalog = materialize(catalog)
     books, authors = side_by_side(
         lambda: normalize.build_books(catalog), lambda: normalize.build_authors(catalog)
     )

@@ -10,7 +10,8 @@ WITH periods AS (
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true) AS follows_gap
     FROM periods
 ), runs AS (
-    SELECT *, sum(follows_gap::INTEGER) OVER (PARTITION BY editorial_name ORDER BY first_day, id) AS run
+    SELECT *,
+           count_if(follows_gap) OVER (PARTITION BY editorial_name ORDER BY first_day, id) AS run
     FROM gaps
 )
 SELECT *, end_date - start_date + 1 AS days FROM (

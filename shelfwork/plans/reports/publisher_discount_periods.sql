@@ -1 +1,2 @@
-SELECT start_date, end_date FROM discounts JOIN editions USING (isbn) WHERE editorial_name = 'Zarvelo'
+SELECT start_date, end_date
+FROM discounts JOIN editions USING (isbn) WHERE editorial_name = 'Zarvelo'

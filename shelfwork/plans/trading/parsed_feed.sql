@@ -1,6 +1,6 @@
 WITH lines AS (
-    SELECT regexp_replace(concat_ws(chr(9), invoiceid, user_id, isbn, sale_date), '[\r\n]', ' ', 'g')
-               AS line,
+    SELECT regexp_replace(concat_ws(chr(9), invoiceid, user_id, isbn, sale_date),
+                          '[\r\n]', ' ', 'g') AS line,
            regexp_extract_all(line, '[^ \t]+') AS tokens,
            len(tokens) = 4 AND regexp_full_match(tokens[1], '\d{1,18}')
                AND regexp_full_match(tokens[2], '\d{1,18}')

@@ -17,8 +17,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork import sizing
-from shelfwork.sources import files
+from shelfwork import files, sizing
 
 _made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
 

@@ -8,9 +8,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwork import schemas, scratch
+from shelfwork import files, schemas, scratch
 from shelfwork.operators.joins import skew_join
-from shelfwork.sources import files
 from shelfwork.sources.layout import Layout
 from shelfwork.sources.warehouse import PART, Transaction, Warehouse
 

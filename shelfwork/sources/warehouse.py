@@ -27,7 +27,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwork.sources import files
+from shelfwork import files
 from shelfwork.sources.layout import Layout
 
 logger = logging.getLogger(__name__)

@@ -16,8 +16,8 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork import files
 from shelfwork.schemas import TABLES
-from shelfwork.sources import files
 from shelfwork.sources.store import EXPORT_NAMES
 
 EXPORTED = [table for table in TABLES if table != "product"]

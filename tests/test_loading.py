@@ -17,7 +17,7 @@ from shelfwork.plans.trading.requests import add_purchases
 from shelfwork.sources.generator import ROWS_PER_UNIT, generate_tables
 from shelfwork.sources.store import Store
 from shelfwork.sources.warehouse import Warehouse
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, failing_commits, rows_of
 
 DELIVERY = {
     "books_raw": """
@@ -47,14 +47,23 @@ AUTHOR = "Ordano Velquez-Brumar"
 TODAY = date(2017, 10, 31)
 
 
-@pytest.fixture(scope="module")
-def loaded(spark, tmp_path_factory):
-    """The folder of the loaded store and the load's summary."""
-    folder = tmp_path_factory.mktemp("load")
-    for table, text in DELIVERY.items():
+def deliver(folder, **changed: str) -> str:
+    """Write the delivery, with other text for some of its files."""
+    for table, text in (DELIVERY | changed).items():
         lines = [line.strip().replace("|", "\t") for line in text.splitlines()]
         (folder / f"{table}.tsv").write_text("\n".join(lines), encoding="iso-8859-1")
-    return str(folder / "store"), load.load_bookstore(spark, str(folder), str(folder / "store"))
+    return str(folder)
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, tmp_path_factory):
+    """The folder of a store whose first load was stopped, and the summary of the second."""
+    delivery_dir = deliver(tmp_path_factory.mktemp("delivery"))
+    out_dir = str(tmp_path_factory.mktemp("store"))
+    with failing_commits(), pytest.raises(OSError, match="stopped"):
+        load.load_bookstore(spark, delivery_dir, out_dir)
+    assert Warehouse(spark, out_dir).tables() == []
+    return out_dir, load.load_bookstore(spark, delivery_dir, out_dir)
 
 
 def test_the_load_sums_up_its_eight_tables(loaded):
@@ -99,6 +108,13 @@ def test_the_load_reports_what_it_refused_and_what_dangles(spark, loaded):
     )
 
 
+def test_a_load_can_merge_spellings_that_no_rule_covers(spark, tmp_path, out_dir):
+    names = ["Ana Vindas", "Ana Vindas", "VINDAS, ANA"]
+    catalog = "\n".join(f"{name}|Alpha||||2001-01-01||A1" for name in names)
+    load.load_bookstore(spark, deliver(tmp_path, books_raw=catalog), out_dir, learn_authors=True)
+    assert_rows(Warehouse(spark, out_dir).read("authors"), [(1, "Ana Vindas")])
+
+
 def test_a_load_refuses_a_store_that_is_in_use(spark, empty_dir, out_dir):
     add_scores(spark, empty_dir, out_dir)
     with pytest.raises(ValueError, match="in use"):

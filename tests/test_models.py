@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import combinations
@@ -230,6 +231,39 @@ def test_learned_identities_recover_the_hand_written_rules(spark):
     assert verdicts.count((True, True)) >= 0.9 * sum(same for _, same in verdicts)
 
 
+def test_identities_of_a_catalogue_whose_people_are_known(spark, export):
+    # These people are made up for the test, from few enough words that many are shared.
+    rng = random.Random(0)
+    syllables = [consonant + vowel for consonant in "bdlmnrstv" for vowel in "aeiou"]
+    words = ["".join(rng.choices(syllables, k=3)).title() for _ in range(330)]
+    people = [(rng.choice(words[:30]), *rng.sample(words[30:], 2)) for _ in range(400)]
+    truth, rows = {}, []
+    for n, (given, first, second) in enumerate(people):
+        variants = [
+            f"{first} {second}, {given}",
+            f"{given} {first}-{second}".upper(),
+            f"{given} {first} {second[:2] + second[3:]}",
+            f"{given[0]}. {first} {second}",
+            f"{given} {first}",
+        ]
+        usual, coauthor = " ".join(people[n]), " ".join(rng.choice(people))
+        spelt = [usual, usual, *rng.sample(variants, rng.randrange(3))]
+        truth |= dict.fromkeys(spelt, usual)
+        rows += [
+            {"author_name": name, "book_name": f"Tomo {n}", "isbn": f"{n}-{edition}"}
+            for edition, author in enumerate(spelt)
+            for name in (author, coauthor)
+        ]
+
+    def pairs(person_of: dict[str, str]) -> set[tuple[str, str]]:
+        return {(a, b) for a, b in combinations(sorted(truth), 2) if person_of[a] == person_of[b]}
+
+    found = predictions.resolve_author_identities(spark, export(books_raw=rows))
+    merged = pairs(dict(found.select("author_name", "person").collect()))
+    right = merged & pairs(truth)
+    assert len(right) > 0.97 * len(merged) and len(right) > 0.95 * len(pairs(truth))
+
+
 def test_variants_are_merged_but_relatives_and_namesakes_are_not(spark, any_size, export):
     # These people are made up for the test.
     credits = [
