@@ -49,8 +49,9 @@ def lookup_table(spark: SparkSession, path: str, values: Sequence[str]) -> DataF
 def compact_table(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "sales"
 ) -> DataFrame:
-    """Rewrite a table that many appends have left in small files; its rows and layout stay."""
+    """Merge the small parts that many appends have left in a table; its rows and layout stay."""
     store = Store(spark, data_dir, out_dir)
     with store.change() as change:
-        change.replace(table, store.table(table).hint("rebalance"))
+        change.adopt(table)
+        change.compact(table)
     return with_doubles(store.table(table))

@@ -111,6 +111,7 @@ class Change:
         self._transaction = transaction
         self.replace = transaction.replace
         self.upsert = transaction.upsert
+        self.compact = transaction.compact
         self.set_mark = transaction.set_mark
         self.read = transaction.read
 

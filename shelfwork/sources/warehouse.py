@@ -37,6 +37,7 @@ PART = "write_id"
 
 _CONCURRENT_WRITES = 8
 _UPSERTS_BEFORE_FOLDING = 16
+_SMALL_PART_BYTES = 256 << 20
 
 
 class SchemaMismatch(ValueError):
@@ -242,6 +243,20 @@ class Transaction:
             self.append(table, rows)
         self._tables[table].upsert_key = list(key)
 
+    def compact(self, table: str) -> None:
+        """Merge a table's small parts, which frequent appends leave. Large ones are not touched."""
+        warehouse, entry = self._warehouse, self._tables[table]
+        self.wait(table)
+        small = [
+            part
+            for part in entry.parts
+            if files.size(warehouse.spark, warehouse.folder(table, part)) < _SMALL_PART_BYTES
+        ]
+        # Upserts depend on the order of their parts, and fold themselves.
+        if len(small) > 1 and not entry.upsert_key:
+            rows = entry.declared(warehouse._scan(table, entry, small))
+            self.replace_parts(table, small, rows if entry.layout else rows.hint("rebalance"))
+
     def set_mark(self, name: str, value: int | str) -> None:
         """Commit a value, such as a counter, with the tables."""
         self._marks[name] = value

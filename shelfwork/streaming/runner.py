@@ -12,6 +12,8 @@ from shelfwork import schemas
 from shelfwork.scratch import discarding_steps
 from shelfwork.sources.store import Change, Store
 
+_BATCHES_PER_COMPACTION = 50
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -45,6 +47,7 @@ def start(
     Spark repeats a batch if it stops between handing it over and noting that. The batch's number
     is therefore committed with its rows, and a batch that the store has seen is skipped. The
     stream's checkpoint lies in the store's folder, since neither is of use without the other.
+    Now and then the small parts that batches leave behind are merged.
     """
     mark = f"stream.{name}"
 
@@ -58,6 +61,9 @@ def start(
         with discarding_steps(), store.change() as change:
             apply(change, batch)
             change.set_mark(mark, batch_id)
+            if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+                for table in store.warehouse.tables():
+                    change.compact(table)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (

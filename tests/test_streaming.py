@@ -15,7 +15,7 @@ from shelfwork.functions.money import with_doubles
 from shelfwork.plans.trading.feed import append_sales_feed
 from shelfwork.sources.store import Store
 from shelfwork.specs import spec_sql
-from shelfwork.streaming import intake, totals
+from shelfwork.streaming import intake, runner, totals
 from shelfwork.streaming.runner import Pace
 from tests.awkward import awkward_tables
 from tests.support import assert_matches_sql, assert_rows, failing_commits, rows_of, write_table
@@ -144,8 +144,12 @@ def test_streamed_purchases_get_one_new_invoice_each(spark, awkward_dir, request
     assert rows_of(store.sales, "id") == old_ids + new_ids == Counter(set(old_ids + new_ids))
 
 
-def test_streamed_scores_equal_the_batch(spark, awkward_dir, requests, out_dir):
+def test_streamed_scores_equal_the_batch_after_compaction(
+    spark, awkward_dir, requests, out_dir, monkeypatch
+):
+    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
     store = stream_requests(intake.stream_scores, spark, awkward_dir, requests, out_dir)
+    assert len(store.warehouse.parts("scores")) == 1
     expected = f"""
         FROM scores UNION ALL
         SELECT * EXCLUDE (reason) FROM ({spec_sql("add_scores")}) WHERE reason IS NULL

@@ -70,6 +70,18 @@ def test_upserts_keep_the_newest_row_and_are_folded(spark, out_dir, monkeypatch)
     assert len(stored.parts("totals")) == 2
 
 
+def test_compaction_merges_small_parts_and_leaves_large_ones(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(warehouse, "_SMALL_PART_BYTES", 20_000)
+    for rows in (spark.range(3, 20_000), spark.range(2), spark.range(2, 3)):
+        commit(spark, out_dir, a=rows)
+    stored = Warehouse(spark, out_dir)
+    large = stored.parts("a")[0]
+    with stored.transaction() as transaction:
+        transaction.compact("a")
+    assert len(stored.parts("a")) == 2 and large in stored.parts("a")
+    assert rows_of(stored.read("a")) == rows_of(spark.range(20_000))
+
+
 def test_a_table_describes_itself_and_refuses_other_types(spark, out_dir):
     schema = "text string, small int, big bigint, real double"
     values = [(" Ñ\t", 1, 2**62, 2.3), ("", None, -1, 4.5)]
