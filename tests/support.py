@@ -94,24 +94,28 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the statement's columns, types and rows. Doubles may differ by rounding."""
+    """The result has the statement's columns, types and rows; doubles agree to twelve digits."""
     connection = connect(data_dir)
     connection.register("found_rows", result.toArrow())
     connection.sql(f"CREATE TABLE expected_rows AS {statement}")
     found, expected = connection.table("found_rows"), connection.table("expected_rows")
     assert list(zip(found.columns, found.types)) == list(zip(expected.columns, expected.types))
-    columns = ", ".join(
-        f"""printf('%.11e', "{name}" * 1.000000000123)""" if kind == "double" else f'"{name}"'
-        for name, kind in result.dtypes
-    )
-
-    def only_in(one: str, other: str) -> list[tuple]:
-        difference = f"SELECT {columns} FROM {one} EXCEPT ALL SELECT {columns} FROM {other} LIMIT 5"
-        return connection.sql(difference).fetchall()
-
-    unexpected = only_in("found_rows", "expected_rows")
-    missing = only_in("expected_rows", "found_rows")
-    assert not unexpected and not missing, f"unexpected {unexpected}, missing {missing}"
+
+    doubles = [f'"{name}"' for name, kind in result.dtypes if kind == "double"]
+    others = [f'"{name}"' for name, kind in result.dtypes if kind != "double"]
+    agree = [f"f.{name} IS NOT DISTINCT FROM e.{name}" for name in others]
+    agree += [
+        f"(f.{name} IS NOT DISTINCT FROM e.{name} OR abs(f.{name} / e.{name} - 1) < 1e-12)"
+        for name in doubles
+    ]
+    in_order = f"SELECT *, row_number() OVER (ORDER BY {', '.join(others + doubles)}) AS nth"
+    differing = connection.sql(f"""
+        SELECT f, e
+        FROM ({in_order} FROM found_rows) f FULL JOIN ({in_order} FROM expected_rows) e USING (nth)
+        WHERE (f.nth = e.nth AND {" AND ".join(agree)}) IS NOT TRUE
+        ORDER BY nth LIMIT 3
+    """)
+    assert differing.fetchall() == []
 
 
 def plan_of(result: DataFrame) -> str:
