@@ -101,7 +101,7 @@ def take_baskets(change: Change, log: DataFrame, last_id: int, last_invoice: int
     store = change.store
     baskets = claim_requests(change, log, BUY)
     lines = requests.add_purchases(baskets, store.users, store.editions, last_id, last_invoice)
-    change.append(PURCHASE_LOG, lines)
+    lines = change.append(PURCHASE_LOG, lines).result()
     change.quarantine("purchases", lines.drop("id", "invoiceid", "price"))
     return lines
 

@@ -18,8 +18,8 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed, wait
+from contextlib import closing, contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 
@@ -126,8 +126,7 @@ class Warehouse:
     def transaction(self) -> Iterator[Transaction]:
         """Collect writes and publish them as one new version when the block ends without error."""
         tables, marks = deepcopy(self._tables), dict(self._marks)
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            transaction = Transaction(self, tables, marks, pool)
+        with closing(Transaction(self, tables, marks)) as transaction:
             yield transaction
             transaction.wait()
         manifest = json.dumps({"tables": tables, "marks": marks}, default=asdict)
@@ -178,13 +177,12 @@ class Transaction:
     step to build on without computing them again.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, tables: dict[str, _Table], marks: dict, pool: ThreadPoolExecutor
-    ):
+    def __init__(self, warehouse: Warehouse, tables: dict[str, _Table], marks: dict):
         self._warehouse = warehouse
         self._tables = tables
         self._marks = marks
-        self._pool = pool
+        self._job_tag = f"transaction-{uuid.uuid4().hex}"
+        self._pool = ThreadPoolExecutor(_CONCURRENT_WRITES)
         self._writes: list[tuple[str, Future]] = []
 
     def __contains__(self, table: str) -> bool:
@@ -206,6 +204,7 @@ class Transaction:
 
         @inheritable_thread_target(warehouse.spark)
         def write() -> DataFrame:
+            warehouse.spark.sparkContext.addJobTag(self._job_tag)
             if entry.layout:
                 entry.layout.write(rows, warehouse.folder(table, part))
             else:
@@ -268,9 +267,16 @@ class Transaction:
 
     def wait(self, table: str | None = None) -> None:
         """Wait for the writes to one table or to all, and raise the first failure."""
-        for written_to, write in list(self._writes):
-            if table in (None, written_to):
-                write.result()
+        awaited = [write for name, write in list(self._writes) if table in (None, name)]
+        for write in as_completed(awaited):
+            write.result()
+
+    def close(self) -> None:
+        """Cancel any writes still running, so that a failed job does not first finish them."""
+        self._pool.shutdown(wait=False, cancel_futures=True)
+        while running := [write for _, write in self._writes if not write.done()]:
+            self._warehouse.spark.sparkContext.cancelJobsWithTag(self._job_tag)
+            wait(running, timeout=1)
 
 
 def _stamp(version: int) -> str:

@@ -30,6 +30,14 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, out_dir):
     assert (stored.version, stored.read("a").count(), stored.read("b").count()) == (1, 1, 1)
 
 
+def test_a_failing_job_does_not_wait_for_its_other_writes(spark, out_dir):
+    slow = spark.range(2 * 10**10, numPartitions=1).where("xxhash64(id) = 0")
+    with pytest.raises(KeyError), Warehouse(spark, out_dir).transaction() as transaction:
+        written = transaction.append("a", slow)
+        raise KeyError
+    assert written.cancelled() or "cancel" in str(written.exception())
+
+
 def test_nothing_shows_before_the_commit_and_old_versions_stay(spark, out_dir):
     commit(spark, out_dir, a=spark.range(1))
     with Warehouse(spark, out_dir).transaction() as transaction:
