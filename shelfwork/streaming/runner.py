@@ -25,7 +25,8 @@ class Pace:
     def reader(self, spark: SparkSession) -> DataStreamReader:
         """A stream reader that keeps to the batch size."""
         limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
-        return spark.readStream.options(recursiveFileLookup=True, **limit)
+        # By default Spark ignores a file that was written a week before the newest it has seen.
+        return spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **limit)
 
     def arriving(self, spark: SparkSession, inbox: str, table: str) -> DataFrame:
         """The rows of a table as their Parquet files arrive anywhere under `inbox`."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 from datetime import date
@@ -28,8 +29,10 @@ class Inbox:
         self.path, self._table = folder / table, table
         self.path.mkdir()
 
-    def deliver(self, *rows) -> None:
-        write_table(self.path / f"{len(list(self.path.iterdir()))}.parquet", self._table, rows)
+    def deliver(self, *rows) -> Path:
+        file = self.path / f"{len(list(self.path.iterdir()))}.parquet"
+        write_table(file, self._table, rows)
+        return file
 
 
 @pytest.fixture
@@ -68,7 +71,8 @@ def test_expenses_are_current_after_each_batch(spark, sales, out_dir, after_comm
         Store(spark, out_dir).table("user_expenses"),
         [(1, 1, 5, date(2018, 1, 2)), (None, 1, None, None)],
     )
-    sales.deliver((3, 2, 1, "A", 2, None, 0, "1999-01-01"), (4, 2, 2, "A", 1))
+    held_up = sales.deliver((3, 2, 1, "A", 2, None, 0, "1999-01-01"), (4, 2, 2, "A", 1))
+    os.utime(held_up, (10**9, 10**9))
     start().awaitTermination()
     assert_rows(
         Store(spark, out_dir).table("user_expenses"),

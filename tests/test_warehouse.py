@@ -133,5 +133,6 @@ def test_steps_go_to_the_shared_folder_and_a_block_discards_only_its_own(spark):
     kept = folder(scratch.materialize(spark.range(3)))
     with scratch.discarding_steps():
         discarded = folder(scratch.materialize(spark.range(3)))
-    assert kept.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert kept.parent == Path(urlparse(shared).path)
     assert kept.exists() and not discarded.exists()
