@@ -19,8 +19,8 @@ _FILE = (
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Every `line` of the UTF-8 feed files at `path`, with the `file` that it came from."""
-    return with_files(spark.read.text(path))
+    """Every `line` of the UTF-8 feed files under `path`, with the `file` that it came from."""
+    return with_files(spark.read.text(path, recursiveFileLookup=True))
 
 
 def with_files(text: DataFrame) -> DataFrame:

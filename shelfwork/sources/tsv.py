@@ -16,8 +16,9 @@ _NEVER_QUOTE = {"quote": "Ā", "escape": "Ā", "comment": "ā"}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of the files at `path`, decoded, as `line`. Large files are read in splits."""
-    return spark.read.text(path).selectExpr(f"decode(CAST(value AS binary), '{ENCODING}') AS line")
+    """The lines of the files under `path`, decoded, as `line`. Large files are read in splits."""
+    undecoded = spark.read.text(path, recursiveFileLookup=True)
+    return undecoded.selectExpr(f"decode(CAST(value AS binary), '{ENCODING}') AS line")
 
 
 def read_staging_tsv(

@@ -50,18 +50,22 @@ def start(
     stream's checkpoint lies in the store's folder, since neither is of use without the other.
     Now and then the small parts that batches leave behind are merged.
     """
-    mark = f"stream.{name}"
+    batch_mark, query_mark = f"stream.{name}.batch", f"stream.{name}.query"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         store.refresh()
-        committed = store.warehouse.mark(mark)
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.warehouse.mark(query_mark) not in (None, query_id):
+            raise RuntimeError(f"the {name} stream has lost its checkpoint for this store")
+        committed = store.warehouse.mark(batch_mark)
         if committed is not None and batch_id <= committed:
             # Stateful operators save their state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
         with discarding_steps(), store.change() as change:
             apply(change, batch)
-            change.set_mark(mark, batch_id)
+            change.set_mark(batch_mark, batch_id)
+            change.set_mark(query_mark, query_id)
             if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
                 for table in store.warehouse.tables():
                     change.compact(table)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 from collections import Counter
 from datetime import date
 from functools import partial
@@ -80,6 +81,14 @@ def test_expenses_are_current_after_each_batch(spark, sales, out_dir, after_comm
     )
 
 
+def test_a_store_copied_without_its_checkpoint_is_refused(spark, sales, out_dir, tmp_path):
+    sales.deliver((1, 1, 1, "A", 5))
+    totals.stream_user_expenses(spark, str(sales.path), out_dir).awaitTermination()
+    copy = shutil.copytree(out_dir, tmp_path / "copy", ignore=shutil.ignore_patterns("_streams"))
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        totals.stream_user_expenses(spark, str(sales.path), str(copy)).awaitTermination()
+
+
 def test_a_very_late_sale_corrects_its_own_day(spark, large, export, sales, out_dir):
     data_dir = export(editions=[{"isbn": "A", "language": "Inglés"}])
     query = totals.stream_daily_sales(spark, data_dir, str(sales.path), out_dir, Pace("1 second"))

@@ -148,7 +148,8 @@ def test_each_feed_file_is_appended_once(spark, export, tmp_path, out_dir):
     (inbox / "monday").write_text("7 1 A 2018-1-1\n7 1 A 2018-1-1\n7 1 Z 2018-1-1\nnonsense\n")
     assert feed.append_sales_feed(spark, data_dir, str(inbox), out_dir).count() == 4
     assert feed.append_sales_feed(spark, data_dir, str(inbox), out_dir).count() == 0
-    (inbox / "tuesday").write_text("8 2 B 2018-1-2\n")
+    (inbox / "later").mkdir()
+    (inbox / "later" / "tuesday").write_text("8 2 B 2018-1-2\n")
     feed.append_sales_feed(spark, data_dir, str(inbox), out_dir)
 
     store = Store(spark, out_dir)
