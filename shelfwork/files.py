@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 
 from pyspark.sql import SparkSession
 
+# On a local disk a rename would overwrite, so threads take turns to look and rename.
+_publishing = threading.Lock()
+
 
 def locate(spark: SparkSession, path: str):
     """The Hadoop filesystem that holds `path`, and the path in its terms."""
@@ -56,5 +60,10 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if filesystem.exists(target) or not filesystem.rename(draft, target):
+    with _publishing:
+        if not filesystem.exists(target) and filesystem.rename(draft, target):
+            return
+    filesystem.delete(draft, False)
+    if filesystem.exists(target):
         raise FileExistsError(f"{path} was written by someone else")
+    raise OSError(f"could not publish {path}")

@@ -7,8 +7,8 @@ to a new folder, called a part, and one small manifest then names the parts of e
     <root>/_versions/7.json
 
 Readers see only what a manifest names, so a job that stops halfway leaves nothing visible and can
-simply be run again. Files are never changed or removed. Run one writer at a time: a transaction
-that finds that another has committed since it read the tables fails instead of undoing it.
+simply be run again. Committed files are never changed or removed. A transaction that finds that
+another has committed since it read the tables raises `FileExistsError` instead of undoing it.
 """
 
 from __future__ import annotations

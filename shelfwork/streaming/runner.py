@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,8 +13,12 @@ from shelfwork import schemas
 from shelfwork.scratch import discarding_steps
 from shelfwork.sources.store import Change, Store
 
+logger = logging.getLogger(__name__)
+
 _BATCHES_PER_COMPACTION = 50
 
+Apply = Callable[[Change, DataFrame], object]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -36,39 +41,21 @@ class Pace:
 ONCE = Pace()
 
 
-def start(
-    stream: DataFrame,
-    store: Store,
-    name: str,
-    apply: Callable[[Change, DataFrame], object],
-    pace: Pace,
-) -> StreamingQuery:
+def start(stream: DataFrame, store: Store, name: str, apply: Apply, pace: Pace) -> StreamingQuery:
     """Run `apply` on each batch in a transaction of its own.
 
-    Spark repeats a batch if it stops between handing it over and noting that. The batch's number
-    is therefore committed with its rows, and a batch that the store has seen is skipped. The
-    stream's checkpoint lies in the store's folder, since neither is of use without the other.
-    Now and then the small parts that batches leave behind are merged.
+    A batch that another job overtakes is applied again to what that job committed, so several
+    streams can share a store. The stream's checkpoint lies in the store's folder, since neither is
+    of use without the other.
     """
-    batch_mark, query_mark = f"stream.{name}.batch", f"stream.{name}.query"
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.refresh()
-        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if store.warehouse.mark(query_mark) not in (None, query_id):
-            raise RuntimeError(f"the {name} stream has lost its checkpoint for this store")
-        committed = store.warehouse.mark(batch_mark)
-        if committed is not None and batch_id <= committed:
-            # Stateful operators save their state only when the batch is consumed.
-            batch.write.format("noop").mode("append").save()
-            return
-        with discarding_steps(), store.change() as change:
-            apply(change, batch)
-            change.set_mark(batch_mark, batch_id)
-            change.set_mark(query_mark, query_id)
-            if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
-                for table in store.warehouse.tables():
-                    change.compact(table)
+        while True:
+            store.refresh()
+            try:
+                return _commit_once(store, name, apply, batch, batch_id)
+            except FileExistsError:
+                logger.info("batch %d of the %s stream was overtaken; trying again", batch_id, name)
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
@@ -78,3 +65,26 @@ def start(
         .trigger(**trigger)
         .start()
     )
+
+
+def _commit_once(store: Store, name: str, apply: Apply, batch: DataFrame, batch_id: int) -> None:
+    """Commit a batch with its number, or skip it if the store has that number already.
+
+    Spark repeats a batch if it stops between handing it over and noting that it did.
+    """
+    batch_mark, query_mark = f"stream.{name}.batch", f"stream.{name}.query"
+    query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if store.warehouse.mark(query_mark) not in (None, query_id):
+        raise RuntimeError(f"the {name} stream has lost its checkpoint for this store")
+    committed = store.warehouse.mark(batch_mark)
+    if committed is not None and batch_id <= committed:
+        # Stateful operators save their state only when the batch is consumed.
+        batch.write.format("noop").mode("append").save()
+        return
+    with discarding_steps(), store.change() as change:
+        apply(change, batch)
+        change.set_mark(batch_mark, batch_id)
+        change.set_mark(query_mark, query_id)
+        if (batch_id + 1) % _BATCHES_PER_COMPACTION == 0:
+            for table in store.warehouse.tables():
+                change.compact(table)

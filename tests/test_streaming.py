@@ -13,6 +13,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shelfwork import files
 from shelfwork.functions.money import with_doubles
 from shelfwork.plans.trading.feed import append_sales_feed
 from shelfwork.sources.store import Store
@@ -170,6 +171,43 @@ def test_streamed_scores_equal_the_batch_after_compaction(
     assert_matches_sql(store.scores, expected, awkward_dir)
 
 
+def test_streams_that_share_a_store_lose_nothing_to_each_other(
+    spark, export, sales, requests, tmp_path, out_dir
+):
+    data_dir = export(editions=[("A",)], users=[(1, "Ana", "ana")], sales=[(10, 100)])
+    requests.deliver({"seq": 1, "command": "buy add", "nick": "ana", "isbns": ["A", "A"]})
+    sales.deliver((1, 1, 1, "A", 5))
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "a").write_text("7 1 A 2018-1-1\n")
+    running = [
+        intake.stream_purchases(spark, data_dir, str(requests.path), out_dir),
+        intake.stream_sales_feed(spark, data_dir, str(feed), out_dir),
+        totals.stream_user_expenses(spark, str(sales.path), out_dir),
+    ]
+    for query in running:
+        query.awaitTermination()
+    store = Store(spark, out_dir)
+    assert_rows(store.sales.select("id"), [(10,), (11,), (12,), (13,)])
+    assert_rows(store.table("user_expenses"), [(1, 1, 5, None)])
+
+
+def test_an_overtaken_batch_is_counted_once_in_the_state(spark, sales, out_dir, monkeypatch):
+    publish, overtaken = files.publish_text, []
+
+    def lose_the_first_race(*arguments):
+        if not overtaken:
+            overtaken.append(True)
+            raise FileExistsError
+        publish(*arguments)
+
+    monkeypatch.setattr(files, "publish_text", lose_the_first_race)
+    for n in (1, 2):
+        sales.deliver((n, n, 1, "A", 5))
+        totals.stream_user_expenses(spark, str(sales.path), out_dir).awaitTermination()
+    assert_rows(Store(spark, out_dir).table("user_expenses"), [(1, 2, 10, None)])
+
+
 def test_a_retried_top_score_suggests_nothing_twice(spark, awkward_dir, requests, out_dir):
     store = stream_requests(intake.stream_suggestions, spark, awkward_dir, requests, out_dir)
     expected = f"""
