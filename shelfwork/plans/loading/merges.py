@@ -54,6 +54,8 @@ def merge_catalog(
     store = Store(spark, data_dir, out_dir)
     catalog, prices = clean_catalog(store.books_raw, rules), clean_prices(store.prices_raw)
     with store.change() as change:
+        for table in ("books", "editions", "book_authors"):
+            change.adopt(table)
         (last_book,) = change.last_used("books")
         added = materialize(
             merging.new_editions(catalog, prices, store.books, store.editions, last_book)
