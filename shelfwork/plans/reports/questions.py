@@ -56,7 +56,7 @@ def business_questions(
     ]
     with store.change() as change:
         change.replace("answers", union_all(answers), Layout("question"))
-    return with_doubles(store.table("answers"))
+    return with_doubles(store.table("answers")).orderBy("question", "number", "start_date")
 
 
 def business_questions_by_copy(
