@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import HotKeys, skew_join
-from shelfwork.scratch import materialize, reusable
+from shelfwork.scratch import discard, discarding_steps, materialize, reusable
 
-# Send the two task-side helpers with the job, so executors need not have this package installed.
+# Send the task-side helpers with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _EDGES_IN_MEMORY = 1_000_000
@@ -47,28 +47,48 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
     `edges` has the columns `a` and `b`; direction, repeats and loops do not matter.
     """
+    with discarding_steps() as keep:
+        labelled = keep(
+            nodes.join(_final_roots(edges), "node", "left").selectExpr(
+                "node", "coalesce(root, node) AS root"
+            )
+        )
+    components = labelled.groupBy("root").agg(*named(leader="min(node)", size="count(*)"))
+    return skew_join(labelled, components, "root").drop("root")
+
+
+def least_connected(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Within a task: for nodes 0 to `count` - 1, the least node that edges `a`-`b` connect to."""
+    root = np.arange(count)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _final_roots(edges: DataFrame) -> DataFrame:
+    """Each node that has an edge, with a `root` that it shares with just its component."""
     passes = []
     while True:
-        roots = materialize(_contract(edges, seed=len(passes)))
-        passes.append(roots.selectExpr("node", "array_min(roots) AS root"))
-        edges = roots.where("size(roots) > 1").selectExpr(
-            "array_min(roots) AS a", "explode(roots) AS b"
-        )
+        with discarding_steps() as keep:
+            passes.append(keep(_contract(edges, seed=len(passes))))
+        edges = passes[-1].where("size(roots) > 1").selectExpr("root AS a", "explode(roots) AS b")
         if edges.isEmpty():
             break
 
     final = passes.pop()
     while passes:
-        final = materialize(_follow(passes.pop(), final))
-    labelled = reusable(
-        nodes.join(final, "node", "left").selectExpr("node", "coalesce(root, node) AS root")
-    )
-    components = labelled.groupBy("root").agg(*named(leader="min(node)", size="count(*)"))
-    return skew_join(labelled, components, "root").drop("root")
+        earlier, later = passes.pop(), final
+        final = materialize(_follow(earlier.drop("roots"), later))
+        discard(earlier, later)
+    return final.select("node", "root")
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """Each node with the `roots` that it fell under: at most one per slice of the edges."""
+    """Each node with the `roots` that it fell under, at most one per slice, and the least one."""
     kind = edges.schema["a"].dataType.simpleString()
     both_ways = reusable(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
     hot = HotKeys(both_ways, "a")
@@ -82,7 +102,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_order", f"xxhash64({seed}, b) AS b_order")
         .mapInArrow(_merge_slices, f"node {kind}, root {kind}")
         .groupBy("node")
-        .agg(*named(roots="collect_set(root)"))
+        .agg(*named(root="min(root)", roots="collect_set(root)"))
     )
 
 
@@ -113,15 +133,6 @@ def _merge(edges: pa.Table) -> pa.RecordBatch:
     hashes = np.empty(len(ends.dictionary), np.int64)
     hashes[codes] = np.concatenate([edges["a_order"].to_numpy(), edges["b_order"].to_numpy()])
     order = np.argsort(hashes)
-    a, b = np.split(np.argsort(order)[codes], 2)
-
-    root = np.arange(len(order))
-    while len(a):
-        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = root[a[apart]], root[b[apart]]
-
+    root = least_connected(len(order), *np.split(np.argsort(order)[codes], 2))
     nodes = ends.dictionary.take(order)
     return pa.RecordBatch.from_arrays([nodes, nodes.take(root)], ["node", "root"])

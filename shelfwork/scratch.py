@@ -13,13 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork import files, sizing
 
-_made_in_block: ContextVar[list | None] = ContextVar("made_in_block", default=None)
+# Where each materialized step lies. Nothing but these folders is ever removed.
+_steps: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_made_in_block: ContextVar[list[DataFrame] | None] = ContextVar("made_in_block", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfwork-"))
+    own_folder = tempfile.mkdtemp(prefix="shelfwork-")
+    _remove_at_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
@@ -40,15 +45,25 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and read them back. The files go when the application ends."""
+    """Compute `rows` once and read them back. The files go with `discard` or the application."""
     spark = rows.sparkSession
     folder = new_folder(spark, "step")
-    filesystem, path = files.locate(spark, folder)
     rows.write.parquet(folder)
-    filesystem.deleteOnExit(path)
+    _remove_at_exit(spark, folder)
+    step = spark.read.schema(rows.schema).parquet(folder)
+    _steps[step] = folder
     if (made := _made_in_block.get()) is not None:
-        made.append((filesystem, path))
-    return spark.read.schema(rows.schema).parquet(folder)
+        made.append(step)
+    return step
+
+
+def discard(*steps: DataFrame) -> None:
+    """Free the files of steps that nothing will read again. Any other DataFrame is left alone."""
+    for step in steps:
+        if folder := _steps.pop(step, None):
+            filesystem, path = files.locate(step.sparkSession, folder)
+            filesystem.delete(path, True)
+            filesystem.cancelDeleteOnExit(path)
 
 
 def reusable(rows: DataFrame) -> DataFrame:
@@ -66,14 +81,29 @@ def side_by_side(*steps: Callable[[], Any]) -> list:
 
 
 @contextmanager
-def discarding_steps() -> Iterator[None]:
-    """Remove what the block materializes when it ends, for applications that never do."""
-    made: list = []
+def discarding_steps() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free what the block materializes when it ends.
+
+    Yields a function that materializes a result which is to outlive the block.
+    """
+    outer = _made_in_block.get()
+    made: list[DataFrame] = []
+
+    def keep(rows: DataFrame) -> DataFrame:
+        step = rows if rows in made else materialize(rows)
+        made.remove(step)
+        if outer is not None:
+            outer.append(step)
+        return step
+
     token = _made_in_block.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_in_block.reset(token)
-        for filesystem, path in made:
-            filesystem.delete(path, True)
-            filesystem.cancelDeleteOnExit(path)
+        discard(*made)
+
+
+def _remove_at_exit(spark: SparkSession, folder: str) -> None:
+    filesystem, path = files.locate(spark, folder)
+    filesystem.deleteOnExit(path)
