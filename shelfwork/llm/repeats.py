@@ -231,9 +231,10 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 def _cut_out(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     data, offsets = utf8_bytes(docs["text"])
     owners = pc.list_parent_indices(docs["spans"]).to_numpy()
-    starts, ends = (offsets[owners] + field.to_numpy() for field in docs["spans"].flatten().flatten())
-    firsts, ends = _union(starts, ends)
-    owners, starts = owners[firsts], starts[firsts]
+    starts, ends = (offsets[owners] + own.to_numpy() for own in docs["spans"].flatten().flatten())
+    # Shifting each text by its number keeps the spans of neighbouring texts apart.
+    firsts, ends = _union(starts + owners, ends + owners)
+    owners, starts, ends = owners[firsts], starts[firsts], ends - owners[firsts]
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
     is_kept = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
