@@ -23,13 +23,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
-from shelfwork.llm.arrays import hash_strings, letter_words, run_starts
+from shelfwork.llm.arrays import Words, hash_strings, letter_words, run_starts
 from shelfwork.llm.frames import map_batches, store, vectorized
 from shelfwork.scratch import discarding_steps
 
-_STEM_LENGTHS = (4, 5, 6)
+_STEM_LENGTHS = range(4, 10)
 # A cue must be more common in the toxic examples by a likelihood ratio of e to this power.
-_LEAST_EVIDENCE = 7.0
+_LEAST_EVIDENCE = 6.0
 _LEARNING_RATE = 0.1
 
 
@@ -41,11 +41,11 @@ class Training:
     to stay within both `sample_texts` and `sample_bytes`. The model weighs the `cues` best words.
     """
 
-    sample_texts: int = 30_000
-    sample_bytes: int = 200_000_000
+    sample_texts: int = 20_000
+    sample_bytes: int = 100_000_000
     cues: int = 1000
-    steps: int = 400
-    sparsity: float = 2e-4
+    steps: int = 600
+    sparsity: float = 5e-5
     seed: int = 0
 
 
@@ -114,7 +114,7 @@ def fit_non_negative_risk(
 ) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias for examples with these features in those rows.
 
-    Minimises, with Adam and the logistic loss, the prior times the positives' risk as positives,
+    Minimises, with Adam and the sigmoid loss, the prior times the positives' risk as positives,
     plus the non-negative part of (the unlabelled's risk as negatives - the prior times the
     positives' risk as negatives), plus `sparsity` times the sum of the weights.
     """
@@ -126,8 +126,8 @@ def fit_non_negative_risk(
     for step in range(1, training.steps + 1):
         margins = parameters[-1] + np.bincount(rows, parameters[features], len(copies))
         chances = _sigmoid(margins)
-        direction = 1 if negative @ np.logaddexp(0, margins) >= 0 else -1
-        slopes = positive * (chances - 1) + direction * negative * chances
+        is_overfitted = negative @ chances < 0
+        slopes = (-negative if is_overfitted else negative - positive) * chances * (1 - chances)
         by_feature = np.bincount(features, slopes[rows], size) + training.sparsity
         gradient = np.append(by_feature, slopes.sum())
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
@@ -168,36 +168,42 @@ def _best_cues(sample: DataFrame, toxic: int, unlabelled: int, limit: int) -> np
     return np.sort(np.array([row.cue for row in best], np.int64))
 
 
-def _held_cues(cues: np.ndarray | None, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct pairs of a text and the position in `cues` of a word or stem that it holds.
+def _words_and_stems(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For whole words, then each length of stem: the words that have one, and its hash."""
+    yield np.arange(len(vocabulary)), hash_strings(vocabulary).view(np.int64)
+    lengths = pc.utf8_length(vocabulary).to_numpy()
+    for length in _STEM_LENGTHS:
+        words = np.flatnonzero(lengths >= length)
+        stems = pc.utf8_slice_codeunits(vocabulary.take(words), 0, length).dictionary_encode()
+        yield words, ~hash_strings(stems.dictionary).view(np.int64)[stems.indices.to_numpy()]
+
+
+def _held(words: Words, having: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Distinct pairs, each packed into a number, of a text and the number that a word of it has."""
+    number_of = np.full(len(words.vocabulary), -1)
+    number_of[having] = numbers
+    hits = np.flatnonzero((number_of >= 0)[words.codes])
+    pairs = np.sort(words.owners[hits] << 32 | number_of[words.codes[hits]])
+    return pairs[run_starts(pairs)]
 
-    Without `cues`, every word and stem is given, as its hash.
-    """
-    words = letter_words(texts)
-    stems = [pc.utf8_slice_codeunits(words.vocabulary, 0, length) for length in _STEM_LENGTHS]
-    hashes = np.array([hash_strings(words.vocabulary), *(~hash_strings(own) for own in stems)])
-    hashes = hashes.view(np.int64)
-    known = np.sort(hashes, axis=None) if cues is None else cues
-    numbers = np.searchsorted(known, hashes)
-    is_long_enough = pc.utf8_length(words.vocabulary).to_numpy() >= np.c_[[1, *_STEM_LENGTHS]]
-    counts = is_long_enough & (np.append(known, 0)[numbers] == hashes)
-
-    pairs = []
-    for own_numbers, own_counts in zip(numbers, counts):
-        hits = np.flatnonzero(own_counts[words.codes])
-        pairs.append(words.owners[hits] << 32 | own_numbers[words.codes[hits]])
-    pairs = np.sort(np.concatenate(pairs))
-    owners, held = np.divmod(pairs[run_starts(pairs)], 1 << 32)
-    return owners, known[held] if cues is None else held
+
+def _held_cues(cues: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """In order, the distinct pairs of a text and the position of a cue that it holds."""
+    words, pairs = letter_words(texts), []
+    for having, hashes in _words_and_stems(words.vocabulary):
+        found = pc.index_in(hashes, pa.array(cues)).fill_null(-1).to_numpy()
+        pairs.append(_held(words, having, found))
+    return np.divmod(np.sort(np.concatenate(pairs)), 1 << 32)
 
 
 def _count_holders(sample: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    owners, hashes = _held_cues(None, sample["text"])
-    holders = pa.table({"cue": hashes, "is_toxic": sample["is_toxic"].take(owners).cast("int64")})
-    counts = holders.group_by("cue", use_threads=False).aggregate(
-        [("is_toxic", "count"), ("is_toxic", "sum")]
-    )
-    yield from counts.rename_columns(["cue", "texts", "toxic"]).to_batches()
+    words, is_toxic = letter_words(sample["text"]), np.asarray(sample["is_toxic"])
+    for having, hashes in _words_and_stems(words.vocabulary):
+        cues, numbers = np.unique(hashes, return_inverse=True)
+        owners, held = np.divmod(_held(words, having, numbers), 1 << 32)
+        texts = np.bincount(held, minlength=len(cues))
+        toxic = np.bincount(held[is_toxic[owners]], minlength=len(cues))
+        yield pa.record_batch({"cue": cues, "texts": texts, "toxic": toxic})
 
 
 def _cue_lists(cues: np.ndarray, texts: pa.Array) -> pa.Array:
