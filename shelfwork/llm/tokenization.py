@@ -10,6 +10,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,8 @@ from shelfwork.llm.arrays import strings_at, utf8_bytes
 from shelfwork.llm.bpe import Transducer, decode_stream
 from shelfwork.llm.frames import vectorized
 
-_REMEMBERED_CHUNKS = 200_000
+_REMEMBERED_CHUNKS = 100_000
+_REMEMBERED_WORDS = 200_000
 _LONGEST_REMEMBERED = 40
 _SLICE_CHARACTERS = 4096
 # Three letters that never combine, before a fourth: a place that is surely inside a word.
@@ -94,8 +96,8 @@ class Codec:
         preparer = tokenizers.Tokenizer.from_str(json.dumps(without_model | {"added_tokens": []}))
         self._normalize = preparer.normalizer.normalize_str if preparer.normalizer else str
         self._split = preparer.pre_tokenizer.pre_tokenize_str
-        self._recent: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
+        self._common_chunks: dict[str, bytes] = {}
+        self._encode_short_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
         self._spellings: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
 
     def check(self) -> None:
@@ -116,7 +118,8 @@ class Codec:
         cuts = _chunk_offsets(data, offsets)
         chunks = strings_at(data, cuts).dictionary_encode()
         distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-        packed = [self._recent.get(chunk) or self._recall(chunk) for chunk in distinct]
+        packed = [self._common_chunks.get(chunk) or self._encode_chunk(chunk) for chunk in distinct]
+        self._remember(distinct, packed, np.bincount(chunks.indices.to_numpy()))
         ids, id_offsets = utf8_bytes(pa.array(packed, pa.large_binary()).take(chunks.indices))
         text_offsets = id_offsets[np.searchsorted(cuts, offsets)] // 4
         return pa.ListArray.from_arrays(text_offsets.astype(np.int32), ids.view(np.int32))
@@ -137,29 +140,40 @@ class Codec:
         ]
         return pa.array(texts, pa.string())
 
-    def _recall(self, chunk: str) -> bytes:
-        """The packed ids of a chunk. Two generations of short ones are remembered."""
-        packed = self._older.get(chunk) or self._encode_chunk(chunk)
-        if len(chunk) <= _LONGEST_REMEMBERED:
-            if len(self._recent) >= _REMEMBERED_CHUNKS:
-                self._older, self._recent = self._recent, {}
-            self._recent[chunk] = packed
-        return packed
+    def _remember(self, chunks: np.ndarray, packed: list[bytes], uses: np.ndarray) -> None:
+        if len(self._common_chunks) > _REMEMBERED_CHUNKS:
+            self._common_chunks.clear()
+        for i in np.flatnonzero(uses > 2).tolist():
+            if len(chunks[i]) <= _LONGEST_REMEMBERED:
+                self._common_chunks[chunks[i]] = packed[i]
+
+    def _encode_word(self, symbols: str) -> bytes:
+        return array("i", self._transducer.feed(symbols) + self._transducer.finish()).tobytes()
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        transducer, ids = self._transducer, array("i")
+        """The ids of a chunk, packed as 32-bit integers."""
+        packed = []
         for piece in self._added_pattern.split(chunk):
             if piece in self._added:
-                ids.append(self._added[piece])
-                continue
-            for part in _slices(piece):
-                # The first word of a slice goes on from the last word of the slice before.
-                for nth, (word, _) in enumerate(self._split(self._normalize(part))):
-                    if nth:
-                        ids.fromlist(transducer.finish())
-                    ids.fromlist(transducer.feed(word))
-            ids.fromlist(transducer.finish())
-        return ids.tobytes()
+                packed.append(array("i", [self._added[piece]]))
+            elif len(piece) <= _LONGEST_REMEMBERED:
+                for word, _ in self._split(self._normalize(piece)):
+                    packed.append(self._encode_short_word(word))
+            else:
+                packed += (array("i", ids) for ids in self._stream(piece))
+        return b"".join(packed)
+
+    def _stream(self, piece: str) -> Iterator[list[int]]:
+        """The ids of a text of any length, slice by slice."""
+        for part in _slices(piece):
+            ids = []
+            # The first word of a slice goes on from the last word of the slice before.
+            for nth, (word, _) in enumerate(self._split(self._normalize(part))):
+                if nth:
+                    ids += self._transducer.finish()
+                ids += self._transducer.feed(word)
+            yield ids
+        yield self._transducer.finish()
 
     def _spell(self, as_bytes: bool) -> tuple[np.ndarray, np.ndarray]:
         """By id: the bytes to decode, and whether there is such a token."""
