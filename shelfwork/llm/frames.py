@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork import sizing
+from shelfwork.functions.columns import evaluated_once
 from shelfwork.llm.arrays import whole_groups
 from shelfwork.operators.components import connected_components
 from shelfwork.scratch import materialize
@@ -73,6 +74,16 @@ def vectorized(function: Callable[..., pa.Array], kind: str) -> Callable[..., Co
     return F.arrow_udf(apply, kind)
 
 
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """The rows with these columns, in place of any of the same names, each computed just once.
+
+    Otherwise Spark would repeat a Python function inside every other one that uses its result.
+    """
+    names = {private_name(name): name for name in columns}
+    computed = rows.select("*", evaluated_once(**{own: columns[name] for own, name in names.items()}))
+    return computed.drop(*columns).withColumnsRenamed(names)
+
+
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """The batches that `function` yields for each Arrow batch, of bounded size, of the rows."""
     limit_batches(rows.sparkSession)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from shelfwork import files
 from shelfwork.llm.arrays import strings_at, utf8_bytes
 from shelfwork.llm.bpe import Transducer, decode_stream
-from shelfwork.llm.frames import vectorized
+from shelfwork.llm.frames import vectorized, with_computed
 
 _REMEMBERED_CHUNKS = 100_000
 _REMEMBERED_WORDS = 200_000
@@ -71,7 +71,7 @@ class Tokenizer:
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """All rows with the `token_ids` of their text, in place of any column of that name."""
-    return docs.withColumn("token_ids", tokenizer.encode("text"))
+    return with_computed(docs, token_ids=tokenizer.encode("text"))
 
 
 class Codec:
