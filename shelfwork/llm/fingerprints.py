@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.arrays import utf8_bytes
-from shelfwork.llm.frames import private_name, vectorized
+from shelfwork.llm.frames import private_name, vectorized, with_computed
 
 LANES = 256
 
@@ -37,7 +37,7 @@ def fingerprint(text: Column | str) -> Column:
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """All rows with the `fingerprint` of their text, in place of any column of that name."""
-    return docs.withColumn("fingerprint", fingerprint("text"))
+    return with_computed(docs, fingerprint=fingerprint("text"))
 
 
 def revise(known: Column | str, inserted: Column | str, deleted: Column | str) -> Column:

@@ -12,9 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.functions.columns import evaluated_once
 from shelfwork.llm import trigrams
-from shelfwork.llm.frames import let, private_name, store
+from shelfwork.llm.frames import let, private_name, store, with_computed
 
 _FINDINGS = "array<struct<start: int, rule: int, kind: string, end: int>>"
 
@@ -75,8 +74,7 @@ def scan_secrets(
         .otherwise(none)
         for position, rule in enumerate(rules)
     ]
-    findings = evaluated_once(findings=F.sort_array(F.concat(none, *found)))
-    return routed.drop("findings").select("*", findings).drop(*working)
+    return with_computed(routed, findings=F.sort_array(F.concat(none, *found))).drop(*working)
 
 
 def redact_secrets(
