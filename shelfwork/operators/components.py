@@ -18,6 +18,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork import sizing
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.scratch import discard, discarding_steps, materialize, reusable
@@ -91,14 +92,17 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the `roots` that it fell under, at most one per slice, and the least one."""
     kind = edges.schema["a"].dataType.simpleString()
     both_ways = reusable(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
-    hot = HotKeys(both_ways, "a")
-    # The edges of a node with very many go with their other ends instead.
-    is_hub = F.xxhash64("a").isin([] if hot.is_small else list(hot.tiles))
+    if sizing.is_small(both_ways):
+        # Edges few enough to be broadcast gain nothing from being dealt out, and would need more passes.
+        dealt = both_ways.withColumn("home", F.col("a")).coalesce(1)
+    else:
+        # The edges of a node with very many go with their other ends instead.
+        is_hub = F.xxhash64("a").isin(list(HotKeys(both_ways, "a").tiles))
+        home = F.when(is_hub, F.col("b")).otherwise(F.col("a"))
+        dealt = both_ways.withColumn("home", home).repartition("home")
     return (
-        both_ways.withColumn("home", F.when(is_hub, F.col("b")).otherwise(F.col("a")))
-        .repartition("home")
         # In a fixed order, a retried task cuts the same slices and so finds the same roots.
-        .sortWithinPartitions("home", "a", "b")
+        dealt.sortWithinPartitions("home", "a", "b")
         .selectExpr("a", "b", f"xxhash64({seed}, a) AS a_order", f"xxhash64({seed}, b) AS b_order")
         .mapInArrow(_merge_slices, f"node {kind}, root {kind}")
         .groupBy("node")
