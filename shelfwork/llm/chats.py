@@ -48,9 +48,10 @@ def format_chats(
     `trained_spans` in it, in code points with exclusive ends.
 
     Rows without a `conv_id` belong to no conversation and are left out. A null text is empty, a null
-    role is the template's, and a null turn comes last. Repeated rows count once; different rows
-    with one turn number all stay, in the order of a hash. A marker of the template inside a turn
-    gets a blank after its first character, so that it cannot forge a turn. No rows give no rows.
+    role is the template's, and a null turn comes last in the part of turn 0. Repeated rows count
+    once; different rows with one turn number all stay, in the order of a hash. A marker of the
+    template inside a turn gets a blank after its first character, so that it cannot forge a turn.
+    No rows give no rows.
     """
     if block_turns < 1:
         raise ValueError(f"a block needs at least one turn, not {block_turns}")
@@ -59,12 +60,12 @@ def format_chats(
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     turns = turns.dropna(subset="conv_id").select(
         "conv_id",
+        F.expr(f"coalesce(bigint(turn) DIV {block_turns}, 0) AS block"),
         turn.alias("turn"),
         *(F.xxhash64(F.lit(half), role, text).alias(half) for half in _HALVES),
         role.alias("role"),
         text.alias("text"),
     )
-    turns = turns.withColumn("block", F.expr(f"turn DIV {block_turns}"))
     with discarding_steps() as keep:
         wanted = keep(_maximal_blocks(_in_blocks(turns)))
     return _render(_in_blocks(turns.join(wanted, _BLOCK), "role", "text"), template)
