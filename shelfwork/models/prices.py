@@ -2,42 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from shelfwork.functions.columns import named
-from shelfwork.scratch import materialize
+from shelfwork.operators.joins import HotKeys, skew_join
+from shelfwork.scratch import discard, materialize
 
-_DETAILS = ("info", "language", "editorial_name")
-_TRAITS = """
-    array_union(
-        transform(split(lower(coalesce(info, '')), '_'), piece -> concat('info:', piece)),
-        array(concat_ws(':', 'language', language), concat_ws(':', 'publisher', editorial_name))
-    ) AS traits
-"""
-_RIDGE = 1e-3
+_PIECES = "split(lower(coalesce(info, '')), '_')"
+_TRAITS = {
+    "_format": f"{_PIECES}[0]",
+    "_publisher": "coalesce(editorial_name, '')",
+    "_language": "coalesce(language, '')",
+    "_features": f"array_join(array_sort(filter({_PIECES}, (piece, nth) -> nth > 0)), '_')",
+}
+_SWEEPS = 3
+# An effect is shrunk as if this many more editions had shown none.
+_DOUBT = 0.25
+# Logarithms are rounded for a median, which bounds its memory however many editions share a trait.
+_DIGITS = 3
 
 
 def predict_prices(known: DataFrame, wanted: DataFrame) -> DataFrame:
     """The `wanted` editions with a `predicted_price`, learned from the priced ones in `known`.
 
-    This is a ridge regression on the logarithm of the price. Editions with the same details are
-    one weighted example. A detail never seen in training counts as average, and predictions stay
-    within the range of the examples.
+    The logarithm of a price is a sum of effects, fitted to absolute error by backfitting: each
+    trait in turn gets, for each of its values, the median of what the other traits leave
+    unexplained. Effects are tables, so there may be any number of values. One never seen in
+    training counts as average, and predictions stay within the range of the examples.
     """
     examples = materialize(
         known.where("price IS NOT NULL")
-        .groupBy(*_DETAILS)
-        .agg(*named(label="avg(log1p(greatest(price, 0)))", weight="CAST(count(*) AS double)"))
-        .selectExpr(_TRAITS, "label", "weight")
+        .groupBy(*named(**_TRAITS, label="log1p(greatest(price, 0))"))
+        .agg(*named(editions="count(*)"))
     )
-    lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
+    summary = examples.selectExpr("min(label)", _median("label"), "max(label)")
+    lowest, usual, highest = summary.first()
     if lowest == highest:
         return wanted.selectExpr("*", f"round(expm1({lowest or 0}D), 2) AS predicted_price")
-    encoder = CountVectorizer(inputCol="traits", outputCol="features").fit(examples)
-    model = LinearRegression(weightCol="weight", regParam=_RIDGE).fit(encoder.transform(examples))
-    return model.transform(encoder.transform(wanted.selectExpr("*", _TRAITS))).selectExpr(
-        *wanted.columns,
-        f"round(expm1(least(greatest(prediction, {lowest}D), {highest}D)), 2) AS predicted_price",
+
+    hot = {trait: HotKeys(examples, trait) for trait in _TRAITS}
+    effects: dict[str, DataFrame] = {}
+    for trait in [*_TRAITS] * _SWEEPS:
+        outdated = [effects.pop(trait)] if trait in effects else []
+        median = _median(f"label - {usual}D - _explained")
+        effects[trait] = materialize(
+            _explain(examples, effects, hot)
+            .groupBy(trait)
+            .agg(*named(_effect=f"{median} * sum(editions) / (sum(editions) + {_DOUBT}D)"))
+        )
+        discard(*outdated)
+    discard(examples)
+
+    described = wanted.select("*", *named(**_TRAITS))
+    logarithm = f"least(greatest({usual}D + _explained, {lowest}D), {highest}D)"
+    return _explain(described, effects, {t: HotKeys(described, t) for t in _TRAITS}).selectExpr(
+        *wanted.columns, f"round(expm1({logarithm}), 2) AS predicted_price"
     )
+
+
+def _median(value: str) -> str:
+    return f"percentile(round({value}, {_DIGITS}), 0.5, editions)"
+
+
+def _explain(rows: DataFrame, effects: dict[str, DataFrame], hot: dict[str, HotKeys]) -> DataFrame:
+    """The rows with the sum of their traits' effects as `_explained`."""
+    columns, rows = rows.columns, rows.selectExpr("*", "0D AS _explained")
+    for trait, table in effects.items():
+        rows = skew_join(rows, table, trait, "left", hot[trait]).selectExpr(
+            *columns, "_explained + coalesce(_effect, 0) AS _explained"
+        )
+    return rows
