@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import calendar
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -11,13 +10,11 @@ from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
 from shelfwork.scratch import materialize
 
-# Whole weeks, so that every weekday counts equally towards the level.
-_LEVEL_DAYS = 182
-_YEARS_BACK = 3
+LEVEL_WEEKS = 26
+# Each year counts this much of the one after it towards the lift.
+_YEARLY_DECAY = 0.8
 # A language's own pattern outweighs the store's once it rests on more copies than this.
 _OWN_PATTERN_COPIES = 2000
-# A day beyond this many times the language's median is a one-off and is learned as no more.
-_OUTLIER_FACTOR = 8
 
 
 def daily_copies(sales: DataFrame, editions: DataFrame) -> DataFrame:
@@ -30,28 +27,35 @@ def daily_copies(sales: DataFrame, editions: DataFrame) -> DataFrame:
     )
 
 
-def forecast_month(daily: DataFrame, month: date) -> DataFrame:
+def forecast_month(daily: DataFrame, month: date, level_weeks: int = LEVEL_WEEKS) -> DataFrame:
     """A `forecast` per language and day of the month, from the days of `daily` before it.
 
-    The lift is how that month compared with the half year before it in earlier years. Languages
-    with few sales borrow lift and weekday factors from the whole store.
+    The level is the mean of the last `level_weeks`. The lift is how that month compared with as
+    many weeks before it, over all earlier years. Languages with few sales borrow lift and weekday
+    factors from the whole store.
     """
-    month = month.replace(day=1)
-    history = materialize(
-        daily.where(f"sale_date < DATE '{month}'").selectExpr(
-            "language",
-            "sale_date",
-            f"least(copies, {_OUTLIER_FACTOR} * median(copies) OVER (PARTITION BY language)) AS n",
-        )
-    )
+    if not 1 <= level_weeks <= 52:
+        raise ValueError(f"the level must rest on 1 to 52 weeks, not {level_weeks}")
+    month, level_days = month.replace(day=1), 7 * level_weeks
+    history = materialize(_winsorized(daily.where(f"sale_date < DATE '{month}'")))
     opened = history.selectExpr("min(sale_date)").first()[0] or month
-    earlier = [month.replace(year=month.year - back) for back in range(1, _YEARS_BACK + 1)]
-    earlier = [start for start in earlier if (start - opened).days >= _LEVEL_DAYS]
-    days = _length(month)
+
+    def yearly_sum(start: str, is_within: str, scale: str = "1") -> str:
+        """The copies around `start`, over the earlier years whose lead-up is all on record."""
+        is_known = f"{start} < DATE '{month}' AND datediff({start}, '{opened}') >= {level_days}"
+        weight = f"pow({_YEARLY_DECAY}, {month.year - 1} - year({start})) * {scale}"
+        return f"sum(if({is_known} AND {is_within}, n * {weight}, 0))"
+
+    upcoming = f"try_to_date((year(sale_date) + int(month(sale_date) >= {month.month}))"
+    upcoming += f" || '-{month.month}-1')"
     sums = {
-        "recent": _sum_within([_lead_up(month)]),
-        "past_months": _sum_within([(start, _length(start)) for start in earlier]),
-        "past_levels": f"{_sum_within(map(_lead_up, earlier))} * {days} / {_LEVEL_DAYS}",
+        "recent": f"sum(if(datediff('{month}', sale_date) <= {level_days}, n, 0))",
+        "past_months": yearly_sum("trunc(sale_date, 'MM')", f"month(sale_date) = {month.month}"),
+        "past_levels": yearly_sum(
+            upcoming,
+            f"datediff({upcoming}, sale_date) <= {level_days}",
+            f"day(last_day({upcoming})) / {level_days}",
+        ),
         "all_days": "sum(n) / 7",
         **{f"weekday_{i}": f"sum(if(weekday(sale_date) = {i}, n, 0))" for i in range(7)},
     }
@@ -62,7 +66,7 @@ def forecast_month(daily: DataFrame, month: date) -> DataFrame:
         borrowed = _OWN_PATTERN_COPIES
         return f"({observed} + {overall * borrowed}D) / ({expected} + {borrowed})"
 
-    level = f"recent / {min(_LEVEL_DAYS, max((month - opened).days, 1))}"
+    level = f"recent / {min(level_days, max((month - opened).days, 1))}"
     weekdays = ", ".join(factor(f"weekday_{i}", "all_days") for i in range(7))
     return (
         history.groupBy("language")
@@ -79,15 +83,12 @@ def forecast_month(daily: DataFrame, month: date) -> DataFrame:
     )
 
 
-def _length(month: date) -> int:
-    return calendar.monthrange(month.year, month.month)[1]
+def _winsorized(daily: DataFrame) -> DataFrame:
+    """The copies as `n`, with each month's busiest day counted like its second busiest.
 
-
-def _lead_up(month: date) -> tuple[date, int]:
-    return month - timedelta(_LEVEL_DAYS), _LEVEL_DAYS
-
-
-def _sum_within(stretches) -> str:
-    """SQL for the copies in the given stretches, each a first day and a number of days."""
-    tests = [f"datediff(sale_date, DATE '{first}') BETWEEN 0 AND {n - 1}" for first, n in stretches]
-    return f"sum(if({' OR '.join(tests) or 'false'}, n, 0))"
+    A freak day then has no pull however large it is, while a busy season keeps its full height.
+    """
+    in_month = "PARTITION BY language, trunc(sale_date, 'MM') ORDER BY copies DESC, sale_date"
+    is_busiest = f"row_number() OVER ({in_month}) = 1"
+    runner_up = f"coalesce(lead(copies) OVER ({in_month}), copies)"
+    return daily.selectExpr("language", "sale_date", f"if({is_busiest}, {runner_up}, copies) AS n")

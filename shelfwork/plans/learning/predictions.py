@@ -49,13 +49,19 @@ def recommend_from_purchases(
 
 
 def forecast_daily_copies(
-    spark: SparkSession, data_dir: str, month: date = date(2017, 12, 1)
+    spark: SparkSession,
+    data_dir: str,
+    month: date = date(2017, 12, 1),
+    level_weeks: int = demand.LEVEL_WEEKS,
 ) -> DataFrame:
-    """Forecast a month's daily copies per language from earlier sales, beside the true copies."""
+    """Forecast a month's daily copies per language from earlier sales, beside the true copies.
+
+    The last `level_weeks` set the level of demand, and all earlier years its rhythm.
+    """
     store = Store(spark, data_dir)
     daily = materialize(demand.daily_copies(store.sales, store.editions))
     return (
-        demand.forecast_month(daily, month)
+        demand.forecast_month(daily, month, level_weeks)
         .join(daily, ["language", "sale_date"], "left")
         .selectExpr("language", "sale_date", "coalesce(copies, 0) AS copies", "forecast")
     )
