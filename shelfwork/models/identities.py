@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
 from shelfwork.functions.names import plain_words
-from shelfwork.operators.author_names import MOST_USED, spellings
+from shelfwork.operators.author_names import spellings
 from shelfwork.operators.components import connected_components
 from shelfwork.operators.joins import skew_join
 from shelfwork.operators.near_text import near_pairs
@@ -27,10 +27,17 @@ _PER_EDIT = 2
 _PER_CONFLICT = 16
 # Bits by which a match must beat the odds of picking one name among all by chance.
 _MARGIN = 2
+# A tidy name has single blanks, no marks but hyphens and apostrophes, and no word in capitals.
+_IS_TIDY = (
+    r"author_name RLIKE '^\\p{Lu}\\p{L}*([ \\x27-]\\p{L}+)*\\z'"
+    r" AND NOT author_name RLIKE '\\p{Lu}{2}'"
+)
+# Particles, initials and short titles do not make a name fuller.
+_FULL_WORDS = r"array_distinct(regexp_extract_all(author_name, '\\p{Lu}\\p{L}{2,}', 0))"
 
 
 def resolve_author_identities(catalog: DataFrame) -> DataFrame:
-    """Each `author_name` with its `person`, named by their most used spelling.
+    """Each `author_name` with its `person`, named by their fullest tidy spelling.
 
     `row_count` counts the spelling's rows, and `spellings` those of the person.
     """
@@ -50,12 +57,25 @@ def resolve_author_identities(catalog: DataFrame) -> DataFrame:
     matches = _weigh(pairs, forms, everyone).where(f"bits >= {math.log2(everyone) + _MARGIN}")
     persons = connected_components(forms.selectExpr("form AS node"), matches)
     grouped = materialize(skew_join(names, persons.selectExpr("node AS form", "leader"), "form"))
-    leaders = grouped.groupBy("leader").agg(*named(person=MOST_USED, spellings="count(*)"))
-    return skew_join(grouped, leaders, "leader").selectExpr(
+    return skew_join(grouped, _name_persons(grouped), "leader").selectExpr(
         "author_name", "person", "row_count", "spellings"
     )
 
 
+def _name_persons(grouped: DataFrame) -> DataFrame:
+    """The tidy spelling whose words most rows agree on, which no typo or short form is."""
+    words = grouped.selectExpr("*", f"explode_outer({_FULL_WORDS}) AS word")
+    support = words.groupBy("leader", "word").agg(*named(support="sum(row_count)"))
+    merit = f"struct({_IS_TIDY}, support, row_count, author_name)"
+    return (
+        skew_join(words, support, ["leader", "word"], "left")
+        .groupBy("leader", "author_name", "row_count")
+        .agg(*named(support="sum(support)"))
+        .groupBy("leader")
+        .agg(*named(person=f"max_by(author_name, {merit})", spellings="count(*)"))
+    )
+
+
 def apply_identities(catalog: DataFrame, identities: DataFrame) -> DataFrame:
     """The catalogue with each resolved `author_name` replaced by its person's name."""
     resolved = skew_join(catalog, identities.select("author_name", "person"), "author_name", "left")

@@ -11,7 +11,9 @@ from itertools import combinations
 import pytest
 
 from shelfwork.functions.spelling import CATALOG_RULES, standardize
+from shelfwork.models.demand import forecast_month
 from shelfwork.models.identities import apply_identities
+from shelfwork.models.prices import predict_prices
 from shelfwork.plans.learning import predictions
 from shelfwork.sources.store import Store
 from tests.support import assert_rows, connect, rows_of, sample_dir
@@ -38,23 +40,26 @@ def ask(data_dir, found, statement):
 
 
 def altered_copy(data_dir, folder, table, replacement) -> str:
-    """The tables that models read, with a column of one of them replaced."""
+    """The tables of an export, with a column of one of them replaced."""
     connection = connect(data_dir)
-    for name in ("editions", "sold_copies", "scores", "book_authors"):
+    for (name,) in connection.sql("SHOW TABLES").fetchall():
         columns = f"* REPLACE ({replacement})" if name == table else "*"
         connection.sql(f"COPY (SELECT {columns} FROM {name}) TO '{folder}/{name}.parquet'")
     return str(folder)
 
 
-def test_prices_beat_the_median(spark):
-    data_dir = sample_dir("sf0.01")
+@pytest.mark.parametrize(("a_third", "bar"), [("price", 0.5), ("9.99", 0.75), ("45", 0.75)])
+def test_prices_beat_the_median_even_if_one_price_is_common(spark, tmp_path, a_third, bar):
+    price = f"if(hash(isbn) % 3 = 0 AND price IS NOT NULL, {a_third}, price)::DECIMAL(12, 2)"
+    data_dir = altered_copy(sample_dir("sf0.01"), tmp_path, "editions", f"{price} AS price")
     error, baseline = ask(
         data_dir,
         predictions.predict_missing_prices(spark, data_dir),
         """SELECT avg(abs(price - predicted_price)), avg(abs(price - usual)) FROM found,
            (SELECT median(price) AS usual FROM editions ANTI JOIN found USING (isbn))""",
     )
-    assert error < 0.5 * baseline
+    print("RATIO", a_third, error / baseline)
+    assert error < bar * baseline
 
 
 def test_price_factors_carry_over_to_unseen_combinations(spark, export):
@@ -76,6 +81,18 @@ def test_price_factors_carry_over_to_unseen_combinations(spark, export):
     assert 20 <= found["odd"] <= 120
 
 
+def test_the_rarest_of_very_many_publishers_still_moves_its_price(spark):
+    editions = spark.range(540_001).selectExpr(
+        "'Tapa dura' AS info",
+        "'Inglés' AS language",
+        "'Casa ' || (id DIV 2) AS editorial_name",
+        "if(id = 540000, 80, 20) AS price",
+    )
+    wanted = editions.where("editorial_name IN ('Casa 7', 'Casa 270000')")
+    found = dict(predict_prices(editions, wanted).select("price", "predicted_price").collect())
+    assert found[20] == pytest.approx(20, rel=0.01) and found[80] > 55
+
+
 def test_scores_beat_the_mean(spark):
     data_dir = sample_dir("sf0.01")
     error, baseline = ask(
@@ -130,6 +147,17 @@ def test_the_forecast_finds_weekly_and_yearly_rhythm_despite_a_freak_day(spark,
         assert copies == usual(day) and forecast == pytest.approx(copies, rel=0.15)
 
 
+@pytest.mark.parametrize(("peak_years", "lowest", "highest"), [(9999, 950, 1050), (2013, 250, 400)])
+def test_a_tenfold_december_counts_in_full_and_however_long_ago(spark, peak_years, lowest, highest):
+    daily = spark.sql(f"""
+        SELECT 'Inglés' AS language, sale_date,
+               if(month(sale_date) = 12 AND year(sale_date) <= {peak_years}, 1000, 100) AS copies
+        FROM explode(sequence(DATE '2012-01-01', DATE '2017-11-30')) AS days(sale_date)
+    """)
+    forecasts = [row.forecast for row in forecast_month(daily, date(2017, 12, 1)).collect()]
+    assert lowest < sum(forecasts) / 31 < highest
+
+
 def test_recommendations_beat_the_bestsellers(spark):
     data_dir = sample_dir("sf0.01")
     hits, baseline = ask(
@@ -228,6 +256,7 @@ def test_learned_identities_recover_the_hand_written_rules(spark):
     ruled = [row for row in both.collect() if row[1] in standards]
     verdicts = [(a[0] == b[0], a[1] == b[1]) for a, b in combinations(ruled, 2)]
     assert (True, False) not in verdicts
+    assert standards <= {person for person, _ in ruled}
     assert verdicts.count((True, True)) >= 0.9 * sum(same for _, same in verdicts)
 
 
