@@ -1,103 +1,34 @@
-"""How many steps through shared authors separate each book from a title.
-
-This is a breadth-first search that writes only each new ring of books. A ring can touch no ring but
-the one before and the one after it, so no ever-growing set of visited books is kept.
-
-Every ring is a Spark job, which suits the dense core of the graph but not a long, thin chain. Once
-the core is used up, though, the rest falls apart into separate tails. So a search that goes on and
-on looks for tails of bounded size, and follows each to its end within a task.
-"""
+"""How many steps through shared authors separate each book from a title."""
 
 from __future__ import annotations
 
-import sys
-from collections import defaultdict
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
 from shelfwork.operators.authorship import credits_of
-from shelfwork.operators.components import linked_groups
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.outcomes import union_all
-from shelfwork.scratch import materialize, reusable
-
-# Send the task-side helper with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_COLUMNS = "book_id bigint, hops int, via_book_id bigint"
-_RINGS_BEFORE_TAILS = 24
-_MOST_CREDITS_IN_A_TAIL = 200_000
+from shelfwork.operators.paths import SOURCE, distances_from_source
+from shelfwork.scratch import discarding_steps, materialize
 
 
 def authorship_distance(books: DataFrame, book_authors: DataFrame, title: str) -> DataFrame:
-    """Every book reachable from the title: its `hops`, and the lowest neighbour one hop nearer."""
-    credits = materialize(credits_of(book_authors, books))
-    hot = {key: HotKeys(credits, key) for key in credits.columns}
-    starts = books.where(F.col("title") == title).selectExpr(
-        "id AS book_id", "0 AS hops", "CAST(NULL AS bigint) AS via_book_id"
-    )
-    front = materialize(starts)
-    rings, tails = [front], []
-    while not front.isEmpty():
-        if len(rings) % _RINGS_BEFORE_TAILS == 0:
-            ends, front = _follow_tails(credits, union_all(rings[:-1]), front)
-            tails.append(ends)
-        reached = _neighbours(credits, front, hot)
-        front = materialize(reached.join(union_all(rings[-2:]), "book_id", "left_anti"))
-        rings.append(front)
-    return union_all([*rings, *tails])
-
-
-def _neighbours(credits: DataFrame, front: DataFrame, hot: dict[str, HotKeys]) -> DataFrame:
-    # Once its size is known, a narrow ring is broadcast and the credits are not shuffled.
-    authors = reusable(
-        skew_join(credits, front, "book_id", hot=hot["book_id"])
-        .groupBy("author_name")
-        .agg(*named(hops="min(hops) + 1", via_book_id="min(book_id)"))
-    )
-    return (
-        skew_join(credits, authors, "author_name", hot=hot["author_name"])
-        .groupBy("book_id")
-        .agg(*named(hops="min(hops)", via_book_id="min(via_book_id)"))
+    """Every book reachable from the title: its `hops`, and the lowest neighbour one hop nearer.
+
+    Books and authors are the nodes of one graph, in which the books with the title are the source.
+    """
+    starts = books.where(F.col("title") == title).selectExpr("id AS book_id", "0 AS hops")
+    with discarding_steps() as keep:
+        credits = skew_join(credits_of(book_authors, books), starts, "book_id", "left")
+        nodes = named(a=f"if(hops = 0, '{SOURCE}', 'b' || book_id)", b="'a' || author_name")
+        credits = materialize(credits.select("book_id", *nodes))
+        hops = distances_from_source(credits).selectExpr("node AS a", "int(distance / 2) AS hops")
+        reached = keep(skew_join(credits, hops, "a").select("book_id", "b", "hops"))
+    nearest = reached.groupBy("b").agg(*named(nearest="min(struct(hops, book_id))"))
+    others = (
+        skew_join(reached.where("hops > 0"), nearest, "b", hot=HotKeys(reached, "b"))
+        .groupBy("book_id", "hops")
+        .agg(*named(via_book_id="min(nearest).book_id"))
     )
-
-
-def _follow_tails(
-    credits: DataFrame, behind: DataFrame, front: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The books of all small tails that the front touches, and the part of it in large ones."""
-    ahead = materialize(skew_join(credits, behind.select("book_id"), "book_id", "left_anti"))
-    members = linked_groups(ahead, "book_id", ["author_name"]).join(front, "book_id", "left")
-    members = members.selectExpr("book_id", "leader AS tail", "coalesce(hops, -1) AS hops")
-    ahead = materialize(skew_join(ahead, members, "book_id"))
-    small = (
-        ahead.groupBy("tail")
-        .agg(*named(is_wanted=f"max(hops) >= 0 AND count(*) <= {_MOST_CREDITS_IN_A_TAIL}"))
-        .where("is_wanted")
-    )
-    followed = skew_join(ahead, small, "tail", "left_semi")
-    ends = materialize(followed.groupBy("tail").applyInPandas(_search_tail, _COLUMNS))
-    remaining = front.join(followed.select("book_id").distinct(), "book_id", "left_anti")
-    return ends, materialize(remaining)
-
-
-def _search_tail(credits: pd.DataFrame) -> pd.DataFrame:
-    """Carry the search on from the books of one tail that have `hops`."""
-    authors_of, books_of = defaultdict(list), defaultdict(list)
-    for book, author in zip(credits.book_id, credits.author_name, strict=True):
-        authors_of[book].append(author)
-        books_of[author].append(book)
-    ring = set(credits.book_id[credits.hops >= 0])
-    seen, hops, found = set(ring), credits.hops.max(), []
-    while ring:
-        nearer, ring, hops = sorted(ring), set(), hops + 1
-        for via in nearer:
-            new = {book for author in authors_of[via] for book in books_of.pop(author, ())} - seen
-            found += [(book, hops, via) for book in new]
-            seen |= new
-            ring |= new
-    return pd.DataFrame(found, columns=["book_id", "hops", "via_book_id"])
+    return union_all([starts, others])

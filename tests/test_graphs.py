@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from shelfwork.operators import components, distance
+from shelfwork.operators import components, distance, paths
 from shelfwork.plans.discovery.authors import authorship_distance
 from shelfwork.plans.reports.questions import TITLE
 from shelfwork.plans.scoring.suggestions import suggest_by_walk
@@ -56,9 +56,20 @@ def test_distance_follows_a_chain_of_thousands_of_books(spark, export):
     assert_rows(authorship_distance(spark, data_dir, "Tomo 0"), expected)
 
 
-def test_distance_is_the_same_with_some_tails_too_large_to_follow(spark, export, monkeypatch):
-    monkeypatch.setattr(distance, "_RINGS_BEFORE_TAILS", 4)
-    monkeypatch.setattr(distance, "_MOST_CREDITS_IN_A_TAIL", 60)
+def test_distance_along_a_chain_of_a_quarter_million_credits(spark):
+    books = spark.range(125_000).selectExpr("id", "'Tomo ' || id AS title")
+    credits = books.selectExpr(
+        "id AS book_id", "explode(array('Autora ' || id, 'Autora ' || (id + 1))) AS author_name"
+    )
+    found = distance.authorship_distance(books, credits, "Tomo 0")
+    assert found.where("hops = book_id AND via_book_id <=> nullif(hops - 1, -1)").count() == 125_000
+
+
+@pytest.mark.parametrize("nodes_in_memory", [40, 50_000])
+def test_distance_is_the_same_however_the_graph_is_sliced(
+    spark, export, monkeypatch, nodes_in_memory
+):
+    monkeypatch.setattr(paths, "_NODES_IN_MEMORY", nodes_in_memory)
     rng = random.Random(0)
     data_dir = export(
         books=[(n, TITLE if n < 12 else "other") for n in range(400)],
