@@ -16,12 +16,17 @@ from shelfwork.functions.columns import named, set_fingerprint
 from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
 from shelfwork.operators.numbering import top_k
 from shelfwork.operators.outcomes import union_all
+from shelfwork.operators.overlaps import best_overlaps
 from shelfwork.scratch import materialize, reusable
 
 # An invoice with more different books than this is a bulk order.
 BULK_ORDER = 256
 # Two books on a single invoice are a coincidence.
 _FEWEST_INVOICES = 2
+# The most bulk orders that are carried around as one book's list.
+_LONGEST_LIST = 2048
+# A buyer of more different books than this is a collector.
+COLLECTOR = 256
 
 
 def books_held(sales: DataFrame, editions: DataFrame, holder: str) -> DataFrame:
@@ -89,7 +94,8 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, top: int) -> DataFrame:
     typed = skew_join(pairs, kinds, "book_id", "left")
     typed = skew_join(typed, other_kinds, "other_id", "left", HotKeys(pairs, "other_id"))
     typed = materialize(typed)
-    between = materialize(_orders_between_kinds(bulk, books, typed.select("kind", "other_kind")))
+    asked = typed.select("kind", "other_kind").dropna().distinct()
+    between = materialize(_orders_between_kinds(bulk, books, asked, top + 1))
     known = skew_join(typed, between, ["kind", "other_kind"], "left").selectExpr(
         "book_id", "other_id", "invoices + coalesce(orders, 0) AS invoices"
     )
@@ -106,19 +112,59 @@ def _add_bulk_orders(pairs: DataFrame, bulk: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _orders_between_kinds(bulk: DataFrame, books: DataFrame, asked: DataFrame) -> DataFrame:
-    """The bulk `orders` shared by the `asked` pairs of kinds, and by all pairs that share two.
+def _orders_between_kinds(
+    bulk: DataFrame, books: DataFrame, asked: DataFrame, top: int
+) -> DataFrame:
+    """The bulk `orders` shared by the `asked` pairs of kinds, and by each kind's `top` pairs.
 
-    Two shared orders cannot both be a kind's largest, so pairs are formed without it. The one
-    shared order that this can miss is the smaller of the two largest, which is then looked up.
+    Two shared orders cannot both be a kind's largest, so kinds meet only in their other orders.
+    Most carry the list of their orders there, and only the best pairs leave the task. A kind that
+    is on more orders than those hold books is cheaper to pair up and count.
     """
     largest = books.where("book_id = kind").select("kind", "largest")
-    orders = skew_join(bulk.selectExpr("book_id AS kind", "invoiceid"), largest, "kind")
-    orders = materialize(orders)
-    smaller = orders.where("invoiceid != largest.invoiceid").select("invoiceid", "kind")
-    met = fan_out_join(smaller, smaller.toDF("invoiceid", "other_kind"), "invoiceid")
+    orders = bulk.selectExpr("book_id AS kind", "invoiceid", "size")
+    orders = materialize(skew_join(orders, largest, "kind"))
+    common = orders.groupBy("kind").agg(
+        *named(is_common=f"count(*) > least(avg(size), {_LONGEST_LIST})")
+    )
+    common = materialize(common.where("is_common"))
+    marked = materialize(skew_join(orders, common, "kind", "left"))
+    lists = marked.where("is_common IS NULL").groupBy("kind")
+    lists = materialize(lists.agg(*named(members="collect_list(invoiceid)")))
+    smaller = marked.where("invoiceid != largest.invoiceid")
+
+    meetings = smaller.join(lists, "kind").selectExpr(
+        "invoiceid AS place", "size", "kind AS id", "members"
+    )
+    best = best_overlaps(meetings, top, _FEWEST_INVOICES).toDF("kind", "other_kind", "orders")
+
+    asked = skew_join(asked, lists, "kind", "left")
+    asked = skew_join(asked, lists.toDF("other_kind", "others"), "other_kind", "left")
+    overlap = "bigint(array_size(array_intersect(members, others))) AS orders"
+    asked = materialize(asked.selectExpr("kind", "other_kind", overlap))
+    found = [best, asked.dropna()]
+    if not common.isEmpty():
+        unanswered = asked.where("orders IS NULL").drop("orders")
+        found.append(_orders_with_common_kinds(orders, smaller, largest, unanswered))
+    return union_all(found).distinct()
+
+
+def _orders_with_common_kinds(
+    orders: DataFrame, smaller: DataFrame, largest: DataFrame, asked: DataFrame
+) -> DataFrame:
+    """The `orders` of the `asked` pairs, and of those with a common kind that share two.
+
+    Counting only `smaller` orders misses at most the smaller of the two largest, which is looked
+    up.
+    """
+    others = smaller.selectExpr("invoiceid", "kind AS other_kind", "is_common AS mutual")
+    met = fan_out_join(smaller.where("is_common").select("invoiceid", "kind"), others, "invoiceid")
+    met = met.selectExpr(
+        "invoiceid",
+        "stack(2, kind, other_kind, if(mutual, NULL, other_kind), kind) AS (kind, other_kind)",
+    ).dropna()
     pairs = materialize(
-        union_all([met, asked.dropna()])
+        union_all([met, asked])
         .groupBy("kind", "other_kind")
         .agg(*named(counted="count(invoiceid)"))
     )
@@ -141,7 +187,11 @@ def _orders_between_kinds(bulk: DataFrame, books: DataFrame, asked: DataFrame) -
 
 
 def similar_books_by_buyers(
-    sales: DataFrame, editions: DataFrame, min_similarity: float = 0.25, min_buyers: int = 5
+    sales: DataFrame,
+    editions: DataFrame,
+    min_similarity: float = 0.25,
+    min_buyers: int = 5,
+    collector: int = COLLECTOR,
 ) -> DataFrame:
     """All pairs of books whose sets of buyers have at least that Jaccard `similarity`.
 
@@ -149,6 +199,9 @@ def similar_books_by_buyers(
     after each book has set aside fewer than that, namely those who bought most (prefix filtering:
     Bayardo, Ma and Srikant, "Scaling up all pairs similarity search", 2007). Pairs are formed from
     the other buyers, and the ones set aside are looked up only for pairs that can still qualify.
+
+    A `collector` forms a pair only if it could qualify on that buyer and busier ones alone. Where
+    collectors begin decides only how pairs are found, never the result.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError(f"min_similarity must be above 0 and at most 1, not {min_similarity}")
@@ -161,7 +214,7 @@ def similar_books_by_buyers(
     activity = held.groupBy("user_id").agg(*named(activity="count(*)"))
     held = reusable(skew_join(held, activity, "user_id"))
     # Buyers are ranked by activity, of which even a bestseller has few distinct values.
-    cutoffs = (
+    ranks = (
         held.groupBy("book_id", "activity")
         .agg(*named(n="count(*)"))
         .selectExpr(
@@ -169,29 +222,53 @@ def similar_books_by_buyers(
             "sum(n) OVER (PARTITION BY book_id ORDER BY activity DESC) AS as_active",
             "sum(n) OVER (PARTITION BY book_id) AS buyers",
         )
-        .where(f"buyers >= {int(min_buyers)} AND as_active * {whole} >= buyers * {part}")
-        .groupBy("book_id", "buyers")
-        .agg(*named(cutoff="max(activity)", set_aside="min(as_active - n)"))
+        .where(f"buyers >= {int(min_buyers)}")
+        .selectExpr("*", f"as_active * {whole} >= buyers * {part} AS in_prefix")
+        .selectExpr("*", f"in_prefix AND activity <= {int(collector)} AS is_counted")
+        .selectExpr(
+            "* EXCEPT (n)",
+            "min(if(is_counted, NULL, activity)) OVER (PARTITION BY book_id) AS cutoff",
+            "sum(if(is_counted, 0, n)) OVER (PARTITION BY book_id) AS set_aside",
+        )
+        .fillna({"cutoff": 2**62})
     )
-    held = materialize(skew_join(held, cutoffs, "book_id"))
+    held = materialize(skew_join(held, ranks, ["book_id", "activity"]))
+
+    def paired(ours: DataFrame, theirs: DataFrame, compared: str) -> DataFrame:
+        columns = ["book_id", "buyers", "cutoff", "set_aside", "as_active"]
+        others = ["book_id AS other_id", *(f"{name} AS other_{name}" for name in columns[1:])]
+        theirs = theirs.selectExpr("user_id", *others)
+        pairs = fan_out_join(ours.select("user_id", *columns), theirs, "user_id")
+        return pairs.where(qualifies(f"least({compared}, other_{compared})"))
 
     # Of two books, the one with the lower cutoff comes first. Then `met` counts all shared buyers
-    # up to its cutoff, and only those that it set aside remain.
-    kept = held.where("activity <= cutoff").drop("activity")
-    others = kept.selectExpr(
-        "user_id", "book_id AS other_id", "buyers AS other_buyers", "cutoff AS other_cutoff"
-    )
+    # below its cutoff, and only those that it set aside remain.
     pair = ("book_id", "other_id", "buyers", "other_buyers")
+    is_first = "cutoff < other_cutoff OR (cutoff = other_cutoff AND book_id < other_id)"
+    counted = held.where("is_counted")
+    met = paired(counted, counted, "buyers").where(is_first)
+
+    # Against a book with no fewer buyers, more must be shared, so more can be set aside.
+    collected = held.where("in_prefix AND NOT is_counted")
+    as_smaller = collected.where(f"as_active * {part + whole} >= 2 * buyers * {part}")
+    proposed = (
+        paired(as_smaller, collected, "as_active")
+        .where("buyers < other_buyers OR (buyers = other_buyers AND book_id < other_id)")
+        .selectExpr(
+            f"stack(2, {', '.join(pair)}, set_aside, {is_first},"
+            f" other_id, book_id, other_buyers, buyers, other_set_aside, NOT ({is_first}))"
+            f" AS ({', '.join(pair)}, set_aside, is_first)"
+        )
+        .where("is_first")
+    )
     candidates = materialize(
-        fan_out_join(kept, others, "user_id")
-        .where("cutoff < other_cutoff OR (cutoff = other_cutoff AND book_id < other_id)")
-        .where(qualifies("least(buyers, other_buyers)"))
+        union_all([met.selectExpr(*pair, "set_aside", "user_id"), proposed])
         .groupBy(*pair, "set_aside")
-        .agg(*named(met="count(*)"))
+        .agg(*named(met="count(user_id)"))
         .where(qualifies("met + set_aside"))
         .drop("set_aside")
     )
-    aside = held.where("activity > cutoff").select("book_id", "user_id")
+    aside = held.where("NOT is_counted").select("book_id", "user_id")
     also_shared = skew_join(
         fan_out_join(candidates.drop("met"), aside, "book_id"),
         held.selectExpr("book_id AS other_id", "user_id"),

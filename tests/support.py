@@ -37,6 +37,8 @@ _ARROW_TYPES = {
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at a scale such as `sf0.01`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -118,6 +120,20 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert differing.fetchall() == []
 
 
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Fill a counter, when the block ends, with the rows that its jobs `shuffled` and `wrote`."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_job = context.dagScheduler().numTotalJobs()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    jobs = range(first_job, context.dagScheduler().numTotalJobs())
+    tracker = spark.sparkContext.statusTracker()
+    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+        data = context.statusStore().lastStageAttempt(stage)
+        work.update(shuffled=data.shuffleWriteRecords(), wrote=data.outputRecords())
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

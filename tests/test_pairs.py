@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from shelfwork.operators import baskets
@@ -14,7 +15,7 @@ from shelfwork.plans.discovery.baskets import bought_together, similar_books_by_
 from shelfwork.plans.loading.cleaning import clean_catalog
 from shelfwork.sources.store import Store
 from shelfwork.specs import spec_sql
-from tests.support import assert_matches_sql, assert_rows, rows_of, sample_dir
+from tests.support import assert_matches_sql, assert_rows, rows_of, sample_dir, work_done
 
 
 def all_near_pairs(texts):
@@ -92,6 +93,47 @@ def test_a_buyer_of_everything_counts_without_being_multiplied_out(spark, export
     assert_rows(similar_books_by_buyers(spark, shop(export, holdings, books)), [(0, 9, 2, 0.25)])
 
 
+def test_overlapping_bulk_orders_shuffle_no_pairs(spark, export):
+    rng, books = random.Random(0), 4000
+    holdings = {n: rng.sample(range(books), books // 2) for n in range(16)}
+    with work_done(spark) as work:
+        found = rows_of(bought_together(spark, shop(export, holdings, books)).drop("confidence"))
+    assert work["shuffled"] + work["wrote"] < books**2 / 8
+
+    holds = np.zeros((books, len(holdings)), np.float32)
+    for invoice, held in holdings.items():
+        holds[held, invoice] = 1
+    shared = (holds @ holds.T).astype(int) * ~np.eye(books, dtype=bool)
+    best = np.argsort(-shared, axis=1, kind="stable")[:, :5]
+    assert set(found) == {
+        (book, pos, other, shared[book, other])
+        for book in range(books)
+        for pos, other in enumerate(best[book], start=1)
+        if shared[book, other] > 1
+    }
+
+
+def test_two_buyers_of_everything_shuffle_no_pairs(spark, export):
+    books = 6000
+    holdings = {4 * book + n: [book] for book in range(books) for n in range(4)}
+    holdings |= {-1: range(books), -2: range(books), 0: [0, 9], 36: []}
+    with work_done(spark) as work:
+        found = similar_books_by_buyers(spark, shop(export, holdings, books))
+        assert_rows(found, [(0, 9, 3, 1 / 3)])
+    assert work["shuffled"] < 100 * books
+
+
+@pytest.mark.parametrize("collector", [0, 6, 20])
+def test_similar_books_are_the_same_wherever_collectors_begin(spark, export, collector):
+    rng = random.Random(collector)
+    sizes = [60, 55, 55, 30, 22, 12, 8, 8, *rng.choices([1, 2, 3, 4, 7], k=60)]
+    data_dir = shop(export, {n: rng.sample(range(70), k) for n, k in enumerate(sizes)}, books=70)
+    store = Store(spark, data_dir)
+    found = baskets.similar_books_by_buyers(store.sales, store.editions, collector=collector)
+    assert found.count() > 100
+    assert_matches_sql(found, spec_sql("similar_books_by_buyers"), data_dir)
+
+
 @pytest.mark.parametrize(("seed", "anthology"), [(0, 9), (1, 9), (0, 3), (1, 3), (2, 1)])
 def test_suggestions_for_buyers_among_many_ties_and_coauthors(spark, export, seed, anthology):
     rng = random.Random(seed)
