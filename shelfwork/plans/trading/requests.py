@@ -13,6 +13,7 @@ from shelfwork.operators import lookups, requests
 from shelfwork.operators.outcomes import accepted, union_all
 from shelfwork.plans.ledger import claim_requests
 from shelfwork.schemas import BUY, CAMPAIGN, CANCEL
+from shelfwork.scratch import discarding_steps
 from shelfwork.sources.store import Change, Store
 
 CAMPAIGN_LOG = "campaign_log"
@@ -23,12 +24,14 @@ REPLAY_LOG = "replay_log"
 def add_discounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add one discount per ISBN of each campaign; give every line's id or reason."""
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         change.adopt("discounts")
         campaigns = claim_requests(change, store.requests, CAMPAIGN)
         (last_id,) = change.last_used("discounts")
         lines = requests.add_discounts(campaigns, store.editions, last_id)
-        change.append("discounts", accepted(lines).drop("seq", "pos"))
+        percent = lines["discount"].cast(change.columns("discounts")["discount"])
+        new = accepted(lines).drop("seq", "pos").withColumn("discount", percent)
+        change.append("discounts", new)
         change.append(CAMPAIGN_LOG, lines)
         change.quarantine("campaigns", lines)
     return store.table(CAMPAIGN_LOG)
@@ -37,7 +40,7 @@ def add_discounts(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def add_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Record each basket as a new invoice at list prices; give every line's ids or reason."""
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         record_purchases(change, store.requests)
     return with_doubles(store.table(PURCHASE_LOG))
 
@@ -45,7 +48,7 @@ def add_purchases(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def delete_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Remove every line of the cancelled invoices; give the sales that remain."""
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         cancelled = claim_requests(change, store.requests, CANCEL)
         change.delete("sales", cancelled.select("invoiceid"))
         # Noting the highest numbers now keeps those of the deleted lines from being used again.
@@ -58,7 +61,7 @@ def replay_buy_requests(
 ) -> DataFrame:
     """Apply purchases and cancellations in request order; give what each request did."""
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         cancellations = claim_requests(change, store.requests, CANCEL)
         last_used = change.last_used("sales")
         purchases = take_baskets(change, store.requests, *last_used)

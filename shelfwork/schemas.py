@@ -6,6 +6,8 @@ LIST_PRICE = "decimal(12,2)"
 # Four decimals hold a list price less any whole percent exactly.
 SALE_PRICE = "decimal(18,4)"
 TOTAL = "decimal(28,4)"
+# Percents are whole unless an export has fractions. A sale price is then rounded to four decimals.
+FRACTIONAL_PERCENT = "decimal(14,4)"
 
 # Fields of the tab-separated files in a delivery, in file order. All are text.
 RAW_COLUMNS = {
@@ -106,6 +108,6 @@ LOWEST_SCORE = 1
 TOP_SCORE = 100
 
 
-def ddl(table: str) -> str:
-    """The schema of a table in the form that Spark's readers take."""
-    return ", ".join(f"{name} {kind}" for name, kind in TABLES[table].items())
+def ddl(table: str, **other_columns: str) -> str:
+    """The schema of a table, with any columns added or retyped, in the form that readers take."""
+    return ", ".join(f"{name} {kind}" for name, kind in (TABLES[table] | other_columns).items())

@@ -12,6 +12,9 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# A table whose files are rewritten one by one gets this many, however small it is.
+FEWEST_FILES = 8
+
 _RESIZING_STEPS = {"Aggregate", "Filter", "Join"}
 _SCANNING_STEPS = {"Filter", "LogicalRelation", "Project", "Range", "Union"}
 

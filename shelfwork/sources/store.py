@@ -7,11 +7,13 @@ from concurrent.futures import Future
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
-from shelfwork import files, schemas, scratch
+from shelfwork import files, schemas, scratch, sizing
 from shelfwork.operators.joins import skew_join
 from shelfwork.sources.layout import Layout
-from shelfwork.sources.warehouse import PART, Transaction, Warehouse
+from shelfwork.sources.warehouse import FILE, PART, Transaction, Warehouse
 
 # What an export of the store calls the tables whose name there differs.
 EXPORT_NAMES = {"users": "store_users", "sales": "sold_copies", "requests": "store_requests"}
@@ -77,6 +79,11 @@ class Store:
         marks = (layer.mark(name) for layer in self._layers.values())
         return next((value for value in marks if value is not None), None)
 
+    def revision(self, name: str) -> str:
+        """A text that changes whenever a job writes to the table."""
+        stored = (layer.parts(name)[-1] for layer in self._layers.values() if name in layer)
+        return next(stored, "exported")
+
     def table(self, name: str) -> DataFrame:
         """The current contents of a table."""
         for layer in self._layers.values():
@@ -89,7 +96,7 @@ class Store:
         for folder in self._layers if name in schemas.TABLES else ():
             path = f"{folder}/{EXPORT_NAMES.get(name, name)}.parquet"
             if files.exists(self.spark, path):
-                return self.spark.read.schema(schemas.ddl(name)).parquet(path)
+                return self._exported(name, folder, path)
         if name == "scores" and self.is_committed("books"):
             return empty_table(self.spark, name)
         raise FileNotFoundError(f"no table {name!r} in {' or '.join(self._layers)}")
@@ -102,6 +109,18 @@ class Store:
                 transaction.set_mark(_BUILT_ON, self._data_dir)
             yield Change(self, transaction)
 
+    def _exported(self, name: str, folder: str, path: str) -> DataFrame:
+        """The declared columns. An earlier store may track copies and have fractional percents."""
+        if name == "sales" and files.exists(self.spark, f"{folder}/product.parquet"):
+            return self.spark.read.schema(schemas.ddl(name, product_id="bigint")).parquet(path)
+        if name == "discounts":
+            written = self.spark.read.parquet(path).schema["discount"].dataType
+            if isinstance(written, FractionalType):
+                rows = self.spark.read.schema(schemas.ddl(name, discount=written.simpleString()))
+                percent = F.col("discount").cast(schemas.FRACTIONAL_PERCENT)
+                return rows.parquet(path).withColumn("discount", percent)
+        return self.spark.read.schema(schemas.ddl(name)).parquet(path)
+
 
 class Change:
     """One transaction on a store. The store's tables still read as before until it commits."""
@@ -114,12 +133,13 @@ class Change:
         self.compact = transaction.compact
         self.set_mark = transaction.set_mark
         self.read = transaction.read
+        self.columns = transaction.columns
 
     def adopt(self, table: str, layout: Layout | None = None) -> None:
         """Copy a table into the output folder, unless it is there already and laid out as asked."""
         store = self.store
         if table not in self._transaction or layout not in (None, store.warehouse.layout(table)):
-            self.replace(table, store.table(table), layout)
+            self.replace(table, _in_several_files(table, store.table(table)), layout)
 
     def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows to a table. Columns of an existing table that the rows lack are null."""
@@ -136,20 +156,25 @@ class Change:
     def delete(self, table: str, keys: DataFrame) -> None:
         """Remove the stored rows that equal a row of `keys` in its columns.
 
-        Only the parts that hold such rows are written again, so removing recent rows costs little
+        Only the files that hold such rows are written again, so removing a few rows costs little
         however long the table's history is. Call this before appending to the table.
         """
         warehouse, on = self.store.warehouse, keys.columns
         keys = keys.distinct()
         if table not in warehouse:
             rows = self.store.table(table)
-            self.replace(table, skew_join(rows, keys, on, "left_anti").select(*rows.columns))
+            rows = skew_join(rows, keys, on, "left_anti").select(*rows.columns)
+            self.replace(table, _in_several_files(table, rows))
             return
-        stored = warehouse.read_parts(table, warehouse.parts(table)).select(PART, *on)
-        holding = skew_join(stored, keys, on, "left_semi").select(PART).distinct()
-        if parts := [part for (part,) in holding.collect()]:
-            rows = warehouse.read_parts(table, parts).drop(PART)
-            self._transaction.replace_parts(table, parts, skew_join(rows, keys, on, "left_anti"))
+        stored = warehouse.read_parts(table, warehouse.parts(table))
+        stored = stored.select(PART, F.col(FILE).alias("file"), *on)
+        holding = skew_join(stored, keys, on, "left_semi")
+        if names := dict(holding.groupBy(PART).agg(F.collect_set("file")).collect()):
+            affected = [name for of_part in names.values() for name in of_part]
+            rows = warehouse.read_parts(table, list(names)).where(F.col(FILE).isin(affected))
+            rows = skew_join(rows.drop(PART), keys, on, "left_anti")
+            rows = _in_several_files(table, rows, len(affected))
+            self._transaction.replace_files(table, names, rows)
 
     def quarantine(self, table: str, outcomes: DataFrame) -> None:
         """Keep the rows that carry a `reason` in the table `rejected_<table>`."""
@@ -186,6 +211,13 @@ class Change:
         return warehouse.read_parts(table, parts) if parts else None
 
 
+def _in_several_files(table: str, rows: DataFrame, most: int = sizing.FEWEST_FILES) -> DataFrame:
+    """Deal sales that would fit one file over several, so that a cancellation rewrites just one."""
+    if table != "sales" or not sizing.is_small(rows):
+        return rows
+    return rows.repartition(min(most, sizing.FEWEST_FILES), "invoiceid")
+
+
 def payment_methods(spark: SparkSession) -> DataFrame:
     """The ways to pay that the store accepts."""
     rows = ", ".join(f"({i}, '{name}')" for i, name in enumerate(schemas.PAYMENT_METHODS))

@@ -34,6 +34,8 @@ logger = logging.getLogger(__name__)
 
 # The partition column that names the part which a stored row lies in.
 PART = "write_id"
+# The name of the file that a stored row lies in. Spark makes it unique to each write.
+FILE = "_metadata.file_name"
 
 _CONCURRENT_WRITES = 8
 _UPSERTS_BEFORE_FOLDING = 16
@@ -52,6 +54,7 @@ class _Table:
     layout: Layout | None = None
     upsert_key: list[str] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
+    replaced_files: list[str] = field(default_factory=list)
 
     def declared(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.columns))
@@ -149,6 +152,8 @@ class Warehouse:
             .option("basePath", f"{self.root}/{table}")
             .parquet(*(self.folder(table, part) for part in parts))
         )
+        if entry.replaced_files:
+            rows = rows.where(~F.col(FILE).isin(entry.replaced_files))
         return entry.layout.read(rows, keys) if entry.layout else rows
 
     def _current(self, table: str, entry: _Table) -> DataFrame:
@@ -228,6 +233,19 @@ class Transaction:
         entry.parts = [part for part in entry.parts if part not in parts]
         self.append(table, rows)
 
+    def replace_files(self, table: str, names: dict[str, list[str]], rows: DataFrame) -> None:
+        """Put `rows` in place of some files, listed by part. A part that has none left goes."""
+        warehouse, entry = self._warehouse, self._tables[table]
+        replaced, emptied = set(entry.replaced_files).union(*names.values()), []
+        for part in names:
+            paths = warehouse.read_parts(table, [part]).inputFiles()
+            own = {path.rpartition("/")[2] for path in paths}
+            if own <= replaced:
+                replaced -= own
+                emptied.append(part)
+        entry.replaced_files = sorted(replaced)
+        self.replace_parts(table, emptied, rows)
+
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows`, one per key, in place of the stored rows with the same key.
 
