@@ -6,8 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfwork.functions.columns import named
 from shelfwork.operators.outcomes import union_all
 from shelfwork.schemas import PAYMENT_METHODS
 
@@ -25,6 +25,10 @@ class TableRules:
 
 Rules = Mapping[str, TableRules]
 
+# What is wrong with a value, a `number` or a `text`, that its own table holds `n0` times.
+_IS_NO_KEY = "(n0 > 1 OR (number IS NULL AND text IS NULL))"
+_DANGLES = "n0 = 0 AND (number IS NOT NULL OR text IS NOT NULL)"
+
 # The running store, which credits authors by name and has fixed payment methods.
 STORE_RULES: Rules = {
     "books": TableRules(not_null=["title"], max_length={"title": 512}),
@@ -85,7 +89,7 @@ COPY_RULES: Rules = {
 
 def check_constraints(tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     """One row per check, even a clean one: `table_name`, `column_name`, `rule`, `violations`."""
-    reports = [_check_keys(table, tables, rules) for table in rules]
+    reports = [_check_keys(tables, rules)]
     for table, rule in rules.items():
         checks = [(table, c, "not_null", f"count_if({c} IS NULL)") for c in rule.not_null]
         checks += [
@@ -100,32 +104,33 @@ def check_constraints(tables: Mapping[str, DataFrame], rules: Rules) -> DataFram
     return union_all(reports)
 
 
-def _check_keys(target: str, tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    """Check a primary key and all foreign keys to it by counting each value's uses in one shuffle.
+def _check_keys(tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
+    """Check all primary and foreign keys by counting each value's uses, in one scan and shuffle.
 
     There is no join, and a value used by most rows is summed before it leaves its task.
     """
-    key = rules[target].primary_key
-    users = [
-        (table, column)
-        for table, rule in rules.items()
-        for column, points_to in rule.foreign_keys.items()
-        if points_to == target
-    ]
-    counts = (
-        union_all(
-            tables[table].selectExpr(f"{column} AS value", f"{i} AS source")
-            for i, (table, column) in enumerate([(target, key), *users])
+    # The columns that hold each table's keys, its own first.
+    users = {target: [(target, rule.primary_key)] for target, rule in rules.items()}
+    for table, rule in rules.items():
+        for column, target in rule.foreign_keys.items():
+            users[target].append((table, column))
+
+    cells, checks = {table: [] for table in rules}, []
+    for target, columns in enumerate(users.values()):
+        for i, (table, column) in enumerate(columns):
+            is_text = dict(tables[table].dtypes)[column] == "string"
+            value = f"bigint(NULL), {column}" if is_text else f"bigint({column}), string(NULL)"
+            cells[table].append(f"{target}, {i}, {value}")
+            kind, fault = ("foreign_key", _DANGLES) if i else ("primary_key", _IS_NO_KEY)
+            checks.append((table, column, kind, f"sum(if(target = {target} AND {fault}, n{i}, 0))"))
+    values = union_all(
+        tables[table].selectExpr(
+            f"stack({len(own)}, {', '.join(own)}) AS (target, source, number, text)"
         )
-        .groupBy("value")
-        .agg(*named(**{f"n{i}": f"count_if(source = {i})" for i in range(len(users) + 1)}))
+        for table, own in cells.items()
     )
-    checks = [(target, key, "primary_key", "sum(n0) FILTER (WHERE n0 > 1 OR value IS NULL)")]
-    checks += [
-        (table, column, "foreign_key", f"sum(n{i}) FILTER (WHERE n0 = 0 AND value IS NOT NULL)")
-        for i, (table, column) in enumerate(users, start=1)
-    ]
-    return _report(counts, checks)
+    uses = [F.expr(f"count_if(source = {i}) AS n{i}") for i in range(max(map(len, users.values())))]
+    return _report(values.groupBy("target", "number", "text").agg(*uses), checks)
 
 
 def _report(rows: DataFrame, checks: Sequence[tuple[str, str, str, str]]) -> DataFrame:

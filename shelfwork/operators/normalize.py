@@ -84,7 +84,7 @@ def build_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Well-formed past sales at list price, once per list row of their ISBN, numbered from 1."""
     fields = RAW_COLUMNS["sales_raw"]
     priced = fan_out_join(accepted(sales).select(*fields), prices.select("isbn", "price"), "isbn")
-    return assign_ids(priced, [*fields, "price"]).selectExpr(
+    return assign_ids(priced, [*fields, "price"], read_once=True).selectExpr(
         "id",
         "invoiceid",
         "user_id",

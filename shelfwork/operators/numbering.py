@@ -20,26 +20,42 @@ Order = Sequence[Column | str]
 
 
 def assign_ids(
-    rows: DataFrame, order_by: Order, start: int = 1, name: str = "id", where: str | None = None
+    rows: DataFrame,
+    order_by: Order,
+    start: int = 1,
+    name: str = "id",
+    where: str | None = None,
+    read_once: bool = False,
 ) -> DataFrame:
     """Put consecutive numbers from `start` in front of the rows, in the given order.
 
     Rows are sorted into ranges and counted within each; only one count per range is collected.
     With `where`, rows that do not meet that SQL condition stay but get null. The sorted rows are
     written out, so the numbers cannot change between uses or when an executor is lost.
+
+    A caller who will `read_once`, to write a table, is spared that copy: the ranges are counted in
+    the shuffle that later feeds the sort. Rows that tie might swap numbers on a second reading.
     """
     order = ["_skipped", *order_by]
     # Equal rows compress so well that Spark, left to choose, would merge their ranges again.
-    ranges = [] if sizing.is_small(rows) else [sizing.shuffle_partitions(rows.sparkSession)]
-    ranged = materialize(
+    ranges = [sizing.shuffle_partitions(rows.sparkSession)]
+    if sizing.is_small(rows):
+        ranges = [sizing.FEWEST_FILES] if read_once else []
+    dealt = (
         rows.selectExpr("*", f"({where or 'true'}) IS NOT TRUE AS _skipped")
         .withColumn("_tie_break", sizing.tie_break(rows))
         .repartitionByRange(*ranges, *order, "_tie_break")
-        .sortWithinPartitions(*order)
-        .selectExpr("* EXCEPT (_tie_break)", "monotonically_increasing_id() AS _slot")
+        .drop("_tie_break")
     )
+    if read_once:
+        dealt = _pinned(dealt)
+    ranged = dealt.sortWithinPartitions(*order).withColumn("_slot", F.monotonically_increasing_id())
     range_number = f"CAST(shiftright(_slot, {_ROW_BITS}) AS int)"
-    sizes = dict(ranged.groupBy(F.expr(range_number)).count().collect())
+    if read_once:
+        sizes = dict(dealt.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect())
+    else:
+        ranged = materialize(ranged)
+        sizes = dict(ranged.groupBy(F.expr(range_number)).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first = f"array({', '.join(f'{number}L' for number in firsts)})[{range_number}]"
     return ranged.selectExpr(
@@ -48,6 +64,15 @@ def assign_ids(
     )
 
 
+def _pinned(rows: DataFrame) -> DataFrame:
+    """The rows with their plan fixed, so that all readers share one shuffle and its range bounds.
+
+    Lineage is kept: what a lost executor held is computed again into the same ranges.
+    """
+    spark, plan = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
+
+
 def rank_within(rows: DataFrame, group: Sequence[str], order_by: Order, name: str) -> DataFrame:
     """Number the rows of each group from 1, letting a large group span many tasks."""
     if sizing.is_small(rows):

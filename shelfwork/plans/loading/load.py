@@ -15,7 +15,7 @@ from shelfwork.operators import cleaning, constraints, normalize
 from shelfwork.operators.outcomes import accepted, if_rejected, rejected, union_all
 from shelfwork.operators.reports import refresh_expenses
 from shelfwork.schemas import RAW_COLUMNS
-from shelfwork.scratch import materialize, side_by_side
+from shelfwork.scratch import discarding_steps, materialize, side_by_side
 from shelfwork.sources import generator
 from shelfwork.sources.store import EXPORT_NAMES, Store, empty_table, payment_methods
 from shelfwork.sources.tsv import read_staging_tsv
@@ -54,7 +54,7 @@ def load_bookstore(
     if learn_authors:
         catalog = apply_identities(catalog, resolve_author_identities(catalog))
 
-    with warehouse.transaction() as transaction:
+    with discarding_steps(), warehouse.transaction() as transaction:
         transaction.replace("payment_methods", payment_methods(spark))
         transaction.replace("discounts", empty_table(spark, "discounts"))
         side_by_side(
