@@ -17,9 +17,15 @@ _RECORD = RAW_COLUMNS["sales_raw"]
 _LOWEST_ID = {"discount_id": "min(discount_id)", "discount": "min_by(discount, discount_id)"}
 
 
-def price_sales_feed(records: DataFrame, editions: DataFrame, discounts: DataFrame) -> DataFrame:
-    """Add `list_price`, the ISBN's lowest-id discount whatever its dates, and the final `price`."""
-    return _with_price(_with_offers(records, editions, discounts), records.columns)
+def price_sales_feed(
+    records: DataFrame, editions: DataFrame, discounts: DataFrame, keys: DataFrame | None = None
+) -> DataFrame:
+    """Add `list_price`, the ISBN's lowest-id discount whatever its dates, and the final `price`.
+
+    `keys` is a table with about the same ISBNs that is cheaper to search for frequent ones.
+    """
+    hot = None if keys is None else HotKeys(keys, "isbn")
+    return _with_price(_with_offers(records, editions, discounts, hot), records.columns)
 
 
 def price_sales_by_date(records: DataFrame, editions: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -61,10 +67,13 @@ def price_sales_by_date(records: DataFrame, editions: DataFrame, discounts: Data
 
 
 def judge_feed(
-    parsed: DataFrame, editions: DataFrame, discounts: DataFrame, users: DataFrame
+    parsed: DataFrame, editions: DataFrame, discounts: DataFrame, users: DataFrame, keys: DataFrame
 ) -> DataFrame:
-    """Turn parsed feed lines into priced sales, or give the `reason` why not."""
-    offered = _with_offers(parsed, editions, discounts)
+    """Turn parsed feed lines into priced sales, or give the `reason` why not.
+
+    `keys` is a table with about the same ISBNs and buyers, in which to search for frequent ones.
+    """
+    offered = _with_offers(parsed, editions, discounts, HotKeys(keys, "isbn"))
     known = users.selectExpr("id AS user_id", "true AS is_user")
     reason = first_that_applies(
         malformed="sale_date IS NULL",
@@ -72,7 +81,7 @@ def judge_feed(
         unknown_user="is_user IS NULL",
     )
     return (
-        skew_join(offered, known, "user_id", "left", HotKeys(parsed, "user_id"))
+        skew_join(offered, known, "user_id", "left", HotKeys(keys, "user_id"))
         .withColumn("price", less_percent("list_price", "discount").cast(SALE_PRICE))
         .selectExpr("*", f"{CARD} AS payment_method", f"{reason} AS reason")
         .selectExpr(
@@ -83,10 +92,12 @@ def judge_feed(
 
 def number_feed(judged: DataFrame, last_id: int) -> DataFrame:
     """Give accepted lines the sale ids after `last_id`, by invoice, buyer, ISBN and date."""
-    return assign_ids(judged, _RECORD, last_id + 1, where="reason IS NULL")
+    return assign_ids(judged, _RECORD, last_id + 1, where="reason IS NULL", read_once=True)
 
 
-def _with_offers(records: DataFrame, editions: DataFrame, discounts: DataFrame) -> DataFrame:
+def _with_offers(
+    records: DataFrame, editions: DataFrame, discounts: DataFrame, hot: HotKeys | None
+) -> DataFrame:
     """Look up price and discount together, so that the records are shuffled by ISBN only once."""
     facts = [
         editions.selectExpr("isbn", "price", "true AS is_edition"),
@@ -97,7 +108,7 @@ def _with_offers(records: DataFrame, editions: DataFrame, discounts: DataFrame)
         .groupBy("isbn")
         .agg(*named(is_edition="max(is_edition)", list_price="max(price)", **_LOWEST_ID))
     )
-    return skew_join(records, offers, "isbn", "left")
+    return skew_join(records, offers, "isbn", "left", hot)
 
 
 def _with_price(offered: DataFrame, columns: list[str]) -> DataFrame:

@@ -1,16 +1,18 @@
 """What the store has applied already, so that nothing is applied twice.
 
-The numbers of handled requests and the names of read feed files are committed together with their
-effects. A rerun, a longer log, a retried request and a replayed micro-batch are then all the same
-case, also across different jobs on one store.
+The numbers of handled requests and the paths and digests of read feed files are committed together
+with their effects. A rerun, a longer log, a retried request and a replayed micro-batch are then all
+the same case, also across different jobs on one store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwork.operators.joins import skew_join
+from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.requests import with_command
+from shelfwork.scratch import materialize
+from shelfwork.sources.feed import file_digests
 from shelfwork.sources.store import Change, Store
 
 HANDLED_REQUESTS = "handled_requests"
@@ -24,16 +26,23 @@ def claim_requests(change: Change, requests: DataFrame, command: str) -> DataFra
     return new
 
 
-def unread_lines(lines: DataFrame, store: Store) -> DataFrame:
-    """The feed lines whose `file` the store has not read yet."""
+def claim_feed_files(change: Change, lines: DataFrame) -> DataFrame:
+    """The feed lines whose `file` is new to the store; those files count as read from now.
+
+    A file may be touched or delivered again. If its lines have changed since it was read, it is
+    refused, because there is no telling which of them are new sales.
+    """
+    store, offered = change.store, file_digests(lines)
     if not store.is_committed(READ_FEED_FILES):
+        change.append(READ_FEED_FILES, offered)
         return lines
-    return skew_join(lines, store.table(READ_FEED_FILES), "file", "left_anti")
-
-
-def note_as_read(change: Change, lines: DataFrame) -> None:
-    """Count the files of these lines as read from now."""
-    change.append(READ_FEED_FILES, lines.select("file").distinct())
+    read = store.table(READ_FEED_FILES).selectExpr("file", "digest AS as_read")
+    offered = materialize(offered.join(read, "file", "left"))
+    if changed := offered.where("digest != as_read").first():
+        raise ValueError(f"{changed.file} has changed since it was read; new lines need a new file")
+    new = offered.where("as_read IS NULL").drop("as_read")
+    change.append(READ_FEED_FILES, new)
+    return skew_join(lines, new.select("file"), "file", "left_semi", HotKeys(lines, "file"))
 
 
 def unseen(requests: DataFrame, store: Store, table: str, column: str) -> DataFrame:

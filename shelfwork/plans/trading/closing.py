@@ -11,14 +11,14 @@ from shelfwork.plans.ledger import claim_requests
 from shelfwork.plans.trading.feed import open_feed, take_feed
 from shelfwork.plans.trading.requests import highest_numbers, take_baskets
 from shelfwork.schemas import CANCEL
-from shelfwork.scratch import materialize
+from shelfwork.scratch import discarding_steps
 from shelfwork.sources.store import Store
 
 
 def refresh_expenses(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Set each buyer's stored expenses to the sum of their sales; give the updated users."""
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         change.replace("users", reports.refresh_expenses(store.users, store.sales).drop("copies"))
     return with_doubles(store.users)
 
@@ -32,7 +32,7 @@ def close_trading_period(
     visible in the same commit.
     """
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps() as keep, store.change() as change:
         cancelled = claim_requests(change, store.requests, CANCEL)
         change.delete("sales", cancelled.select("invoiceid"))
         last_id, last_invoice = change.last_used("sales")
@@ -43,6 +43,6 @@ def close_trading_period(
         baskets = take_baskets(change, store.requests, last_id, last_invoice)
         change.append("sales", as_sales(baskets))
 
-        users = materialize(reports.refresh_expenses(store.users, change.read("sales")))
+        users = keep(reports.refresh_expenses(store.users, change.read("sales")))
         change.replace("users", users.drop("copies"))
     return with_doubles(users.select("id", "copies", "expenses"))

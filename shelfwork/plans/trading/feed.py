@@ -6,14 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import pricing
+from shelfwork.operators.joins import skew_join
 from shelfwork.operators.outcomes import first_that_applies, if_rejected
 from shelfwork.operators.requests import as_sales
-from shelfwork.plans.ledger import note_as_read, unread_lines
+from shelfwork.plans.ledger import claim_feed_files
 from shelfwork.schemas import TABLES
-from shelfwork.scratch import materialize
-from shelfwork.sources.feed import feed_lines, feed_records, parse_feed, read_feed
+from shelfwork.scratch import discarding_steps
+from shelfwork.sources.feed import feed_lines, feed_records, parse_feed, read_feed, rough_keys
 from shelfwork.sources.store import Change, Store
 
+FEED_LOG = "feed_log"
+
 
 def read_sales_feed(spark: SparkSession, feed_path: str) -> DataFrame:
     """Each line of the feed files with its typed fields, or else the reason `malformed`."""
@@ -28,8 +31,9 @@ def price_sales_feed(spark: SparkSession, data_dir: str, feed_path: str | None =
     The feed is the text at `feed_path`, or else the delivery's raw sales.
     """
     store = Store(spark, data_dir)
-    records = feed_records(open_feed(store, feed_path))
-    return with_doubles(pricing.price_sales_feed(records, store.editions, store.discounts))
+    lines = open_feed(store, feed_path)
+    records, keys = feed_records(lines), rough_keys(lines)
+    return with_doubles(pricing.price_sales_feed(records, store.editions, store.discounts, keys))
 
 
 def price_sales_by_date(
@@ -44,10 +48,18 @@ def price_sales_by_date(
 def append_sales_feed(
     spark: SparkSession, data_dir: str, feed_path: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Price the feed's unread files and append them to the sales; give what became of each line."""
-    store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
-        outcomes = record_feed(change, read_feed(spark, feed_path))
+    """Price the feed's unread files and append them to the sales; give what became of each line.
+
+    The lines of files that were read before come from the stored log, so a rerun gives the same
+    rows.
+    """
+    store, lines = Store(spark, data_dir, out_dir), read_feed(spark, feed_path)
+    has_history = store.is_committed(FEED_LOG)
+    with discarding_steps(), store.change() as change:
+        record_feed(change, lines)
+    outcomes = store.table(FEED_LOG)
+    if has_history:
+        outcomes = skew_join(outcomes, lines.select("file").distinct(), "file", "left_semi")
     return with_doubles(outcomes.selectExpr(*TABLES["sales"], "reason"))
 
 
@@ -58,23 +70,21 @@ def open_feed(store: Store, feed_path: str | None) -> DataFrame:
     return feed_lines(store.sales_raw, with_file=True)
 
 
-def record_feed(change: Change, lines: DataFrame) -> DataFrame:
-    """Append the sales of the unread feed files; give what became of each of their lines."""
+def record_feed(change: Change, lines: DataFrame) -> None:
+    """Append the sales of the unread feed files."""
     change.adopt("sales")
     last_id, _ = change.last_used("sales")
-    outcomes = take_feed(change, lines, last_id)
-    change.append("sales", as_sales(outcomes))
-    return outcomes
+    change.append("sales", as_sales(take_feed(change, lines, last_id)))
 
 
 def take_feed(change: Change, lines: DataFrame, last_id: int) -> DataFrame:
-    """Price and number the lines of unread feed files; quarantine refused ones with their text."""
+    """Price, number and log the lines of unread feed files; quarantine those that are refused."""
     store = change.store
-    parsed = materialize(parse_feed(unread_lines(lines, store)))
-    note_as_read(change, parsed)
-    judged = pricing.judge_feed(parsed.drop("file"), store.editions, store.discounts, store.users)
+    new = claim_feed_files(change, lines)
+    tables = store.editions, store.discounts, store.users
+    judged = pricing.judge_feed(parse_feed(new), *tables, rough_keys(new))
     # Only refused lines take their text along through the sort.
     judged = judged.selectExpr("* EXCEPT (line)", if_rejected("line"))
-    outcomes = pricing.number_feed(judged, last_id)
+    outcomes = change.append(FEED_LOG, pricing.number_feed(judged, last_id)).result()
     change.quarantine("feed_lines", outcomes.select("line", "reason"))
     return outcomes

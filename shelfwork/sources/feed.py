@@ -11,11 +11,7 @@ from shelfwork.schemas import RAW_COLUMNS
 FIELDS = RAW_COLUMNS["sales_raw"]
 
 _RECORD = rf"\A[ \t]*{ID}[ \t]+{ID}[ \t]+[^ \t]+[ \t]+{YEAR_FIRST_DATE}[ \t]*\z"
-# A file delivered again under the same name is another file.
-_FILE = (
-    "concat_ws('|', _metadata.file_path, _metadata.file_size,"
-    " unix_millis(_metadata.file_modification_time)) AS file"
-)
+_FILE = "_metadata.file_path AS file"
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -34,6 +30,18 @@ def feed_lines(sales_raw: DataFrame, with_file: bool = False) -> DataFrame:
     return sales_raw.selectExpr(line, _FILE) if with_file else sales_raw.selectExpr(line)
 
 
+def file_digests(lines: DataFrame) -> DataFrame:
+    """Each `file` with a `digest` of its lines that depends on neither their order nor its age."""
+    sums = ", ".join(f"sum(CAST(xxhash64({seed}, line) AS decimal(20)))" for seed in (0, 1))
+    return lines.groupBy("file").agg(F.expr(f"concat_ws(':', count(*), {sums}) AS digest"))
+
+
+def rough_keys(lines: DataFrame) -> DataFrame:
+    """The buyer and ISBN of each line, unchecked: enough to tell which ones are frequent."""
+    token = r"regexp_extract(line, '^\\s*\\S+\\s+(\\S+)\\s+(\\S+)', {})".format
+    return lines.selectExpr(f"try_cast({token(1)} AS bigint) AS user_id", f"{token(2)} AS isbn")
+
+
 def parse_feed(lines: DataFrame) -> DataFrame:
     """Add the four typed fields to each `line`; all are null unless the line is a whole record."""
     split = r"array_remove(split(replace(line, '\t', ' '), ' '), '')"
