@@ -39,5 +39,13 @@ def build_postings(rows: DataFrame, key: str, row_id: str, block_size: int = 100
 
 
 def posted_row_ids(postings: DataFrame, key: str, values: DataFrame | Sequence) -> DataFrame:
-    """Each `row_id` that an inverted table lists for the given values of its key."""
-    return lookup(postings, key, values, ["row_ids"]).selectExpr(key, "explode(row_ids) AS row_id")
+    """Each `row_id`, with its `block`, that an inverted table lists for these values of its key."""
+    lists = lookup(postings, key, values, ["block", "row_ids"])
+    return lists.selectExpr(key, "block", "explode(row_ids) AS row_id")
+
+
+def posted_keys(postings: DataFrame, key: str, rows: DataFrame) -> DataFrame:
+    """The key that an inverted table lists each `row_id` under. Only their blocks are opened."""
+    wanted = rows.groupBy("block").agg(*named(wanted="collect_set(row_id)"))
+    lists = skew_join(postings, wanted, "block")
+    return lists.selectExpr(key, "explode(array_intersect(row_ids, wanted)) AS row_id")

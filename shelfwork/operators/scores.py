@@ -61,6 +61,11 @@ def books_with_score(scores: DataFrame, score: int) -> DataFrame:
 def score_match(scores: DataFrame, title: str) -> DataFrame:
     """For each record of the title, every record with the same score, itself included."""
     seeds = scores.where(F.col("title") == title).selectExpr("seq AS seed_seq", "score")
+    return same_score(scores, seeds)
+
+
+def same_score(scores: DataFrame, seeds: DataFrame) -> DataFrame:
+    """For each `seed_seq`, every record with its `score`."""
     matches = fan_out_join(scores.select("seq", "title", "score"), seeds, "score")
     return matches.selectExpr("seed_seq", "seq", "title", "score")
 

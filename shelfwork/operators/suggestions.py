@@ -8,7 +8,7 @@ from shelfwork.functions.columns import named
 from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
 from shelfwork.operators.numbering import rank_within, total_before
 from shelfwork.operators.scores import books_with_score
-from shelfwork.scratch import materialize
+from shelfwork.scratch import discarding_steps
 
 
 def same_author_books(seeds: DataFrame, book_authors: DataFrame, books: DataFrame) -> DataFrame:
@@ -25,10 +25,12 @@ def suggest(scores: DataFrame, book_authors: DataFrame, books: DataFrame, score:
     authors. Both are known before the lists are multiplied out.
     """
     seeds = books_with_score(scores, score).withColumnRenamed("seq", "seed_seq")
-    authors, titles = _authors_and_titles(seeds, book_authors, books)
-    titles = materialize(rank_within(titles, ["name"], ["title"], "place"))
-    authors = skew_join(authors, titles.groupBy("name").agg(*named(titles="count(*)")), "name")
-    authors = total_before(authors, ["book_id"], ["name"], "titles", "earlier")
+    with discarding_steps() as keep:
+        authors, titles = _authors_and_titles(seeds, book_authors, books)
+        titles = keep(rank_within(titles, ["name"], ["title"], "place"))
+        counts = titles.groupBy("name").agg(*named(titles="count(*)"))
+        authors = skew_join(authors, counts, "name")
+        authors = keep(total_before(authors, ["book_id"], ["name"], "titles", "earlier"))
     return (
         fan_out_join(fan_out_join(authors, seeds, "book_id"), titles, "name")
         .selectExpr("seed_seq", "CAST(earlier + place AS int) AS pos", "name", "title")

@@ -11,6 +11,7 @@ from shelfwork.operators.outcomes import accepted, union_all
 from shelfwork.operators.requests import with_command
 from shelfwork.plans.ledger import claim_requests
 from shelfwork.schemas import SCORE, TOP_SCORE
+from shelfwork.scratch import discarding_steps, materialize
 from shelfwork.sources.layout import Layout
 from shelfwork.sources.store import Change, Store
 
@@ -18,11 +19,13 @@ SCORE_LOG = "score_log"
 BY_SCORE = Layout("score")
 BY_TITLE = Layout("title", buckets=16)
 
+_POSTED = "postings.scores"
+
 
 def add_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the valid score requests to the score table; give each one's record or reason."""
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         record_scores(change, store.requests)
     return store.table(SCORE_LOG)
 
@@ -35,7 +38,7 @@ def add_scores_clustered(
     The table keeps that layout under later appends by any job.
     """
     store = Store(spark, data_dir, out_dir)
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         change.adopt("scores", BY_SCORE)
         record_scores(change, store.requests)
     added = accepted(store.table(SCORE_LOG)).selectExpr("score", "true AS is_added")
@@ -72,10 +75,28 @@ def books_with_score(spark: SparkSession, data_dir: str, score: int = TOP_SCORE)
 
 
 def score_match(
-    spark: SparkSession, data_dir: str, title: str = "Tres inviernos en Ulvania"
+    spark: SparkSession,
+    data_dir: str,
+    title: str = "Tres inviernos en Ulvania",
+    indexed: bool = False,
 ) -> DataFrame:
-    """For each score that a title received, every scored title with the same score."""
-    return scores.score_match(Store(spark, data_dir).scores, title)
+    """For each score that a title received, every scored title with the same score.
+
+    With `indexed`, the title's scores are looked up in the tables that `build_postings` wrote, and
+    only those are read of a score table that is partitioned by score.
+    """
+    store = Store(spark, data_dir)
+    if not indexed:
+        return scores.score_match(store.scores, title)
+    if store.mark(_POSTED) != store.revision("scores"):
+        raise ValueError("the postings are missing or older than the scores; run build_postings")
+    own = lookups.posted_row_ids(store.table("scores_by_title"), "title", [title])
+    seeds = materialize(lookups.posted_keys(store.table("scores_by_score"), "score", own))
+    values = [row.score for row in seeds.select("score").distinct().take(TOP_SCORE + 1)]
+    records = store.scores
+    if len(values) <= TOP_SCORE:
+        records = lookups.lookup(records, "score", values, ["seq", "title"])
+    return scores.same_score(records, seeds.selectExpr("row_id AS seed_seq", "score"))
 
 
 def score_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,10 +116,11 @@ def build_postings(
     """Write the inverted tables `scores_by_score` and `scores_by_title`; give both as text."""
     store = Store(spark, data_dir, out_dir)
     keys = ("score", "title")
-    with store.change() as change:
+    with discarding_steps(), store.change() as change:
         for key in keys:
             postings = lookups.build_postings(store.scores, key, "seq", block_size)
             change.replace(f"scores_by_{key}", postings.sortWithinPartitions(key, "block"))
+        change.set_mark(_POSTED, store.revision("scores"))
     return union_all(
         store.table(f"scores_by_{key}").selectExpr(
             f"'{key}' AS key_name",

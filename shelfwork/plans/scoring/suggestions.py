@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.operators import buyer_suggestions, suggestions
 from shelfwork.operators.authorship import walk_from
+from shelfwork.operators.lookups import lookup
 from shelfwork.operators.scores import books_with_score, require_score
 from shelfwork.plans.scoring.scores import BY_SCORE
 from shelfwork.schemas import TOP_SCORE
@@ -37,10 +38,13 @@ def suggest_clustered(
     return suggestions.same_author_books(seeds, store.book_authors, store.books)
 
 
-def same_author_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every book, all titles by its authors: the "more by this author" shelf."""
+def same_author_books(
+    spark: SparkSession, data_dir: str, book_ids: Sequence[int] = ()
+) -> DataFrame:
+    """For the given books, or else every book, all titles by its authors: its "more by" shelf."""
     store = Store(spark, data_dir)
-    seeds = store.books.selectExpr("id AS seed_id", "id AS book_id")
+    books = lookup(store.books, "id", book_ids, []) if book_ids else store.books
+    seeds = books.selectExpr("id AS seed_id", "id AS book_id")
     return suggestions.same_author_books(seeds, store.book_authors, store.books)
 
 

@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from shelfwork import files, scratch
 from shelfwork.operators.lookups import lookup, posted_row_ids
+from shelfwork.plans.loading.load import load_bookstore
+from shelfwork.plans.reports.questions import business_questions_by_copy
 from shelfwork.plans.reports.sales import sales_with_editions
 from shelfwork.plans.scoring import scores, suggestions
 from shelfwork.plans.trading import closing, feed, requests
 from shelfwork.sources.store import Store
 from shelfwork.sources.warehouse import Warehouse
-from tests.support import assert_rows, failing_commits, files_read, plan_of, rows_of
+from tests.support import (
+    assert_rows,
+    connect,
+    failing_commits,
+    files_read,
+    plan_of,
+    rows_of,
+    work_done,
+    write_table,
+)
 
 STORE = {
     "books": [(1, "Alpha")],
@@ -131,6 +144,49 @@ def test_cancelling_a_recent_invoice_leaves_older_files_alone(spark, export, out
     assert_rows(later.where("seq = 4").select("id", "invoiceid"), [(15, 104)])
 
 
+@pytest.fixture(scope="module")
+def delivery_dir(tmp_path_factory):
+    """A delivery of 4,000 sales, each on an invoice of its own."""
+    folder = tmp_path_factory.mktemp("delivery")
+    lines = {
+        "books_raw": ["Ana\tAlpha\tEspiral\t9\tCasa\t2001-01-01\tEN\tA"],
+        "prices_raw": ["A\t10"],
+        "users_raw": ["1\tana\tAna\t\t\t"],
+        "sales_raw": [f"{invoice}\t1\tA\t2017-01-01" for invoice in range(4000)],
+    }
+    for table, own in lines.items():
+        (folder / f"{table}.tsv").write_text("\n".join(own))
+    return str(folder)
+
+
+def test_cancelling_an_old_invoice_rewrites_one_file(spark, export, delivery_dir, out_dir):
+    load_bookstore(spark, delivery_dir, out_dir)
+    jobs = [requests.delete_invoices, requests.replay_buy_requests, closing.close_trading_period]
+    for seq, job in enumerate(jobs):
+        with work_done(spark) as work:
+            job(spark, export(requests=[cancel(seq, 1000 * seq)]), out_dir)
+        assert work["wrote"] < 700
+    left = Store(spark, out_dir).sales.select("invoiceid")
+    assert_rows(left, [(invoice,) for invoice in range(4000) if invoice not in (0, 1000, 2000)])
+    assert len(left.inputFiles()) - files_read(left) == len(jobs)
+
+
+def test_a_load_and_a_feed_write_their_sales_twice_and_leave_no_steps(
+    spark, large, delivery_dir, out_dir
+):
+    def steps() -> set[str]:
+        return set(files.matching(spark, f"{scratch.shared_folder(spark)}/step-*"))
+
+    before = steps()
+    with work_done(spark) as loading:
+        load_bookstore(spark, delivery_dir, out_dir)
+    with work_done(spark) as feeding:
+        feed.append_sales_feed(spark, out_dir, f"{delivery_dir}/sales_raw.tsv", out_dir)
+    assert Store(spark, out_dir).sales.select("id").distinct().count() == 8000
+    assert loading["wrote"] < 8200 and feeding["wrote"] < 8200
+    assert steps() == before
+
+
 def test_closing_a_period_numbers_baskets_after_the_feed(spark, export, out_dir):
     closing.close_trading_period(spark, export(**STORE, requests=REQUESTS), out_dir)
     stored = Warehouse(spark, out_dir)
@@ -147,7 +203,7 @@ def test_each_feed_file_is_appended_once(spark, export, tmp_path, out_dir):
     inbox.mkdir()
     (inbox / "monday").write_text("7 1 A 2018-1-1\n7 1 A 2018-1-1\n7 1 Z 2018-1-1\nnonsense\n")
     assert feed.append_sales_feed(spark, data_dir, str(inbox), out_dir).count() == 4
-    assert feed.append_sales_feed(spark, data_dir, str(inbox), out_dir).count() == 0
+    assert feed.append_sales_feed(spark, data_dir, str(inbox), out_dir).count() == 4
     (inbox / "later").mkdir()
     (inbox / "later" / "tuesday").write_text("8 2 B 2018-1-2\n")
     feed.append_sales_feed(spark, data_dir, str(inbox), out_dir)
@@ -168,6 +224,49 @@ def test_each_feed_file_is_appended_once(spark, export, tmp_path, out_dir):
     )
 
 
+@pytest.mark.parametrize("job", [feed.append_sales_feed, closing.close_trading_period])
+def test_a_feed_may_be_delivered_again_but_not_changed(spark, export, tmp_path, out_dir, job):
+    data_dir, inbox = export(**STORE), tmp_path / "feed"
+    inbox.mkdir()
+
+    def run():
+        return rows_of(job(spark, data_dir, feed_path=str(inbox), out_dir=out_dir))
+
+    for name in ("one", "its twin"):
+        (inbox / name).write_text("7 1 A 2018-1-1\n8 2 B 2018-1-2\n")
+    first = run()
+    os.utime(inbox / "one", (1, 1))
+    (inbox / "its twin").write_text("8 2 B 2018-1-2\n7 1 A 2018-1-1\n")
+    assert run() == first
+    (inbox / "one").write_text("7 1 A 2018-1-1\n9 2 B 2018-1-2\n")
+    with pytest.raises(ValueError, match="one has changed"):
+        run()
+    assert Store(spark, out_dir).sales.count() == len(STORE["sales"]) + 4
+
+
+def test_an_export_may_have_fractional_discounts(spark, export, out_dir):
+    data_dir = export(**STORE, requests=REQUESTS)
+    connect(data_dir).sql(f"""
+        CREATE TABLE halves AS SELECT * REPLACE (12.5::REAL AS discount) FROM discounts;
+        COPY halves TO '{data_dir}/discounts.parquet'
+    """)
+    requests.add_discounts(spark, data_dir, out_dir)
+    assert_rows(Store(spark, out_dir).discounts.select("discount"), [(12.5,), (20,)])
+    assert_rows(feed.price_sales_feed(spark, out_dir).select("price"), [(8.75,)] * 2)
+
+
+def test_an_export_may_have_sales_that_point_to_copies(spark, export):
+    data_dir = export(**STORE, book_authors=[(1, 1, "Ana")])
+    write_table(Path(data_dir) / "product.parquet", "product", [(10, "A"), (11, "A"), (12, "B")])
+    connect(data_dir).sql(f"""
+        CREATE TABLE by_copy AS
+            SELECT * EXCLUDE (isbn, invoiceid), id AS product_id FROM sold_copies;
+        COPY by_copy TO '{data_dir}/sold_copies.parquet'
+    """)
+    answers = business_questions_by_copy(spark, data_dir, author="Ana")
+    assert answers.where("question = '2'").first().number == 2
+
+
 def test_the_two_ways_of_pricing_by_hand(spark, export):
     data_dir = export(
         editions=[*STORE["editions"], {"isbn": "C"}],
@@ -214,4 +313,18 @@ def test_stored_postings_find_what_a_filter_finds(spark, awkward_dir, out_dir):
     filtered = lookup(store.scores, "score", [100, 31], ["seq"])
     assert "PushedFilters: [In(score" in plan_of(filtered)
     posted = posted_row_ids(store.table("scores_by_score"), "score", [100, 31])
-    assert rows_of(posted) == rows_of(filtered)
+    assert rows_of(posted.drop("block")) == rows_of(filtered)
+
+
+def test_scores_are_matched_through_postings_until_those_are_out_of_date(spark, export, out_dir):
+    records = [(seq, "A", f"Tomo {seq % 7}", 1 + seq % 30, 1) for seq in range(100, 190)]
+    data_dir = export(**STORE | {"scores": records}, requests=REQUESTS)
+    scores.add_scores_clustered(spark, data_dir, out_dir)
+    scores.build_postings(spark, out_dir, out_dir, block_size=10)
+    expected = rows_of(scores.score_match(spark, out_dir, "Tomo 3"))
+    found = scores.score_match(spark, out_dir, "Tomo 3", indexed=True)
+    assert expected and rows_of(found) == expected
+    assert "PartitionFilters: [score" in plan_of(found)
+    scores.add_scores(spark, export(**STORE, requests=[score(30, "Alpha", 70)]), out_dir)
+    with pytest.raises(ValueError, match="build_postings"):
+        scores.score_match(spark, out_dir, "Tomo 3", indexed=True)
