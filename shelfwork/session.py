@@ -24,10 +24,6 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterations and micro-batches repeat more distinct stages than the default cache holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # The streams keep a row per invoice or buyer for good, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 

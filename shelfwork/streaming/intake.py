@@ -10,7 +10,7 @@ from shelfwork.operators.requests import with_command
 from shelfwork.operators.scores import add_scores
 from shelfwork.operators.suggestions import same_author_books
 from shelfwork.plans.ledger import unseen
-from shelfwork.plans.scoring.scores import record_scores
+from shelfwork.plans.scoring.scores import SCORE_LOG, record_scores
 from shelfwork.plans.trading.feed import record_feed
 from shelfwork.plans.trading.requests import record_purchases
 from shelfwork.schemas import SCORE, TOP_SCORE
@@ -49,15 +49,18 @@ def stream_suggestions(
 ) -> StreamingQuery:
     """Append same-author titles to the table `suggestions` whenever a new top score arrives.
 
-    A score is new if the score table lacks it, so run this ahead of any job that records it there.
+    A score is old only if the score table had it before any request did, so it does not matter
+    whether other jobs record the same requests before, after or beside this one.
     """
     store = Store(spark, data_dir, out_dir)
 
     def record(change: Change, log: DataFrame) -> None:
         # A retry of a request that gave no suggestions gives none again.
         new = unseen(with_command(log, SCORE), store, "suggestions", "seed_seq")
-        books = store.books
-        seeds = accepted(add_scores(new, books, store.editions, store.scores))
+        books, old = store.books, store.scores
+        if store.is_committed(SCORE_LOG):
+            old = old.join(accepted(store.table(SCORE_LOG)).select("seq"), "seq", "left_anti")
+        seeds = accepted(add_scores(new, books, store.editions, old))
         seeds = materialize(seeds.selectExpr("seq AS seed_seq", "book_id"))
         change.append("suggestions", same_author_books(seeds, store.book_authors, books))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import random
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,6 +18,10 @@ from shelfwork.sources.store import Change, Store
 logger = logging.getLogger(__name__)
 
 _BATCHES_PER_COMPACTION = 50
+_ATTEMPTS = 12
+_FIRST_PAUSE_SECONDS = 0.1
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 Apply = Callable[[Change, DataFrame], object]
 
@@ -45,18 +51,24 @@ def start(stream: DataFrame, store: Store, name: str, apply: Apply, pace: Pace)
     """Run `apply` on each batch in a transaction of its own.
 
     A batch that another job overtakes is applied again to what that job committed, so several
-    streams can share a store. The stream's checkpoint lies in the store's folder, since neither is
-    of use without the other.
+    streams can share a store. The pauses between attempts are random and double, and the stream
+    fails if it never gets its turn. Its checkpoint lies in the store's folder, since neither is of
+    use without the other.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        while True:
+        for attempt in range(_ATTEMPTS):
             store.refresh()
             try:
                 return _commit_once(store, name, apply, batch, batch_id)
             except FileExistsError:
                 logger.info("batch %d of the %s stream was overtaken; trying again", batch_id, name)
+                time.sleep(random.uniform(0, _FIRST_PAUSE_SECONDS * 2**attempt))
+        raise RuntimeError(f"batch {batch_id} of the {name} stream was overtaken {_ATTEMPTS} times")
 
+    # Streams keep a row per invoice or buyer for good, which must not live on the heap.
+    if store.spark.conf.get(_STATE_STORE, None) is None:
+        store.spark.conf.set(_STATE_STORE, _ON_DISK)
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")

@@ -140,7 +140,8 @@ def test_equal_feed_lines_are_separate_sales_but_no_file_counts_twice(
     store = Store(spark, out_dir)
     assert_rows(store.sales, [(n, 7, 1, "A", 7.5, 1, 0, date(2018, 1, 1)) for n in range(1, 5)])
     assert_rows(store.table("rejected_feed_lines"), [("7 2 A 2018-1-1", "unknown_user")] * 2)
-    assert append_sales_feed(spark, data_dir, str(inbox), out_dir).isEmpty()
+    assert append_sales_feed(spark, data_dir, str(inbox), out_dir).count() == 6
+    assert Store(spark, out_dir).sales.count() == 4
 
 
 def test_streamed_purchases_get_one_new_invoice_each(spark, awkward_dir, requests, out_dir):
@@ -208,6 +209,47 @@ def test_an_overtaken_batch_is_counted_once_in_the_state(spark, sales, out_dir,
     assert_rows(Store(spark, out_dir).table("user_expenses"), [(1, 2, 10, None)])
 
 
+def test_a_stream_that_never_gets_its_turn_fails(spark, sales, out_dir, monkeypatch):
+    def lose_every_race(*arguments):
+        raise FileExistsError
+
+    monkeypatch.setattr(files, "publish_text", lose_every_race)
+    monkeypatch.setattr(runner, "_ATTEMPTS", 2)
+    sales.deliver((1, 1, 1, "A", 5))
+    with pytest.raises(StreamingQueryException, match="overtaken 2 times"):
+        totals.stream_user_expenses(spark, str(sales.path), out_dir).awaitTermination()
+
+
+def test_state_is_kept_on_disk_in_any_session(spark, sales, out_dir):
+    sales.deliver((1, 1, 1, "A", 5))
+    query = totals.stream_user_expenses(spark.newSession(), str(sales.path), out_dir)
+    query.awaitTermination()
+    assert "rocksdb" in str(query.lastProgress["stateOperators"])
+
+
+@pytest.mark.parametrize("order", ["before", "after", "beside"])
+def test_suggestions_do_not_depend_on_when_scores_are_recorded(
+    spark, export, requests, out_dir, order
+):
+    data_dir = export(
+        books=[(1, "Alpha"), (2, "Beta")],
+        editions=[("A", 1)],
+        book_authors=[(1, 1, "Ana"), (2, 2, "Ana")],
+        scores=[(5, "A", "Alpha", 100, 1)],
+    )
+    top_score = {"command": "score", "title": "Alpha", "score": 100}
+    requests.deliver({"seq": 5, **top_score}, {"seq": 6, **top_score})
+    jobs, running = [intake.stream_scores, intake.stream_suggestions], []
+    for job in reversed(jobs) if order == "after" else jobs:
+        running.append(job(spark, data_dir, str(requests.path), out_dir))
+        if order != "beside":
+            running[-1].awaitTermination()
+    for query in running:
+        query.awaitTermination()
+    suggested = Store(spark, out_dir).table("suggestions")
+    assert_rows(suggested, [(6, "Ana", "Alpha"), (6, "Ana", "Beta")])
+
+
 def test_a_retried_top_score_suggests_nothing_twice(spark, awkward_dir, requests, out_dir):
     store = stream_requests(intake.stream_suggestions, spark, awkward_dir, requests, out_dir)
     expected = f"""
