@@ -6,9 +6,10 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,15 +33,20 @@ _MODULES = (
     *(intake, totals),
 )
 
-# A job is a function of these modules whose first parameter is the session.
-JOBS: dict[str, Callable] = {
-    name: function
-    for module in _MODULES
-    for name, function in vars(module).items()
-    if inspect.isfunction(function)
-    and function.__module__ == module.__name__
-    and next(iter(inspect.signature(function).parameters)) == "spark"
-}
+
+def jobs_in(*modules: ModuleType) -> dict[str, Callable]:
+    """The functions of these modules whose first parameter is the session."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function)
+        and function.__module__ == module.__name__
+        and next(iter(inspect.signature(function).parameters)) == "spark"
+    }
+
+
+JOBS = jobs_in(*_MODULES)
 
 
 def _rules_file(path: str) -> SpellingRules:
@@ -68,11 +74,11 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
     """A parser with one command per job."""
     parser = argparse.ArgumentParser("shelfwork", description="Book retail analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -89,15 +95,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = JOBS) -> None:
     """Run the job that the arguments name."""
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("shelfwork").setLevel(logging.INFO)
-    parser = build_parser()
+    parser = build_parser(jobs)
     options = vars(parser.parse_args(arguments))
     name, save, settings = options.pop("job"), options.pop("save"), dict(options.pop("conf"))
     try:
-        result = JOBS[name](build_session(f"shelfwork {name}", settings), **options)
+        result = jobs[name](build_session(f"shelfwork {name}", settings), **options)
     except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"shelfwork {name}: {refusal}\n")
     if isinstance(result, StreamingQuery):
