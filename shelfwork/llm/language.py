@@ -83,7 +83,8 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     """A struct of the likeliest language, `lang_pred`, and a confidence `score` from 0 to 1.
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
-    no language. Of languages that tie, the first in alphabetical order wins.
+    no language. Of languages that tie, the first in alphabetical order wins. A text of which
+    nothing is known scores at most 0.5.
     """
     shared = SparkSession.active().sparkContext.broadcast(tuple(model))
     identify = vectorized(
@@ -117,13 +118,9 @@ def _most_frequent(features: DataFrame, languages: list[str], room: int) -> Data
     )
     # There is one cutoff per language and length, and both are bounded.
     admitted = tiered.join(F.broadcast(cutoffs), ["lang", "length"]).where("tier >= lowest")
-    return admitted.select(
-        "key",
-        F.col("length").cast("smallint"),
-        (F.array_position(F.lit([None, *languages]).cast("array<string>"), F.col("lang")) - 2)
-        .cast("smallint")
-        .alias("speaker"),
-        F.expr("float(ln(uses / total)) AS log_frequency"),
+    speaker = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
+    return admitted.withColumn("speaker", speaker).selectExpr(
+        "key", "smallint(length)", "smallint(speaker)", "float(ln(uses / total)) AS log_frequency"
     )
 
 
@@ -147,8 +144,8 @@ def _count_features(longest_gram: int, words: pa.RecordBatch) -> Iterator[pa.Rec
             keys, owners = _features(own["word"], length)
             keys, codes = np.unique(keys, return_inverse=True)
             uses = np.bincount(codes, own["uses"].to_numpy()[owners]).astype(np.int64)
-            constants = {"lang": pa.repeat(language, len(keys)), "length": np.full(len(keys), length)}
-            yield pa.record_batch({**constants, "key": keys, "uses": uses})
+            columns = [pa.repeat(language, len(keys)), np.full(len(keys), length), keys, uses]
+            yield pa.record_batch(columns, ["lang", "length", "key", "uses"])
 
 
 def _features(words: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -195,11 +192,14 @@ def _identify(texts: pa.Array, model: LanguageModel) -> pa.Array:
     if model.languages:
         words = letter_words(texts)
         gains = _word_gains(words.vocabulary, model)
-        totals = np.array([np.bincount(words.owners, own[words.codes], len(texts)) for own in gains])
+        totals = [np.bincount(words.owners, own[words.codes], len(texts)) for own in gains]
         # Words are not independent, so evidence is taken to grow with the root of their number.
         evidence = totals / np.sqrt(np.bincount(words.owners, minlength=len(texts)).clip(1))
-        confidence = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
+        # Besides the known languages there is always one that knows none of the features.
+        best = evidence.max(axis=0)
+        confidence = 1 / (np.exp(evidence - best).sum(axis=0) + np.exp(-best))
         has_letter = np.asarray(pc.match_substring_regex(texts, r"\pL").fill_null(False))
         names[has_letter] = np.array(model.languages, object)[evidence.argmax(axis=0)[has_letter]]
         scores[has_letter] = confidence[has_letter]
-    return pa.StructArray.from_arrays([pa.array(names, pa.string()), scores], ["lang_pred", "score"])
+    fields = [pa.array(names, pa.string()), scores]
+    return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
