@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from shelfwork.llm.arrays import hash_strings, offsets_of, ranges, run_starts, utf8_bytes
 from shelfwork.llm.frames import id_and_text, map_batches, map_groups, store
 from shelfwork.llm.suffix_index import SuffixIndex, find_anchors, substrings
-from shelfwork.scratch import discarding_steps
+from shelfwork.scratch import discarding_steps, reusable
 
-# `version` tells apart texts under one id. A row without `bytes` is a span known to be a repeat.
-_STRETCHES = "key long, doc_id long, version long, start long, end long, bytes binary"
-_SPAN_COLUMNS = ["doc_id", "version", "start", "end"]
+_TEXT = ["doc_id", "version"]
+_SPAN_COLUMNS = [*_TEXT, "start", "end"]
+_SPANS = "doc_id long, version long, start long, end long"
+# A stretch without `bytes` is already known to be a repeat, and only passes through.
+_STRETCHES = f"key long, {_SPANS}, bytes binary"
 _LONGEST_RUN = 1024
 _WINDOWS_AT_ONCE = 100_000
 
@@ -47,14 +49,13 @@ def remove_repeats(
     """
     if batches < 1:
         raise ValueError(f"there must be at least one batch, not {batches}")
-    texts = id_and_text(docs)
+    texts = reusable(id_and_text(docs))
     with discarding_steps() as keep:
         with SuffixIndex(docs.sparkSession, length, depth) as index:
             matches = [index.add(batch) for batch in _id_ranges(texts, batches)]
         spans = keep(repeated_spans(texts, reduce(DataFrame.union, matches), length, depth, crowd))
-    marked = texts.withColumn("version", F.xxhash64("text")).join(spans, _SPAN_COLUMNS[:2], "left")
     return map_batches(
-        marked,
+        _versioned(texts).join(spans, _TEXT, "left"),
         _cut_out,
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )
@@ -73,14 +74,15 @@ def repeated_spans(
             F.collect_set(F.when(F.col("count").isNotNull(), F.col("place"))).alias("crowded"),
         )
     )
-    matched = id_and_text(docs).join(by_document, "doc_id").withColumn("version", F.xxhash64("text"))
+    matched = _versioned(docs).join(by_document, "doc_id")
     stretches = map_batches(matched, partial(_stretches, length, depth), _STRETCHES)
-    spans = map_groups(
-        stretches, "key", partial(_repeats, length), "doc_id long, version long, start long, end long"
-    )
-    return store(
-        spans.groupBy("doc_id", "version").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
+    spans = map_groups(stretches, "key", partial(_repeats, length), _SPANS)
+    return store(spans.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+
+
+def _versioned(docs: DataFrame) -> DataFrame:
+    """The ids and texts, with a `version` that tells apart different texts under one id."""
+    return id_and_text(docs).withColumn("version", F.xxhash64("text"))
 
 
 def _id_ranges(texts: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -211,7 +213,7 @@ def _spans(
     """These spans in the texts of those rows, joined where they touch."""
     bases = _text_ranks(stretches)[rows]
     firsts, reach = _union(bases + starts, bases + ends)
-    texts = stretches.select(["doc_id", "version"]).take(rows[firsts])
+    texts = stretches.select(_TEXT).take(rows[firsts])
     return pa.record_batch([*texts.columns, starts[firsts], reach - bases[firsts]], _SPAN_COLUMNS)
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from shelfwork import files, sizing
 from shelfwork.llm.arrays import run_starts, utf8_bytes
 from shelfwork.llm.frames import freeing_shuffles, id_and_text, map_batches, store
-from shelfwork.scratch import new_folder
+from shelfwork.scratch import new_folder, reusable
 
 # Windows are examined in blocks that fit the processor's cache.
 _BLOCK_WINDOWS = 1 << 15
@@ -82,8 +82,9 @@ class SuffixIndex:
         a hash of the head as `key`. Rows with a null id or text are not indexed.
         """
         self._merge_equal_levels()
+        # Salts follow the order of the rows, which a retried task repeats only if it reads files.
         suffixes = map_batches(
-            id_and_text(docs).dropna(),
+            reusable(id_and_text(docs).dropna()),
             partial(_suffixes, self.length, self.depth),
             "head binary, salt long, doc_id long, place int, is_shared boolean",
         )
