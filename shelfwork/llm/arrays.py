@@ -35,7 +35,7 @@ def split_words(texts: pa.Array) -> Words:
 def letter_words(texts: pa.Array) -> Words:
     """The lower-cased runs of letters and combining marks, in any script."""
     data, offsets = utf8_bytes(texts)
-    # A table blanks the many ASCII marks far faster than the pattern, which is left the rare others.
+    # A table blanks the many ASCII marks far faster than the pattern, which takes the rest.
     blanked = strings_at(data.tobytes().translate(_BLANK_OTHER_ASCII), offsets)
     letters = pc.replace_substring_regex(blanked, r"[^ \pL\pM]+", " ")
     return split_words(pc.utf8_lower(letters))

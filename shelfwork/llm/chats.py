@@ -1,8 +1,8 @@
 """Rendering logged conversations for training, without the snapshots that lead up to them.
 
 A service that logs every request stores a conversation again at each turn. Each prefix of turns
-gets a rolling 128-bit hash; a conversation whose own hash is that of another's proper prefix is such
-a snapshot, and an anti-join drops it. Only the hashes take part, and texts are shuffled once.
+gets a rolling 128-bit hash; a conversation whose own hash is that of another's proper prefix is
+such a snapshot, and an anti-join drops it. Only the hashes take part, and texts are shuffled once.
 
 Turns are handled in blocks of consecutive turn numbers, so a conversation may be of any length.
 """
@@ -47,11 +47,11 @@ def format_chats(
     `block_turns` turn numbers, so usually one. It has `n_turns`, the `text`, and the
     `trained_spans` in it, in code points with exclusive ends.
 
-    Rows without a `conv_id` belong to no conversation and are left out. A null text is empty, a null
-    role is the template's, and a null turn comes last in the part of turn 0. Repeated rows count
-    once; different rows with one turn number all stay, in the order of a hash. A marker of the
-    template inside a turn gets a blank after its first character, so that it cannot forge a turn.
-    No rows give no rows.
+    Rows without a `conv_id` belong to no conversation and are left out. A null text is empty, a
+    null role is the template's, and a null turn comes last in the part of turn 0. Repeated rows
+    count once; different rows with one turn number all stay, in the order of a hash. A marker of
+    the template inside a turn gets a blank after its first character, so that it cannot forge a
+    turn. No rows give no rows.
     """
     if block_turns < 1:
         raise ValueError(f"a block needs at least one turn, not {block_turns}")
@@ -136,7 +136,8 @@ def _render(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
     def advance(so_far: Column, turn: Column) -> Column:
         start = so_far["length"] + F.length(turn["head"])
         end = start + F.length(turn["body"])
-        with_span = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
+        span = F.struct(start.alias("start"), end.alias("end"))
+        with_span = F.array_append(so_far["spans"], span)
         return F.struct(
             (end + len(template.after_turn)).alias("length"),
             F.when(turn["is_trained"], with_span).otherwise(so_far["spans"]).alias("spans"),

@@ -100,7 +100,7 @@ def embedding_duplicate_groups(
         "vec_id IS NOT NULL AND label IS NOT NULL AND exists(embedding, x -> x != 0) "
         "AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"
     )
-    digest = F.expr("struct(xxhash64(0, label, embedding) AS x, xxhash64(1, label, embedding) AS y)")
+    digest = F.struct(*named(x="xxhash64(0, label, embedding)", y="xxhash64(1, label, embedding)"))
     rows = rows.withColumn("digest", F.when(is_usable, digest))
 
     with discarding_steps() as keep:

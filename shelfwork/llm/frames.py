@@ -80,8 +80,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     Otherwise Spark would repeat a Python function inside every other one that uses its result.
     """
     names = {private_name(name): name for name in columns}
-    computed = rows.select("*", evaluated_once(**{own: columns[name] for own, name in names.items()}))
-    return computed.drop(*columns).withColumnsRenamed(names)
+    computed = evaluated_once(**{own: columns[name] for own, name in names.items()})
+    return rows.select("*", computed).drop(*columns).withColumnsRenamed(names)
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:

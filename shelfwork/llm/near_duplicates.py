@@ -218,12 +218,13 @@ def _seat(members: DataFrame, resemblance: Resemblance, among_others: bool) -> D
 
 def _sketch(resemblance: Resemblance, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sets = hyperminhash.shingle_sets(docs["text"], resemblance.shingle_words)
+    sketches = hyperminhash.sketch(sets, resemblance.registers)
     yield pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "n_shingles": [len(own) for own in sets],
             "digest": [xxhash.xxh3_128_digest(own) for own in sets],
-            "registers": [row.tobytes() for row in hyperminhash.sketch(sets, resemblance.registers)],
+            "registers": [row.tobytes() for row in sketches],
         }
     )
 

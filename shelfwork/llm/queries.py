@@ -130,4 +130,5 @@ def _in_fold(fold: int, of: int) -> Column:
 def _id_digests(lists: pa.Array) -> pa.Array:
     ids = lists.flatten().to_numpy().astype("<u4")
     ends = np.cumsum(lists.value_lengths().to_numpy())
-    return pa.array([hashlib.sha256(own).hexdigest() for own in np.split(ids, ends)[:-1]], pa.string())
+    digests = [hashlib.sha256(own).hexdigest() for own in np.split(ids, ends)[:-1]]
+    return pa.array(digests, pa.string())

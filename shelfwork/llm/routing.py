@@ -27,10 +27,10 @@ def route(sizes: dict[Pattern, int], quotas: Sequence[int], passes: int) -> dict
     """The words that each pattern gives to each of its sources, as a flow of least cost.
 
     A pattern has an arc of its size for each of `passes` passes over its documents, and each pass
-    costs more per word than the one before. Arcs on to its sources are free, and a source drains its
-    quota. A path then costs what its first arc does, so successive shortest paths exhaust one pass
-    everywhere before they start the next, and the flow is optimal for any such convex costs. If the
-    quotas cannot all be met, it is as large as it can be.
+    costs more per word than the one before. Arcs on to its sources are free, and a source drains
+    its quota. A path then costs what its first arc does, so successive shortest paths exhaust one
+    pass everywhere before they start the next, and the flow is optimal for any such convex costs.
+    If the quotas cannot all be met, it is as large as it can be.
     """
     flows: dict[Pattern, Counter] = {pattern: Counter() for pattern in sorted(sizes)}
     suppliers: list[list[Pattern]] = [[] for _ in quotas]

@@ -60,20 +60,20 @@ def scan_secrets(
 ) -> DataFrame:
     """All rows with the `findings` in their whole text, in place of any column of that name.
 
-    A finding has the `kind` and position (`rule`) of its rule and the `start` and exclusive `end` of
-    the match, in code points from 0. They are ordered by start, then rule; those of different rules
-    may overlap. `index` is a stored `trigrams.build_index` of these documents, if there is one.
+    A finding has the `kind` and position (`rule`) of its rule and the `start` and exclusive `end`
+    of the match, in code points from 0. They are ordered by start, then rule; those of different
+    rules may overlap. `index` is a stored `trigrams.build_index` of these documents, if there is
+    one.
 
     Null and empty texts have no findings. Rows without an id are scanned in full, and rows that
     share an id are each scanned on their own text. No rows give no rows.
     """
     routed, may_match, working = _route(docs, rules, index)
     none = F.array().cast(_FINDINGS)
-    found = [
-        F.when(may_match[position] & F.col("text").rlike(rule.pattern), _matches(rule, position))
-        .otherwise(none)
-        for position, rule in enumerate(rules)
-    ]
+    found = []
+    for position, rule in enumerate(rules):
+        has_match = may_match[position] & F.col("text").rlike(rule.pattern)
+        found.append(F.when(has_match, _matches(rule, position)).otherwise(none))
     return with_computed(routed, findings=F.sort_array(F.concat(none, *found))).drop(*working)
 
 
@@ -97,7 +97,7 @@ def redact_secrets(
 def _route(
     docs: DataFrame, rules: Sequence[Rule], index: DataFrame | None
 ) -> tuple[DataFrame, list[Column], list[str]]:
-    """The rows joined to the index's answers, whether each rule may match, and the added columns."""
+    """The rows with the index's answers, whether each rule may match, and the added columns."""
     queries = [trigrams.trigram_query(rule.pattern) for rule in rules]
     if index is None:
         index = trigrams.build_index(docs, set().union(*(query.trigrams() for query in queries)))
@@ -113,7 +113,7 @@ def _route(
 
 
 def _matches(rule: Rule, position: int) -> Column:
-    """Spark does not tell where a match is, but the lengths of the matches and gaps before it do."""
+    """Spark does not tell where a match is, but the lengths of earlier matches and gaps do."""
 
     def lengths(strings: Column) -> Column:
         return F.transform(strings, lambda string: F.length(string))

@@ -25,8 +25,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages that `lang` names, and drop the documents that are in none of them.
 
-    Those are the texts that are null or have no letter, and those whose best language is not likelier
-    than all others together. If no row names a language, only the former go.
+    Those are the texts that are null or have no letter, and those whose best language is not
+    likelier than all others together. If no row names a language, only the former go.
     """
     model = language.train_language_model(docs)
     if not model.languages:

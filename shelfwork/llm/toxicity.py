@@ -37,8 +37,9 @@ _LEARNING_RATE = 0.1
 class Training:
     """The bounds of a fit.
 
-    Of the toxic and of the unlabelled texts, a seeded sample of whole texts is used that is expected
-    to stay within both `sample_texts` and `sample_bytes`. The model weighs the `cues` best words.
+    Of the toxic and of the unlabelled texts, a seeded sample of whole texts is used that is
+    expected to stay within both `sample_texts` and `sample_bytes`. The model weighs the `cues` best
+    words.
     """
 
     sample_texts: int = 20_000
@@ -62,8 +63,8 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn from rows of `doc_id` and `text`, given the share `prior` of toxic unlabelled text.
 
-    Null texts count as empty and repeated rows each time. Without examples of either kind, or with a
-    prior of 0 or 1, there is nothing to learn, and every text scores the prior.
+    Null texts count as empty and repeated rows each time. Without examples of either kind, or with
+    a prior of 0 or 1, there is nothing to learn, and every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"the class prior must lie between 0 and 1, not {prior}")
@@ -90,7 +91,7 @@ def train_toxicity_model(
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic. A null or empty one scores as one without cues."""
+    """From 0 to 1, how surely a whole text is toxic. A null or empty one simply has no cues."""
 
     def score(texts: pa.Array) -> pa.Array:
         owners, cues = _held_cues(model.cues, texts.cast(pa.large_string()))

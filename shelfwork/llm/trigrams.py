@@ -1,8 +1,9 @@
 """An inverted index of trigrams, and the Boolean queries on it that regular expressions imply.
 
 A text can match `token|secret` only if it holds `tok`, `oke` and `ken`, or `sec`, `ecr`, `cre` and
-`ret` (Cox, "Regular expression matching with a trigram index", 2012). Index and queries are in lower
-case, so one index serves patterns of any case. All work on texts is in built-in Spark functions.
+`ret` (Cox, "Regular expression matching with a trigram index", 2012). Index and queries are in
+lower case, so one index serves patterns of any case. All work on texts is in built-in Spark
+functions.
 """
 
 from __future__ import annotations

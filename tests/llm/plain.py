@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterable
 from itertools import combinations
 
 import numpy as np
 
-WORD = re.compile(r"[^\x20\x09-\x0D]+")
-
 # Each kind of secret: its pattern, the group that is measured, and the least length of that.
 SECRETS = {
     "assign": (
@@ -22,6 +21,10 @@ SECRETS = {
 }
 
 
+def sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
+
+
 def leaders(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """The least node that each node is connected to."""
     leader = {node: node for node in nodes}
