@@ -1,4 +1,4 @@
-"""From raw documents to training tokens, in five stages that each work on what the last one kept."""
+"""From raw documents to training tokens, in five stages, each on what the last one kept."""
 
 from __future__ import annotations
 
