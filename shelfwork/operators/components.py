@@ -93,7 +93,7 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     kind = edges.schema["a"].dataType.simpleString()
     both_ways = reusable(edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)"))
     if sizing.is_small(both_ways):
-        # Edges few enough to be broadcast gain nothing from being dealt out, and would need more passes.
+        # Dealing out edges that are few enough to be broadcast would only add passes.
         dealt = both_ways.withColumn("home", F.col("a")).coalesce(1)
     else:
         # The edges of a node with very many go with their other ends instead.
