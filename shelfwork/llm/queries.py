@@ -116,7 +116,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     verdicts = store(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
     prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
     unlabelled = docs.where("NOT held_out")
-    confirmed = unlabelled.join(verdicts.where("toxic = 1"), "doc_id", "left_semi")
+    confirmed = toxicity.confirmed_texts(unlabelled, verdicts.where("toxic = 1"))
     model = toxicity.train_toxicity_model(confirmed, unlabelled, prior)
     scored = toxicity.score_toxicity(docs, model)
     return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted")

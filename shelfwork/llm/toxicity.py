@@ -58,6 +58,16 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
+def confirmed_texts(docs: DataFrame, ids: DataFrame, training: Training = Training()) -> DataFrame:
+    """The documents to train on, of those whose `doc_id` is among the distinct confirmed `ids`.
+
+    The sample is drawn from the ids, which bounds them, so the corpus is searched where it lies.
+    """
+    draw = F.xxhash64(F.lit(training.seed), "doc_id")
+    sampled = store(ids.select("doc_id").orderBy(draw).limit(training.sample_texts))
+    return docs.join(F.broadcast(sampled), "doc_id", "left_semi")
+
+
 def train_toxicity_model(
     toxic: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
