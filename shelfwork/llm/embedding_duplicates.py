@@ -7,13 +7,15 @@ law of a pair right at the threshold.
 
 Counting runs in tiles of bounded size. A window holds a fixed share of any tile, so the tiles of a
 large group would grow with its square. Such a group is first cut into cells by the signs of further
-projections, as many times over as the allowed miss rate asks.
+projections, as many times over as the allowed miss rate asks. Cells cannot part a *crowd* of near
+copies. But vectors within half the threshold's angle of one centre are all linked, so those are
+counted without meeting each other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
@@ -34,6 +36,10 @@ from shelfwork.scratch import discarding_steps
 # How often a pair right at the threshold collides on one line.
 _COLLISION_RATE = 0.9
 _MOST_SIGNS = 31
+# Crowds show as vectors that agree in this many signs. Any beyond the largest are tiled as usual.
+_CROWD_SIGNS = 20
+_MOST_CROWDS = 1024
+_NO_CROWD = -1
 
 
 @dataclass(frozen=True)
@@ -108,15 +114,16 @@ def embedding_duplicate_groups(
             rows.dropna(subset="digest")
             .groupBy("digest", "label", "embedding")
             .agg(*named(node="min(vec_id)", copies="count(*)"))
+            .withColumn("space", F.xxhash64("label", F.size("embedding")))
         )
-        found = store(
-            map_groups(
-                _seat(distinct, closeness),
-                "tile",
-                partial(_count_links, closeness),
-                "digest struct<x: long, y: long>, links long, a long, b long",
-            )
+        placed = _place(distinct, closeness)
+        in_tiles = map_groups(
+            _seat(placed, closeness),
+            "tile",
+            partial(_count_links, closeness),
+            "digest struct<x: long, y: long>, links long, a long, b long",
         )
+        found = store(in_tiles.union(_links_in_crowds(placed)))
         links = found.groupBy("digest").agg(F.sum("links").alias("links"))
         outcomes = keep(
             distinct.join(links, "digest", "left")
@@ -151,30 +158,60 @@ def collision_counts(queries: np.ndarray, points: np.ndarray, closeness: Closene
     return counts
 
 
-def _seat(distinct: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each vector in the tiles of its cells, with the cells that `earlier` cuts put it in."""
-    grouped = distinct.withColumn("space", F.xxhash64("label", F.size("embedding")))
+def _place(distinct: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each vector with its `crowd`, and its `cells` in the cuts of its `space`."""
     signs_by_magnitude = F.lit([closeness.signs(2**power) for power in range(64)])
-    spaces = grouped.groupBy("space").agg(
+    spaces = distinct.groupBy("space").agg(
         signs_by_magnitude[F.log2(F.count("*")).cast("int")].alias("signs")
     )
-    cells = vectorized(partial(_cells, closeness), "array<int>")("embedding", "signs")
-    placed = store(grouped.join(store(spaces), "space").withColumn("cells", cells))
+    cells = vectorized(partial(_cells, closeness.seed, closeness.cuts), "array<int>")
+    crowd = vectorized(partial(_crowds, closeness, _crowd_centres(distinct, closeness)), "int")
+    return store(
+        distinct.join(store(spaces), "space").withColumns(
+            {"cells": cells("embedding", "signs"), "crowd": crowd("embedding", "space")}
+        )
+    )
+
+
+def _crowd_centres(distinct: DataFrame, closeness: Closeness) -> list[tuple[int, list[float]]]:
+    """The space and a vector of the largest crowds that would overflow a block."""
+    code = vectorized(partial(_cells, closeness.seed, lambda signs: 1), "array<int>")
+    largest = (
+        distinct.withColumn("code", code("embedding", F.lit(_CROWD_SIGNS))[0])
+        .groupBy("space", "code")
+        .agg(*named(node="min(node)", size="count(*)"))
+        .where(f"size > {closeness.block_size}")
+        .orderBy(F.desc("size"), "node")
+        .take(_MOST_CROWDS)
+    )
+    centres = distinct.where(F.col("node").isin([row.node for row in largest])).orderBy("node")
+    return [(row.space, row.embedding) for row in centres.take(len(largest))]
+
+
+def _links_in_crowds(placed: DataFrame) -> DataFrame:
+    members = placed.where(F.col("crowd") != _NO_CROWD)
+    crowds = members.groupBy("crowd").agg(*named(everyone="sum(copies)", least="min(node)"))
+    return members.join(F.broadcast(crowds), "crowd").selectExpr(
+        "digest", "everyone - copies AS links", "node AS a", "least AS b"
+    )
+
+
+def _seat(placed: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each vector in the tiles of its cells, with the cells that `earlier` cuts put it in."""
     members = placed.selectExpr("*", "posexplode(cells) AS (cut, code)").selectExpr(
         "xxhash64(space, cut, code) AS cell",
         "slice(cells, 1, cut) AS earlier",
-        "digest",
-        "node",
-        "copies",
-        "embedding",
+        *["digest", "node", "copies", "crowd", "embedding"],
+    )
+    in_crowd = f"if(crowd = {_NO_CROWD}, 0, count)"
+    sizes = named(
+        main_crowd=f"max_by(crowd, nullif({in_crowd}, 0))",
+        own=f"ceil(max({in_crowd}) / {closeness.block_size})",
+        others=f"ceil((sum(count) - max({in_crowd})) / {closeness.block_size})",
     )
-    blocks = members.groupBy("cell").agg(*named(blocks=f"ceil(count(*) / {closeness.block_size})"))
-    return seat_in_tiles(
-        members.join(store(blocks), "cell"),
-        F.col("cell"),
-        F.expr("pmod(digest.x, blocks)"),
-        F.expr("sequence(0L, blocks - 1)"),
-    ).drop("cell", "blocks")
+    blocks = members.groupBy("cell", "crowd").count().groupBy("cell").agg(*sizes)
+    sized = members.join(store(blocks), "cell")
+    return seat_in_tiles(sized, "cell", "digest", "crowd = main_crowd").drop("cell", "main_crowd")
 
 
 def _directions(seed: int, purpose: int, count: int, length: int) -> np.ndarray:
@@ -188,7 +225,22 @@ def _unit_rows(embeddings: pa.Array) -> np.ndarray:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
 
 
-def _cells(closeness: Closeness, embeddings: pa.Array, signs: pa.Array) -> pa.Array:
+def _crowds(
+    closeness: Closeness, centres: list[tuple], embeddings: pa.Array, spaces: pa.Array
+) -> pa.Array:
+    """For each vector, the first centre that is safely within half the threshold's angle."""
+    least_cosine = math.cos(math.acos(closeness.threshold) / 2) + 1e-9
+    crowds, spaces = np.full(len(embeddings), _NO_CROWD, np.int32), spaces.to_numpy()
+    for crowd, (space, centre) in enumerate(centres):
+        if len(rows := np.flatnonzero((spaces == space) & (crowds == _NO_CROWD))):
+            cosines = _unit_rows(embeddings.take(rows)) @ _unit_rows(pa.array([centre]))[0]
+            crowds[rows[cosines >= least_cosine]] = crowd
+    return pa.array(crowds)
+
+
+def _cells(
+    seed: int, cuts: Callable[[int], int], embeddings: pa.Array, signs: pa.Array
+) -> pa.Array:
     """The cell of each vector in every cut of its group."""
     shapes = np.column_stack([signs.to_numpy(), pc.list_value_length(embeddings).to_numpy()])
     cells = [None] * len(embeddings)
@@ -196,9 +248,9 @@ def _cells(closeness: Closeness, embeddings: pa.Array, signs: pa.Array) -> pa.Ar
         rows = np.flatnonzero((shapes == (count, length)).all(axis=1))
         vectors = _unit_rows(embeddings.take(rows))
         codes = [
-            (vectors @ _directions(closeness.seed, 1 + cut, count, length).T > 0)
+            (vectors @ _directions(seed, 1 + cut, count, length).T > 0)
             @ (1 << np.arange(count, dtype=np.int32))
-            for cut in range(closeness.cuts(count))
+            for cut in range(cuts(count))
         ]
         for row, own in zip(rows, np.column_stack(codes)):
             cells[row] = own
@@ -220,11 +272,13 @@ def _count_links(closeness: Closeness, seats: pa.RecordBatch) -> Iterator[pa.Rec
 
 
 def _linked_pairs(tile: pa.RecordBatch, closeness: Closeness) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the close pairs that no other tile reports."""
+    """The rows of the close pairs that no other tile, and no crowd, accounts for."""
     vectors, sides = _unit_rows(tile["embedding"]), tile["side"].to_numpy()
     left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
     counts = collision_counts(vectors[left], vectors[right], closeness)
     is_candidate = counts >= closeness.least_collisions
+    crowds = tile["crowd"].to_numpy()
+    is_candidate &= (crowds[left, None] != crowds[right]) | (crowds[right] == _NO_CROWD)
     if sides[0] == 0:
         is_candidate = np.triu(is_candidate, 1)
 

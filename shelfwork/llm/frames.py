@@ -106,16 +106,30 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str)
     )
 
 
-def seat_in_tiles(rows: DataFrame, group: Column, block: Column, partners: Column) -> DataFrame:
-    """Copy each row into one `tile` for every block of its group that its own block must meet.
+def seat_in_tiles(
+    rows: DataFrame, group: str, key: str, is_insider: str, among_others: bool = True
+) -> DataFrame:
+    """Copy each row into one `tile` for every block of its `group` that its own block must meet.
+
+    By their `key`, the insiders of a group are dealt into as many blocks as the column `own` says,
+    and its other rows into `others` blocks. Insiders are known to belong together and meet only the
+    others, who with `among_others` meet one another too.
 
     A tile holds two blocks, so it is bounded however large the group is. `side` is -1 in the lower
     block, 1 in the higher one, and 0 where a block meets itself.
     """
-    met = rows.select("*", block.alias("block"), F.explode(partners).alias("partner"))
-    tile = F.xxhash64(group, F.least("block", "partner"), F.greatest("block", "partner"))
-    side = F.sign(F.col("block") - F.col("partner")).cast("tinyint")
-    return met.withColumns({"tile": tile, "side": side}).drop("block", "partner")
+    first, draw = "0L" if among_others else "others", f"hash({key})"
+    met = rows.where("others > 0").selectExpr(
+        "*",
+        f"if({is_insider}, others + pmod({draw}, own), pmod({draw}, others)) AS block",
+        f"explode(if({is_insider}, sequence(0L, others - 1), sequence({first}, others + own - 1)))"
+        " AS partner",
+    )
+    return met.selectExpr(
+        "* EXCEPT (own, others, block, partner)",
+        f"xxhash64({group}, least(block, partner), greatest(block, partner)) AS tile",
+        "tinyint(sign(block - partner)) AS side",
+    )
 
 
 def components_of(links: DataFrame) -> DataFrame:

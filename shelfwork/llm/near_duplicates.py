@@ -208,11 +208,8 @@ def _seat(members: DataFrame, resemblance: Resemblance, among_others: bool) -> D
             own=f"ceil(sum(if(label = anchor, seats, 0)) / {size})",
         )
     )
-    block = "if(label = anchor, others + pmod(hash(doc_id), own), pmod(hash(doc_id), others))"
-    first = "0L" if among_others else "others"
-    partners = f"if(label = anchor, sequence(0L, others - 1), sequence({first}, others + own - 1))"
-    sized = members.join(store(blocks.where("others > 0")), "anchor")
-    seated = seat_in_tiles(sized, F.col("anchor"), F.expr(block), F.expr(partners))
+    sized = members.join(store(blocks), "anchor")
+    seated = seat_in_tiles(sized, "anchor", "doc_id", "label = anchor", among_others)
     return seated.select("doc_id", "label", "tile", "side")
 
 

@@ -14,7 +14,7 @@ from shelfwork.llm.embedding_duplicates import (
 )
 from tests.llm import plain
 from tests.llm.corpus import with_clashes
-from tests.support import assert_rows
+from tests.support import assert_rows, work_done
 
 
 def table(spark, rows):
@@ -42,6 +42,9 @@ def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, block_siz
     rng, closeness = np.random.default_rng(block_size), Closeness(block_size=block_size)
     centres = rng.normal(size=(40, 16))[np.minimum(rng.integers(0, 50, 400), 39)]
     vectors = (centres + 0.27 * rng.normal(size=centres.shape)).tolist()
+    for centre in (vectors[0], centres[-1], *vectors[1:3]):
+        spread = rng.choice([0.01, 0.2], (100, 1))
+        vectors += (centre + spread * rng.normal(size=(100, 16))).tolist()
     vectors += vectors[:10] * 2
     rows = [(-3 * n, vector, int(n % 7 == 0)) for n, vector in enumerate(vectors)]
     assert (closeness.signs(256) > 0) == (block_size == 2)
@@ -49,6 +52,15 @@ def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, block_siz
     assert_rows(found, plain.embedding_groups(rows))
 
 
+def test_a_crowd_of_near_copies_is_counted_without_being_paired_up(spark):
+    copies, near = 40_000, "transform(sequence(1, 8), i -> i + hash(id, i) / 1e11)"
+    crowd = spark.range(copies).selectExpr("id AS vec_id", f"{near} AS embedding", "1 AS label")
+    with work_done(spark) as work:
+        groups = embedding_duplicate_groups(crowd).groupBy("n_links", "component_id").count()
+        assert_rows(groups, [(copies - 1, 0, copies)])
+    assert work["shuffled"] < 30 * copies
+
+
 def test_unusable_vectors_are_linked_with_nothing(spark, large):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
     rows = [(n, vector, 1) for n, vector in enumerate(odd * 2)]
