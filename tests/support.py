@@ -129,7 +129,9 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     context.listenerBus().waitUntilEmpty()
     jobs = range(first_job, context.dagScheduler().numTotalJobs())
     tracker = spark.sparkContext.statusTracker()
-    for stage in {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}:
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # Spark soon forgets the stages that it skipped.
+    for stage in filter(tracker.getStageInfo, stages):
         data = context.statusStore().lastStageAttempt(stage)
         work.update(shuffled=data.shuffleWriteRecords(), wrote=data.outputRecords())
 

@@ -48,7 +48,8 @@ def altered_copy(data_dir, folder, table, replacement) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize(("a_third", "bar"), [("price", 0.5), ("9.99", 0.75), ("45", 0.75)])
+# Overwritten prices are noise. With a third at 45, a model that knew all true prices gets only 0.8.
+@pytest.mark.parametrize(("a_third", "bar"), [("price", 0.5), ("9.99", 0.75), ("45", 0.8)])
 def test_prices_beat_the_median_even_if_one_price_is_common(spark, tmp_path, a_third, bar):
     price = f"if(hash(isbn) % 3 = 0 AND price IS NOT NULL, {a_third}, price)::DECIMAL(12, 2)"
     data_dir = altered_copy(sample_dir("sf0.01"), tmp_path, "editions", f"{price} AS price")
@@ -58,7 +59,6 @@ def test_prices_beat_the_median_even_if_one_price_is_common(spark, tmp_path, a_t
         """SELECT avg(abs(price - predicted_price)), avg(abs(price - usual)) FROM found,
            (SELECT median(price) AS usual FROM editions ANTI JOIN found USING (isbn))""",
     )
-    print("RATIO", a_third, error / baseline)
     assert error < bar * baseline
 
 
