@@ -21,6 +21,7 @@ from shelfwork.operators.components import connected_components
 from shelfwork.scratch import materialize
 
 _BATCH_BYTES = 4 << 20
+_LOOKUP_ROWS = 500_000
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
@@ -58,6 +59,16 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def lookup_side(rows: DataFrame) -> DataFrame:
+    """Store narrow rows that whole texts are to be joined to, and broadcast them if they are few.
+
+    Shuffling the texts instead costs so much that this allows more than Spark would by itself.
+    """
+    stored = store(rows)
+    may_broadcast = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold") != "-1"
+    return F.broadcast(stored) if may_broadcast and stored.count() <= _LOOKUP_ROWS else stored
+
+
 def limit_batches(spark: SparkSession) -> None:
     """Lower the session's limit on Arrow batches, which tasks expand to many times their size."""
     if spark._jsparkSession.sessionState().conf().arrowMaxBytesPerBatch() > _BATCH_BYTES:

@@ -31,6 +31,7 @@ from shelfwork.llm.arrays import runs, utf8_bytes
 from shelfwork.llm.frames import (
     components_of,
     id_and_text,
+    lookup_side,
     map_batches,
     map_groups,
     private_name,
@@ -139,7 +140,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
 def _connect(sketches: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """The `leader` of each linked `doc_id`, given one sketch per distinct set."""
     members = _shared_buckets(sketches, resemblance)
-    suspects = store(members.select("doc_id").distinct())
+    suspects = lookup_side(members.select("doc_id").distinct())
     sketches = store(sketches.select("doc_id", "registers").join(suspects, "doc_id", "left_semi"))
     texts = store(texts.join(suspects, "doc_id", "left_semi"))
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm import trigrams
-from shelfwork.llm.frames import let, private_name, store, with_computed
+from shelfwork.llm.frames import let, lookup_side, private_name, with_computed
 
 _FINDINGS = "array<struct<start: int, rule: int, kind: string, end: int>>"
 
@@ -102,7 +102,7 @@ def _route(
     if index is None:
         index = trigrams.build_index(docs, set().union(*(query.trigrams() for query in queries)))
     key, satisfied = private_name("key"), private_name("satisfied")
-    candidates = store(trigrams.search(index, queries).toDF(key, satisfied))
+    candidates = lookup_side(trigrams.search(index, queries).toDF(key, satisfied))
     may_match = [
         F.lit(query == trigrams.EVERYTHING)
         | F.col("doc_id").isNull()
