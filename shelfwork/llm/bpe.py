@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import codecs
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from itertools import repeat
+from itertools import pairwise
 
 import numpy as np
 
@@ -49,7 +49,9 @@ class Transducer:
         self._vocabulary = vocabulary
         self._word_end = word_end
         self._lengths = {token: len(spelling) for spelling, token in vocabulary.items()}
-        self._ranks = {(vocabulary[a], vocabulary[b]): rank for rank, (a, b) in enumerate(merges)}
+        self._ranks: list[dict[int, int]] = [{} for _ in range(max(self._lengths) + 1)]
+        for rank, (left, right) in enumerate(merges):
+            self._ranks[vocabulary[left]][vocabulary[right]] = rank
         self._products = [vocabulary[a + b] for a, b in merges]
 
     def feed(self, symbols: str) -> list[int]:
@@ -79,16 +81,17 @@ class Transducer:
 
     def _merge(self, tokens: list[int]) -> list[int]:
         """Apply the earliest merge that fits, leftmost first, until none does."""
-        rank_of, never = self._ranks.get, len(self._products)
-        ranks = [*map(rank_of, zip(tokens, tokens[1:]), repeat(never)), never]
+        rank_of, never = self._ranks, len(self._products)
+        ranks = [rank_of[left].get(right, never) for left, right in pairwise(tokens)]
+        ranks.append(never)
         while (rank := min(ranks)) != never:
             place = ranks.index(rank)
             tokens[place] = merged = self._products[rank]
             del tokens[place + 1], ranks[place]
             if place:
-                ranks[place - 1] = rank_of((tokens[place - 1], merged), never)
+                ranks[place - 1] = rank_of[tokens[place - 1]].get(merged, never)
             if place + 1 < len(tokens):
-                ranks[place] = rank_of((merged, tokens[place + 1]), never)
+                ranks[place] = rank_of[merged].get(tokens[place + 1], never)
         return tokens
 
 

@@ -27,12 +27,13 @@ _REMEMBERED_CHUNKS = 100_000
 _REMEMBERED_WORDS = 200_000
 _LONGEST_REMEMBERED = 40
 _SLICE_CHARACTERS = 4096
+_END_OF_LATIN = 0x250
 # Three letters that never combine, before a fourth: a place that is surely inside a word.
 _PLAIN_LETTER = "[A-Za-z一-龥]"
 _INSIDE_WORD = re.compile(f"{_PLAIN_LETTER}{{3}}(?={_PLAIN_LETTER})")
 # The last byte but one of every white space character outside ASCII.
 _WIDE_BLANK_BYTES = [0x80, 0x81, 0x9A, 0xC2]
-_PROBE = "It's  12345 o'clock.\n\n Café,\tdéjà-vu!\r\n" + "abc" * _SLICE_CHARACTERS
+_PROBE = "It's  12345 o'clock.\n\n CaFé,\tdéjà-vu!\r\n" + "abc" * _SLICE_CHARACTERS
 
 
 class Tokenizer:
@@ -96,6 +97,9 @@ class Codec:
         preparer = tokenizers.Tokenizer.from_str(json.dumps(without_model | {"added_tokens": []}))
         self._normalize = preparer.normalizer.normalize_str if preparer.normalizer else str
         self._split = preparer.pre_tokenizer.pre_tokenize_str
+        self._plain_symbols = self._learn_plain_symbols()
+        letters = "".join(map(chr, self._plain_symbols)).replace(" ", "")
+        self._is_plain = re.compile(f" ?[{letters}]{{1,{_LONGEST_REMEMBERED}}}").fullmatch
         self._common_chunks: dict[str, bytes] = {}
         self._encode_short_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
         self._spellings: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
@@ -140,6 +144,18 @@ class Codec:
         ]
         return pa.array(texts, pa.string())
 
+    def _learn_plain_symbols(self) -> dict[int, str]:
+        """What the library makes of a blank before a word, and of each Latin letter in one.
+
+        These letters never combine, so most words can be prepared by a table instead.
+        """
+        ((spaced, _),), ((bare, _),) = (self._split(self._normalize(a)) for a in (" a", "a"))
+        symbols = {ord(" "): spaced.removesuffix(bare)}
+        for letter in filter(str.isalpha, map(chr, range(_END_OF_LATIN))):
+            if len(words := self._split(self._normalize(letter))) == 1:
+                symbols[ord(letter)] = words[0][0]
+        return symbols
+
     def _remember(self, chunks: np.ndarray, packed: list[bytes], uses: np.ndarray) -> None:
         if len(self._common_chunks) > _REMEMBERED_CHUNKS:
             self._common_chunks.clear()
@@ -156,6 +172,8 @@ class Codec:
         for piece in self._added_pattern.split(chunk):
             if piece in self._added:
                 packed.append(array("i", [self._added[piece]]))
+            elif self._is_plain(piece):
+                packed.append(self._encode_short_word(piece.translate(self._plain_symbols)))
             elif len(piece) <= _LONGEST_REMEMBERED:
                 for word, _ in self._split(self._normalize(piece)):
                     packed.append(self._encode_short_word(word))
@@ -195,10 +213,12 @@ def _byte_alphabet() -> list[str]:
 
 
 def _chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where texts begin and end, and where a blank or line break surely begins white space."""
+    """Where texts begin and end, white space begins, or a stop or comma follows a letter."""
     is_cut = np.zeros(len(data) + 1, bool)
     blanks = 2 + np.flatnonzero(((data[2:] == 32) | (data[2:] == 10)) & (data[1:-1] > 32))
     is_cut[blanks] = (data[blanks - 1] < 128) | ~np.isin(data[blanks - 2], _WIDE_BLANK_BYTES)
+    stops = 1 + np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut[offsets] = True
     return np.flatnonzero(is_cut)
 

@@ -23,7 +23,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, sample
 from tests.support import assert_rows, plan_of, sample_dir
 
 FRAGMENTS = [" ", "  ", "\n", "\r", "\x1c", "\x85", "\xa0", " ", "　", "'s", "'", "re", "İ"]
-FRAGMENTS += ["Σ", "é", "́", "à", "12", "!", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+FRAGMENTS += ["Σ", "é", "́", "à", "12", "!", ".", ",", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=20).map("".join)
 
 
@@ -51,6 +51,10 @@ def test_any_text_is_encoded_and_decoded_like_the_library(both, texts):
     assert_agree(both, texts)
 
 
+def test_every_latin_character_beside_others(both):
+    assert_agree(both, [f"{c} a{c}B {c}{c}, e{c}." for c in map(chr, range(0x300))])
+
+
 def test_odd_texts_and_words_far_longer_than_the_window(both):
     rng = random.Random(0)
     alphabets = ["etaoinshr", "ab", "=-*", "漢字的一", "aB3+/'", "ér"]
