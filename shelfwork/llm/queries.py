@@ -16,7 +16,6 @@ from shelfwork.llm import chats, language, mixing, repeats, secrets, stages, tox
 from shelfwork.llm.embedding_duplicates import embedding_duplicate_groups
 from shelfwork.llm.frames import store, vectorized
 from shelfwork.llm.near_duplicates import Resemblance, near_duplicate_groups
-from shelfwork.llm.tokenization import encode_documents
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,12 +47,11 @@ def token_round_trips(
 ) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of their decoded text."""
     tokenizer = stages.default_tokenizer(spark, tokenizer_dir)
-    return encode_documents(read_table(spark, data_dir, "documents"), tokenizer).select(
-        "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        vectorized(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
-    )
+    digest = vectorized(_digests, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+    # Spark runs nested functions in one worker, so only the digests travel back from it.
+    digests = digest(tokenizer.round_trip("text")).alias("digests")
+    docs = read_table(spark, data_dir, "documents")
+    return docs.select("doc_id", digests).select("doc_id", "digests.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,8 +125,13 @@ def _in_fold(fold: int, of: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
 
 
-def _id_digests(lists: pa.Array) -> pa.Array:
-    ids = lists.flatten().to_numpy().astype("<u4")
-    ends = np.cumsum(lists.value_lengths().to_numpy())
-    digests = [hashlib.sha256(own).hexdigest() for own in np.split(ids, ends)[:-1]]
-    return pa.array(digests, pa.string())
+def _digests(round_trips: pa.Array) -> pa.Array:
+    lists, decoded = round_trips.flatten()
+    counts = lists.value_lengths().cast(pa.int64())
+    ids = np.split(lists.flatten().to_numpy().astype("<u4"), np.cumsum(counts))[:-1]
+    digests = [
+        pa.array([hashlib.sha256(own).hexdigest() for own in values], pa.string())
+        for values in (ids, decoded.cast(pa.large_binary()).to_pylist())
+    ]
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+    return pa.StructArray.from_arrays([counts, *digests], names)

@@ -37,7 +37,7 @@ _PROBE = "It's  12345 o'clock.\n\n CaFé,\tdéjà-vu!\r\n" + "abc" * _SLICE_CHAR
 
 
 class Tokenizer:
-    """A tokenizer file, shared with the executors, as a pair of column functions."""
+    """A tokenizer file, shared with the executors, as column functions."""
 
     def __init__(self, spark: SparkSession, path: str):
         definition = files.read_text(spark, path)
@@ -58,6 +58,16 @@ class Tokenizer:
         codec = self._worker_codec()
         return vectorized(lambda lists: codec().decode(lists, readable), "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `token_ids` and their `decoded` text, made in one go."""
+        codec = self._worker_codec()
+
+        def apply(texts: pa.Array) -> pa.Array:
+            ids = codec().encode(texts)
+            return pa.StructArray.from_arrays([ids, codec().decode(ids)], ["token_ids", "decoded"])
+
+        return vectorized(apply, "token_ids array<int>, decoded string")(text)
+
     def _worker_codec(self) -> Callable[[], Codec]:
         shared = self._shared
 
