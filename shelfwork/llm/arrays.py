@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -61,6 +62,11 @@ def hash_strings(strings: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+def sha256_digests(values: Iterable[bytes | np.ndarray]) -> pa.Array:
+    """The SHA-256 of each value's bytes, in lower-case hexadecimal."""
+    return pa.array([hashlib.sha256(value).hexdigest() for value in values], pa.string())
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Map 64-bit values one to one onto values that look random (the SplitMix64 finaliser)."""
     values = (values ^ (values >> 30)) * 0xBF58476D1CE4E5B9

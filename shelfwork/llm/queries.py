@@ -5,14 +5,13 @@ Where an operator's output is as large as the text, the report holds a digest of
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.llm import chats, language, mixing, repeats, secrets, stages, toxicity
+from shelfwork.llm.arrays import sha256_digests
 from shelfwork.llm.embedding_duplicates import embedding_duplicate_groups
 from shelfwork.llm.frames import store, vectorized
 from shelfwork.llm.near_duplicates import Resemblance, near_duplicate_groups
@@ -129,9 +128,6 @@ def _digests(round_trips: pa.Array) -> pa.Array:
     lists, decoded = round_trips.flatten()
     counts = lists.value_lengths().cast(pa.int64())
     ids = np.split(lists.flatten().to_numpy().astype("<u4"), np.cumsum(counts))[:-1]
-    digests = [
-        pa.array([hashlib.sha256(own).hexdigest() for own in values], pa.string())
-        for values in (ids, decoded.cast(pa.large_binary()).to_pylist())
-    ]
+    digests = map(sha256_digests, (ids, decoded.cast(pa.large_binary()).to_pylist()))
     names = ["n_tokens", "ids_sha256", "decoded_sha256"]
     return pa.StructArray.from_arrays([counts, *digests], names)

@@ -9,10 +9,13 @@ from __future__ import annotations
 import os
 from itertools import cycle
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.llm import language, mixing, near_duplicates, secrets, tokenization
+from shelfwork.llm.arrays import sha256_digests
+from shelfwork.llm.frames import vectorized
 
 LEAST_LANGUAGE_SCORE = 0.5
 # The weights that the sources take in turn, and the size of the mix relative to the corpus.
@@ -53,9 +56,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The `doc_id`, `token_ids` and `n_tokens` of every row."""
-    encoded = tokenization.encode_documents(docs, default_tokenizer(spark))
-    return encoded.selectExpr("doc_id", "token_ids", "bigint(size(token_ids)) AS n_tokens")
+    """The `token_ids` of every row, with a digest of what they decode to for readers to check."""
+    round_trip = default_tokenizer(spark).round_trip("text")
+    digest = vectorized(_digest_decoded, "token_ids array<int>, decoded_sha256 string")
+    return docs.select("doc_id", digest(round_trip).alias("tokens")).selectExpr(
+        "doc_id", "bigint(size(tokens.token_ids)) AS n_tokens", "tokens.*"
+    )
 
 
 def source_weights(docs: DataFrame) -> dict[str | None, int]:
@@ -74,3 +80,9 @@ def default_tokenizer(spark: SparkSession, folder: str | None = None) -> tokeniz
             raise ValueError(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
         folder = f"file://{os.path.abspath(os.environ['TOKENIZER_DIR'])}"
     return tokenization.Tokenizer(spark, f"{folder}/{TOKENIZER_FILE}")
+
+
+def _digest_decoded(round_trips: pa.Array) -> pa.Array:
+    ids, decoded = round_trips.flatten()
+    digests = sha256_digests(decoded.cast(pa.large_binary()).to_pylist())
+    return pa.StructArray.from_arrays([ids, digests], ["token_ids", "decoded_sha256"])

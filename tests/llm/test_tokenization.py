@@ -128,4 +128,8 @@ def test_the_sample_round_trips_with_one_encoding_and_no_shuffle(spark):
         expected.append((doc_id, len(ids), *(hashlib.sha256(own).hexdigest() for own in outputs)))
     found = queries.token_round_trips(spark, sample_dir("sf0.001"))
     assert_rows(found, expected)
-    assert plan_of(found).count("(text#") == 1 and "Exchange" not in plan_of(found)
+    docs = queries.read_table(spark, sample_dir("sf0.001"), "documents")
+    staged = stages.encode_tokens(spark, docs, "unused")
+    assert_rows(staged.drop("token_ids"), [(*row[:2], row[3]) for row in expected])
+    for plan in map(plan_of, (found, staged)):
+        assert plan.count("(text#") == 1 and "Exchange" not in plan
