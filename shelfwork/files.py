@@ -51,6 +51,14 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def parquet_schema(spark: SparkSession, path: str) -> str:
+    """The schema in a Parquet file's footer, in Parquet's own words. No job is run."""
+    _, location = locate(spark, path)
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    footer = reader.readFooter(spark._jsc.hadoopConfiguration(), location)
+    return footer.getFileMetaData().getSchema().toString()
+
+
 def publish_text(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear complete or not at all; an existing one is never replaced."""
     filesystem, target = locate(spark, path)

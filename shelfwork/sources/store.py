@@ -113,7 +113,7 @@ class Store:
         """The declared columns. An earlier store may track copies and have fractional percents."""
         if name == "sales" and files.exists(self.spark, f"{folder}/product.parquet"):
             return self.spark.read.schema(schemas.ddl(name, product_id="bigint")).parquet(path)
-        if name == "discounts":
+        if name == "discounts" and not self._has_whole_percents(path):
             written = self.spark.read.parquet(path).schema["discount"].dataType
             if isinstance(written, FractionalType):
                 rows = self.spark.read.schema(schemas.ddl(name, discount=written.simpleString()))
@@ -121,6 +121,13 @@ class Store:
                 return rows.parquet(path).withColumn("discount", percent)
         return self.spark.read.schema(schemas.ddl(name)).parquet(path)
 
+    def _has_whole_percents(self, path: str) -> bool:
+        """Whether one footer shows the usual type, which spares the job that infers a schema."""
+        filesystem, location = files.locate(self.spark, path)
+        is_file = filesystem.isFile(location)
+        parts = [path] if is_file else files.matching(self.spark, f"{path}/*.parquet")
+        return bool(parts) and "int32 discount;" in files.parquet_schema(self.spark, parts[0])
+
 
 class Change:
     """One transaction on a store. The store's tables still read as before until it commits."""
