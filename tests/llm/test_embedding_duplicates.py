@@ -37,7 +37,7 @@ def test_the_count_passes_pairs_at_the_threshold_and_few_others(miss_rate):
     assert passes.sum() < 1.05 * len(queries)
 
 
-@pytest.mark.parametrize("block_size", [1024, 40, 2])
+@pytest.mark.parametrize("block_size", [1024, 40, 8])
 def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, block_size):
     rng, closeness = np.random.default_rng(block_size), Closeness(block_size=block_size)
     centres = rng.normal(size=(40, 16))[np.minimum(rng.integers(0, 50, 400), 39)]
@@ -47,7 +47,7 @@ def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, block_siz
         vectors += (centre + spread * rng.normal(size=(100, 16))).tolist()
     vectors += vectors[:10] * 2
     rows = [(-3 * n, vector, int(n % 7 == 0)) for n, vector in enumerate(vectors)]
-    assert (closeness.signs(256) > 0) == (block_size == 2)
+    assert (closeness.signs(512) > 0) == (block_size == 8)
     found = embedding_duplicate_groups(table(spark, rows), closeness)
     assert_rows(found, plain.embedding_groups(rows))
 
