@@ -14,7 +14,7 @@ cut AS (
 ),
 findings AS (
     SELECT *, sum(length(gap || found)) OVER (PARTITION BY doc_id, kind ORDER BY nth) AS stop,
-           stop - length(found) AS start
+           stop - length(secret) AS start
     FROM cut QUALIFY length(secret) >= shortest
 )
 SELECT doc_id,

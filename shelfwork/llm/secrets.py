@@ -61,9 +61,9 @@ def scan_secrets(
     """All rows with the `findings` in their whole text, in place of any column of that name.
 
     A finding has the `kind` and position (`rule`) of its rule and the `start` and exclusive `end`
-    of the match, in code points from 0. They are ordered by start, then rule; those of different
-    rules may overlap. `index` is a stored `trigrams.build_index` of these documents, if there is
-    one.
+    of the secret proper, in code points from 0: of an assignment, the value without its name.
+    Findings are ordered by start, then rule; those of different rules may overlap. `index` is a
+    stored `trigrams.build_index` of these documents, if there is one.
 
     Null and empty texts have no findings. Rows without an id are scanned in full, and rows that
     share an id are each scanned on their own text. No rows give no rows.
@@ -120,9 +120,9 @@ def _matches(rule: Rule, position: int) -> Column:
 
     def findings(sizes: Column, ends: Column) -> Column:
         kept = F.transform(
-            sizes["match"],
+            sizes["secret"],
             lambda size, i: F.when(
-                sizes["secret"][i] >= rule.shortest,
+                size >= rule.shortest,
                 F.struct(ends[i] - size, F.lit(position), F.lit(rule.kind), ends[i]),
             ),
         )

@@ -76,7 +76,7 @@ def embedding_groups(vectors: list[tuple], threshold: float = 0.93) -> list[tupl
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int]]:
     found = [
-        (match.start(), position, kind, match.end())
+        (match.start(group), position, kind, match.end(group))
         for position, (kind, (pattern, group, shortest)) in enumerate(SECRETS.items())
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

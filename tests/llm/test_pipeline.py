@@ -33,7 +33,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert set(copies) == {*range(40), 42}
     assert [copies[n] for n in (0, 1, 2, 42)] == [2] * 4 and copies.total() in (61, 62)
     assert dict(found)[5].split() == texts[5]
-    assert dict(found)[42].split() == [*texts[42][:-1], "[", "redacted", "]"]
+    assert dict(found)[42].split() == [*texts[42][:-1], "password", "=[", "redacted", "]"]
 
 
 def test_no_documents_give_no_tokens(spark, tmp_path):

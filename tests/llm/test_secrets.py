@@ -108,7 +108,9 @@ def test_credentials_in_known_formats_are_found_too(spark):
 
 def test_the_stage_masks_overlapping_findings_once_and_leaves_the_rest(spark):
     masked = {
-        f"\U0001f4da token = '{'ab' * 12}xyz' é {'0' * 24}": "\U0001f4da [REDACTED]' é [REDACTED]",
+        f"\U0001f4da token = '{'ab' * 12}xyz' é {'0' * 24}": (
+            "\U0001f4da token = '[REDACTED]' é [REDACTED]"
+        ),
         f"{'f' * 24}AKIA{'Z' * 16}.": "[REDACTED].",
         **{text: text for text in ["token=short", *ODD_TEXTS]},
     }
@@ -119,3 +121,4 @@ def test_the_stage_masks_overlapping_findings_once_and_leaves_the_rest(spark):
         redacted.select("text", "n_chars", "findings"),
         [(text, len(text or ""), "mine") for text in masked.values()],
     )
+    assert not any(map(plain.secret_spans, masked.values()))
