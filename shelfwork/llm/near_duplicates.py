@@ -125,16 +125,15 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     """
     key, nth = private_name("key"), private_name("nth")
     groups = near_duplicate_groups(docs, resemblance)
-    dropped = store(groups.where("NOT kept").select(F.col("doc_id").alias(key)))
+    dropped = lookup_side(groups.where("NOT kept").select(F.col("doc_id").alias(key)))
     # Rows without an id go by their text, so that they do not all meet in one task.
     keyed = docs.withColumn(key, F.coalesce(F.col("doc_id").cast("bigint"), F.xxhash64("text")))
+    kept = keyed.join(dropped, key, "left_anti")
+    # Looking for repeated rows moves the texts, and the ids alone can show that there are none.
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return kept.drop(key)
     twins = Window.partitionBy(key, F.xxhash64("text")).orderBy(F.col("text").isNull())
-    return (
-        keyed.join(dropped, key, "left_anti")
-        .withColumn(nth, F.row_number().over(twins))
-        .where(F.col(nth) == 1)
-        .drop(key, nth)
-    )
+    return kept.withColumn(nth, F.row_number().over(twins)).where(F.col(nth) == 1).drop(key, nth)
 
 
 def _connect(sketches: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:

@@ -93,6 +93,14 @@ def test_repeated_rows_and_missing_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(1, "a"), (None, "a"), (3, "b"), (3, "c")])
 
 
+def test_texts_with_distinct_ids_are_dropped_where_they_lie(spark):
+    docs = documents(spark, [(1, "a"), (2, "A"), (3, "b"), (None, "a")])
+    kept = drop_near_duplicates(docs)
+    with work_done(spark) as work:
+        assert_rows(kept.select("doc_id", "text"), [(1, "a"), (3, "b"), (None, "a")])
+    assert kept.columns == docs.columns and work["shuffled"] == 0
+
+
 def test_senseless_settings_are_refused():
     for settings in ({"threshold": 0}, {"threshold": 80}, {"shingle_words": 0}):
         with pytest.raises(ValueError):
