@@ -4,6 +4,9 @@ Documents are summed by their *pattern*, the set of sources that they are in. A
 routes the patterns' words to the sources' quotas, repeating text only as far as it must. Each
 pattern's documents are then laid end to end in a seeded order, over and over, and the sources take
 consecutive lengths of that line. A copy of a document goes to the source that holds its middle.
+
+The line is never sorted as a whole. It is summed by segments, and only the few segments in which a
+source's length ends, the *cuts*, are put in order. All other documents are decided where they lie.
 """
 
 from __future__ import annotations
@@ -92,12 +95,12 @@ def _plan(
     placed = docs.withColumns(
         {
             pattern: F.sort_array(F.array_distinct(F.coalesce(listed, F.array(F.lit(None))))),
-            size: word_count("text"),
             draw: F.xxhash64(F.lit(seed), "doc_id", "text"),
         }
     ).withColumn(segment, F.shiftright(draw, 64 - segment_bits))
 
-    segments = store(placed.groupBy(pattern, segment).agg(F.sum(size).alias("words")))
+    own_words = word_count("text")
+    segments = store(placed.groupBy(pattern, segment).agg(F.sum(own_words).alias("words")))
     totals = segments.groupBy(pattern).sum("words").take(most_patterns + 1)
     if len(totals) > most_patterns:
         raise ValueError(f"the sources combine into more than {most_patterns} patterns")
@@ -106,27 +109,43 @@ def _plan(
         f"{pattern} array<string>, length long, shares array<struct<source: string, end: long>>, "
         "quotas array<struct<source: string, size: long, target: double>>",
     )
-    earlier = F.sum("words").over(Window.partitionBy(pattern).orderBy(segment)) - F.col("words")
     lines = store(
-        segments.withColumn("start", earlier)
-        .join(F.broadcast(routes), pattern)
-        .select(pattern, segment, F.struct("start", "length", "shares", "quotas").alias(line))
+        routes.join(_cuts(segments, routes, pattern, segment), pattern, "left").select(
+            pattern, F.struct("length", "shares", "quotas", "cuts").alias(line)
+        )
     )
     discard(segments)
 
+    # There is one line per pattern, and their number was checked above.
+    lined = placed.join(F.broadcast(lines), pattern).withColumn(size, own_words)
+    passed = F.filter(F.col(line)["cuts"], lambda cut: cut["segment"] <= F.col(segment))
+    last_cut = F.try_element_at(passed, F.lit(-1))
+    is_cut = last_cut["segment"].eqNullSafe(F.col(segment))
     so_far = Window.partitionBy(pattern, segment).orderBy(draw)
     so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.col(line)["start"] + F.sum(size).over(so_far) - F.ceil(F.col(size) / 2)
+    middle = last_cut["start"] + F.sum(size).over(so_far) - F.ceil(F.col(size) / 2)
+    in_cuts = lined.where(is_cut).withColumn(name, middle)
+    # All places between two cuts are used alike, so the first stands for them all.
+    between_cuts = lined.where(~is_cut).withColumn(name, F.coalesce(last_cut["end"], F.lit(0)))
     outcome = F.struct(
         F.col(size).alias("size"),
         _uses(F.col(name), F.col(line), most_copies).alias("uses"),
         F.col(line)["quotas"].alias("quotas"),
     )
+    planned = between_cuts.union(in_cuts).withColumn(name, outcome)
+    return planned.drop(pattern, segment, draw, size, line)
+
+
+def _cuts(segments: DataFrame, routes: DataFrame, pattern: str, segment: str) -> DataFrame:
+    """Each pattern's `cuts` in order, at most one per share, with their `start` and `end`."""
+    end = F.sum("words").over(Window.partitionBy(pattern).orderBy(segment))
+    cut = F.struct(F.col(segment).alias("segment"), "start", "end")
     return (
-        placed.join(lines, [pattern, segment])
-        .withColumn(name, middle)
-        .withColumn(name, outcome)
-        .drop(pattern, segment, draw, size, line)
+        segments.withColumns({"start": end - F.col("words"), "end": end})
+        .join(F.broadcast(routes), pattern)
+        .where("exists(shares, share -> try_mod(share.end, length) BETWEEN start + 1 AND `end`)")
+        .groupBy(pattern)
+        .agg(F.sort_array(F.collect_list(cut)).alias("cuts"))
     )
 
 

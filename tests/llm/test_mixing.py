@@ -12,7 +12,7 @@ from shelfwork.llm.mixing import mix_sources, plan_mix
 from shelfwork.llm.routing import route, share_out
 from shelfwork.llm.stages import source_weights
 from tests.llm.corpus import ODD_TEXTS, documents
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, work_done
 
 
 def test_what_a_source_cannot_give_is_shared_by_weight():
@@ -68,6 +68,25 @@ def test_sources_meet_their_targets_and_reruns_agree(spark, large):
     assert rows_of(mix_sources(docs, weights, budget=0.5, seed=1), "doc_id", "text") != copies
 
 
+@pytest.mark.parametrize("budget", [0.3, 1, 1.7])
+def test_the_mix_is_that_of_one_sorted_line_though_few_texts_move(spark, large, budget):
+    rng = random.Random(0)
+    rows = [(n, "w " * rng.choice([0, 1, 2, 30]), "web") for n in range(3000)]
+    docs = documents(spark, rows, ", source string")
+    drawn = docs.selectExpr("xxhash64(0, doc_id, text)", "doc_id", "length(text) DIV 2").collect()
+    length = sum(size for _, _, size in drawn)
+    expected, start = Counter(), 0
+    for _, doc_id, size in sorted(drawn):
+        middle = min(start + size // 2, length - 1)
+        expected[(doc_id,)] = sum(middle + lap < round(budget * length) for lap in (0, length))
+        start += size
+
+    mixed = mix_sources(docs, {"web": 1}, budget)
+    with work_done(spark) as work:
+        assert rows_of(mixed, "doc_id") == expected
+    assert work["shuffled"] < len(rows) / 50
+
+
 def test_shared_documents_go_where_they_save_repetition(spark):
     memberships = [["news"], ["news", "science", "news"], [], None]
     rows = [(n, "w " * 10_000, memberships[n % 4]) for n in range(80)]
