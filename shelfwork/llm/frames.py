@@ -80,7 +80,8 @@ def vectorized(function: Callable[..., pa.Array], kind: str) -> Callable[..., Co
     limit_batches(SparkSession.active())
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return function(*columns)
+        with _returning_memory():
+            return function(*columns)
 
     return F.arrow_udf(apply, kind)
 
@@ -98,9 +99,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """The batches that `function` yields for each Arrow batch, of bounded size, of the rows."""
     limit_batches(rows.sparkSession)
-    return rows.mapInArrow(
-        lambda batches: (out for batch in filter(len, batches) for out in function(batch)), schema
-    )
+    return rows.mapInArrow(lambda batches: _apply(function, filter(len, batches)), schema)
 
 
 def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str) -> DataFrame:
@@ -112,8 +111,7 @@ def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str)
     # A fixed count keeps Spark from merging partitions that are small only in bytes, not in work.
     dealt = rows.repartition(sizing.shuffle_partitions(rows.sparkSession), key)
     return dealt.sortWithinPartitions(key).mapInArrow(
-        lambda batches: (out for batch in whole_groups(batches, key) for out in function(batch)),
-        schema,
+        lambda batches: _apply(function, whole_groups(batches, key)), schema
     )
 
 
@@ -147,3 +145,16 @@ def components_of(links: DataFrame) -> DataFrame:
     """Each `node` of the stored links `a`-`b`, with the `leader` and `size` of its component."""
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return connected_components(nodes, links)
+
+
+def _apply(function: BatchFunction, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    with _returning_memory():
+        for batch in batches:
+            yield from function(batch)
+
+
+@contextmanager
+def _returning_memory() -> Iterator[None]:
+    """Hand back the buffers that the block freed, which Arrow would keep even in an idle worker."""
+    yield
+    pa.default_memory_pool().release_unused()

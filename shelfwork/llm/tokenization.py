@@ -10,7 +10,7 @@ import json
 import re
 from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -111,7 +111,9 @@ class Codec:
         letters = "".join(map(chr, self._plain_symbols)).replace(" ", "")
         self._is_plain = re.compile(f" ?[{letters}]{{1,{_LONGEST_REMEMBERED}}}").fullmatch
         self._common_chunks: dict[str, bytes] = {}
-        self._encode_short_word = lru_cache(_REMEMBERED_WORDS)(self._encode_word)
+        # Caching a method would make a cycle, which keeps a used-up codec alive in its worker.
+        encode_word = partial(_encode_word, self._transducer)
+        self._encode_short_word = lru_cache(_REMEMBERED_WORDS)(encode_word)
         self._spellings: dict[bool, tuple[np.ndarray, np.ndarray]] = {}
 
     def check(self) -> None:
@@ -173,9 +175,6 @@ class Codec:
             if len(chunks[i]) <= _LONGEST_REMEMBERED:
                 self._common_chunks[chunks[i]] = packed[i]
 
-    def _encode_word(self, symbols: str) -> bytes:
-        return array("i", self._transducer.feed(symbols) + self._transducer.finish()).tobytes()
-
     def _encode_chunk(self, chunk: str) -> bytes:
         """The ids of a chunk, packed as 32-bit integers."""
         packed = []
@@ -216,6 +215,10 @@ class Codec:
         return spellings, spellings.astype(bool)
 
 
+def _encode_word(transducer: Transducer, symbols: str) -> bytes:
+    return array("i", transducer.feed(symbols) + transducer.finish()).tobytes()
+
+
 def _byte_alphabet() -> list[str]:
     """The symbol for each byte: itself if it is visible in Latin-1, else the next from U+0100."""
     hidden = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
