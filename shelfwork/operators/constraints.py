@@ -1,15 +1,18 @@
-"""Parquet enforces no constraints, so they are declared as data and checked by a job."""
+"""Parquet enforces no constraints, so they are declared as data and checked or enforced by jobs."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from graphlib import TopologicalSorter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.operators.outcomes import union_all
+from shelfwork.operators.joins import HotKeys, skew_join
+from shelfwork.operators.outcomes import first_that_applies, union_all
 from shelfwork.schemas import PAYMENT_METHODS
+from shelfwork.scratch import reusable
 
 
 @dataclass(frozen=True)
@@ -104,6 +107,49 @@ def check_constraints(tables: Mapping[str, DataFrame], rules: Rules) -> DataFram
     return union_all(reports)
 
 
+def targets_first(rules: Rules) -> list[str]:
+    """The tables in an order in which each comes after all that it refers to."""
+    targets = {table: rule.foreign_keys.values() for table, rule in rules.items()}
+    return list(TopologicalSorter(targets).static_order())
+
+
+def broken_references(references: DataFrame, kept: DataFrame, set_aside: DataFrame) -> DataFrame:
+    """Each distinct `value` among the references that is no kept key, and whether it `dangles`.
+
+    It does unless it is the key of a row that was set aside. All three have just one column.
+    """
+    removed = set_aside.toDF("value").distinct().withColumn("was_there", F.lit(True))
+    return (
+        references.toDF("value")
+        .dropna()
+        .distinct()
+        .join(kept.toDF("value"), "value", "left_anti")
+        .join(removed, "value", "left")
+        .selectExpr("value", "was_there IS NULL AS dangles")
+    )
+
+
+def judge_rows(rows: DataFrame, rule: TableRules, faults: Mapping[str, DataFrame]) -> DataFrame:
+    """All rows with a `reason`: the first of `missing`, `too_long`, `dangling` and `dependent`.
+
+    `faults` holds the `broken_references` of each foreign key. Joining those instead of the whole
+    target tables spares the rows any shuffle, as long as few values are broken.
+    """
+    judged = rows
+    for column, broken in faults.items():
+        broken = reusable(broken.toDF(column, f"_{column}_dangles"))
+        judged = skew_join(judged, broken, column, "left", HotKeys(rows, column))
+    unlisted = [f"{c} NOT IN ({', '.join(map(str, ids))})" for c, ids in rule.allowed_ids.items()]
+    signs = {
+        "missing": [f"{column} IS NULL" for column in (rule.primary_key, *rule.not_null)],
+        "too_long": [f"length({column}) > {limit}" for column, limit in rule.max_length.items()],
+        "dangling": [*(f"_{column}_dangles" for column in faults), *unlisted],
+        "dependent": [f"NOT _{column}_dangles" for column in faults],
+    }
+    reason = first_that_applies(**{r: " OR ".join(own) for r, own in signs.items() if own})
+    return judged.selectExpr(*rows.columns, f"{reason} AS reason")
+
+
 def _check_keys(tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
     """Check all primary and foreign keys by counting each value's uses, in one scan and shuffle.
 

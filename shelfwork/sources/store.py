@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import Future
 from contextlib import contextmanager
 
@@ -70,6 +70,11 @@ class Store:
             self._layers = {self._out_dir: Warehouse(self.spark, self._out_dir, 0), **self._layers}
         return self._layers[self._out_dir]
 
+    @property
+    def has_author_ids(self) -> bool:
+        """Whether credits lie in `authors` and `relations`, as a load leaves them."""
+        return self.is_committed("relations") and not self.is_committed("book_authors")
+
     def is_committed(self, name: str) -> bool:
         """Whether a job has written this table."""
         return any(name in layer for layer in self._layers.values())
@@ -84,6 +89,17 @@ class Store:
         stored = (layer.parts(name)[-1] for layer in self._layers.values() if name in layer)
         return next(stored, "exported")
 
+    def layout(self, name: str) -> Layout | None:
+        """How the table is arranged for lookups, if it is."""
+        return next((layer.layout(name) for layer in self._layers.values() if name in layer), None)
+
+    def lookup(self, name: str, values: Sequence) -> DataFrame:
+        """The rows of an arranged table whose key is among `values`; the rest is not read."""
+        for layer in self._layers.values():
+            if name in layer:
+                return layer.lookup(name, values)
+        raise FileNotFoundError(f"no table {name!r} in {' or '.join(self._layers)}")
+
     def table(self, name: str) -> DataFrame:
         """The current contents of a table."""
         for layer in self._layers.values():
@@ -142,11 +158,22 @@ class Change:
         self.read = transaction.read
         self.columns = transaction.columns
 
+    def has(self, table: str) -> bool:
+        """Whether this change or an earlier one has written the table."""
+        return table in self._transaction or self.store.is_committed(table)
+
     def adopt(self, table: str, layout: Layout | None = None) -> None:
         """Copy a table into the output folder, unless it is there already and laid out as asked."""
         store = self.store
         if table not in self._transaction or layout not in (None, store.warehouse.layout(table)):
-            self.replace(table, _in_several_files(table, store.table(table)), layout)
+            rows = _in_several_files(table, store.table(table))
+            self.replace(table, rows, layout or store.layout(table))
+
+    def rewrite(self, table: str, rows: DataFrame) -> Future[DataFrame]:
+        """Make `rows` the whole table, laid out as before. The numbers of lost rows stay used."""
+        if table in schemas.SERIAL_COLUMNS:
+            self.last_used(table)
+        return self.replace(table, _in_several_files(table, rows), self.store.layout(table))
 
     def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows to a table. Columns of an existing table that the rows lack are null."""
@@ -183,9 +210,9 @@ class Change:
             rows = _in_several_files(table, rows, len(affected))
             self._transaction.replace_files(table, names, rows)
 
-    def quarantine(self, table: str, outcomes: DataFrame) -> None:
+    def quarantine(self, table: str, outcomes: DataFrame) -> Future[DataFrame]:
         """Keep the rows that carry a `reason` in the table `rejected_<table>`."""
-        self.append(f"rejected_{table}", outcomes.where("reason IS NOT NULL"))
+        return self.append(f"rejected_{table}", outcomes.where("reason IS NOT NULL"))
 
     def last_used(self, table: str) -> tuple[int, ...]:
         """The highest number ever stored in each of the table's serial columns; 0 if none.
@@ -225,6 +252,16 @@ def _in_several_files(table: str, rows: DataFrame, most: int = sizing.FEWEST_FIL
     return rows.repartition(min(most, sizing.FEWEST_FILES), "invoiceid")
 
 
+def read_earlier_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of an export that tracks physical copies, with percents as unrounded doubles."""
+    export = Store(spark, folder)
+    names = ("books", "book_authors", "editions", "product", "users", "sales")
+    tables = {name: export.table(name) for name in names}
+    kinds = schemas.TABLES["discounts"] | {"discount": "double"}
+    typed = (F.col(column).cast(kind) for column, kind in kinds.items())
+    return tables | {"discounts": spark.read.parquet(f"{folder}/discounts.parquet").select(*typed)}
+
+
 def payment_methods(spark: SparkSession) -> DataFrame:
     """The ways to pay that the store accepts."""
     rows = ", ".join(f"({i}, '{name}')" for i, name in enumerate(schemas.PAYMENT_METHODS))
