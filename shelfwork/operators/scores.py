@@ -64,10 +64,10 @@ def score_match(scores: DataFrame, title: str) -> DataFrame:
     return same_score(scores, seeds)
 
 
-def same_score(scores: DataFrame, seeds: DataFrame) -> DataFrame:
-    """For each `seed_seq`, every record with its `score`."""
-    matches = fan_out_join(scores.select("seq", "title", "score"), seeds, "score")
-    return matches.selectExpr("seed_seq", "seq", "title", "score")
+def same_score(scores: DataFrame, seeds: DataFrame, *more: str) -> DataFrame:
+    """For each `seed_seq`, every record with its `score`, with `more` of its columns if named."""
+    columns = ["seq", "title", "score", *more]
+    return fan_out_join(scores.select(*columns), seeds, "score").selectExpr("seed_seq", *columns)
 
 
 def score_match_counts(scores: DataFrame) -> DataFrame:

@@ -18,7 +18,10 @@ from shelfwork.sources.store import Change, Store
 SCORE_LOG = "score_log"
 BY_SCORE = Layout("score")
 BY_TITLE = Layout("title", buckets=16)
+TITLE = "Tres inviernos en Ulvania"
 
+# Narrow copies of the score records, which every job that records scores keeps current.
+_LOOKUPS = {"records_by_title": BY_TITLE, "records_by_score": BY_SCORE}
 _POSTED = "postings.scores"
 
 
@@ -77,7 +80,7 @@ def books_with_score(spark: SparkSession, data_dir: str, score: int = TOP_SCORE)
 def score_match(
     spark: SparkSession,
     data_dir: str,
-    title: str = "Tres inviernos en Ulvania",
+    title: str = TITLE,
     indexed: bool = False,
 ) -> DataFrame:
     """For each score that a title received, every scored title with the same score.
@@ -92,13 +95,42 @@ def score_match(
         raise ValueError("the postings are missing or older than the scores; run build_postings")
     own = lookups.posted_row_ids(store.table("scores_by_title"), "title", [title])
     seeds = materialize(lookups.posted_keys(store.table("scores_by_score"), "score", own))
-    values = [row.score for row in seeds.select("score").distinct().take(TOP_SCORE + 1)]
     records = store.scores
-    if len(values) <= TOP_SCORE:
+    if (values := _few_scores(seeds)) is not None:
         records = lookups.lookup(records, "score", values, ["seq", "title"])
     return scores.same_score(records, seeds.selectExpr("row_id AS seed_seq", "score"))
 
 
+def score_and_match(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, title: str = TITLE
+) -> DataFrame:
+    """Record the new scores, then answer a title's score match as `match_stored_scores` does.
+
+    The first run stores the records for lookup by title and by score. From then on, every job that
+    records scores appends to both lookups, and old records are never written again.
+    """
+    store = Store(spark, data_dir, out_dir)
+    with discarding_steps(), store.change() as change:
+        for table, layout in _LOOKUPS.items():
+            if not store.is_committed(table):
+                change.replace(table, _stored_records(store), layout)
+        record_scores(change, store.requests)
+    return match_stored_scores(spark, store.warehouse.root, title)
+
+
+def match_stored_scores(spark: SparkSession, data_dir: str, title: str = TITLE) -> DataFrame:
+    """A title's score match, from the lookups that `score_and_match` has stored in `data_dir`.
+
+    Only the title's bucket and the partitions of its scores are read. `added` tells whether the
+    matching record came from a request.
+    """
+    store = Store(spark, data_dir)
+    seeds = store.lookup("records_by_title", [title]).selectExpr("seq AS seed_seq", "score")
+    if (values := _few_scores(seeds)) is None:
+        return scores.same_score(store.table("records_by_score"), seeds, "added")
+    return scores.same_score(store.lookup("records_by_score", values), seeds, "added")
+
+
 def score_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many score matches every title has, without listing them."""
     return scores.score_match_counts(Store(spark, data_dir).scores)
@@ -142,3 +174,22 @@ def record_scores(change: Change, log: DataFrame) -> None:
     outcomes = change.append(SCORE_LOG, judged).result()
     change.append("scores", accepted(outcomes))
     change.quarantine("scores", outcomes.drop("isbn", "book_id"))
+    added = accepted(outcomes).selectExpr("seq", "title", "score", "true AS added")
+    for table in _LOOKUPS:
+        if change.has(table):
+            change.append(table, added)
+
+
+def _stored_records(store: Store) -> DataFrame:
+    """The score records so far, and whether each was `added` by a request."""
+    records = store.scores.select("seq", "title", "score")
+    if not store.is_committed(SCORE_LOG):
+        return records.selectExpr("*", "false AS added")
+    logged = accepted(store.table(SCORE_LOG)).selectExpr("seq", "true AS added")
+    return records.join(logged, "seq", "left").fillna(False, ["added"])
+
+
+def _few_scores(seeds: DataFrame) -> list[int] | None:
+    """The seeds' distinct scores, unless there are more than readers can give."""
+    values = [row.score for row in seeds.select("score").distinct().take(TOP_SCORE + 1)]
+    return values if len(values) <= TOP_SCORE else None
