@@ -99,3 +99,41 @@ def without_repeats(docs: list[tuple], length: int) -> dict[int, tuple[int, list
         kept = bytes(byte for byte, gone in zip(data, removed) if not gone)
         outcome[doc_id] = (len(data), spans, kept)
     return outcome
+
+
+def periodic_runs(words: list, least_repeats: int = 4, least_words: int = 6) -> list[tuple]:
+    """The start, length and smallest period of every run, by trying every period."""
+    codes = np.unique(np.array(words, object), return_inverse=True)[1]
+    periods = {}
+    for period in range(1, len(words) // least_repeats + 1):
+        least = max(least_words, least_repeats * period) - period
+        for match in re.finditer(b"\1+", (codes[:-period] == codes[period:]).tobytes()):
+            if len(match[0]) >= least:
+                periods.setdefault((match.start(), len(match[0]) + period), period)
+    return sorted(((*stretch, q) for stretch, q in periods.items()), key=lambda run: run[::2])
+
+
+def without_runs(words: list, runs: list[tuple]) -> list:
+    dropped = {i for start, length, period in runs for i in range(start + period, start + length)}
+    return [word for i, word in enumerate(words) if i not in dropped]
+
+
+def contamination(text: str | None, items: list[tuple], width: int) -> tuple:
+    """The numbers of words and of hit words, the items, and the hit spans in bytes."""
+
+    def words_of(text: str | None) -> list[re.Match]:
+        return list(re.finditer(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    found = words_of(text)
+    words, is_hit, ids = [word[0] for word in found], bytearray(len(found)), set()
+    for item_id, item in items:
+        own = [word[0] for word in words_of(item)]
+        size = min(len(own), width)
+        windows = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} - {()}
+        for i in range(len(words) - size + 1):
+            if tuple(words[i : i + size]) in windows:
+                is_hit[i : i + size] = b"\1" * size
+                ids.add("" if item_id is None else str(item_id))
+    stretches = [hit.span() for hit in re.finditer(b"\1+", is_hit)]
+    spans = [(found[first].start(), found[end - 1].end()) for first, end in stretches]
+    return len(words), sum(is_hit), sorted(ids), spans
