@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from shelfwork.llm import chats, language, mixing, repeats, secrets, stages, toxicity
 from shelfwork.llm.arrays import sha256_digests
+from shelfwork.llm.decontamination import find_contamination
 from shelfwork.llm.embedding_duplicates import embedding_duplicate_groups
+from shelfwork.llm.filter_audit import SeenBefore, audit_filters, judge_documents
 from shelfwork.llm.frames import store, vectorized
 from shelfwork.llm.near_duplicates import Resemblance, near_duplicate_groups
+from shelfwork.operators.joins import skew_join
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -119,6 +122,45 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.selectExpr("doc_id", "held_out", "score", "int(score >= 0.5) AS predicted")
 
 
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, at every step of their 120 orders.
+
+    A takes texts of under 100 words, B those with under 80% distinct words, C those with over 10%
+    capitals, D those with markup symbols, and E exact copies. Labels tell what is lost with them.
+    """
+    docs = read_table(spark, data_dir, "documents").selectExpr(
+        "doc_id", "coalesce(string(lang), '') AS part", "coalesce(string(text), '') AS text"
+    )
+    docs = docs.withColumn("words", F.regexp_extract_all("text", F.lit(r"[^ \t-\r]+"), 0))
+    words, characters = F.size("words").cast("bigint"), F.length("text").cast("bigint")
+    filters = {
+        "A": words < 100,
+        "B": 100 * F.size(F.array_distinct("words")).cast("bigint") < 80 * words,
+        "C": 100 * F.regexp_count("text", F.lit("[A-Z]")).cast("bigint") > 10 * characters,
+        "D": F.col("text").rlike("[#$%&*|]"),
+        "E": SeenBefore(F.col("text")),
+    }
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id")
+    labels = labels.agg(F.expr("any(quality = 1) AS good"), F.expr("any(toxic = 1) AS toxic"))
+    verdicts = skew_join(judge_documents(docs, filters, part=docs.part), labels, "doc_id", "left")
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    audit = audit_filters(verdicts, list(filters), "part", losses)
+    return audit.withColumn("filter_order", F.array_join("filter_order", "")).drop("filter")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in ten-word passages of which benchmark items."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return find_contamination(docs, benchmark).selectExpr(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        "bigint(size(items)) AS n_items",
+        "sha2(array_join(items, ','), 256) AS items_sha256",
+        "n_hit > 0 AS contaminated",
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the CRC-32 of the id, as text, leaves this remainder. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

@@ -9,7 +9,7 @@ from shelfwork.llm import queries
 from shelfwork.specs import spec_sql
 from tests.support import sample_dir
 
-TABLES = ["documents", "embeddings", "labels", "conversations"]
+TABLES = ["documents", "embeddings", "labels", "conversations", "benchmark"]
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +28,8 @@ def empty_corpus(tmp_path_factory):
         (queries.near_duplicate_embeddings, "near_duplicate_embeddings"),
         (queries.document_secrets, "base_secrets"),
         (queries.source_mix, "source_targets"),
+        (queries.filter_interactions, "filter_interactions"),
+        (queries.benchmark_contamination, "benchmark_contamination"),
     ],
 )
 def test_the_columns_that_sql_can_state(spark, query, statement):
@@ -51,6 +53,8 @@ def test_the_columns_that_sql_can_state(spark, query, statement):
         queries.rendered_chats,
         queries.source_mix,
         queries.document_toxicity,
+        queries.filter_interactions,
+        queries.benchmark_contamination,
     ],
 )
 def test_no_rows_give_no_rows(spark, empty_corpus, query):
