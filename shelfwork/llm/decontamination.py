@@ -58,7 +58,7 @@ def find_contamination(
     """All rows with what their text shares with the benchmark's rows of `item_id` and `text`.
 
     Words are runs of ASCII letters and digits and any other than ASCII characters, with A-Z
-    lower-cased. An item's windows are its stretches of `window_words`; a shorter item is one window.
+    lower-cased. An item's windows are its runs of `window_words`; a shorter item is one window.
     Of a text's `n_words`, `n_hit` lie in an occurrence of a window. They form the `spans`, in UTF-8
     bytes, and `items` lists the ids of the items concerned, sorted as strings. These four columns
     take the place of any of the same names.

@@ -81,7 +81,7 @@ def collapse_runs(docs: DataFrame, looping: Looping = Looping()) -> DataFrame:
 
 
 def runs_of(symbols: np.ndarray, looping: Looping) -> np.ndarray:
-    """Rows of the starts, ends and periods of all runs. The first and last symbol must be unique."""
+    """Rows of the starts, ends and periods of all runs. Both outer symbols must be unique."""
     suffixes, levels = _sort_suffixes(symbols)
     tree = WaveletTree(suffixes)
     found = [_extend(symbols, b.length, *_candidates(symbols, tree, b, looping)) for b in levels]
