@@ -35,10 +35,14 @@ Tiles = dict[int, tuple[int, int]]
 
 
 class HotKeys:
-    """The keys that crowd `rows`, found from a sample when first needed and then remembered."""
+    """The keys that crowd `rows`, found from a sample when first needed and then remembered.
 
-    def __init__(self, rows: DataFrame, on: Keys):
+    If a uniform `sample` of the rows is at hand, they are not read for this.
+    """
+
+    def __init__(self, rows: DataFrame, on: Keys, sample: DataFrame | None = None):
         self._rows = rows
+        self._searched = rows if sample is None else sample
         self._on = _as_list(on)
 
     @cached_property
@@ -49,8 +53,8 @@ class HotKeys:
     @cached_property
     def tiles(self) -> Tiles:
         """How finely to split each key that needs it, by the key's xxhash64."""
-        fraction = _SAMPLE_BYTES / max(sizing.input_bytes(self._rows), _SAMPLE_BYTES)
-        sample = self._rows.select(*self._on).sample(max(fraction, _SMALLEST_SAMPLE), seed=0)
+        fraction = _SAMPLE_BYTES / max(sizing.input_bytes(self._searched), _SAMPLE_BYTES)
+        sample = self._searched.select(*self._on).sample(max(fraction, _SMALLEST_SAMPLE), seed=0)
         counts = sample.groupBy(F.xxhash64(*self._on).alias("key")).count()
         grids = _tiles_for(counts.selectExpr("key", "count AS left_rows", "0 AS right_rows"))
         # An outer, semi or anti join needs all right rows of a key in each of its tiles.

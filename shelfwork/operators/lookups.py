@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork import sizing
 from shelfwork.functions.columns import named
 from shelfwork.operators.joins import skew_join
+from shelfwork.operators.key_sets import keys_for
 
 
 def lookup(
@@ -17,12 +19,15 @@ def lookup(
     """The key and `columns` of all rows whose key is among `values`.
 
     A list of values becomes a filter that reaches the files. A one-column DataFrame, which may be
-    of any size, becomes a join.
+    of any size, becomes a join. If the rows are many, a filter that covers its values goes first.
     """
     rows = rows.select(key, *columns)
-    if isinstance(values, DataFrame):
-        return skew_join(rows, values.toDF(key).distinct(), key, "left_semi")
-    return rows.where(F.col(key).isin(list(values)))
+    if not isinstance(values, DataFrame):
+        return rows.where(F.col(key).isin(list(values)))
+    keys = keys_for(rows, key, values)
+    if sizing.is_small(rows):
+        return rows.join(keys.rows.toDF(key), key, "left_semi")
+    return keys.select(rows, key)
 
 
 def build_postings(rows: DataFrame, key: str, row_id: str, block_size: int = 100_000) -> DataFrame:

@@ -70,6 +70,16 @@ def same_score(scores: DataFrame, seeds: DataFrame, *more: str) -> DataFrame:
     return fan_out_join(scores.select(*columns), seeds, "score").selectExpr("seed_seq", *columns)
 
 
+def beside_earlier(requests: DataFrame, records: DataFrame) -> DataFrame:
+    """Each request with the number of `records` of its title, and their mean and latest score."""
+    titles = records.groupBy("title").agg(
+        *named(records="count(*)", mean_score="avg(score)", latest_score="max_by(score, seq)")
+    )
+    return skew_join(requests, titles, "title", "left").selectExpr(
+        *requests.columns, "coalesce(records, 0) AS records", "mean_score", "latest_score"
+    )
+
+
 def score_match_counts(scores: DataFrame) -> DataFrame:
     """How large `score_match` would be for every title, multiplied out instead of listed."""
     per_title = scores.groupBy("title", "score").agg(*named(own="count(*)"))

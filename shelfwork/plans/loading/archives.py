@@ -41,9 +41,17 @@ def scan_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> D
     return with_doubles(tables.scan_table(spark, path, columns or None))
 
 
-def lookup_table(spark: SparkSession, path: str, values: Sequence[str]) -> DataFrame:
-    """The rows of a clustered archive that have one of these keys."""
-    return with_doubles(tables.lookup_table(spark, path, values))
+def lookup_table(
+    spark: SparkSession, path: str, values: Sequence[str] = (), keys_path: str | None = None
+) -> DataFrame:
+    """The rows of a clustered archive that have one of these keys.
+
+    Any number of keys may be given instead as the lines of the UTF-8 files at `keys_path`.
+    """
+    if values and keys_path:
+        raise ValueError("give the keys as values or in files, not both")
+    keys = spark.read.text(keys_path) if keys_path else values
+    return with_doubles(tables.lookup_table(spark, path, keys))
 
 
 def compact_table(

@@ -131,6 +131,20 @@ def match_stored_scores(spark: SparkSession, data_dir: str, title: str = TITLE)
     return scores.same_score(store.lookup("records_by_score", values), seeds, "added")
 
 
+def earlier_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """For each score request, how its title was scored so far: how often, on average, and last.
+
+    A moderator sees from this which requests are out of line. The first run stores the lookup by
+    title that every job that records scores keeps current, and only the requested titles are read.
+    """
+    store = Store(spark, data_dir, out_dir)
+    if not store.is_committed("records_by_title"):
+        with discarding_steps(), store.change() as change:
+            change.replace("records_by_title", _stored_records(store), BY_TITLE)
+    asked = with_command(store.requests, SCORE)
+    return scores.beside_earlier(asked, store.lookup("records_by_title", asked.select("title")))
+
+
 def score_match_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many score matches every title has, without listing them."""
     return scores.score_match_counts(Store(spark, data_dir).scores)

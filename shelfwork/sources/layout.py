@@ -9,18 +9,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork import sizing
+from shelfwork.operators.key_sets import keys_for
 
 BUCKET = "key_bucket"
 _FILE_BYTES = 128 << 20
 _FEWEST_WRITERS = 8
+# A row group's Bloom filter is at most a megabyte, which holds this many keys at this error rate.
+_ROW_GROUP_ROWS = 250_000
+_FALSE_ALARMS = 1e-4
 
 
 @dataclass(frozen=True)
 class Layout:
     """One Parquet partition per value of `key`, or per hash bucket if it has many values.
 
-    Rows are also sorted by the key, so file statistics narrow a lookup down within a bucket. Free
-    text needs buckets, since a folder name cannot tell empty text from null.
+    Free text needs buckets, since a folder name cannot tell empty text from null.
+
+    Within a bucket, each append is sorted by the key and so spans all of its values. A Bloom filter
+    tells which row groups lack a key even so, and the bounds of pages where it is in the others.
     """
 
     key: str
@@ -40,18 +46,42 @@ class Layout:
             .repartitionByRange(writers, *order, "_tie_break")
             .drop("_tie_break")
             .sortWithinPartitions(*order)
-            .write.partitionBy(partition)
+            .write.options(**self._bloom_filter() if self.buckets else {})
+            .partitionBy(partition)
             .parquet(folder)
         )
 
-    def read(self, stored: DataFrame, values: Sequence | None = None) -> DataFrame:
-        """The stored rows, or those whose key is among `values`, which prunes partitions."""
-        if values is not None:
-            keys = [F.lit(value).cast(stored.schema[self.key].dataType) for value in values]
-            stored = stored.where(F.col(self.key).isin(keys))
-            if BUCKET in stored.columns:
-                stored = stored.where(F.col(BUCKET).isin([self._bucket(key) for key in keys]))
+    def read(self, stored: DataFrame, values: DataFrame | Sequence | None = None) -> DataFrame:
+        """The stored rows, or those whose key is among `values`, which prunes partitions.
+
+        The values are a list, or a one-column DataFrame of any size.
+        """
+        has_buckets = BUCKET in stored.columns
+        if isinstance(values, DataFrame):
+            keys = keys_for(stored, self.key, values)
+            if has_buckets:
+                # Spark runs the subquery before the scan, and then opens only these folders.
+                buckets = keys.rows.select(F.collect_set(self._bucket(F.col("key")))).scalar()
+                stored = stored.where(F.array_contains(buckets, F.col(BUCKET)))
+            stored = keys.select(stored, self.key)
+        elif values is not None:
+            listed = [F.lit(value).cast(stored.schema[self.key].dataType) for value in values]
+            stored = stored.where(F.col(self.key).isin(listed))
+            if has_buckets:
+                stored = stored.where(F.col(BUCKET).isin([self._bucket(key) for key in listed]))
         return stored.drop(BUCKET)
 
+    def _bloom_filter(self) -> dict[str, bool | int | float]:
+        """Writer options for a filter per row group, in the least of eleven sizes that will do."""
+        return {
+            f"parquet.bloom.filter.enabled#{self.key}": True,
+            f"parquet.bloom.filter.fpp#{self.key}": _FALSE_ALARMS,
+            f"parquet.bloom.filter.candidates.number#{self.key}": 11,
+            "parquet.bloom.filter.adaptive.enabled": True,
+            "parquet.block.row.count.limit": _ROW_GROUP_ROWS,
+            # With a dictionary Parquet writes no filter, and a lookup reads every key instead.
+            f"parquet.enable.dictionary#{self.key}": False,
+        }
+
     def _bucket(self, key: Column) -> Column:
         return F.pmod(F.hash(key), F.lit(self.buckets))

@@ -12,6 +12,7 @@ from pyspark.sql.types import FractionalType
 
 from shelfwork import files, schemas, scratch, sizing
 from shelfwork.operators.joins import skew_join
+from shelfwork.operators.key_sets import keys_for
 from shelfwork.sources.layout import Layout
 from shelfwork.sources.warehouse import FILE, PART, Transaction, Warehouse
 
@@ -93,13 +94,25 @@ class Store:
         """How the table is arranged for lookups, if it is."""
         return next((layer.layout(name) for layer in self._layers.values() if name in layer), None)
 
-    def lookup(self, name: str, values: Sequence) -> DataFrame:
+    def is_arranged(self, name: str, key: str) -> bool:
+        """Whether the table is arranged for lookups by that column."""
+        return (layout := self.layout(name)) is not None and layout.key == key
+
+    def lookup(self, name: str, values: DataFrame | Sequence) -> DataFrame:
         """The rows of an arranged table whose key is among `values`; the rest is not read."""
         for layer in self._layers.values():
             if name in layer:
                 return layer.lookup(name, values)
         raise FileNotFoundError(f"no table {name!r} in {' or '.join(self._layers)}")
 
+    def narrowed(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table that is to be joined on the one column of `keys`, which names one of its own.
+
+        If the table is arranged by that column, only the rows with those keys are read.
+        """
+        (key,) = keys.columns
+        return self.lookup(name, keys) if self.is_arranged(name, key) else self.table(name)
+
     def table(self, name: str) -> DataFrame:
         """The current contents of a table."""
         for layer in self._layers.values():
@@ -151,6 +164,8 @@ class Change:
     def __init__(self, store: Store, transaction: Transaction):
         self.store = store
         self._transaction = transaction
+        self._used: dict[str, int] = {}
+        self._searched: set[str] = set()
         self.replace = transaction.replace
         self.upsert = transaction.upsert
         self.compact = transaction.compact
@@ -171,9 +186,10 @@ class Change:
 
     def rewrite(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Make `rows` the whole table, laid out as before. The numbers of lost rows stay used."""
+        written = self.replace(table, _in_several_files(table, rows), self.store.layout(table))
         if table in schemas.SERIAL_COLUMNS:
             self.last_used(table)
-        return self.replace(table, _in_several_files(table, rows), self.store.layout(table))
+        return written
 
     def append(self, table: str, rows: DataFrame) -> Future[DataFrame]:
         """Add rows to a table. Columns of an existing table that the rows lack are null."""
@@ -187,26 +203,30 @@ class Change:
             rows = rows.selectExpr("*", *absent)
         return self._transaction.append(table, rows)
 
-    def delete(self, table: str, keys: DataFrame) -> None:
-        """Remove the stored rows that equal a row of `keys` in its columns.
+    def delete(self, table: str, values: DataFrame) -> None:
+        """Remove the stored rows whose value is in the one column of `values`, which names it.
 
-        Only the files that hold such rows are written again, so removing a few rows costs little
-        however long the table's history is. Call this before appending to the table.
+        The search skips the files and pages whose bounds rule the values out, and only files that
+        hold any are written again. So removing a few rows costs little however long the table's
+        history is. Their numbers stay used. Call this before appending to the table.
         """
-        warehouse, on = self.store.warehouse, keys.columns
-        keys = keys.distinct()
+        warehouse, (key,) = self.store.warehouse, values.columns
         if table not in warehouse:
             rows = self.store.table(table)
-            rows = skew_join(rows, keys, on, "left_anti").select(*rows.columns)
-            self.replace(table, _in_several_files(table, rows))
+            left = skew_join(rows, values.distinct(), key, "left_anti")
+            self.rewrite(table, left.select(*rows.columns))
             return
+        serials = schemas.SERIAL_COLUMNS.get(table, ())
         stored = warehouse.read_parts(table, warehouse.parts(table))
-        stored = stored.select(PART, F.col(FILE).alias("file"), *on)
-        holding = skew_join(stored, keys, on, "left_semi")
-        if names := dict(holding.groupBy(PART).agg(F.collect_set("file")).collect()):
+        keys = keys_for(stored, key, values)
+        going = keys.select(stored.select(PART, F.col(FILE).alias("file"), *{key, *serials}), key)
+        parts = going.groupBy(PART).agg(F.collect_set("file"), *map(F.max, serials)).collect()
+        for _, _, *highest in parts:
+            self.use_up(table, *highest)
+        if names := {part: of_part for part, of_part, *_ in parts}:
             affected = [name for of_part in names.values() for name in of_part]
             rows = warehouse.read_parts(table, list(names)).where(F.col(FILE).isin(affected))
-            rows = skew_join(rows.drop(PART), keys, on, "left_anti")
+            rows = skew_join(rows.drop(PART), keys.rows.toDF(key), key, "left_anti")
             rows = _in_several_files(table, rows, len(affected))
             self._transaction.replace_files(table, names, rows)
 
@@ -220,22 +240,24 @@ class Change:
         The answer is committed too. So deleted numbers stay used, and next time only the parts
         written since then are read.
         """
-        store, columns = self.store, schemas.SERIAL_COLUMNS[table]
-        found = [[store.mark(f"{table}.{column}") for column in columns]]
-        if (unread := self._written_since(table, f"{table}.as_of")) is not None:
-            found.append(unread.selectExpr(*(f"max({column})" for column in columns)).first())
-        highest = tuple(
-            max((number for number in numbers if number is not None), default=0)
-            for numbers in zip(*found, strict=True)
-        )
-        self.use_up(table, *highest)
-        self.set_mark(f"{table}.as_of", store.warehouse.version)
-        return highest
-
-    def use_up(self, table: str, *highest: int) -> None:
+        columns = schemas.SERIAL_COLUMNS[table]
+        if table not in self._searched:
+            self._searched.add(table)
+            if (unread := self._written_since(table, f"{table}.as_of")) is not None:
+                self.use_up(table, *unread.agg(*map(F.max, columns)).first())
+            self.set_mark(f"{table}.as_of", self.store.warehouse.version)
+        return tuple(self._highest(f"{table}.{column}") or 0 for column in columns)
+
+    def use_up(self, table: str, *highest: int | None) -> None:
         """Keep the numbers up to these from being handed out again, stored or not."""
-        for column, number in zip(schemas.SERIAL_COLUMNS[table], highest, strict=True):
-            self.set_mark(f"{table}.{column}", number)
+        for column, number in zip(schemas.SERIAL_COLUMNS.get(table, ()), highest, strict=True):
+            mark = f"{table}.{column}"
+            if known := [n for n in (number, self._highest(mark)) if n is not None]:
+                self._used[mark] = max(known)
+                self.set_mark(mark, max(known))
+
+    def _highest(self, mark: str) -> int | None:
+        return self._used.get(mark, self.store.mark(mark))
 
     def _written_since(self, table: str, mark: str) -> DataFrame | None:
         warehouse = self.store.warehouse
@@ -246,10 +268,15 @@ class Change:
 
 
 def _in_several_files(table: str, rows: DataFrame, most: int = sizing.FEWEST_FILES) -> DataFrame:
-    """Deal sales that would fit one file over several, so that a cancellation rewrites just one."""
-    if table != "sales" or not sizing.is_small(rows):
+    """Sort each file of sales by invoice, so that a cancellation can skip most of its pages.
+
+    Sales that would fit one file are dealt over several, so that it also rewrites just a few.
+    """
+    if table != "sales":
         return rows
-    return rows.repartition(min(most, sizing.FEWEST_FILES), "invoiceid")
+    if sizing.is_small(rows):
+        rows = rows.repartitionByRange(min(most, sizing.FEWEST_FILES), "invoiceid")
+    return rows.sortWithinPartitions("invoiceid")
 
 
 def read_earlier_export(spark: SparkSession, folder: str) -> dict[str, DataFrame]:

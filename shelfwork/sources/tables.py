@@ -46,6 +46,6 @@ def scan_table(
     return rows.select(*(names[column] for column in columns))
 
 
-def lookup_table(spark: SparkSession, path: str, values: Sequence) -> DataFrame:
-    """The rows of a clustered table whose key is one of `values`."""
+def lookup_table(spark: SparkSession, path: str, values: DataFrame | Sequence) -> DataFrame:
+    """The rows of a clustered table whose key is in a list, or in a DataFrame of any size."""
     return Warehouse(spark, path).lookup(_ROWS, values)

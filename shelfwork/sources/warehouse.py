@@ -118,7 +118,7 @@ class Warehouse:
         """The rows of one or more parts, each with its part in the column `PART`."""
         return self._scan(table, self._table(table), parts)
 
-    def lookup(self, table: str, values: Sequence) -> DataFrame:
+    def lookup(self, table: str, values: DataFrame | Sequence) -> DataFrame:
         """The rows whose layout key is among `values`, read without touching the rest."""
         entry = self._table(table)
         if entry.layout is None:
@@ -144,7 +144,11 @@ class Warehouse:
         return self._tables[name]
 
     def _scan(
-        self, table: str, entry: _Table, parts: Sequence[str], keys: Sequence | None = None
+        self,
+        table: str,
+        entry: _Table,
+        parts: Sequence[str],
+        keys: DataFrame | Sequence | None = None,
     ) -> DataFrame:
         schema = ", ".join(f"`{name}` {kind}" for name, kind in entry.columns.items())
         rows = (
@@ -230,21 +234,17 @@ class Transaction:
     def replace_parts(self, table: str, parts: Sequence[str], rows: DataFrame) -> None:
         """Put `rows` in place of some parts of a table, and leave the others as they are."""
         entry = self._tables[table]
+        if entry.replaced_files:
+            gone = set().union(*(self._file_names(table, part) for part in parts))
+            entry.replaced_files = [name for name in entry.replaced_files if name not in gone]
         entry.parts = [part for part in entry.parts if part not in parts]
         self.append(table, rows)
 
     def replace_files(self, table: str, names: dict[str, list[str]], rows: DataFrame) -> None:
         """Put `rows` in place of some files, listed by part. A part that has none left goes."""
-        warehouse, entry = self._warehouse, self._tables[table]
-        replaced, emptied = set(entry.replaced_files).union(*names.values()), []
-        for part in names:
-            paths = warehouse.read_parts(table, [part]).inputFiles()
-            own = {path.rpartition("/")[2] for path in paths}
-            if own <= replaced:
-                replaced -= own
-                emptied.append(part)
-        entry.replaced_files = sorted(replaced)
-        self.replace_parts(table, emptied, rows)
+        entry = self._tables[table]
+        entry.replaced_files = sorted(set(entry.replaced_files).union(*names.values()))
+        self.replace_parts(table, [part for part in names if self._wear(table, part) == 1], rows)
 
     def upsert(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Put `rows`, one per key, in place of the stored rows with the same key.
@@ -261,13 +261,14 @@ class Transaction:
         self._tables[table].upsert_key = list(key)
 
     def compact(self, table: str) -> None:
-        """Merge a table's small parts, which frequent appends leave. Large ones are not touched."""
+        """Merge the small parts that appends leave, and those that deletions mostly replaced."""
         warehouse, entry = self._warehouse, self._tables[table]
         self.wait(table)
         small = [
             part
             for part in entry.parts
             if files.size(warehouse.spark, warehouse.folder(table, part)) < _SMALL_PART_BYTES
+            or self._wear(table, part) > 0.5
         ]
         # Upserts depend on the order of their parts, and fold themselves.
         if len(small) > 1 and not entry.upsert_key:
@@ -296,6 +297,15 @@ class Transaction:
             self._warehouse.spark.sparkContext.cancelJobsWithTag(self._job_tag)
             wait(running, timeout=1)
 
+    def _file_names(self, table: str, part: str) -> set[str]:
+        paths = self._warehouse._scan(table, self._tables[table], [part]).inputFiles()
+        return {path.rpartition("/")[2] for path in paths}
+
+    def _wear(self, table: str, part: str) -> float:
+        """The share of a part's files that have been replaced."""
+        names = self._file_names(table, part)
+        return len(names.intersection(self._tables[table].replaced_files)) / max(len(names), 1)
+
 
 def _stamp(version: int) -> str:
     """How the names of a version's parts begin. They sort in commit order."""

@@ -122,7 +122,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Fill a counter, when the block ends, with the rows that its jobs `shuffled` and `wrote`."""
+    """Count, when the block ends, the rows that its jobs `read`, `shuffled` and `wrote`."""
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -134,6 +134,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     for stage in filter(tracker.getStageInfo, stages):
         data = context.statusStore().lastStageAttempt(stage)
         work.update(shuffled=data.shuffleWriteRecords(), wrote=data.outputRecords())
+        work.update(read=data.inputRecords(), bytes_read=data.inputBytes())
 
 
 def plan_of(result: DataFrame) -> str:

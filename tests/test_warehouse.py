@@ -12,7 +12,7 @@ from shelfwork import scratch
 from shelfwork.sources import tables, warehouse
 from shelfwork.sources.layout import Layout
 from shelfwork.sources.warehouse import SchemaMismatch, Warehouse
-from tests.support import assert_rows, files_read, rows_of
+from tests.support import assert_rows, files_read, plan_of, rows_of
 
 
 def commit(spark, root, **appended):
@@ -90,6 +90,19 @@ def test_compaction_merges_small_parts_and_leaves_large_ones(spark, out_dir, mon
     assert rows_of(stored.read("a")) == rows_of(spark.range(20_000))
 
 
+def test_compaction_forgets_the_replaced_files_of_a_worn_part(spark, out_dir, monkeypatch):
+    monkeypatch.setattr(warehouse, "_SMALL_PART_BYTES", 20_000)
+    commit(spark, out_dir, a=spark.range(30_000, numPartitions=3))
+    stored = Warehouse(spark, out_dir)
+    names = sorted(Path(path).name for path in stored.read("a").inputFiles())
+    with stored.transaction() as transaction:
+        transaction.replace_files("a", {stored.parts("a")[0]: names[1:]}, spark.range(-1, 0))
+    with stored.transaction() as transaction:
+        transaction.compact("a")
+    assert len(stored.parts("a")) == 1 and "file_name" not in plan_of(stored.read("a"))
+    assert rows_of(stored.read("a")) == rows_of(spark.range(-1, 10_000))
+
+
 def test_a_table_describes_itself_and_refuses_other_types(spark, out_dir):
     schema = "text string, small int, big bigint, real double"
     values = [(" Ñ\t", 1, 2**62, 2.3), ("", None, -1, 4.5)]
