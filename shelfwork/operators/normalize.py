@@ -9,11 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfwork import sizing
 from shelfwork.functions.columns import named
-from shelfwork.operators.joins import fan_out_join, skew_join
-from shelfwork.operators.numbering import assign_ids
+from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
+from shelfwork.operators.numbering import Serial, assign_ids, with_serials
 from shelfwork.operators.outcomes import accepted
+from shelfwork.operators.ranges import thin_out
 from shelfwork.schemas import CARD, RAW_COLUMNS, SALE_PRICE
+from shelfwork.scratch import materialize
 
 TITLE_AND_DATE = ["title", "publication_date"]
 
@@ -83,8 +86,12 @@ def build_users(users: DataFrame) -> DataFrame:
 def build_sales(sales: DataFrame, prices: DataFrame) -> DataFrame:
     """Well-formed past sales at list price, once per list row of their ISBN, numbered from 1."""
     fields = RAW_COLUMNS["sales_raw"]
-    priced = fan_out_join(accepted(sales).select(*fields), prices.select("isbn", "price"), "isbn")
-    return assign_ids(priced, [*fields, "price"], read_once=True).selectExpr(
+    sold, listed = accepted(sales).select(*fields), prices.select("isbn", "price")
+    # Sampling before the join spares a shuffle, but misses a rare sale that the list multiplies.
+    samples_early = not sizing.is_small(listed) and not HotKeys(listed, "isbn").tiles
+    like = materialize(thin_out(sold).join(listed, "isbn")) if samples_early else None
+    priced = fan_out_join(sold, listed, "isbn")
+    return with_serials(priced, [*fields, "price"], [Serial("id")], like=like).selectExpr(
         "id",
         "invoiceid",
         "user_id",

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwork import sizing
+from shelfwork.functions.columns import evaluated_once
 from shelfwork.operators.joins import fan_out_join, skew_join
+from shelfwork.operators.ranges import RANGE, deal_into_ranges
 from shelfwork.scratch import materialize
 
 # monotonically_increasing_id() is documented to count a partition's rows in its low 33 bits.
@@ -19,43 +22,40 @@ _BLOCK_ROWS = 100_000
 Order = Sequence[Column | str]
 
 
+class Serial(NamedTuple):
+    """A column of consecutive numbers from `start`, one for each row.
+
+    With `per`, which must be the leading columns of the order, rows that agree in those share one.
+    """
+
+    name: str
+    start: int = 1
+    per: Sequence[str] = ()
+
+
 def assign_ids(
-    rows: DataFrame,
-    order_by: Order,
-    start: int = 1,
-    name: str = "id",
-    where: str | None = None,
-    read_once: bool = False,
+    rows: DataFrame, order_by: Order, start: int = 1, name: str = "id", where: str | None = None
 ) -> DataFrame:
     """Put consecutive numbers from `start` in front of the rows, in the given order.
 
     Rows are sorted into ranges and counted within each; only one count per range is collected.
     With `where`, rows that do not meet that SQL condition stay but get null. The sorted rows are
-    written out, so the numbers cannot change between uses or when an executor is lost.
-
-    A caller who will `read_once`, to write a table, is spared that copy: the ranges are counted in
-    the shuffle that later feeds the sort. Rows that tie might swap numbers on a second reading.
+    written out, so the numbers cannot change between uses or when an executor is lost. A caller who
+    will only write them to a table is spared that copy by `with_serials`.
     """
     order = ["_skipped", *order_by]
     # Equal rows compress so well that Spark, left to choose, would merge their ranges again.
-    ranges = [sizing.shuffle_partitions(rows.sparkSession)]
-    if sizing.is_small(rows):
-        ranges = [sizing.FEWEST_FILES] if read_once else []
-    dealt = (
+    ranges = [] if sizing.is_small(rows) else [sizing.shuffle_partitions(rows.sparkSession)]
+    ranged = materialize(
         rows.selectExpr("*", f"({where or 'true'}) IS NOT TRUE AS _skipped")
         .withColumn("_tie_break", sizing.tie_break(rows))
         .repartitionByRange(*ranges, *order, "_tie_break")
         .drop("_tie_break")
+        .sortWithinPartitions(*order)
+        .withColumn("_slot", F.monotonically_increasing_id())
     )
-    if read_once:
-        dealt = _pinned(dealt)
-    ranged = dealt.sortWithinPartitions(*order).withColumn("_slot", F.monotonically_increasing_id())
     range_number = f"CAST(shiftright(_slot, {_ROW_BITS}) AS int)"
-    if read_once:
-        sizes = dict(dealt.selectExpr("spark_partition_id() AS n").groupBy("n").count().collect())
-    else:
-        ranged = materialize(ranged)
-        sizes = dict(ranged.groupBy(F.expr(range_number)).count().collect())
+    sizes = dict(ranged.groupBy(F.expr(range_number)).count().collect())
     firsts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=start)
     first = f"array({', '.join(f'{number}L' for number in firsts)})[{range_number}]"
     return ranged.selectExpr(
@@ -64,13 +64,68 @@ def assign_ids(
     )
 
 
-def _pinned(rows: DataFrame) -> DataFrame:
-    """The rows with their plan fixed, so that all readers share one shuffle and its range bounds.
+def with_serials(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    serials: Sequence[Serial],
+    where: str | None = None,
+    like: DataFrame | None = None,
+) -> DataFrame:
+    """Put several running counts in front of the rows, from one shuffle and without a copy.
+
+    The rows are dealt into ranges, whose bounds are drawn from `like` if it is given. One branch of
+    the plan counts each range, and the other numbers within it. Spark shares the shuffle between
+    them. Ties, and rows that share a number, may span any number of ranges.
 
-    Lineage is kept: what a lost executor held is computed again into the same ranges.
+    With `where`, rows that do not meet that SQL condition stay but get nulls. Each use of the
+    result runs the plan again, and rows that tie may then swap their numbers.
     """
-    spark, plan = rows.sparkSession, rows._jdf
-    return DataFrame(spark._jsparkSession.createDataFrame(plan.javaRDD(), plan.schema()), spark)
+    if wrong := [s for s in serials if list(s.per) != list(order_by[: len(s.per)])]:
+        raise ValueError(f"{wrong[0].per} are not the leading columns of {order_by}")
+    # Spark shares only equal shuffles, so neither branch may prune the columns of its own.
+    whole = evaluated_once(**{name: F.col(f"`{name}`") for name in rows.columns})
+    dealt = deal_into_ranges(rows, order_by, like).select(RANGE, whole)
+    dealt = dealt.selectExpr("*", f"({where or 'true'}) IS TRUE AS _counts")
+
+    within = Window.partitionBy(RANGE, "_counts")
+    places, numbers = {}, []
+    for nth, (name, start, per) in enumerate(serials):
+        rank = F.dense_rank() if per else F.row_number()
+        places[f"_place{nth}"] = rank.over(within.orderBy(*(per or order_by)))
+        numbers.append(f"""
+            CASE WHEN NOT _counts THEN NULL
+                 WHEN _place{nth} <= _size{nth} THEN {start - 1}L + _before{nth} + _place{nth}
+                 ELSE raise_error('the rows changed while they were being numbered')
+            END AS `{name}`""")
+    # The offsets have one row per range, so a setting bounds them.
+    offsets = F.broadcast(_offsets(dealt.where("_counts"), serials))
+    placed = dealt.withColumns(places).join(offsets, RANGE, "left")
+    return placed.selectExpr(*numbers, *(f"`{name}`" for name in rows.columns))
+
+
+def _offsets(counted: DataFrame, serials: Sequence[Serial]) -> DataFrame:
+    """For each range and serial: how many numbers the range uses, and how many come before them."""
+    in_order = Window.partitionBy(F.col(RANGE) >= 0).orderBy(RANGE)
+    sizes, ends, overlaps = {}, [], {}
+    for nth, serial in enumerate(serials):
+        sizes[nth], overlaps[f"_overlap{nth}"] = F.count("*"), F.lit(0)
+        if serial.per:
+            group = F.struct(*serial.per)
+            sizes[nth] = F.count_distinct(group)
+            ends += [F.min(group).alias(f"_first{nth}"), F.max(group).alias(f"_last{nth}")]
+            goes_on = F.lag(f"_last{nth}").over(in_order).eqNullSafe(F.col(f"_first{nth}"))
+            overlaps[f"_overlap{nth}"] = goes_on.cast("int")
+
+    def before(nth: int) -> Column:
+        size = F.col(f"_size{nth}")
+        return (F.sum(size - F.col(f"_overlap{nth}")).over(in_order) - size).alias(f"_before{nth}")
+
+    return (
+        counted.groupBy(RANGE)
+        .agg(*(size.alias(f"_size{nth}") for nth, size in sizes.items()), *ends)
+        .withColumns(overlaps)
+        .select(RANGE, *(f"_size{nth}" for nth in sizes), *map(before, sizes))
+    )
 
 
 def rank_within(rows: DataFrame, group: Sequence[str], order_by: Order, name: str) -> DataFrame:

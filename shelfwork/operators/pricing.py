@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from shelfwork.functions.columns import named
 from shelfwork.functions.money import less_percent
 from shelfwork.operators.joins import HotKeys, skew_join
-from shelfwork.operators.numbering import assign_ids
+from shelfwork.operators.numbering import Serial, with_serials
 from shelfwork.operators.outcomes import first_that_applies, if_accepted, union_all
 from shelfwork.operators.periods import day_number, join_covering, with_days
 from shelfwork.schemas import CARD, RAW_COLUMNS, SALE_PRICE
@@ -67,13 +67,13 @@ def price_sales_by_date(records: DataFrame, editions: DataFrame, discounts: Data
 
 
 def judge_feed(
-    parsed: DataFrame, editions: DataFrame, discounts: DataFrame, users: DataFrame, keys: DataFrame
+    parsed: DataFrame, editions: DataFrame, discounts: DataFrame, users: DataFrame, like: DataFrame
 ) -> DataFrame:
     """Turn parsed feed lines into priced sales, or give the `reason` why not.
 
-    `keys` is a table with about the same ISBNs and buyers, in which to search for frequent ones.
+    Frequent ISBNs and buyers are searched for in `like`, a sample of the parsed lines.
     """
-    offered = _with_offers(parsed, editions, discounts, HotKeys(keys, "isbn"))
+    offered = _with_offers(parsed, editions, discounts, HotKeys(parsed, "isbn", like))
     known = users.selectExpr("id AS user_id", "true AS is_user")
     reason = first_that_applies(
         malformed="sale_date IS NULL",
@@ -81,7 +81,7 @@ def judge_feed(
         unknown_user="is_user IS NULL",
     )
     return (
-        skew_join(offered, known, "user_id", "left", HotKeys(keys, "user_id"))
+        skew_join(offered, known, "user_id", "left", HotKeys(parsed, "user_id", like))
         .withColumn("price", less_percent("list_price", "discount").cast(SALE_PRICE))
         .selectExpr("*", f"{CARD} AS payment_method", f"{reason} AS reason")
         .selectExpr(
@@ -90,9 +90,9 @@ def judge_feed(
     )
 
 
-def number_feed(judged: DataFrame, last_id: int) -> DataFrame:
+def number_feed(judged: DataFrame, last_id: int, like: DataFrame | None = None) -> DataFrame:
     """Give accepted lines the sale ids after `last_id`, by invoice, buyer, ISBN and date."""
-    return assign_ids(judged, _RECORD, last_id + 1, where="reason IS NULL", read_once=True)
+    return with_serials(judged, _RECORD, [Serial("id", last_id + 1)], "reason IS NULL", like)
 
 
 def _with_offers(

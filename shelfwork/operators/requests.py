@@ -13,7 +13,8 @@ from shelfwork import schemas
 from shelfwork.functions.columns import named
 from shelfwork.functions.parsing import parse_date
 from shelfwork.operators.joins import HotKeys, skew_join
-from shelfwork.operators.numbering import assign_ids
+from shelfwork.operators.key_sets import with_keys
+from shelfwork.operators.numbering import Serial, assign_ids, with_serials
 from shelfwork.operators.outcomes import accepted, first_that_applies, if_accepted, union_all
 
 # The arguments that each command takes.
@@ -68,25 +69,23 @@ def add_purchases(
     """One sale at list price per ISBN of each basket, or the `reason` why not.
 
     A nick stands for its lowest user id. Sales are numbered after `last_id`, and baskets that sell
-    anything get the invoices after `last_invoice`, both in request order.
+    anything get the invoices after `last_invoice`, both in request order and by one sort.
     """
     buyers = users.groupBy("nick").agg(*named(user_id="min(id)"))
     prices = editions.selectExpr("isbn", "price", "true AS is_edition")
     reason = first_that_applies(
         incomplete="pos = 0", unknown_user="user_id IS NULL", unknown_isbn="is_edition IS NULL"
     )
+    asked = listed_isbns(baskets)
     lines = listed_isbns(skew_join(baskets, buyers, "nick", "left"))
     lines = (
-        skew_join(lines, prices, "isbn", "left", HotKeys(listed_isbns(baskets), "isbn"))
+        skew_join(lines, prices, "isbn", "left", HotKeys(asked, "isbn"))
         .selectExpr("*", f"{reason} AS reason")
         .selectExpr("seq", "pos", "user_id", "isbn", if_accepted("price"), "reason")
     )
-    lines = assign_ids(lines, ["seq", "pos"], last_id + 1, where="reason IS NULL")
-    selling = accepted(lines).select("seq").distinct()
-    invoices = assign_ids(selling, ["seq"], last_invoice + 1, name="invoiceid")
-    return skew_join(lines, invoices, "seq", "left").selectExpr(
-        "seq", "pos", "id", if_accepted("invoiceid"), "user_id", "isbn", "price", "reason"
-    )
+    serials = [Serial("id", last_id + 1), Serial("invoiceid", last_invoice + 1, per=["seq"])]
+    numbered = with_serials(lines, ["seq", "pos"], serials, "reason IS NULL", like=asked)
+    return numbered.select("seq", "pos", "id", "invoiceid", "user_id", "isbn", "price", "reason")
 
 
 def as_sales(outcomes: DataFrame) -> DataFrame:
@@ -106,6 +105,13 @@ def delete_invoices(sales: DataFrame, cancelled: DataFrame) -> DataFrame:
     return skew_join(sales, invoices, "invoiceid", "left_anti").selectExpr(*sales.columns)
 
 
+def cancelled_lines(sales: DataFrame, cancellations: DataFrame) -> DataFrame:
+    """The sales that the cancellations would remove, each with the `seq` of the first to do so."""
+    firsts = cancellations.groupBy("invoiceid").agg(*named(seq="min(seq)"))
+    lines = with_keys(sales, "invoiceid", firsts.select("invoiceid"))
+    return skew_join(lines, firsts, "invoiceid").select("seq", *sales.columns)
+
+
 def replay(purchases: DataFrame, cancellations: DataFrame, sales: DataFrame) -> DataFrame:
     """What each request does when purchases and cancellations apply in `seq` order.
 
@@ -116,9 +122,8 @@ def replay(purchases: DataFrame, cancellations: DataFrame, sales: DataFrame) ->
     baskets = purchases.groupBy("seq").agg(
         *named(invoiceid="max(invoiceid)", copies="count(id)", amount="sum(price)")
     )
-    named_invoices = cancellations.select("invoiceid").distinct()
     stored = (
-        skew_join(sales.select("invoiceid", "price"), named_invoices, "invoiceid", "left_semi")
+        with_keys(sales, "invoiceid", cancellations.select("invoiceid"))
         .groupBy("invoiceid")
         .agg(*named(copies="count(*)", amount="sum(price)"))
     )

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwork.operators.joins import HotKeys, skew_join
+from shelfwork.operators.outcomes import first_that_applies
 from shelfwork.operators.requests import with_command
 from shelfwork.scratch import materialize
-from shelfwork.sources.feed import file_digests
+from shelfwork.sources.feed import Feed
 from shelfwork.sources.store import Change, Store
 
 HANDLED_REQUESTS = "handled_requests"
@@ -26,23 +26,31 @@ def claim_requests(change: Change, requests: DataFrame, command: str) -> DataFra
     return new
 
 
-def claim_feed_files(change: Change, lines: DataFrame) -> DataFrame:
-    """The feed lines whose `file` is new to the store; those files count as read from now.
+def claim_feed_files(change: Change, feed: Feed) -> Feed:
+    """The part of the feed whose files are new to the store; they count as read from now.
 
     A file may be touched or delivered again. If its lines have changed since it was read, it is
     refused, because there is no telling which of them are new sales.
     """
-    store, offered = change.store, file_digests(lines)
+    if change.store.is_committed(READ_FEED_FILES):
+        offered = materialize(feed_file_statuses(change.store, feed))
+        if changed := offered.where("status = 'changed'").first():
+            raise ValueError(
+                f"{changed.file} has changed since it was read; new lines need a new file"
+            )
+        feed = feed.only(offered.where("status = 'new'"))
+    change.append(READ_FEED_FILES, feed.files.select("file", "digest"))
+    return feed
+
+
+def feed_file_statuses(store: Store, feed: Feed) -> DataFrame:
+    """The feed's files, each with its `status`: new to the store, read, or changed since then."""
     if not store.is_committed(READ_FEED_FILES):
-        change.append(READ_FEED_FILES, offered)
-        return lines
+        return feed.files.selectExpr("*", "'new' AS status")
     read = store.table(READ_FEED_FILES).selectExpr("file", "digest AS as_read")
-    offered = materialize(offered.join(read, "file", "left"))
-    if changed := offered.where("digest != as_read").first():
-        raise ValueError(f"{changed.file} has changed since it was read; new lines need a new file")
-    new = offered.where("as_read IS NULL").drop("as_read")
-    change.append(READ_FEED_FILES, new)
-    return skew_join(lines, new.select("file"), "file", "left_semi", HotKeys(lines, "file"))
+    status = first_that_applies(new="as_read IS NULL", read="digest = as_read", changed="true")
+    known = feed.files.join(read, "file", "left")
+    return known.selectExpr(*feed.files.columns, f"{status} AS status")
 
 
 def unseen(requests: DataFrame, store: Store, table: str, column: str) -> DataFrame:

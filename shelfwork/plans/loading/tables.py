@@ -55,7 +55,7 @@ def build_sales(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def assign_ids(spark: SparkSession, data_dir: str, table: str = "sales_raw") -> DataFrame:
     """A table without a key, with a dense `row_id` in the order of all its columns."""
     rows = Store(spark, data_dir).table(table)
-    return numbering.assign_ids(rows, rows.columns, name="row_id")
+    return numbering.with_serials(rows, rows.columns, [numbering.Serial("row_id")])
 
 
 def author_revenue_from_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from shelfwork.plans.trading.feed import open_feed, take_feed
 from shelfwork.plans.trading.requests import highest_numbers, take_baskets
 from shelfwork.schemas import CANCEL
 from shelfwork.scratch import discarding_steps
+from shelfwork.sources.feed import inspect_feed
 from shelfwork.sources.store import Store
 
 
@@ -37,7 +38,8 @@ def close_trading_period(
         change.delete("sales", cancelled.select("invoiceid"))
         last_id, last_invoice = change.last_used("sales")
 
-        feed = take_feed(change, open_feed(store, feed_path), last_id)
+        offered = inspect_feed(open_feed(store, feed_path))
+        feed = take_feed(change, offered, last_id, store.editions, store.users)
         change.append("sales", as_sales(feed))
         last_id, last_invoice = highest_numbers(feed, last_id, last_invoice)
         baskets = take_baskets(change, store.requests, last_id, last_invoice)

@@ -6,13 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import pricing
-from shelfwork.operators.joins import skew_join
+from shelfwork.operators.key_sets import with_keys
 from shelfwork.operators.outcomes import first_that_applies, if_rejected
 from shelfwork.operators.requests import as_sales
-from shelfwork.plans.ledger import claim_feed_files
+from shelfwork.plans.ledger import claim_feed_files, feed_file_statuses
 from shelfwork.schemas import TABLES
-from shelfwork.scratch import discarding_steps
-from shelfwork.sources.feed import feed_lines, feed_records, parse_feed, read_feed, rough_keys
+from shelfwork.scratch import discarding_steps, side_by_side
+from shelfwork.sources.feed import (
+    Feed,
+    feed_lines,
+    feed_records,
+    inspect_feed,
+    parse_feed,
+    read_feed,
+    rough_keys,
+)
 from shelfwork.sources.store import Change, Store
 
 FEED_LOG = "feed_log"
@@ -53,16 +61,27 @@ def append_sales_feed(
     The lines of files that were read before come from the stored log, so a rerun gives the same
     rows.
     """
-    store, lines = Store(spark, data_dir, out_dir), read_feed(spark, feed_path)
+    store = Store(spark, data_dir, out_dir)
     has_history = store.is_committed(FEED_LOG)
-    with discarding_steps(), store.change() as change:
-        record_feed(change, lines)
+    with discarding_steps() as keep, store.change() as change:
+        feed = record_feed(change, read_feed(spark, feed_path))
+        offered = keep(feed.files.select("file")) if has_history else None
     outcomes = store.table(FEED_LOG)
     if has_history:
-        outcomes = skew_join(outcomes, lines.select("file").distinct(), "file", "left_semi")
+        outcomes = with_keys(outcomes, "file", offered)
     return with_doubles(outcomes.selectExpr(*TABLES["sales"], "reason"))
 
 
+def list_feed_files(spark: SparkSession, data_dir: str, feed_path: str) -> DataFrame:
+    """Each feed file that has lines: their number and digest, and if it is new, read or changed.
+
+    A changed file stops `append_sales_feed`, which names only the first; this shows them all.
+    """
+    with discarding_steps() as keep:
+        feed = inspect_feed(read_feed(spark, feed_path))
+        return keep(feed_file_statuses(Store(spark, data_dir), feed))
+
+
 def open_feed(store: Store, feed_path: str | None) -> DataFrame:
     """The lines at `feed_path`, or else those of the delivery's raw sales, with their files."""
     if feed_path:
@@ -70,21 +89,29 @@ def open_feed(store: Store, feed_path: str | None) -> DataFrame:
     return feed_lines(store.sales_raw, with_file=True)
 
 
-def record_feed(change: Change, lines: DataFrame) -> None:
-    """Append the sales of the unread feed files."""
+def record_feed(change: Change, lines: DataFrame) -> Feed:
+    """Append the sales of the unread feed files; give the feed as it was offered."""
     change.adopt("sales")
-    last_id, _ = change.last_used("sales")
-    change.append("sales", as_sales(take_feed(change, lines, last_id)))
+    feed, (last_id, _) = side_by_side(
+        lambda: inspect_feed(lines), lambda: change.last_used("sales")
+    )
+    store = change.store
+    change.append("sales", as_sales(take_feed(change, feed, last_id, store.editions, store.users)))
+    return feed
 
 
-def take_feed(change: Change, lines: DataFrame, last_id: int) -> DataFrame:
-    """Price, number and log the lines of unread feed files; quarantine those that are refused."""
-    store = change.store
-    new = claim_feed_files(change, lines)
-    tables = store.editions, store.discounts, store.users
-    judged = pricing.judge_feed(parse_feed(new), *tables, rough_keys(new))
+def take_feed(
+    change: Change, feed: Feed, last_id: int, editions: DataFrame, users: DataFrame
+) -> DataFrame:
+    """Price, number and log the lines of unread feed files; quarantine those that are refused.
+
+    Those files are read once more here, and their lines parsed once.
+    """
+    new = claim_feed_files(change, feed)
+    parsed, like = parse_feed(new.lines), parse_feed(new.sample)
+    judged = pricing.judge_feed(parsed, editions, change.store.discounts, users, like)
     # Only refused lines take their text along through the sort.
     judged = judged.selectExpr("* EXCEPT (line)", if_rejected("line"))
-    outcomes = change.append(FEED_LOG, pricing.number_feed(judged, last_id)).result()
+    outcomes = change.append(FEED_LOG, pricing.number_feed(judged, last_id, like)).result()
     change.quarantine("feed_lines", outcomes.select("line", "reason"))
     return outcomes

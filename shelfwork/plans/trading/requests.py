@@ -8,18 +8,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfwork.functions.columns import named
 from shelfwork.functions.money import with_doubles
 from shelfwork.operators import lookups, requests
 from shelfwork.operators.outcomes import accepted, union_all
-from shelfwork.plans.ledger import claim_requests
+from shelfwork.plans.ledger import HANDLED_REQUESTS, claim_requests, unseen
 from shelfwork.schemas import BUY, CAMPAIGN, CANCEL
-from shelfwork.scratch import discarding_steps
+from shelfwork.scratch import discarding_steps, reusable
+from shelfwork.sources.layout import Layout
 from shelfwork.sources.store import Change, Store
 
 CAMPAIGN_LOG = "campaign_log"
 PURCHASE_LOG = "purchase_log"
 REPLAY_LOG = "replay_log"
 
+# The column by which requests refer to the rows of each table.
+LOOKUP_KEYS = {"discounts": "isbn", "editions": "isbn", "users": "nick"}
+
 
 def add_discounts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add one discount per ISBN of each campaign; give every line's id or reason."""
@@ -28,7 +33,8 @@ def add_discounts(spark: SparkSession, data_dir: str, out_dir: str | None = None
         change.adopt("discounts")
         campaigns = claim_requests(change, store.requests, CAMPAIGN)
         (last_id,) = change.last_used("discounts")
-        lines = requests.add_discounts(campaigns, store.editions, last_id)
+        editions = store.narrowed("editions", requests.listed_isbns(campaigns).select("isbn"))
+        lines = requests.add_discounts(campaigns, editions, last_id)
         percent = lines["discount"].cast(change.columns("discounts")["discount"])
         new = accepted(lines).drop("seq", "pos").withColumn("discount", percent)
         change.append("discounts", new)
@@ -51,11 +57,16 @@ def delete_invoices(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with discarding_steps(), store.change() as change:
         cancelled = claim_requests(change, store.requests, CANCEL)
         change.delete("sales", cancelled.select("invoiceid"))
-        # Noting the highest numbers now keeps those of the deleted lines from being used again.
-        change.last_used("sales")
     return with_doubles(store.sales)
 
 
+def preview_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that the waiting cancellations would remove, to be refunded; nothing is stored."""
+    store = Store(spark, data_dir)
+    waiting = unseen(requests.with_command(store.requests, CANCEL), store, HANDLED_REQUESTS, "seq")
+    return with_doubles(requests.cancelled_lines(store.sales, waiting))
+
+
 def replay_buy_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -74,22 +85,30 @@ def replay_buy_requests(
 
 
 def lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prices, discounts and users that the purchase requests refer to, one row per match."""
-    store = Store(spark, data_dir)
-    baskets = store.requests.where(f"command = '{BUY}'")
-    isbns, nicks = requests.listed_isbns(baskets).select("isbn"), baskets.select("nick")
-    found = [
-        lookups.lookup(store.discounts, "isbn", isbns, ["id", "discount"]).selectExpr(
-            "'discount' AS kind", "isbn AS key_value", "id", "CAST(discount AS double) AS amount"
-        ),
-        lookups.lookup(store.editions, "isbn", isbns, ["price"]).selectExpr(
-            "'price' AS kind", "isbn AS key_value", "CAST(price AS double) AS amount"
-        ),
-        lookups.lookup(store.users, "nick", nicks, ["id"]).selectExpr(
-            "'user' AS kind", "nick AS key_value", "id"
-        ),
-    ]
-    return union_all(found)
+    """The prices, discounts and users that the purchase requests refer to, one row per match.
+
+    Of tables that `lookup_clustered` has arranged, only the buckets of those keys are opened.
+    """
+    return _referred_to(Store(spark, data_dir))
+
+
+def lookup_clustered(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, buckets: int = 16
+) -> DataFrame:
+    """Arrange editions and discounts by ISBN and users by nick, then answer as `lookup` does.
+
+    The tables are written only once, and keep their layout under later changes. From then on,
+    lookups, purchases and campaigns read only the part of them that their requests name.
+    """
+    if buckets < 1:
+        raise ValueError(f"a table needs at least 1 bucket, not {buckets}")
+    store = Store(spark, data_dir, out_dir)
+    wanted = {table: Layout(key, buckets) for table, key in LOOKUP_KEYS.items()}
+    if unarranged := [table for table, layout in wanted.items() if store.layout(table) != layout]:
+        with store.change() as change:
+            for table in unarranged:
+                change.adopt(table, wanted[table])
+    return _referred_to(store)
 
 
 def record_purchases(change: Change, log: DataFrame) -> None:
@@ -102,8 +121,10 @@ def record_purchases(change: Change, log: DataFrame) -> None:
 def take_baskets(change: Change, log: DataFrame, last_id: int, last_invoice: int) -> DataFrame:
     """Price and number the new baskets, log their lines and quarantine those that are refused."""
     store = change.store
-    baskets = claim_requests(change, log, BUY)
-    lines = requests.add_purchases(baskets, store.users, store.editions, last_id, last_invoice)
+    baskets = reusable(claim_requests(change, log, BUY))
+    users = store.narrowed("users", baskets.select("nick"))
+    editions = store.narrowed("editions", requests.listed_isbns(baskets).select("isbn"))
+    lines = requests.add_purchases(baskets, users, editions, last_id, last_invoice)
     lines = change.append(PURCHASE_LOG, lines).result()
     change.quarantine("purchases", lines.drop("id", "invoiceid", "price"))
     return lines
@@ -116,3 +137,23 @@ def highest_numbers(lines: DataFrame, last_id: int, last_invoice: int) -> tuple[
         .selectExpr(f"greatest(max(id), {last_id})", f"greatest(max(invoiceid), {last_invoice})")
         .first()
     )
+
+
+def _referred_to(store: Store) -> DataFrame:
+    baskets = store.requests.where(f"command = '{BUY}'")
+    asked = {"isbn": requests.listed_isbns(baskets), "nick": baskets}
+
+    def found(kind: str, table: str, **shown: str) -> DataFrame:
+        key, columns = LOOKUP_KEYS[table], list(shown.values())
+        if store.is_arranged(table, key):
+            rows = store.lookup(table, asked[key].select(key))
+        else:
+            rows = lookups.lookup(store.table(table), key, asked[key].select(key), columns)
+        return rows.select(*named(kind=f"'{kind}'", key_value=key, **shown))
+
+    matches = [
+        found("discount", "discounts", id="id", amount="discount"),
+        found("price", "editions", amount="price"),
+        found("user", "users", id="id"),
+    ]
+    return with_doubles(union_all(matches))

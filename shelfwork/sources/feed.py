@@ -2,16 +2,46 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwork import sizing
+from shelfwork.functions.columns import named
 from shelfwork.functions.parsing import ID, YEAR_FIRST_DATE
+from shelfwork.operators.joins import HotKeys
+from shelfwork.operators.key_sets import keys_for
+from shelfwork.operators.ranges import sample_size
 from shelfwork.schemas import RAW_COLUMNS
+from shelfwork.scratch import materialize
 
 FIELDS = RAW_COLUMNS["sales_raw"]
 
 _RECORD = rf"\A[ \t]*{ID}[ \t]+{ID}[ \t]+[^ \t]+[ \t]+{YEAR_FIRST_DATE}[ \t]*\z"
 _FILE = "_metadata.file_path AS file"
+_LINE_BYTES = 40
+# Some lines of every megabyte are drawn, so that new files are well sampled among many old ones.
+_LEAST_SHARE = 1e-4
+
+
+class Feed(NamedTuple):
+    """The `lines` of a feed, its `files`, and a uniform `sample` of the lines.
+
+    Each `file` has its number of `lines`, and a `digest` of them that does not depend on their
+    order. The sample shows which keys are frequent, and where to cut the feed into even ranges.
+    """
+
+    lines: DataFrame
+    files: DataFrame
+    sample: DataFrame
+
+    def only(self, files: DataFrame) -> Feed:
+        """The part of the feed in some of its files. If they are few, no other is opened."""
+        names = keys_for(files, "file", files.select("file"))
+        sample = names.select(self.sample, "file")
+        lines = names.select(self.lines, "file", HotKeys(self.lines, "file", sample))
+        return Feed(lines, files, sample)
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
@@ -30,10 +60,22 @@ def feed_lines(sales_raw: DataFrame, with_file: bool = False) -> DataFrame:
     return sales_raw.selectExpr(line, _FILE) if with_file else sales_raw.selectExpr(line)
 
 
-def file_digests(lines: DataFrame) -> DataFrame:
-    """Each `file` with a `digest` of its lines that depends on neither their order nor its age."""
-    sums = ", ".join(f"sum(CAST(xxhash64({seed}, line) AS decimal(20)))" for seed in (0, 1))
-    return lines.groupBy("file").agg(F.expr(f"concat_ws(':', count(*), {sums}) AS digest"))
+def inspect_feed(lines: DataFrame) -> Feed:
+    """Learn in one scan all that recording the feed must know beforehand.
+
+    Each task sums up and samples its own pieces of files, so a file may be of any size.
+    """
+    wanted_bytes = sample_size(lines.sparkSession) * _LINE_BYTES
+    share = max(wanted_bytes / max(sizing.input_bytes(lines), 1), _LEAST_SHARE)
+    hashes = {f"sum{seed}": f"sum(CAST(xxhash64({seed}, line) AS decimal(20)))" for seed in (0, 1)}
+    pieces = materialize(
+        lines.selectExpr("*", "spark_partition_id() AS task", f"rand(0) < {share} AS is_drawn")
+        .groupBy("file", "task")
+        .agg(*named(lines="count(*)", drawn="collect_list(if(is_drawn, line, NULL))", **hashes))
+    )
+    totals = named(lines="sum(lines)", digest="concat_ws(':', sum(lines), sum(sum0), sum(sum1))")
+    sample = pieces.selectExpr("explode(drawn) AS line", "file")
+    return Feed(lines, pieces.groupBy("file").agg(*totals), sample)
 
 
 def rough_keys(lines: DataFrame) -> DataFrame:

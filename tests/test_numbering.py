@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import random
+from datetime import date
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from shelfwork.operators import numbering
-from tests.support import assert_rows, plan_of, rows_of, settings
+from shelfwork.operators.numbering import Serial, with_serials
+from shelfwork.operators.ranges import RANGE, deal_into_ranges
+from tests.support import assert_rows, plan_of, rows_of, settings, work_done
 
 
 @pytest.fixture
@@ -38,6 +44,70 @@ def test_rows_outside_the_condition_stay_unnumbered(spark, any_size):
     assert_rows(numbered, [(10, 3), (11, 5), (None, -1), (None, None)])
 
 
+@pytest.mark.parametrize("partitions", ["1", "13"])
+def test_serials_equal_windows_over_the_whole_table(spark, large, grouped, partitions):
+    serials = [Serial("n", 2**40), Serial("nth_team", -3, per=["team"])]
+    with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+        found = rows_of(with_serials(grouped, ["team", "value"], serials, "value % 5 > 0"))
+    over = "OVER (PARTITION BY value % 5 > 0 ORDER BY team"
+    expected = grouped.selectExpr(
+        f"if(value % 5 > 0, {2**40 - 1} + row_number() {over}, value), NULL)",
+        f"if(value % 5 > 0, dense_rank() {over}) - 4, NULL)",
+        "*",
+    )
+    assert found == rows_of(expected)
+
+
+def test_a_group_keeps_its_number_across_ranges_in_which_nothing_counts(spark, any_size):
+    rows = spark.range(4000).selectExpr("least(id, 1) + id DIV 3999 AS team", "id")
+    serial = Serial("nth", per=["team"])
+    numbered = with_serials(rows, ["team", "id"], [serial], "id NOT BETWEEN 2 AND 3997")
+    assert_rows(numbered.dropna(), [(1, 0, 0), (2, 1, 1), (2, 1, 3998), (3, 2, 3999)])
+
+
+def test_serials_follow_keys_of_any_type_whatever_the_bounds_are_drawn_from(spark, any_size):
+    rng = random.Random(0)
+    words = [None, "", " ", "'\\\"", "\0", "é", "～", "\U0001f4da"]
+    days = [None, date(1582, 10, 10), date(2018, 1, 1)]
+    prices = [None, Decimal("-0.01"), Decimal(7)]
+    values = [tuple(map(rng.choice, (words, days, prices))) for _ in range(500)]
+    rows = spark.createDataFrame(values, "word string, day date, price decimal(12,2)")
+    ordered = sorted(values, key=lambda row: [(value is not None, value) for value in row])
+    for like in (None, rows.limit(0), rows.where("word = 'é'")):
+        numbered = with_serials(rows, rows.columns, [Serial("id")], like=like)
+        assert_rows(numbered, ((n, *row) for n, row in enumerate(ordered, 1)))
+
+
+def test_ranges_are_even_when_a_third_of_the_rows_tie(spark, large):
+    rows = spark.range(48_000, numPartitions=4).selectExpr("if(id % 3 = 0, 777, id) AS key")
+    dealt = deal_into_ranges(rows, ["key"])
+    sizes = rows_of(dealt, RANGE)
+    assert len(sizes) == 8 and max(sizes.values()) < 7500
+    assert "from_json" not in plan_of(dealt)
+
+
+def test_two_serials_take_one_shuffle_and_no_copy(spark, large):
+    rows = spark.range(20_000).selectExpr("id * 7919 % 20011 DIV 4 AS team", "id", "-id AS more")
+    serials = [Serial("n"), Serial("nth_team", per=["team"])]
+    numbered = with_serials(rows, ["team", "id"], serials).where("id > 5").select("n", "nth_team")
+    with work_done(spark) as work:
+        numbered.collect()
+    assert 20_000 <= work["shuffled"] < 20_100 and work["wrote"] == 0
+    assert "ReusedExchange" in plan_of(numbered) and "RDD" not in plan_of(numbered)
+
+
+def test_serials_do_not_depend_on_the_shuffle_being_shared(spark, large):
+    rows = spark.range(3000, numPartitions=5).selectExpr("id % 2 AS key")
+    with settings(spark, {"spark.sql.exchange.reuse": "false"}):
+        numbered = with_serials(rows, ["key"], [Serial("id", 0)])
+        assert_rows(numbered, ((n, n // 1500) for n in range(3000)))
+
+
+def test_a_shared_number_must_follow_the_order(grouped):
+    with pytest.raises(ValueError, match="leading"):
+        with_serials(grouped, ["team", "value"], [Serial("n", per=["value"])])
+
+
 def test_rank_within_equals_a_window(any_size, grouped):
     ranked = numbering.rank_within(grouped, ["team"], [F.desc("value")], "place")
     expected = grouped.selectExpr("*", "row_number() OVER (PARTITION BY team ORDER BY value DESC)")

@@ -10,12 +10,15 @@ from pathlib import Path
 import pytest
 
 from shelfwork import files, scratch
+from shelfwork.operators.joins import HotKeys
 from shelfwork.operators.lookups import lookup, posted_row_ids
+from shelfwork.operators.ranges import sample_size
 from shelfwork.plans.loading.load import load_bookstore
 from shelfwork.plans.reports.questions import business_questions_by_copy
 from shelfwork.plans.reports.sales import sales_with_editions
 from shelfwork.plans.scoring import scores, suggestions
 from shelfwork.plans.trading import closing, feed, requests
+from shelfwork.sources.feed import inspect_feed, parse_feed, read_feed
 from shelfwork.sources.store import Store
 from shelfwork.sources.warehouse import Warehouse
 from tests.support import (
@@ -25,6 +28,7 @@ from tests.support import (
     files_read,
     plan_of,
     rows_of,
+    settings,
     work_done,
     write_table,
 )
@@ -187,6 +191,83 @@ def test_a_load_and_a_feed_write_their_sales_twice_and_leave_no_steps(
     assert steps() == before
 
 
+def test_a_cancellation_reads_only_the_files_whose_bounds_hold_it(spark, export, out_dir):
+    sales = [(n, n * 7919 % 8000, 1, "A", 10) for n in range(16_000)]
+    requests.delete_invoices(spark, export(sales=sales), out_dir)
+    data_dir = export(requests=[cancel(1, 7999), cancel(2, 7999), cancel(3, 10**17)])
+    with work_done(spark) as work:
+        left = requests.delete_invoices(spark, data_dir, out_dir)
+    # One file in eight is read twice: to find the invoice, and to write the rest again.
+    assert work["read"] < 5000 and left.count() == 15_998
+    later = requests.add_purchases(spark, export(**STORE, requests=[buy(9, "bo", "A")]), out_dir)
+    assert_rows(later.select("id", "invoiceid"), [(16_000, 8000)])
+
+
+def test_numbers_stay_used_when_lines_go_that_no_job_has_counted(
+    spark, export, delivery_dir, out_dir
+):
+    load_bookstore(spark, delivery_dir, out_dir)
+    for seq, invoice in enumerate([3999, 5]):
+        requests.delete_invoices(spark, export(requests=[cancel(seq, invoice)]), out_dir)
+    later = requests.add_purchases(spark, export(requests=[buy(9, "ana", "A")]), out_dir)
+    assert_rows(later.select("id", "invoiceid"), [(4001, 4000)])
+
+
+def test_a_preview_shows_just_the_lines_that_then_go(spark, awkward_dir, out_dir):
+    going = rows_of(requests.preview_cancellations(spark, awkward_dir), "id")
+    left = rows_of(requests.delete_invoices(spark, awkward_dir, out_dir), "id")
+    assert going and going + left == rows_of(Store(spark, awkward_dir).sales, "id")
+    assert requests.preview_cancellations(spark, out_dir).isEmpty()
+
+
+def test_purchases_are_shuffled_once_and_written_twice(spark, export, out_dir):
+    baskets = [buy(seq, "ana", *"ABZ" * 10) for seq in range(100)] + [buy(500, "bo", *"A" * 3000)]
+    with work_done(spark) as work:
+        lines = requests.add_purchases(spark, export(**STORE, requests=baskets), out_dir)
+    assert_rows(lines.selectExpr("max(id)", "max(invoiceid)"), [(12 + 5000, 101 + 101)])
+    assert work["wrote"] < 2 * 6000 + 200 and work["shuffled"] < 6000 + sample_size(spark) + 500
+
+
+def test_a_feed_is_read_twice_and_a_known_file_once(spark, large, export, tmp_path, out_dir):
+    data_dir, inbox = export(**STORE), tmp_path / "feed"
+    inbox.mkdir()
+    # Padding makes the text outweigh all tables, so that the bytes read count its scans.
+    text = "".join(f"{n if n % 3 else 7} 1 A 2018-1-1{' ' * 500}\n" for n in range(20_000))
+    for name, scans in [("monday", 2), ("tuesday", 3)]:
+        (inbox / name).write_text(text)
+        with work_done(spark) as work:
+            outcomes = feed.append_sales_feed(spark, data_dir, str(inbox), out_dir).count()
+        assert round(work["bytes_read"] / len(text)) == scans
+    assert outcomes == Store(spark, out_dir).sales.where("id > 12").distinct().count() == 40_000
+
+
+def test_one_scan_finds_a_feeds_digests_and_heavy_keys(spark, large, tmp_path):
+    lines = [f"{n} {n % 997} {n if n % 3 else 'HOT'} 2018-1-1\n" for n in range(30_000)]
+    (tmp_path / "in order").write_text("".join(lines))
+    (tmp_path / "reversed").write_text("".join(reversed(lines)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "100k"}), work_done(spark) as work:
+        offered = inspect_feed(read_feed(spark, str(tmp_path)))
+        parsed, sample = parse_feed(offered.lines), parse_feed(offered.sample)
+        heavy = [len(HotKeys(parsed, key, sample).tiles) for key in ("isbn", "user_id")]
+        ((count, _),) = rows_of(offered.files, "lines", "digest")
+    assert (heavy, count) == ([1, 0], 30_000) and work["read"] < 61_000
+
+
+def test_feed_files_are_listed_with_their_status(spark, export, tmp_path, out_dir):
+    inbox = tmp_path / "feed"
+    inbox.mkdir()
+    for name in "ab":
+        (inbox / name).write_text("7 1 A 2018-1-1\n")
+    feed.append_sales_feed(spark, export(**STORE), str(inbox), out_dir)
+    for name in "bc":
+        (inbox / name).write_text("8 1 A 2018-1-1\n" * 2)
+    listed = feed.list_feed_files(spark, out_dir, str(inbox))
+    assert_rows(
+        listed.selectExpr("right(file, 1)", "lines", "status"),
+        [("a", 1, "read"), ("b", 2, "changed"), ("c", 2, "new")],
+    )
+
+
 def test_closing_a_period_numbers_baskets_after_the_feed(spark, export, out_dir):
     closing.close_trading_period(spark, export(**STORE, requests=REQUESTS), out_dir)
     stored = Warehouse(spark, out_dir)
