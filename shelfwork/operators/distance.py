@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
-from shelfwork.operators.authorship import credits_of
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.outcomes import union_all
 from shelfwork.operators.paths import SOURCE, distances_from_source
-from shelfwork.scratch import discarding_steps, materialize
+from shelfwork.scratch import discarding_steps, materialize, side_by_side
 
 
 def authorship_distance(books: DataFrame, book_authors: DataFrame, title: str) -> DataFrame:
@@ -20,9 +19,7 @@ def authorship_distance(books: DataFrame, book_authors: DataFrame, title: str) -
     """
     starts = books.where(F.col("title") == title).selectExpr("id AS book_id", "0 AS hops")
     with discarding_steps() as keep:
-        credits = skew_join(credits_of(book_authors, books), starts, "book_id", "left")
-        nodes = named(a=f"if(hops = 0, '{SOURCE}', 'b' || book_id)", b="'a' || author_name")
-        credits = materialize(credits.select("book_id", *nodes))
+        credits = materialize(_numbered_credits(books, book_authors, title))
         hops = distances_from_source(credits).selectExpr("node AS a", "int(distance / 2) AS hops")
         reached = keep(skew_join(credits, hops, "a").select("book_id", "b", "hops"))
     nearest = reached.groupBy("b").agg(*named(nearest="min(struct(hops, book_id))"))
@@ -32,3 +29,21 @@ def authorship_distance(books: DataFrame, book_authors: DataFrame, title: str) -
         .agg(*named(via_book_id="min(nearest).book_id"))
     )
     return union_all([starts, others])
+
+
+def _numbered_credits(books: DataFrame, book_authors: DataFrame, title: str) -> DataFrame:
+    """Each credit that can link two books, with the nodes of its book, `a`, and its author, `b`.
+
+    Books with the title are the source. Other books count up from it, and authors down.
+    """
+    number = F.monotonically_increasing_id() + 1
+    node = F.when(F.col("title") == title, SOURCE).otherwise(SOURCE + number)
+    credits = book_authors.select("book_id", "author_name").dropna()
+    spans = credits.groupBy("author_name").agg(*named(links="min(book_id) < max(book_id)"))
+    numbered_books, authors = side_by_side(
+        lambda: materialize(books.select(F.col("id").alias("book_id"), node.alias("a"))),
+        lambda: materialize(spans.where("links").withColumn("b", SOURCE - number)),
+    )
+    by_book = skew_join(credits, numbered_books, "book_id")
+    by_both = skew_join(by_book, authors, "author_name", hot=HotKeys(credits, "author_name"))
+    return by_both.select("book_id", "a", "b")

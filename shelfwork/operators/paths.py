@@ -1,149 +1,157 @@
 """Shortest distances from one node, in few passes whether the graph is wide or deep.
 
-The graph is worn down from two sides. The ring of nodes nearest to the source is settled and taken
-out, which soon uses up a dense core. And nodes with few edges are bypassed, all over the graph at
-once, by joining their neighbours directly, which shrinks a long chain by a constant factor per
-pass. Either way the distances between the remaining nodes stay as they are. A removed node leaves
-its *routes* to those, and gets its distance from theirs when the passes are undone.
+A search spreads from the source by joining its frontier to the edges, which are stored once. While
+the frontier keeps up with all that was reached, that takes a logarithmic number of passes. When it
+dwindles, what remains is deep rather than wide. Nodes with few edges are then bypassed, all over
+that remainder at once, by joining their neighbours directly, and the search goes on in the shrunken
+graph. A bypassed node leaves its *routes* to nodes that stay, and gets its distance from theirs.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections import deque
-from collections.abc import Iterator
-from itertools import batched, permutations
 
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork import sizing
 from shelfwork.functions.columns import named
-from shelfwork.operators.joins import skew_join
+from shelfwork.operators.bypasses import bypass_thin_nodes
+from shelfwork.operators.components import connected_components
+from shelfwork.operators.joins import HotKeys, skew_join
+from shelfwork.operators.key_sets import keys_for
 from shelfwork.operators.outcomes import union_all
 from shelfwork.scratch import discard, discarding_steps, materialize
 
-# Send the task-side helpers with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+SOURCE = 0
 
-SOURCE = "source"
-
-# Bypassing a node with up to four edges adds at most two. One with a few more may get there.
-_FEW_EDGES = 4
-_GATHERED_EDGES = 64
-_NODES_IN_MEMORY = 50_000
-# A pass that bypasses fewer nodes than this saves less than it costs, so the next one waits.
+_NODES_IN_MEMORY = 100_000
+# The search is left alone for so many passes, and then while its last two find this share of all.
+_PATIENCE = 8
+_LIVELY_SHARE = 0.25
+# Bypassing fewer nodes than this saves less than it costs.
 _WORTHWHILE_NODES = 16
-_RINGS_TO_WAIT = 8
 _RINGS_PER_FOLD = 16
 
 
 def distances_from_source(edges: DataFrame) -> DataFrame:
-    """Each `node` that the undirected edges `a`-`b` connect to `SOURCE`, with its `distance`."""
-    both_ways = edges.where("a != b").selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS length")
-    graph = materialize(both_ways.distinct())
-    rings = [edges.sparkSession.sql(f"SELECT '{SOURCE}' AS node, 0L AS distance")]
-    bypasses, wait = [], 0
+    """Each `node` that the undirected edges `a`-`b` connect to `SOURCE`, with its `distance`.
+
+    Nodes are whole numbers.
+    """
+    graph = _stored(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS length"))
+    settled = [edges.sparkSession.sql(f"SELECT {SOURCE}L AS node, 0L AS distance")]
+    bypasses, patience = [], _PATIENCE
     while True:
-        if not wait:
-            bypasses.append(_bypass_thin_nodes(graph, seed=len(bypasses)))
-            graph = _changed(graph, bypasses[-1].where("NOT is_route"))
-            bypassed = bypasses[-1].where("is_route").select("a").distinct().count()
-            wait = 1 if bypassed >= _WORTHWHILE_NODES else _RINGS_TO_WAIT
-        from_source = graph.where(f"a = '{SOURCE}'").selectExpr("b AS node", "length AS distance")
-        (nearest,) = from_source.selectExpr("min(distance)").first()
-        if nearest is None:
+        reached, horizon = _spread(graph, patience)
+        if horizon is None:
+            settled.append(reached)
             break
-        ring = materialize(from_source.where(f"distance = {nearest}"))
-        graph = _changed(graph, _settle(graph, ring))
-        rings, wait = _folded([*rings, ring]), wait - 1
+        settled.append(reached.where(f"distance < {horizon}"))
+        graph = _replaced(graph, _beyond(graph, reached, horizon))
+        if not bypasses and not sizing.is_small(graph):
+            graph = _replaced(graph, _connected_to_source(graph))
+        graph, bypassed = _shrink(graph, bypasses)
+        patience = _PATIENCE if bypassed >= _WORTHWHILE_NODES * patience else 2 * patience
 
     for changes in reversed(bypasses):
         routes = changes.where("is_route").selectExpr("a", "b AS node", "length")
-        reached = skew_join(routes, union_all(rings), "node").groupBy(F.col("a").alias("node"))
-        rings.append(materialize(reached.agg(*named(distance="min(distance + length)"))))
+        ways = skew_join(routes, union_all(settled), "node").groupBy(F.col("a").alias("node"))
+        settled.append(materialize(ways.agg(*named(distance="min(distance + length)"))))
     discard(graph, *bypasses)
-    return union_all(rings)
+    return union_all(settled)
+
+
+def _stored(edges: DataFrame) -> DataFrame:
+    """The shortest edge between each two nodes, unless one of theirs has no length."""
+    return materialize(
+        edges.where("a != b")
+        .groupBy("a", "b")
+        .agg(*named(length="if(count(length) = count(*), min(length), NULL)"))
+        .dropna()
+        .sortWithinPartitions("a")
+    )
+
+
+def _replaced(graph: DataFrame, edges: DataFrame) -> DataFrame:
+    stored = _stored(edges)
+    discard(graph)
+    return stored
+
+
+def _spread(graph: DataFrame, patience: int) -> tuple[DataFrame, int | None]:
+    """The best distances that a lively search finds, and up to which they are final, if not all."""
+    inner, hot = graph.where(f"a != {SOURCE} AND b != {SOURCE}"), HotKeys(graph, "a")
+    longest = inner.agg(F.max("length")).first()[0] or 0
+    frontier = graph.where(f"a = {SOURCE}").selectExpr("b AS node", "length AS distance")
+    rings, sizes = [frontier], []
+    while True:
+        size, nearest = frontier.selectExpr("count(*)", "min(distance)").first()
+        sizes.append(size)
+        if not size or (len(sizes) > patience and sum(sizes[-2:]) < _LIVELY_SHARE * sum(sizes)):
+            break
+        # No edge leads from the frontier back to a node that is nearer than this.
+        known = union_all(rings).where(f"distance >= {nearest - longest}")
+        with discarding_steps() as keep:
+            frontier = keep(_nearer_than_known(inner, hot, frontier, known))
+        rings = [*_folded(rings), frontier]
+    reached = materialize(union_all(rings).groupBy("node").agg(*named(distance="min(distance)")))
+    discard(*rings)
+    return reached, nearest
+
+
+def _nearer_than_known(
+    graph: DataFrame, hot: HotKeys, frontier: DataFrame, known: DataFrame
+) -> DataFrame:
+    """The nodes to which an edge from the frontier is the first or a shorter way."""
+    if not hot.is_small:
+        graph = keys_for(graph, "a", frontier.select("node")).narrow(graph, "a")
+    steps = skew_join(graph, frontier.withColumnRenamed("node", "a"), "a", hot=hot)
+    return (
+        union_all([steps.selectExpr("b AS node", "distance + length AS offer"), known])
+        .groupBy("node")
+        .agg(*named(offer="min(offer)", distance="min(distance)"))
+        .where("distance IS NULL OR offer < distance")
+        .selectExpr("node", "offer AS distance")
+    )
 
 
 def _folded(rings: list[DataFrame]) -> list[DataFrame]:
     if len(rings) < _RINGS_PER_FOLD:
         return rings
-    folded = materialize(union_all(rings))
+    folded = materialize(union_all(rings).sortWithinPartitions("distance"))
     discard(*rings)
     return [folded]
 
 
-def _changed(graph: DataFrame, changes: DataFrame) -> DataFrame:
-    """The graph with new or shorter edges, and without those that `changes` gives no length."""
-    changed = materialize(
-        graph.union(changes.select(*graph.columns))
-        .groupBy("a", "b")
-        .agg(*named(length="if(count(length) = count(*), min(length), NULL)"))
-        .dropna()
+def _beyond(graph: DataFrame, reached: DataFrame, horizon: int) -> DataFrame:
+    """The edges of the nodes that are not yet final, with the reached ones tied to the source."""
+    passed = reached.where(f"distance < {horizon}").select("node")
+    for end in ("a", "b"):
+        graph = skew_join(graph, passed.toDF(end), end, "left_anti")
+    ties = reached.where(f"distance >= {horizon}").selectExpr(
+        f"stack(2, {SOURCE}L, node, node, {SOURCE}L) AS (a, b)", "distance AS length"
     )
-    discard(graph)
-    return changed
-
-
-def _settle(graph: DataFrame, ring: DataFrame) -> DataFrame:
-    """The changes that take a ring out and tie its neighbours to the source."""
-    leaving = skew_join(graph, ring.withColumnRenamed("node", "a"), "a")
-    return leaving.selectExpr(
-        f"stack(4, a, b, NULL, b, a, NULL, '{SOURCE}', b, distance + length,"
-        f" b, '{SOURCE}', distance + length) AS (a, b, length)"
-    ).where("a != b")
-
-
-def _bypass_thin_nodes(graph: DataFrame, seed: int) -> DataFrame:
-    """The changes that bypass many thin nodes, and the routes of those."""
-    degrees = graph.where(f"a != '{SOURCE}'").groupBy("a").count()
-    goes_first = f"b = '{SOURCE}' OR xxhash64({seed}, a) < xxhash64({seed}, b)"
-    with discarding_steps() as keep:
-        return keep(
-            skew_join(graph, degrees.where(f"count <= {_GATHERED_EDGES}"), "a", "left_semi")
-            .groupBy("a")
-            .agg(*named(edges=f"collect_list(struct(b, length, {goes_first} AS goes_first))"))
-            .mapInArrow(_bypass_slices, "a string, b string, length bigint, is_route boolean")
-        )
-
-
-def _bypass_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"a": pa.string(), "b": pa.string(), "length": pa.int64(), "is_route": pa.bool_()}
-    for nodes in batched((row for batch in batches for row in batch.to_pylist()), _NODES_IN_MEMORY):
-        changes = _bypass({node["a"]: node["edges"] for node in nodes})
-        yield pa.RecordBatch.from_struct_array(pa.array(changes, pa.struct(kinds)))
-
-
-def _bypass(edges_of: dict[str, list[dict]]) -> Iterator[tuple]:
-    """Bypass what can be of these nodes. Of two neighbours in different slices, only one may go."""
-    around = {node: {e["b"]: e["length"] for e in edges} for node, edges in edges_of.items()}
-    waiting = deque(
-        node
-        for node, edges in sorted(edges_of.items(), key=lambda item: len(item[1]))
-        if all(edge["goes_first"] or edge["b"] in edges_of for edge in edges)
-    )
-    may_go, gone = set(waiting), []
-    while waiting:
-        node = waiting.popleft()
-        if node in may_go and len(own := around[node]) <= _FEW_EDGES:
-            may_go.remove(node)
-            gone.append(node)
-            for neighbour in own:
-                around.setdefault(neighbour, {}).pop(node, None)
-            for a, b in permutations(own, 2):
-                around[a][b] = min(own[a] + own[b], around[a].get(b, math.inf))
-            waiting.extend(own)
-
-    routes: dict[str, dict[str, int]] = {}
-    for node in reversed(gone):
-        best = routes[node] = {}
-        for via, length in around.pop(node).items():
-            for end, rest in routes.get(via, {via: 0}).items():
-                best[end] = min(length + rest, best.get(end, math.inf))
-        yield from ((node, end, length, True) for end, length in best.items())
-        for edge in edges_of[node]:
-            yield from [(node, edge["b"], None, False), (edge["b"], node, None, False)]
-    yield from ((a, b, length, False) for a, own in around.items() for b, length in own.items())
+    return graph.unionByName(ties)
+
+
+def _connected_to_source(graph: DataFrame) -> DataFrame:
+    nodes = graph.selectExpr("a AS node").distinct()
+    components = materialize(connected_components(nodes, graph.where("a < b")))
+    leaders = [row.leader for row in components.where(f"node = {SOURCE}").collect()]
+    members = components.where(F.col("leader").isin(leaders)).selectExpr("node AS a")
+    return skew_join(graph, members, "a", "left_semi")
+
+
+def _shrink(graph: DataFrame, bypasses: list[DataFrame]) -> tuple[DataFrame, int]:
+    """Add bypasses while their yield falls as a chain's does; give the rest and their total."""
+    total, before = 0, math.inf
+    while True:
+        bypasses.append(bypass_thin_nodes(graph, SOURCE, len(bypasses), _NODES_IN_MEMORY))
+        count = bypasses[-1].where("is_route").select("a").distinct().count()
+        if count:
+            graph = _replaced(graph, union_all([graph, bypasses[-1].where("NOT is_route")]))
+        total += count
+        if not _WORTHWHILE_NODES <= count < 0.9 * before:
+            return graph, total
+        before = count

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import pytest
 
@@ -11,7 +12,7 @@ from shelfwork.plans.discovery.authors import authorship_distance
 from shelfwork.plans.reports.questions import TITLE
 from shelfwork.plans.scoring.suggestions import suggest_by_walk
 from shelfwork.specs import spec_sql
-from tests.support import assert_matches_sql, assert_rows, settings
+from tests.support import assert_matches_sql, assert_rows, settings, work_done
 
 
 def test_components_of_a_long_chain_a_star_and_random_links(spark, any_size, monkeypatch):
@@ -80,6 +81,37 @@ def test_distance_is_the_same_however_the_graph_is_sliced(
     assert_matches_sql(found, spec_sql("authorship_distance"), data_dir)
 
 
+def plain_distances(edges: list[tuple[int, int]]) -> dict[int, int]:
+    around = defaultdict(list)
+    for a, b in edges:
+        around[a].append(b)
+        around[b].append(a)
+    distances, waiting = {paths.SOURCE: 0}, [paths.SOURCE]
+    for node in waiting:
+        for other in set(around[node]) - distances.keys():
+            distances[other] = distances[node] + 1
+            waiting.append(other)
+    return distances
+
+
+def test_distances_through_a_tail_a_thick_corridor_and_a_grid(spark, any_size):
+    tail = [(n, n + 1) for n in range(12)]
+    corridor = [(n, n + step) for n in range(12, 90) for step in range(1, 14)]
+    grid = [(n, n + step) for n in range(100, 300) for step in (1, 10)]
+    unreachable = [(-n, -n - 1) for n in range(1, 300)]
+    edges = tail + corridor + grid + unreachable + [(5, 5), (1, 0), (3, 299)]
+    found = paths.distances_from_source(spark.createDataFrame(edges, "a long, b long"))
+    assert_rows(found, plain_distances(edges).items())
+
+
+def test_no_ring_writes_the_edges_of_a_wide_graph_again(spark):
+    edges = spark.range(30_000).selectExpr("id % 10000 AS a", "pmod(xxhash64(id), 10000) AS b")
+    with work_done(spark) as work:
+        found = paths.distances_from_source(edges)
+    assert_rows(found, plain_distances(edges.collect()).items())
+    assert work["wrote"] <= 2 * 30_000 + 2 * 10_000
+
+
 def test_one_step_of_the_walk_by_hand(spark, export):
     data_dir = export(
         books=[(n, "t") for n in range(1, 5)],
