@@ -16,7 +16,17 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfwork.functions.spelling import SpellingRules
 from shelfwork.plans.discovery import authors, baskets
 from shelfwork.plans.learning import predictions
-from shelfwork.plans.loading import archives, cleaning, exchange, load, merges, repairs, tables
+from shelfwork.plans.loading import (
+    archives,
+    cleaning,
+    deliveries,
+    dumps,
+    exchange,
+    load,
+    merges,
+    repairs,
+    tables,
+)
 from shelfwork.plans.reports import discounts, estimates, questions, sales
 from shelfwork.plans.scoring import scores, suggestions
 from shelfwork.plans.trading import closing, feed, requests
@@ -26,7 +36,7 @@ from shelfwork.streaming import intake, totals
 from shelfwork.streaming.runner import Pace
 
 _MODULES = (
-    *(cleaning, tables, load, merges, repairs, exchange, archives),
+    *(cleaning, tables, load, merges, deliveries, repairs, exchange, dumps, archives),
     *(questions, sales, discounts, estimates),
     *(feed, requests, closing),
     *(scores, suggestions, authors, baskets, predictions),

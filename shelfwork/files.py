@@ -68,10 +68,19 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
+    try:
+        publish(spark, draft.toString(), path)
+    except OSError:
+        filesystem.delete(draft, False)
+        raise
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, unless something has that name already."""
+    filesystem, target = locate(spark, path)
     with _publishing:
-        if not filesystem.exists(target) and filesystem.rename(draft, target):
+        if not filesystem.exists(target) and filesystem.rename(locate(spark, draft)[1], target):
             return
-    filesystem.delete(draft, False)
     if filesystem.exists(target):
         raise FileExistsError(f"{path} was written by someone else")
     raise OSError(f"could not publish {path}")

@@ -115,3 +115,22 @@ def new_credits(
         .drop("is_stored")
     )
     return assign_ids(missing, ["book_id", "author_name"], last_credit_id + 1)
+
+
+def left_out_of_store(catalog: DataFrame, prices: DataFrame, editions: DataFrame) -> DataFrame:
+    """The catalogue rows whose ISBN is not among the merged editions, with the `reason`."""
+    missing = skew_join(catalog, editions.select("isbn"), "isbn", "left_anti")
+    listed = prices.selectExpr("isbn", "true AS is_listed").distinct()
+    reason = first_that_applies(
+        no_isbn="isbn IS NULL", unlisted="is_listed IS NULL", no_title_or_date="true"
+    )
+    judged = skew_join(missing, listed, "isbn", "left")
+    return judged.selectExpr(*catalog.columns, f"{reason} AS reason")
+
+
+def delivery_report(editions: DataFrame, sold: DataFrame) -> DataFrame:
+    """Each edition's `isbn` and `status`, with the `copies` and `revenue` of the new sales."""
+    totals = sold.groupBy("isbn").agg(*named(copies="count(*)", revenue="sum(price)"))
+    return editions.join(totals, "isbn", "left").selectExpr(
+        "isbn", "status", "coalesce(copies, 0) AS copies", "revenue"
+    )

@@ -11,35 +11,22 @@ from shelfwork.operators.cleaning import clean_catalog, clean_prices, clean_user
 from shelfwork.operators.joins import skew_join
 from shelfwork.operators.outcomes import first_that_applies, rejected
 from shelfwork.scratch import materialize
-from shelfwork.sources.store import Store
+from shelfwork.sources.store import Change, Store
 
 
 def merge_price_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Update the editions' prices from the price list; give each ISBN's old and new price."""
     store = Store(spark, data_dir, out_dir)
-    editions, prices = store.editions, clean_prices(store.prices_raw)
-    known = editions.selectExpr("isbn", "true AS is_edition")
-    reason = first_that_applies(
-        unknown_isbn="is_edition IS NULL", bad_price="price_text IS NOT NULL AND price IS NULL"
-    )
-    judged = skew_join(prices, known, "isbn", "left").selectExpr(
-        "isbn", "price_text AS price", f"{reason} AS reason"
-    )
     with store.change() as change:
-        change.replace("rejected_prices_raw", rejected(judged))
-        merged = materialize(merging.merge_price_list(editions, prices))
-        updated = merged.where("status != 'unknown'").selectExpr(*editions.columns)
-        change.replace("editions", updated)
+        merged = take_prices(change, store.editions, clean_prices(store.prices_raw))
     return with_doubles(merged.selectExpr("isbn", "old_price", "price", "status"))
 
 
 def merge_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the user file into the users; give every user and what happened to them."""
     store = Store(spark, data_dir, out_dir)
-    delivered = clean_users(store.users_raw)
     with store.change() as change:
-        change.replace("rejected_users_raw", rejected(delivered).drop("id"))
-        merged = materialize(merging.merge_users(store.users, delivered))
+        merged = take_users(change, clean_users(store.users_raw))
         change.replace("users", merged.drop("status"))
     return with_doubles(merged)
 
@@ -54,17 +41,44 @@ def merge_catalog(
     store = Store(spark, data_dir, out_dir)
     catalog, prices = clean_catalog(store.books_raw, rules), clean_prices(store.prices_raw)
     with store.change() as change:
-        for table in ("books", "editions", "book_authors"):
-            change.adopt(table)
-        (last_book,) = change.last_used("books")
-        added = materialize(
-            merging.new_editions(catalog, prices, store.books, store.editions, last_book)
-        )
-        new_books = added.where("new_book").selectExpr("book_id AS id", "title", "publication_date")
-        change.append("books", new_books.distinct())
+        change.adopt("editions")
+        added = take_catalog(change, catalog, prices)
         change.append("editions", added.drop("new_book", "title", "publication_date"))
-        (last_credit,) = change.last_used("book_authors")
-        change.append(
-            "book_authors", merging.new_credits(catalog, added, store.book_authors, last_credit)
-        )
     return with_doubles(added)
+
+
+def take_catalog(change: Change, catalog: DataFrame, prices: DataFrame) -> DataFrame:
+    """Append the books and credits of a catalogue's new ISBNs; give their editions to be stored."""
+    store = change.store
+    for table in ("books", "book_authors"):
+        change.adopt(table)
+    (last_book,) = change.last_used("books")
+    new = merging.new_editions(catalog, prices, store.books, store.editions, last_book)
+    added = materialize(new)
+    new_books = added.where("new_book").selectExpr("book_id AS id", "title", "publication_date")
+    change.append("books", new_books.distinct())
+    (last_credit,) = change.last_used("book_authors")
+    credits = merging.new_credits(catalog, added, store.book_authors, last_credit)
+    change.append("book_authors", credits)
+    return added
+
+
+def take_prices(change: Change, editions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Store the editions at the listed prices and quarantine the rest; give each ISBN's status."""
+    known = editions.selectExpr("isbn", "true AS is_edition")
+    reason = first_that_applies(
+        unknown_isbn="is_edition IS NULL", bad_price="price_text IS NOT NULL AND price IS NULL"
+    )
+    judged = skew_join(prices, known, "isbn", "left").selectExpr(
+        "isbn", "price_text AS price", f"{reason} AS reason"
+    )
+    change.replace("rejected_prices_raw", rejected(judged))
+    merged = materialize(merging.merge_price_list(editions, prices))
+    change.rewrite("editions", merged.where("status != 'unknown'").selectExpr(*editions.columns))
+    return merged
+
+
+def take_users(change: Change, delivered: DataFrame) -> DataFrame:
+    """Quarantine delivered users without an id; give all users, with a status, to be stored."""
+    change.replace("rejected_users_raw", rejected(delivered).drop("id"))
+    return materialize(merging.merge_users(change.store.users, delivered))
