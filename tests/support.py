@@ -135,6 +135,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         data = context.statusStore().lastStageAttempt(stage)
         work.update(shuffled=data.shuffleWriteRecords(), wrote=data.outputRecords())
         work.update(read=data.inputRecords(), bytes_read=data.inputBytes())
+        work.update(bytes_shuffled=data.shuffleWriteBytes())
 
 
 def plan_of(result: DataFrame) -> str:
