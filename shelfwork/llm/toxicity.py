@@ -6,7 +6,8 @@ drives this estimate below zero, and training then steps back (Kiryo et al., "Po
 learning with non-negative risk estimator", 2017).
 
 The model is linear in the presence of words and their stems, so an insult is not diluted by a long
-text around it.
+text around it. A few common insults call for a strict fit and many rare ones for a lenient fit, so
+the risk on held-back examples chooses between them.
 """
 
 from __future__ import annotations
@@ -28,9 +29,15 @@ from shelfwork.llm.frames import map_batches, store, vectorized
 from shelfwork.scratch import discarding_steps
 
 _STEM_LENGTHS = range(4, 10)
-# A cue must be more common in the toxic examples by a likelihood ratio of e to this power.
-_LEAST_EVIDENCE = 6.0
 _LEARNING_RATE = 0.1
+_HELD_BACK_ONE_IN = 4
+
+
+class Strictness(NamedTuple):
+    """The log likelihood ratio by which a cue must lean to toxic texts, and a weight's penalty."""
+
+    evidence: float
+    sparsity: float
 
 
 @dataclass(frozen=True)
@@ -38,18 +45,32 @@ class Training:
     """The bounds of a fit.
 
     Of the toxic and of the unlabelled texts, a seeded sample of whole texts is used that is
-    expected to stay within both `sample_texts` and `sample_bytes`. The model weighs the `cues` best
-    words.
+    expected to stay within both `sample_texts` and `sample_bytes`. Any of its words and stems
+    may become a cue. The `fits` are tried from strict to lenient.
     """
 
     sample_texts: int = 20_000
     sample_bytes: int = 100_000_000
-    cues: int = 1000
     steps: int = 600
-    sparsity: float = 5e-5
+    fits: tuple[Strictness, ...] = (Strictness(6, 5e-5), Strictness(6, 1e-6), Strictness(3, 1e-8))
     seed: int = 0
 
 
+class Examples(NamedTuple):
+    """Which `rows` hold which `features`; and by row, if it `is_positive` and its `copies`."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    is_positive: np.ndarray
+    copies: np.ndarray
+
+    def shares(self, prior: float) -> tuple[np.ndarray, np.ndarray]:
+        """What each row weighs in the risk on toxic text, and in that on clean text."""
+        copies, is_positive = self.copies, self.is_positive
+        positive = prior * copies * is_positive / copies[is_positive].sum()
+        return positive, copies * ~is_positive / copies[~is_positive].sum() - positive
+
+
 class ToxicityModel(NamedTuple):
     """The sorted hashes of the words and stems that count, their weights, and the bias."""
 
@@ -85,19 +106,22 @@ def train_toxicity_model(
         sizes = dict(sample.groupBy("is_toxic").count().collect())
         if len(sizes) < 2 or prior in (0, 1):
             return ToxicityModel(np.empty(0, np.int64), np.empty(0), _log_odds(prior))
-        cues = _best_cues(sample, sizes[True], sizes[False], training.cues)
+        least = min(fit.evidence for fit in training.fits)
+        cues = _candidate_cues(sample, sizes[True], sizes[False], least)
         held = vectorized(partial(_cue_lists, cues), "array<int>")("text").alias("cues")
-        examples = sample.select("is_toxic", held).groupBy("is_toxic", "cues").count()
-        examples = examples.orderBy("is_toxic", "cues").toArrow().combine_chunks()
-    weights, bias = fit_non_negative_risk(
-        pc.list_parent_indices(examples["cues"]).to_numpy(),
-        pc.list_flatten(examples["cues"]).to_numpy(),
-        examples["is_toxic"].to_numpy(),
-        examples["count"].to_numpy(),
-        prior,
-        training,
+        is_held_back = F.expr(f"pmod(hash(text), {_HELD_BACK_ONE_IN}) = 0 AS is_held_back")
+        listed = sample.select("is_toxic", is_held_back, held)
+        listed = listed.groupBy(*listed.columns).count().orderBy(*listed.columns).toArrow()
+    examples = Examples(
+        pc.list_parent_indices(listed["cues"].combine_chunks()).to_numpy(),
+        pc.list_flatten(listed["cues"]).to_numpy(),
+        listed["is_toxic"].to_numpy(),
+        listed["count"].to_numpy(),
     )
-    return ToxicityModel(cues, weights, bias)
+    chosen = _choose_fit(examples, listed["is_held_back"].to_numpy(), prior, training)
+    weights, bias = _fit(examples, prior, chosen, training.steps)
+    used = np.flatnonzero(weights)
+    return ToxicityModel(cues[used], weights[used], bias)
 
 
 def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
@@ -111,36 +135,38 @@ def toxicity_of(text: Column | str, model: ToxicityModel) -> Column:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All rows with the `score` of their text, in place of any column of that name."""
+    """All rows with the `score` of their text, in place of any column of that name.
+
+    Each text is scored alone and whole, however long, so repeated rows repeat. No rows give none.
+    """
     return docs.withColumn("score", toxicity_of("text", model))
 
 
-def fit_non_negative_risk(
-    rows: np.ndarray,
-    features: np.ndarray,
-    is_positive: np.ndarray,
-    copies: np.ndarray,
-    prior: float,
-    training: Training = Training(),
-) -> tuple[np.ndarray, float]:
-    """Non-negative weights and a bias for examples with these features in those rows.
+def risk_and_gradient(
+    examples: Examples, shares: tuple[np.ndarray, np.ndarray], parameters: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The non-negative risk of weights followed by a bias, with the sigmoid loss, and its gradient.
 
-    Minimises, with Adam and the sigmoid loss, the prior times the positives' risk as positives,
-    plus the non-negative part of (the unlabelled's risk as negatives - the prior times the
-    positives' risk as negatives), plus `sparsity` times the sum of the weights.
+    Where the risk on clean text has fallen below zero, the gradient is that which undoes this.
     """
-    positive = prior * copies * is_positive / copies[is_positive].sum()
-    negative = copies * ~is_positive / copies[~is_positive].sum() - positive
-    size = features.max(initial=-1) + 1
+    (rows, features, _, copies), (positive, negative) = examples, shares
+    chances = _sigmoid(parameters[-1] + np.bincount(rows, parameters[features], len(copies)))
+    on_clean = (negative * chances).sum()
+    slopes = (-negative if on_clean < 0 else negative - positive) * chances * (1 - chances)
+    gradient = np.append(np.bincount(features, slopes[rows], len(parameters) - 1), slopes.sum())
+    return (positive * (1 - chances)).sum() + max(on_clean, 0), gradient
+
+
+def fit_non_negative_risk(
+    examples: Examples, prior: float, sparsity: float, steps: int
+) -> tuple[np.ndarray, float]:
+    """By Adam, the weights from 0 up and bias of least risk plus `sparsity` times the weights."""
+    size, shares = examples.features.max(initial=-1) + 1, examples.shares(prior)
     parameters = np.append(np.zeros(size), _log_odds(prior))
     mean, square = np.zeros(size + 1), np.zeros(size + 1)
-    for step in range(1, training.steps + 1):
-        margins = parameters[-1] + np.bincount(rows, parameters[features], len(copies))
-        chances = _sigmoid(margins)
-        is_overfitted = negative @ chances < 0
-        slopes = (-negative if is_overfitted else negative - positive) * chances * (1 - chances)
-        by_feature = np.bincount(features, slopes[rows], size) + training.sparsity
-        gradient = np.append(by_feature, slopes.sum())
+    for step in range(1, steps + 1):
+        _, gradient = risk_and_gradient(examples, shares, parameters)
+        gradient[:-1] += sparsity
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-12
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / scale
@@ -148,6 +174,33 @@ def fit_non_negative_risk(
     return parameters[:-1], float(parameters[-1])
 
 
+def _fit(examples: Examples, prior: float, fit: Strictness, steps: int) -> tuple[np.ndarray, float]:
+    """Weights for all features, of which those without enough evidence stay zero, and the bias."""
+    rows, features, is_positive, copies = examples
+    kinds = copies * is_positive, copies * ~is_positive
+    holders = [np.bincount(features, kind[rows]) for kind in kinds]
+    is_cue = _evidence(*holders, *map(np.sum, kinds)) >= fit.evidence
+    kept, weights = is_cue[features], np.zeros(len(is_cue))
+    cued = Examples(rows[kept], (np.cumsum(is_cue) - 1)[features[kept]], is_positive, copies)
+    weights[is_cue], bias = fit_non_negative_risk(cued, prior, fit.sparsity, steps)
+    return weights, bias
+
+
+def _choose_fit(
+    examples: Examples, is_held_back: np.ndarray, prior: float, training: Training
+) -> Strictness:
+    """The strictest fit whose risk on held-back rows is within a standard error of the least."""
+    seen = examples._replace(copies=examples.copies * ~is_held_back)
+    unseen = examples._replace(copies=examples.copies * is_held_back)
+    sizes = [np.bincount(part.is_positive, part.copies) for part in (seen, unseen)]
+    if not np.all(sizes):
+        return training.fits[0]
+    fitted = (np.append(*_fit(seen, prior, fit, training.steps)) for fit in training.fits)
+    risks = [risk_and_gradient(unseen, unseen.shares(prior), own)[0] for own in fitted]
+    good_enough = min(risks) + prior / np.sqrt(sizes[1][1])
+    return next(fit for fit, risk in zip(training.fits, risks) if risk <= good_enough)
+
+
 def _sample(docs: DataFrame, training: Training) -> DataFrame:
     texts = docs.select("doc_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     count, size = texts.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
@@ -156,27 +209,31 @@ def _sample(docs: DataFrame, training: Training) -> DataFrame:
     return texts.where(draw < share).select("text")
 
 
-def _best_cues(sample: DataFrame, toxic: int, unlabelled: int, limit: int) -> np.ndarray:
-    """The words and stems that most clearly occur in more toxic texts than unlabelled ones."""
+def _candidate_cues(sample: DataFrame, toxic: int, unlabelled: int, least: float) -> np.ndarray:
+    """All words and stems of the sample that lean to its toxic texts with so much evidence."""
 
-    def log_likelihood(hits: str, texts: int) -> str:
-        terms = (f"coalesce({n} * ln({n} / {texts}), 0)" for n in (hits, f"({texts} - {hits})"))
-        return f"({' + '.join(terms)})"
+    def evidence(in_toxic: pa.Array, in_others: pa.Array) -> pa.Array:
+        return pa.array(_evidence(in_toxic.to_numpy(), in_others.to_numpy(), toxic, unlabelled))
 
-    evidence = F.expr(
-        f"{log_likelihood('toxic', toxic)} + {log_likelihood('(texts - toxic)', unlabelled)}"
-        f" - {log_likelihood('texts', toxic + unlabelled)}"
-    )
-    best = (
+    leaning = (
         map_batches(sample, _count_holders, "cue long, texts long, toxic long")
         .groupBy("cue")
-        .agg(*named(texts="sum(texts)", toxic="sum(toxic)"))
-        .where(f"toxic / {toxic} > (texts - toxic) / {unlabelled}")
-        .where(evidence >= _LEAST_EVIDENCE)
-        .orderBy(evidence.desc(), "cue")
-        .take(limit)
+        .agg(*named(toxic="sum(toxic)", others="sum(texts - toxic)"))
+        .where("toxic > 0")
+        .where(vectorized(evidence, "double")("toxic", "others") >= least)
     )
-    return np.sort(np.array([row.cue for row in best], np.int64))
+    return np.sort(leaning.select("cue").toArrow()["cue"].to_numpy())
+
+
+def _evidence(in_toxic: np.ndarray, in_others: np.ndarray, toxic: int, others: int) -> np.ndarray:
+    """The log likelihood ratio for a feature being held by a greater share of the toxic texts."""
+
+    def log_likelihood(hits: np.ndarray, texts: int) -> np.ndarray:
+        return sum(n * np.log(np.maximum(n, 1) / texts) for n in (hits, texts - hits))
+
+    apart = log_likelihood(in_toxic, toxic) + log_likelihood(in_others, others)
+    ratio = apart - log_likelihood(in_toxic + in_others, toxic + others)
+    return np.where(in_toxic / toxic > in_others / others, ratio, 0)
 
 
 def _words_and_stems(vocabulary: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,4 +1,4 @@
-"""Toxicity is learned without clean examples. The insult here is made up for the test."""
+"""Toxicity is learned without clean examples. The insults here are made up for the test."""
 
 from __future__ import annotations
 
@@ -9,8 +9,10 @@ import pytest
 
 from shelfwork.llm import queries
 from shelfwork.llm.toxicity import (
+    Examples,
     Training,
     fit_non_negative_risk,
+    risk_and_gradient,
     score_toxicity,
     train_toxicity_model,
 )
@@ -57,13 +59,49 @@ def test_toxic_texts_are_found_among_the_unlabelled(spark):
     assert [score >= 0.5 for _, score in scored] == [doc_id % 5 == 0 for doc_id, _ in rows]
 
 
+@pytest.mark.parametrize("variety", [100, 600])
+def test_many_rare_insults_are_all_learned(spark, variety):
+    rng = random.Random(variety)
+    vocabulary, insults = words(rng, 3000), words(rng, variety, "chjqvwxyz")
+
+    def rows(count: int, toxic_one_in: int):
+        kinds = [int(n % toxic_one_in == 0) for n in range(count)]
+        texts = (rng.choices(vocabulary, k=30) + rng.choices(insults, k=kind) for kind in kinds)
+        return documents(spark, zip(kinds, map(" ".join, texts)))
+
+    model = train_toxicity_model(rows(5000, 1), rows(10_000, 20), prior=0.05)
+    flagged = score_toxicity(rows(4000, 2), model).selectExpr("doc_id", "int(score >= 0.5) AS hit")
+    rates = dict(flagged.groupBy("doc_id").avg("hit").collect())
+    assert rates[1] >= 0.9 and rates[0] < 0.02, rates
+
+
+@pytest.mark.parametrize(("lean", "is_overfitted"), [(0, False), (9, True)])
+def test_risk_and_gradient_equal_a_dense_version(lean, is_overfitted):
+    rng, prior = np.random.default_rng(0), 0.4
+    is_positive, copies = np.arange(60) < 20, rng.integers(1, 4, 60)
+    holds = np.column_stack([is_positive, rng.random((60, 7)) < 0.3])
+    parameters = np.array([lean, *rng.random(7), -3])
+
+    def risks(parameters) -> np.ndarray:
+        chances = 1 / (1 + np.exp(-(holds @ parameters[:-1]) - parameters[-1]))
+        toxic = np.average(chances, weights=copies * is_positive)
+        others = np.average(chances, weights=copies * ~is_positive)
+        return np.array([prior * (1 - toxic), others - prior * toxic])
+
+    examples = Examples(*np.nonzero(holds), is_positive, copies)
+    risk, gradient = risk_and_gradient(examples, examples.shares(prior), parameters)
+    slopes = [(risks(parameters + d) - risks(parameters - d)) / 2e-6 for d in 1e-6 * np.eye(9)]
+    assert (risks(parameters)[1] < 0) == is_overfitted
+    assert risk == pytest.approx(risks(parameters).clip(0).sum())
+    assert gradient == pytest.approx(np.dot(slopes, [0, -1] if is_overfitted else [1, 1]), abs=1e-8)
+
+
 def test_memorising_the_positives_cannot_make_the_risk_negative():
     positives, unlabelled, prior = 50, 200, 0.3
     is_positive = np.arange(positives + unlabelled) < positives
     own_feature = np.arange(positives)
-    weights, bias = fit_non_negative_risk(
-        own_feature, own_feature, is_positive, np.ones(len(is_positive)), prior
-    )
+    examples = Examples(own_feature, own_feature, is_positive, np.ones(len(is_positive)))
+    weights, bias = fit_non_negative_risk(examples, prior, sparsity=5e-5, steps=600)
     risk_on_clean = 1 / (1 + np.exp(-bias)) - prior * np.mean(1 / (1 + np.exp(-bias - weights)))
     # Without the correction it would approach minus the prior.
     assert risk_on_clean > -0.03
