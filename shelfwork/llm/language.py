@@ -14,12 +14,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
 from shelfwork.llm.arrays import hash_strings, letter_words, ranges, scramble
 from shelfwork.llm.frames import map_batches, private_name, store, vectorized
+from shelfwork.llm.routing import share_out
 from shelfwork.scratch import discarding_steps
 
 UNDETERMINED = "und"
@@ -44,32 +45,30 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(
-    docs: DataFrame, longest_gram: int = 5, model_size: int = 2_000_000
+    docs: DataFrame, longest_gram: int = 5, sample_bytes: int = 32_000_000
 ) -> LanguageModel:
-    """Learn from the `text` and `lang` of all rows that have both.
+    """Learn from the `text` and `lang` of rows that have both.
 
-    Words and n-grams are counted over all of them. The model is sent to every task, so it has at
-    most `model_size` entries of 14 bytes: in equal parts the most frequent of each language and
-    length. A word that is too rare for that is scored by its n-grams, like any unseen one.
+    The model is sent to every task, so it learns from a seeded sample of whole texts: about
+    `sample_bytes` of them, shared evenly among the languages, and at least one text of each. It
+    knows every word and n-gram of that sample. Repeated rows count each time, and no rows give a
+    model without languages.
     """
-    if longest_gram < 1 or model_size < 1:
-        raise ValueError("the longest n-gram and the model size must be at least 1")
+    if longest_gram < 1 or sample_bytes < 1:
+        raise ValueError("the longest n-gram and the size of the sample must be at least 1")
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("string")).dropna()
+    sample = _sample(labelled.where(F.col("text").rlike(r"\p{L}")), sample_bytes)
     with discarding_steps():
-        words = map_batches(labelled, _count_words, "lang string, word string, uses long")
+        words = map_batches(sample, _count_words, "lang string, word string, uses long")
         words = store(words.groupBy("lang", "word").agg(F.sum("uses").alias("uses")))
-        found = words.select("lang").distinct().orderBy("lang").take(_MOST_LANGUAGES + 1)
-        languages = [row.lang for row in found]
-        if len(languages) > _MOST_LANGUAGES:
-            raise ValueError(f"`lang` has more than {_MOST_LANGUAGES} values")
+        languages = [row.lang for row in words.select("lang").distinct().orderBy("lang").collect()]
         features = map_batches(
             words,
             partial(_count_features, longest_gram),
             "lang string, length long, key long, uses long",
         )
         features = store(features.groupBy("lang", "length", "key").agg(F.sum("uses").alias("uses")))
-        room = model_size // (max(len(languages), 1) * (longest_gram + 1))
-        entries = _most_frequent(features, languages, room).toArrow().sort_by("key")
+        entries = _log_frequencies(features, languages).toArrow().sort_by("key")
 
     lengths, log_frequencies = entries["length"].to_numpy(), entries["log_frequency"].to_numpy()
     rarest = np.zeros(longest_gram + 1, np.float32)
@@ -84,7 +83,7 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 
     A text that is null or has no letter is `und` with score 0, as is every text if the model knows
     no language. Of languages that tie, the first in alphabetical order wins. A text of which
-    nothing is known scores at most 0.5.
+    nothing is known scores at most 0.5. Every word counts, however long the text is.
     """
     shared = SparkSession.active().sparkContext.broadcast(tuple(model))
     identify = vectorized(
@@ -95,31 +94,35 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All rows with the fields of `language_of` as columns, in place of any of those names."""
+    """All rows with the fields of `language_of` as columns, in place of any of those names.
+
+    Each row is judged alone, so repeated rows repeat. No rows give no rows.
+    """
     name = private_name("language")
     fields = {field: F.col(name)[field] for field in ("lang_pred", "score")}
     return docs.withColumn(name, language_of("text", model)).withColumns(fields).drop(name)
 
 
-def _most_frequent(features: DataFrame, languages: list[str], room: int) -> DataFrame:
-    """Up to `room` features of each language and length.
-
-    Sorting each list would take one task. Instead features are put into narrow tiers of frequency,
-    split further by hash, and whole tiers are admitted from the top.
-    """
-    tiered = features.selectExpr("*", "floor(8 * log2(uses)) * 16 + pmod(key, 16) AS tier")
-    one_list = Window.partitionBy("lang", "length")
-    cutoffs = (
-        tiered.groupBy("lang", "length", "tier")
-        .agg(*named(size="count(*)", uses="sum(uses)"))
-        .withColumn("admitted", F.sum("size").over(one_list.orderBy(F.desc("tier"))))
-        .groupBy("lang", "length")
-        .agg(*named(lowest=f"min(if(admitted <= {room}, tier, NULL))", total="sum(uses)"))
-    )
-    # There is one cutoff per language and length, and both are bounded.
-    admitted = tiered.join(F.broadcast(cutoffs), ["lang", "length"]).where("tier >= lowest")
+def _sample(labelled: DataFrame, budget: int) -> DataFrame:
+    """Each language's texts of the lowest hashes. What a small one cannot use goes to others."""
+    drawn = labelled.selectExpr("*", f"pmod(xxhash64(text), {2**52}) / {2**52} AS draw")
+    sizes = drawn.groupBy("lang").agg(*named(size="sum(octet_length(text))", least="min(draw)"))
+    found = sorted(sizes.take(_MOST_LANGUAGES + 1))
+    if len(found) > _MOST_LANGUAGES:
+        raise ValueError(f"`lang` has more than {_MOST_LANGUAGES} values")
+    shares = share_out(budget, [1] * len(found), [row.size for row in found])
+    cutoffs = [max(share / row.size, row.least) for row, share in zip(found, shares)]
+    names = F.lit([row.lang for row in found]).cast("array<string>")
+    cutoff_of = F.map_from_arrays(names, F.lit(cutoffs).cast("array<double>"))
+    return drawn.where(F.col("draw") <= cutoff_of[F.col("lang")]).drop("draw")
+
+
+def _log_frequencies(features: DataFrame, languages: list[str]) -> DataFrame:
+    totals = features.groupBy("lang", "length").agg(F.sum("uses").alias("total"))
+    # There is one total per language and length, and both are bounded.
+    counted = features.join(F.broadcast(totals), ["lang", "length"])
     speaker = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    return admitted.withColumn("speaker", speaker).selectExpr(
+    return counted.withColumn("speaker", speaker).selectExpr(
         "key", "smallint(length)", "smallint(speaker)", "float(ln(uses / total)) AS log_frequency"
     )
 

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import math
+import re
 import zlib
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pytest
 
 from shelfwork.llm import queries, stages
@@ -53,10 +58,55 @@ def test_known_words_come_first_and_others_back_off(spark, model):
     assert 0.5 < scores["mmm"] <= max(scores.values()) == 1
 
 
-def test_the_model_keeps_to_its_size(spark):
-    docs = spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet")
-    model = train_language_model(docs, model_size=2400)
-    assert 1200 < len(model.keys) <= 2400
+def plain_identification(training: list[tuple], texts: list[str]) -> Iterator[tuple[str, float]]:
+    """The backoff with dictionaries, a word at a time."""
+
+    def features(word: str, length: int) -> list[str]:
+        padded = f" {word} " if length > 1 else word
+        starts = range(len(padded) - length + 1)
+        return [padded[start : start + length] for start in starts] if length else [word]
+
+    def words_of(text: str) -> list[str]:
+        return re.findall(r"[^\W\d_]+", text.lower())
+
+    languages, gains = sorted({lang for _, lang in training}), {}
+    for length in (0, 5, 4, 3, 2, 1):
+        uses = {lang: Counter() for lang in languages}
+        for text, lang in training:
+            uses[lang].update(f for word in words_of(text) for f in features(word, length))
+        totals = [uses[lang].total() for lang in languages]
+        known = set().union(*uses.values())
+        shares = {f: np.array([uses[lang][f] for lang in languages]) / totals for f in known}
+        unseen = min(own[own > 0].min() for own in shares.values()) / math.e
+        gains[length] = {f: np.log(own.clip(unseen) / unseen) for f, own in shares.items()}
+
+    def gain(word: str) -> np.ndarray:
+        for length, table in gains.items():
+            if known := [table[f] for f in features(word, length) if f in table]:
+                return np.mean(known, axis=0)
+        return np.zeros(len(languages))
+
+    for words in map(words_of, texts):
+        odds = np.exp(sum(map(gain, words)) / math.sqrt(len(words)))
+        yield languages[odds.argmax()], odds.max() / (odds.sum() + 1)
+
+
+def test_scores_equal_a_plain_backoff_that_knows_every_word(spark):
+    rows = sample(spark, "documents", "text", "lang")
+    training = rows[:60]
+    texts = [" ".join(["x", *text.split()[: 1 + n % 4]]) for n, (text, _) in enumerate(rows)]
+    model = train_language_model(spark.createDataFrame(training, "text string, lang string"))
+    found = identify_languages(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    for row, (language, score) in zip(found.collect(), plain_identification(training, texts)):
+        assert (row.lang_pred, row.score) == (language, pytest.approx(score, abs=1e-4))
+
+
+def test_the_sample_is_bounded_but_leaves_no_language_out(spark):
+    docs = spark.read.parquet(f"{sample_dir('sf0.001')}/documents.parquet").select("text", "lang")
+    rare = spark.createDataFrame([("漢字 " * 50_000, "one long text")], docs.schema)
+    model = train_language_model(docs.union(rare), sample_bytes=40_000)
+    assert len(model.languages) == 5
+    assert len(model.keys) < len(train_language_model(docs).keys) / 2
     assert identify_languages(docs, model).where("lang_pred != lang").count() < 0.03 * docs.count()
 
 
