@@ -4,14 +4,15 @@ A service that logs every request stores a conversation again at each turn. Each
 gets a rolling 128-bit hash; a conversation whose own hash is that of another's proper prefix is
 such a snapshot, and an anti-join drops it. Only the hashes take part, and texts are shuffled once.
 
-Turns are handled in blocks of consecutive turn numbers, so a conversation may be of any length.
+Turns are hashed in blocks of consecutive turn numbers, so a conversation may be of any length.
+The blocks do not show in the result.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
@@ -20,6 +21,7 @@ from shelfwork.scratch import discarding_steps
 
 _BLOCK = ["conv_id", "block"]
 _HALVES = ["high", "low"]
+_ORDER = ["turn", *_HALVES]
 
 
 @dataclass(frozen=True)
@@ -38,63 +40,102 @@ class ChatTemplate:
 
 
 def format_chats(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), block_turns: int = 1024
+    turns: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_turns: int = 65_536,
+    block_turns: int = 1024,
 ) -> DataFrame:
     """Render the maximal conversations among rows of `conv_id`, `turn`, `role` and `text`.
 
     A conversation goes if its roles and texts, in order, begin a longer one. Of equal ones, the
-    least id stays and counts them in `n_copies`. There is a row for each `part`, from 0, of
-    `block_turns` turn numbers, so usually one. It has `n_turns`, the `text`, and the
-    `trained_spans` in it, in code points with exclusive ends.
+    least id stays and counts them in `n_copies`. It gets one row, with `n_turns`, the `text`, and
+    the `trained_spans` in that, in code points with exclusive ends. Turn numbers only order turns.
+
+    So that no row grows without bound, a new `part` begins about every `part_turns` turns: after an
+    answer if there is one, and never between a prompt and its answer.
 
     Rows without a `conv_id` belong to no conversation and are left out. A null text is empty, a
-    null role is the template's, and a null turn comes last in the part of turn 0. Repeated rows
-    count once; different rows with one turn number all stay, in the order of a hash. A marker of
-    the template inside a turn gets a blank after its first character, so that it cannot forge a
-    turn. No rows give no rows.
+    null role is the template's, and a null turn comes last. Repeated rows count once; different
+    rows with one turn number all stay, in the order of a hash. A marker of the template inside a
+    turn gets a blank after its first character, so it cannot forge a turn. No rows give no rows.
     """
-    if block_turns < 1:
-        raise ValueError(f"a block needs at least one turn, not {block_turns}")
+    if part_turns < 2 or block_turns < 1:
+        raise ValueError("a part needs at least two turns, and a block at least one")
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     role = F.coalesce(F.col("role").cast("string"), F.lit(template.missing_role))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     turns = turns.dropna(subset="conv_id").select(
         "conv_id",
-        F.expr(f"coalesce(bigint(turn) DIV {block_turns}, 0) AS block"),
+        F.call_function("div", turn, F.lit(block_turns)).alias("block"),
         turn.alias("turn"),
         *(F.xxhash64(F.lit(half), role, text).alias(half) for half in _HALVES),
+        (role == template.trained_role).alias("is_answer"),
         role.alias("role"),
         text.alias("text"),
     )
     with discarding_steps() as keep:
-        wanted = keep(_maximal_blocks(_in_blocks(turns)))
-    return _render(_in_blocks(turns.join(wanted, _BLOCK), "role", "text"), template)
+        placed = _placed(store(_gathered(turns, _BLOCK, "is_answer")))
+        wanted = keep(_cuts(placed, part_turns).join(_maximal(placed), "conv_id"))
+    part = F.col("earlier_cuts") + F.size(F.filter("cuts", lambda cut: cut <= F.struct(*_ORDER)))
+    parted = turns.join(wanted, _BLOCK).withColumn("part", part.cast("int"))
+    return _render(_gathered(parted, ["conv_id", "part", "n_copies"], "role", "text"), template)
 
 
-def _in_blocks(turns: DataFrame, *fields: str) -> DataFrame:
-    """One row per block, with its distinct `turns` in order and any other columns that it has."""
-    others = [c for c in turns.columns if c not in ("turn", *_HALVES, "role", "text")]
-    ordered = F.sort_array(F.collect_set(F.struct("turn", *_HALVES, *fields)))
-    return turns.groupBy(*others).agg(ordered.alias("turns"))
+def _gathered(turns: DataFrame, group: list[str], *fields: str) -> DataFrame:
+    """One row per group, with its distinct `turns` in order."""
+    ordered = F.sort_array(F.collect_set(F.struct(*_ORDER, *fields)))
+    return turns.groupBy(*group).agg(ordered.alias("turns"))
 
 
-def _maximal_blocks(blocks: DataFrame) -> DataFrame:
-    """The blocks of the conversations that stay, with their `part` and `n_copies`.
+def _earlier_blocks() -> WindowSpec:
+    return Window.partitionBy("conv_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
-    A prefix's hash is the exclusive or of its turns' hashes, each mixed with the turn's position.
-    That rolls forward within a block, from the totals of the blocks before it.
-    """
-    in_order = Window.partitionBy("conv_id").orderBy("block")
-    earlier_blocks = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = store(blocks)
-    starts = blocks.selectExpr(*_BLOCK, "size(turns) AS size").select(
-        *_BLOCK, F.coalesce(F.sum("size").over(earlier_blocks), F.lit(0)).alias("start")
+
+def _placed(blocks: DataFrame) -> DataFrame:
+    """Each turn with its position in its conversation, `nth`, and whether it `follows_answer`."""
+    starts = blocks.selectExpr(*_BLOCK, "size(turns) AS size", "turns[size - 1].is_answer AS ends")
+    starts = starts.select(
+        *_BLOCK,
+        F.coalesce(F.sum("size").over(_earlier_blocks()), F.lit(0)).alias("start"),
+        F.last("ends").over(_earlier_blocks()).alias("follows_answer"),
     )
-    steps = store(
+    return store(
         blocks.join(starts, _BLOCK)
-        .selectExpr(*_BLOCK, "start", "posexplode(turns) AS (nth, own)")
-        .selectExpr(*_BLOCK, "nth", *(f"xxhash64(start + nth, own.{h}) AS {h}" for h in _HALVES))
+        .selectExpr("*", "turns.is_answer AS answers", "posexplode(turns) AS (i, own)")
+        .selectExpr(
+            *[*_BLOCK, "own.*", "start + i AS nth"],
+            "coalesce(get(answers, i - 1), follows_answer) AS follows_answer",
+        )
     )
+
+
+def _cuts(placed: DataFrame, part_turns: int) -> DataFrame:
+    """Each block with its turns that begin a part, `cuts`, and the number of `earlier_cuts`."""
+    turn = f"struct(block, struct({', '.join(_ORDER)}) AS cut)"
+    after_answer = f"min({turn}) FILTER (WHERE follows_answer AND NOT is_answer)"
+    between_alike = f"min({turn}) FILTER (WHERE follows_answer = is_answer)"
+    chosen = f"coalesce({after_answer}, if(count(*) = {part_turns}, {between_alike}, NULL))"
+    cuts = (
+        placed.where(f"nth >= {part_turns}")
+        .groupBy("conv_id", F.expr(f"nth DIV {part_turns}"))
+        .agg(*named(chosen=chosen))
+        .groupBy("conv_id", "chosen.block")
+        .agg(*named(cuts="collect_list(chosen.cut)"))
+    )
+    blocks = placed.select(*_BLOCK).distinct().join(cuts, _BLOCK, "left")
+    blocks = blocks.withColumn("cuts", F.coalesce("cuts", F.array()))
+    earlier = F.coalesce(F.sum(F.size("cuts")).over(_earlier_blocks()), F.lit(0))
+    return blocks.withColumn("earlier_cuts", earlier)
+
+
+def _maximal(placed: DataFrame) -> DataFrame:
+    """The `conv_id` and `n_copies` of the conversations that stay.
+
+    A prefix's hash is the exclusive or of its turns' hashes, each mixed with the turn's position.
+    That rolls forward within a block, from the totals of the blocks before it.
+    """
+    earlier_blocks = _earlier_blocks()
+    steps = placed.select(*_BLOCK, "nth", *(F.xxhash64("nth", h).alias(h) for h in _HALVES))
     rolled = [F.bit_xor(half).alias(half) for half in _HALVES]
     totals = store(steps.groupBy(*_BLOCK).agg(*rolled))
 
@@ -107,15 +148,14 @@ def _maximal_blocks(blocks: DataFrame) -> DataFrame:
     proper_prefixes = steps.join(carried, _BLOCK).select(
         *(before(h, earlier_turns).bitwiseXOR(F.col(f"{h}_in")).alias(h) for h in _HALVES)
     )
-    maximal = (
+    return (
         totals.groupBy("conv_id")
         .agg(*rolled)
         .groupBy(*_HALVES)
         .agg(*named(conv_id="min(conv_id)", n_copies="count(*)"))
         .join(proper_prefixes.distinct(), _HALVES, "left_anti")
+        .drop(*_HALVES)
     )
-    parts = totals.select(*_BLOCK, (F.row_number().over(in_order) - 1).alias("part"))
-    return parts.join(maximal.drop(*_HALVES), "conv_id")
 
 
 def _render(blocks: DataFrame, template: ChatTemplate) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -31,11 +32,9 @@ def maximal_chats(rows) -> dict[int, tuple[int, str]]:
     return kept
 
 
-def joined_parts(rendered) -> dict[int, tuple[int, str]]:
-    found = {}
-    for row in rendered.orderBy("part").collect():
-        found[row.conv_id] = (row.n_copies, found.get(row.conv_id, (0, ""))[1] + row.text)
-    return found
+def assert_rendered(rendered, chats: dict[int, tuple[int, str]]) -> None:
+    expected = [(conv_id, 0, *chat) for conv_id, chat in chats.items()]
+    assert_rows(rendered.select("conv_id", "part", "n_copies", "text"), expected)
 
 
 @pytest.mark.parametrize("block_turns", [1024, 3])
@@ -47,12 +46,12 @@ def test_snapshots_collapse_however_their_turns_are_numbered(spark, large, block
         for turn in sorted(rng.sample(range(-4, 12), rng.randint(1, 6)))
     ]
     rendered = format_chats(table(spark, rows + rows[::5]), block_turns=block_turns)
-    assert joined_parts(rendered) == maximal_chats(rows)
+    assert_rendered(rendered, maximal_chats(rows))
 
 
 def test_the_sample_conversations(spark):
     expected = maximal_chats(sample(spark, "conversations", "conv_id", "turn", "role", "text"))
-    assert joined_parts(queries.rendered_chats(spark, sample_dir("sf0.001"))) == expected
+    assert_rendered(queries.rendered_chats(spark, sample_dir("sf0.001")), expected)
 
 
 def test_odd_turns_are_rendered_and_spans_mark_the_answers(spark):
@@ -75,5 +74,14 @@ def test_an_endless_conversation_comes_in_bounded_parts(spark):
     turns = spark.range(2 * 20_480 - 1).selectExpr(
         "id % 2 AS conv_id", "id DIV 2 AS turn", "'user' AS role", "string(id DIV 2) AS text"
     )
-    parts = format_chats(turns).select("conv_id", "part", "n_turns")
+    parts = format_chats(turns, part_turns=1024).select("conv_id", "part", "n_turns")
     assert_rows(parts, [(0, part, 1024) for part in range(20)])
+
+
+@pytest.mark.parametrize("stride", [1, 1000, 10**12])
+def test_parts_begin_after_answers_however_the_turns_are_numbered(spark, stride):
+    roles = {"u": "user", "t": "tool", "a": "assistant"}
+    parts = ["uautaa", "uta", "uua", "aaaaaaa"]
+    rows = [(1, nth * stride, roles[letter], letter) for nth, letter in enumerate("".join(parts))]
+    rendered = format_chats(table(spark, rows), part_turns=4).orderBy("part").collect()
+    assert ["".join(re.findall(r"\n(.)<", row.text)) for row in rendered] == parts
