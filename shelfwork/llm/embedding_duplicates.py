@@ -1,25 +1,20 @@
 """Near-duplicate embeddings, by counting collisions in sorted one-dimensional projections.
 
-Vectors are projected onto many random lines. On each line a query collides with the vectors in a
-window centred on itself, and only pairs that collide often enough have their cosine computed (Huang
-et al., "Query-aware locality-sensitive hashing", 2015). The count needed follows from the binomial
-law of a pair right at the threshold.
-
-Counting runs in tiles of bounded size. A window holds a fixed share of any tile, so the tiles of a
-large group would grow with its square. Such a group is first cut into cells by the signs of further
-projections, as many times over as the allowed miss rate asks. Cells cannot part a *crowd* of near
-copies. But vectors within half the threshold's angle of one centre are all linked, so those are
-counted without meeting each other.
+1. Every vector is reduced to its places on random lines, a byte each, and only those are shuffled.
+2. They are sorted several times over, and the window around each query proposes its partners.
+3. A proposed pair's collisions are counted on all lines.
+4. Vectors are fetched for the rows with a partner that reaches the count, and cosines computed.
+
+This runs in tiles of bounded size, which return counts and a spanning forest; pairs never become
+rows. No sort can part a *crowd* of near copies. But vectors within half the threshold's angle of
+one centre are all linked, so those are counted without meeting each other.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -28,64 +23,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.functions.columns import named
-from shelfwork.llm.arrays import runs
+from shelfwork.llm import projections
+from shelfwork.llm.arrays import utf8_bytes
 from shelfwork.llm.frames import components_of, map_groups, seat_in_tiles, store, vectorized
+from shelfwork.llm.projections import Closeness
 from shelfwork.operators.components import least_connected
 from shelfwork.scratch import discarding_steps
 
-# How often a pair right at the threshold collides on one line.
-_COLLISION_RATE = 0.9
-_MOST_SIGNS = 31
 # Crowds show as vectors that agree in this many signs. Any beyond the largest are tiled as usual.
 _CROWD_SIGNS = 20
 _MOST_CROWDS = 1024
 _NO_CROWD = -1
-
-
-@dataclass(frozen=True)
-class Closeness:
-    """When two vectors are near duplicates, and how hard to look for them.
-
-    A pair at the `threshold` cosine is missed with probability at most `miss_rate`, half of which
-    goes to the count and half to the cells. `block_size` bounds the memory of a task.
-    """
-
-    threshold: float = 0.93
-    projections: int = 64
-    miss_rate: float = 1e-6
-    block_size: int = 1024
-    seed: int = 0
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold < 1 and 0 < self.miss_rate < 1):
-            raise ValueError(f"the threshold and miss rate must lie between 0 and 1: {self}")
-        if not (1 <= self.projections <= 255 and 1 <= self.block_size <= 16384):
-            raise ValueError(f"use 1 to 255 projections and blocks of 1 to 16384 vectors: {self}")
-
-    @property
-    def window(self) -> float:
-        """Half the width of a window. Projected differences are normal, as wide as the distance."""
-        distance = math.sqrt(2 - 2 * self.threshold)
-        return NormalDist(sigma=distance).inv_cdf((1 + _COLLISION_RATE) / 2)
-
-    @property
-    def least_collisions(self) -> int:
-        """The highest count that a pair at the threshold still reaches often enough."""
-        lines, rate = self.projections, _COLLISION_RATE
-        law = (math.comb(lines, k) * rate**k * (1 - rate) ** (lines - k) for k in range(lines))
-        return sum(missed <= self.miss_rate / 2 for missed in accumulate(law))
-
-    def cuts(self, signs: int) -> int:
-        """How often to cut a group by so many signs, for a close pair to share a cell once."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** signs
-        return math.ceil(math.log(self.miss_rate / 2) / math.log1p(-together)) if signs else 1
-
-    def signs(self, vectors: int) -> int:
-        """The number of signs per cut that puts a group of this size into the fewest tiles."""
-        return min(
-            range(_MOST_SIGNS + 1),
-            key=lambda signs: self.cuts(signs) * (vectors / 2**signs + self.block_size),
-        )
+_DIGEST = "digest struct<x: long, y: long>"
 
 
 def embedding_duplicate_groups(
@@ -117,11 +66,17 @@ def embedding_duplicate_groups(
             .withColumn("space", F.xxhash64("label", F.size("embedding")))
         )
         placed = _place(distinct, closeness)
-        in_tiles = map_groups(
+        colliding = map_groups(
             _seat(placed, closeness),
             "tile",
+            partial(_seats_with_partners, closeness),
+            f"{_DIGEST}, sort int, place int, tile long, side tinyint",
+        )
+        in_tiles = map_groups(
+            store(colliding).join(placed, "digest"),
+            "tile",
             partial(_count_links, closeness),
-            "digest struct<x: long, y: long>, links long, a long, b long",
+            f"{_DIGEST}, links long, a long, b long",
         )
         found = store(in_tiles.union(_links_in_crowds(placed)))
         links = found.groupBy("digest").agg(F.sum("links").alias("links"))
@@ -142,42 +97,27 @@ def embedding_duplicate_groups(
     )
 
 
-def collision_counts(queries: np.ndarray, points: np.ndarray, closeness: Closeness) -> np.ndarray:
-    """On how many lines each of the unit `points` lies in the window around each unit query."""
-    lines = _directions(closeness.seed, 0, closeness.projections, points.shape[1])
-    window = closeness.window
-    counts = np.zeros((len(queries), len(points)), np.uint8)
-    ranks = np.empty(len(points), np.uint16)
-    for centres, places in zip(lines @ queries.T, lines @ points.T):
-        order = np.argsort(places)
-        ranks[order] = np.arange(len(points))
-        bounds = np.searchsorted(places[order], [centres - window, centres + window])
-        first, end = bounds.astype(np.uint16)[:, :, None]
-        # Ranks before the window wrap around to large numbers.
-        counts += (ranks - first < end - first).view(np.uint8)
-    return counts
-
-
 def _place(distinct: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each vector with its `crowd`, and its `cells` in the cuts of its `space`."""
-    signs_by_magnitude = F.lit([closeness.signs(2**power) for power in range(64)])
+    """Each vector with its `crowd`, its `places`, and its `keys` in the sorts of its `space`."""
+    by_magnitude = F.lit([closeness.halvings(2**power) for power in range(64)])
     spaces = distinct.groupBy("space").agg(
-        signs_by_magnitude[F.log2(F.count("*")).cast("int")].alias("signs")
+        by_magnitude[F.log2(F.count("*")).cast("int")].alias("halvings")
     )
-    cells = vectorized(partial(_cells, closeness.seed, closeness.cuts), "array<int>")
+    projected = vectorized(partial(_project, closeness), "places binary, keys array<long>")
     crowd = vectorized(partial(_crowds, closeness, _crowd_centres(distinct, closeness)), "int")
+    computed = {"own": projected("embedding", "halvings"), "crowd": crowd("embedding", "space")}
     return store(
-        distinct.join(store(spaces), "space").withColumns(
-            {"cells": cells("embedding", "signs"), "crowd": crowd("embedding", "space")}
-        )
+        distinct.join(store(spaces), "space")
+        .withColumns(computed)
+        .select("digest", "node", "copies", "space", "embedding", "crowd", "own.*")
     )
 
 
 def _crowd_centres(distinct: DataFrame, closeness: Closeness) -> list[tuple[int, list[float]]]:
     """The space and a vector of the largest crowds that would overflow a block."""
-    code = vectorized(partial(_cells, closeness.seed, lambda signs: 1), "array<int>")
+    code = vectorized(partial(_signs, Closeness(projections=_CROWD_SIGNS)), "long")
     largest = (
-        distinct.withColumn("code", code("embedding", F.lit(_CROWD_SIGNS))[0])
+        distinct.withColumn("code", code("embedding"))
         .groupBy("space", "code")
         .agg(*named(node="min(node)", size="count(*)"))
         .where(f"size > {closeness.block_size}")
@@ -197,11 +137,11 @@ def _links_in_crowds(placed: DataFrame) -> DataFrame:
 
 
 def _seat(placed: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each vector in the tiles of its cells, with the cells that `earlier` cuts put it in."""
-    members = placed.selectExpr("*", "posexplode(cells) AS (cut, code)").selectExpr(
-        "xxhash64(space, cut, code) AS cell",
-        "slice(cells, 1, cut) AS earlier",
-        *["digest", "node", "copies", "crowd", "embedding"],
+    """Each vector's places in the tiles of its cell in every `sort`, with its `place` there."""
+    members = placed.selectExpr("*", "posexplode(keys) AS (sort, key)").selectExpr(
+        "xxhash64(space, sort, key DIV 256) AS cell",
+        "int(key % 256) AS place",
+        *["digest", "sort", "crowd", "places"],
     )
     in_crowd = f"if(crowd = {_NO_CROWD}, 0, count)"
     sizes = named(
@@ -214,8 +154,10 @@ def _seat(placed: DataFrame, closeness: Closeness) -> DataFrame:
     return seat_in_tiles(sized, "cell", "digest", "crowd = main_crowd").drop("cell", "main_crowd")
 
 
-def _directions(seed: int, purpose: int, count: int, length: int) -> np.ndarray:
-    return np.random.default_rng([seed, purpose]).standard_normal((count, length))
+def _alike(embeddings: pa.Array, *more: pa.Array) -> Iterator[np.ndarray]:
+    """The rows of each group that agrees in the length of its vectors and in any more columns."""
+    shapes = np.column_stack([pc.list_value_length(embeddings), *more])
+    return (np.flatnonzero((shapes == own).all(axis=1)) for own in np.unique(shapes, axis=0))
 
 
 def _unit_rows(embeddings: pa.Array) -> np.ndarray:
@@ -238,56 +180,62 @@ def _crowds(
     return pa.array(crowds)
 
 
-def _cells(
-    seed: int, cuts: Callable[[int], int], embeddings: pa.Array, signs: pa.Array
-) -> pa.Array:
-    """The cell of each vector in every cut of its group."""
-    shapes = np.column_stack([signs.to_numpy(), pc.list_value_length(embeddings).to_numpy()])
-    cells = [None] * len(embeddings)
-    for count, length in np.unique(shapes, axis=0).tolist():
-        rows = np.flatnonzero((shapes == (count, length)).all(axis=1))
+def _signs(lines: Closeness, embeddings: pa.Array) -> pa.Array:
+    codes = np.empty(len(embeddings), np.int64)
+    for rows in _alike(embeddings):
+        halves = projections.project(_unit_rows(embeddings.take(rows)), lines) >> 7
+        codes[rows] = halves @ (1 << np.arange(lines.projections))
+    return pa.array(codes)
+
+
+def _project(closeness: Closeness, embeddings: pa.Array, halvings: pa.Array) -> pa.Array:
+    places, keys = [None] * len(embeddings), [None] * len(embeddings)
+    for rows in _alike(embeddings, halvings):
         vectors = _unit_rows(embeddings.take(rows))
-        codes = [
-            (vectors @ _directions(seed, 1 + cut, count, length).T > 0)
-            @ (1 << np.arange(count, dtype=np.int32))
-            for cut in range(cuts(count))
-        ]
-        for row, own in zip(rows, np.column_stack(codes)):
-            cells[row] = own
-    return pa.array(cells, pa.list_(pa.int32()))
-
-
-def _count_links(closeness: Closeness, seats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """For each tile, the linked vectors with their number of links and an edge to their root."""
-    for rows in runs(seats["tile"].to_numpy()):
-        tile = seats[rows]
-        a, b = _linked_pairs(tile, closeness)
-        if len(a):
-            copies, nodes = tile["copies"].to_numpy(), tile["node"].to_numpy()
-            links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-            roots = nodes[least_connected(len(tile), a, b)]
-            yield pa.record_batch(
-                {"digest": tile["digest"], "links": links.astype(np.int64), "a": nodes, "b": roots}
-            ).filter(links > 0)
-
-
-def _linked_pairs(tile: pa.RecordBatch, closeness: Closeness) -> tuple[np.ndarray, np.ndarray]:
-    """The rows of the close pairs that no other tile, and no crowd, accounts for."""
-    vectors, sides = _unit_rows(tile["embedding"]), tile["side"].to_numpy()
-    left, right = np.flatnonzero(sides <= 0), np.flatnonzero(sides >= 0)
-    counts = collision_counts(vectors[left], vectors[right], closeness)
-    is_candidate = counts >= closeness.least_collisions
-    crowds = tile["crowd"].to_numpy()
-    is_candidate &= (crowds[left, None] != crowds[right]) | (crowds[right] == _NO_CROWD)
-    if sides[0] == 0:
-        is_candidate = np.triu(is_candidate, 1)
-
-    on_left, on_right = is_candidate.any(axis=1), is_candidate.any(axis=0)
-    left, right = left[on_left], right[on_right]
-    is_close = vectors[left] @ vectors[right].T >= closeness.threshold
-    a, b = np.nonzero(is_candidate[np.ix_(on_left, on_right)] & is_close)
-    a, b = left[a], right[b]
-    for cell in tile["earlier"].flatten().to_numpy().reshape(len(tile), -1).T:
-        was_apart = cell[a] != cell[b]
-        a, b = a[was_apart], b[was_apart]
-    return a, b
+        sorted_by = projections.sort_keys(vectors, halvings[rows[0]].as_py(), closeness)
+        for row, own, own_keys in zip(rows, projections.project(vectors, closeness), sorted_by):
+            places[row], keys[row] = own.tobytes(), own_keys
+    fields = [pa.array(places, pa.binary()), pa.array(keys, pa.list_(pa.int64()))]
+    return pa.StructArray.from_arrays(fields, ["places", "keys"])
+
+
+def _colliding(seats: pa.RecordBatch, closeness: Closeness) -> Iterator[np.ndarray]:
+    """The pairs of rows that windows propose, that must meet here, and that reach the count."""
+    tiles, along, sides, crowds = (seats[c].to_numpy() for c in ("tile", "place", "side", "crowd"))
+    places = utf8_bytes(seats["places"])[0].reshape(len(seats), -1)
+    least = closeness.least_collisions
+    for a, b in projections.pairs_in_windows(tiles, along, closeness):
+        meets = (sides[a] == -sides[b]) & ((crowds[a] != crowds[b]) | (crowds[a] == _NO_CROWD))
+        pairs = np.stack([a[meets], b[meets]])
+        yield pairs[:, projections.collision_counts(*places[pairs], closeness) >= least]
+
+
+def _seats_with_partners(closeness: Closeness, seats: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    has_partner = np.zeros(len(seats), bool)
+    for pairs in _colliding(seats, closeness):
+        has_partner[pairs] = True
+    yield seats.select(["digest", "sort", "place", "tile", "side"]).filter(has_partner)
+
+
+def _count_links(closeness: Closeness, tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The linked vectors of each tile, with their number of links and an edge to their root."""
+    for seats in map(tiles.take, _alike(tiles["embedding"], tiles["keys"].value_lengths())):
+        copies, nodes = seats["copies"].to_numpy(), seats["node"].to_numpy()
+        links, roots = np.zeros(len(seats), np.int64), np.arange(len(seats))
+        for pairs in _linked_pairs(seats, closeness):
+            np.add.at(links, pairs.ravel(), copies[pairs[::-1]].ravel())
+            roots = least_connected(len(seats), *roots[pairs])[roots]
+        found = {"digest": seats["digest"], "links": links, "a": nodes, "b": nodes[roots]}
+        yield pa.record_batch(found).filter(links > 0)
+
+
+def _linked_pairs(seats: pa.RecordBatch, closeness: Closeness) -> Iterator[np.ndarray]:
+    """The rows of the close pairs that no earlier sort, and no crowd, accounts for."""
+    vectors, sorts = _unit_rows(seats["embedding"]), seats["sort"].to_numpy()
+    keys = seats["keys"].flatten().to_numpy().reshape(len(seats), -1).T.copy()
+    for pairs in _colliding(seats, closeness):
+        for sort in range(sorts.max()):
+            has_met = projections.share_window(*keys[sort, pairs], closeness)
+            pairs = pairs[:, ~has_met | (sorts[pairs[0]] <= sort)]
+        for some in np.array_split(pairs, 1 + pairs.size * vectors.shape[1] // 2**22, axis=1):
+            yield some[:, np.einsum("ij,ij->i", *vectors[some]) >= closeness.threshold]

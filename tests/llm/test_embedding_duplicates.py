@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from shelfwork.llm.embedding_duplicates import (
-    Closeness,
-    collision_counts,
-    embedding_duplicate_groups,
-)
+from shelfwork.llm.embedding_duplicates import embedding_duplicate_groups
+from shelfwork.llm.projections import Closeness, collision_counts, pairs_in_windows, project
 from tests.llm import plain
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, work_done
@@ -26,20 +26,51 @@ def unit(vectors):
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
+def at_cosine(rng, vectors, cosine):
+    noise = rng.normal(size=vectors.shape)
+    aside = unit(noise - (noise * vectors).sum(axis=1, keepdims=True) * vectors)
+    return cosine * vectors + math.sqrt(1 - cosine**2) * aside
+
+
+def test_windows_propose_just_the_near_places_of_a_cell():
+    rng, closeness = np.random.default_rng(0), Closeness()
+    cells, places = rng.integers(-1, 1, 1500), rng.integers(0, 256, 1500)
+    chunks = pairs_in_windows(cells, places, closeness)
+    assert sorted(tuple(sorted(pair)) for chunk in chunks for pair in zip(*chunk)) == [
+        (a, b)
+        for a, b in combinations(range(1500), 2)
+        if cells[a] == cells[b] and abs(places[a] - places[b]) <= closeness.window
+    ]
+
+
+@pytest.mark.parametrize("count", [8000, 32_000])
+def test_pairs_at_the_threshold_are_found_with_a_shuffle_in_proportion(spark, tmp_path, count):
+    rng = np.random.default_rng(count)
+    vectors = unit(rng.normal(size=(count, 64)))
+    vectors[-1000:] = at_cosine(rng, vectors[:1000], 0.9301)
+    rows = pa.table({"vec_id": range(count), "embedding": list(vectors), "label": [1] * count})
+    pq.write_table(rows, tmp_path / "vectors")
+    with work_done(spark) as work:
+        found = embedding_duplicate_groups(spark.read.parquet(str(tmp_path / "vectors")))
+        dropped = found.where("NOT kept").collect()
+    assert len(dropped) >= 995 and work["shuffled"] < 20 * count
+    assert {(row.vec_id - row.component_id, row.n_links) for row in dropped} == {(count - 1000, 1)}
+
+
 @pytest.mark.parametrize("miss_rate", [0.1, 1e-6])
 def test_the_count_passes_pairs_at_the_threshold_and_few_others(miss_rate):
     rng, closeness = np.random.default_rng(0), Closeness(miss_rate=miss_rate)
-    queries, noise = unit(rng.normal(size=(1000, 64))), rng.normal(size=(1000, 64))
-    aside = unit(noise - (noise * queries).sum(axis=1, keepdims=True) * queries)
-    points = 0.93 * queries + math.sqrt(1 - 0.93**2) * aside
-    passes = collision_counts(queries, points, closeness) >= closeness.least_collisions
+    queries = unit(rng.normal(size=(1000, 64)))
+    own, others = (project(v, closeness) for v in (queries, at_cosine(rng, queries, 0.93)))
+    passes = collision_counts(own[:, None], others, closeness) >= closeness.least_collisions
     assert passes.diagonal().mean() >= 1 - miss_rate
     assert passes.sum() < 1.05 * len(queries)
 
 
 @pytest.mark.parametrize("block_size", [1024, 40, 8])
 def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, block_size):
-    rng, closeness = np.random.default_rng(block_size), Closeness(block_size=block_size)
+    rng = np.random.default_rng(block_size)
+    closeness = Closeness(miss_rate=1e-6, cell_size=block_size, block_size=block_size)
     centres = rng.normal(size=(40, 16))[np.minimum(rng.integers(0, 50, 400), 39)]
     vectors = (centres + 0.27 * rng.normal(size=centres.shape)).tolist()
     for centre in (vectors[0], centres[-1], *vectors[1:3]):
@@ -47,7 +78,7 @@ def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, block_siz
         vectors += (centre + spread * rng.normal(size=(100, 16))).tolist()
     vectors += vectors[:10] * 2
     rows = [(-3 * n, vector, int(n % 7 == 0)) for n, vector in enumerate(vectors)]
-    assert (closeness.signs(512) > 0) == (block_size == 8)
+    assert (closeness.halvings(512) > 0) == (block_size < 1024)
     found = embedding_duplicate_groups(table(spark, rows), closeness)
     assert_rows(found, plain.embedding_groups(rows))
 
