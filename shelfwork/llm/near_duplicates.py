@@ -4,9 +4,10 @@
 2. Documents whose registers agree in a whole band share a bucket.
 3. Each is compared with the least document of its buckets. That connects a group of near copies
    with work in proportion to its size.
-4. In buckets that this leaves unconnected, all pairs from different components are compared.
+4. In buckets that this leaves unconnected, the pairs from different components are compared. Where
+   those would fill more than a tile, an exact filter on their rarest shingles goes first.
 
-So the components are those that comparing every pair in every bucket would give. A comparison
+So no link is lost that comparing every pair in every bucket would give. A comparison
 looks at the sketches first and fetches the texts only if they come close. It runs in tiles of
 bounded size, which return a spanning forest; pairs never become rows.
 """
@@ -38,6 +39,7 @@ from shelfwork.llm.frames import (
     seat_in_tiles,
     store,
 )
+from shelfwork.llm.rare_shingles import prefix_groups
 from shelfwork.operators.components import least_connected
 from shelfwork.scratch import discarding_steps
 
@@ -72,6 +74,11 @@ class Resemblance:
         """The length of a sketch."""
         return self.bands * self.band_width
 
+    @property
+    def fraction(self) -> Fraction:
+        """The threshold as a ratio of whole numbers, for exact comparisons."""
+        return Fraction(self.threshold).limit_denominator(1_000_000)
+
     @property
     def least_estimate(self) -> float:
         """The estimated similarity from which a pair is verified."""
@@ -153,12 +160,13 @@ def _connect(sketches: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
         verify = partial(_verified_links, resemblance)
         return store(map_groups(close.join(texts, "doc_id"), "tile", verify, "a long, b long"))
 
-    around_pivots = members.selectExpr("pivot AS anchor", "doc_id", "doc_id AS label", "seats")
+    around_pivots = members.selectExpr(
+        "pivot AS anchor", "doc_id", "doc_id AS label", "seats", "doc_id = pivot AS is_insider"
+    )
     pivot_links = links(_seat(around_pivots, resemblance, among_others=False))
     groups = store(components_of(pivot_links)).withColumnRenamed("node", "doc_id")
 
-    unsettled = _unsettled(members, groups)
-    other_links = links(_seat(unsettled, resemblance, among_others=True))
+    other_links = links(_seat_unsettled(_unsettled(members, groups), texts, resemblance))
     if other_links.isEmpty():
         return groups
     known_links = groups.selectExpr("doc_id AS a", "leader AS b")
@@ -191,25 +199,44 @@ def _unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
     anchors = labelled.groupBy("bucket").agg(
         *named(anchor="max_by(label, struct(size, label))", is_mixed="min(label) < max(label)")
     )
-    return labelled.join(store(anchors.where("is_mixed")), "bucket")
+    return store(
+        labelled.join(store(anchors.where("is_mixed")), "bucket")
+        .selectExpr("anchor", "doc_id", "label", "seats", "label = anchor AS is_insider")
+        .distinct()
+    )
+
+
+def _seat_unsettled(members: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
+    """Tiles for the members. Those of anchors with over a block of outsiders are regrouped."""
+    outsiders = members.where("NOT is_insider").groupBy("anchor").agg(F.sum("seats").alias("taken"))
+    crowded = store(outsiders.where(f"taken > {resemblance.block_size}"))
+    if crowded.isEmpty():
+        return _seat(members, resemblance, among_others=True)
+    docs = members.join(crowded, "anchor", "left_semi").groupBy("doc_id", "label")
+    docs = lookup_side(docs.agg(F.max("seats").alias("seats")))
+    docs = store(texts.join(docs, "doc_id").distinct())
+    mutual, one_sided = prefix_groups(docs, resemblance.shingle_words, resemblance.fraction)
+    mutual = members.join(crowded, "anchor", "left_anti").unionByName(mutual)
+    seats = _seat(mutual, resemblance, among_others=True)
+    return seats.union(_seat(one_sided, resemblance, among_others=False))
 
 
 def _seat(members: DataFrame, resemblance: Resemblance, among_others: bool) -> DataFrame:
-    """Tiles in which the members labelled as their anchor meet the anchor's other members.
+    """Tiles in which the insiders of each anchor meet its other members.
 
     With `among_others`, those meet one another too. Buckets with the same anchor are merged, so
     near copies, which share most of their buckets, do not meet once per band.
     """
-    members = store(members.select("anchor", "doc_id", "label", "seats").distinct())
+    members = store(members.select("anchor", "doc_id", "label", "seats", "is_insider").distinct())
     size = resemblance.block_size
     blocks = members.groupBy("anchor").agg(
         *named(
-            others=f"ceil(sum(if(label = anchor, 0, seats)) / {size})",
-            own=f"ceil(sum(if(label = anchor, seats, 0)) / {size})",
+            others=f"ceil(sum(if(is_insider, 0, seats)) / {size})",
+            own=f"ceil(sum(if(is_insider, seats, 0)) / {size})",
         )
     )
-    sized = members.join(store(blocks), "anchor")
-    seated = seat_in_tiles(sized, "anchor", "doc_id", "label = anchor", among_others)
+    sized = members.join(store(blocks if among_others else blocks.where("own > 0")), "anchor")
+    seated = seat_in_tiles(sized, "anchor", "doc_id", "is_insider", among_others)
     return seated.select("doc_id", "label", "tile", "side")
 
 
@@ -251,7 +278,7 @@ def _verified_links(resemblance: Resemblance, seats: pa.RecordBatch) -> Iterator
     sets = hyperminhash.shingle_sets(seats["text"], resemblance.shingle_words)
     sizes = np.array([len(own) for own in sets])
     labels = seats["label"].to_numpy()
-    threshold = Fraction(resemblance.threshold).limit_denominator(1_000_000)
+    threshold = resemblance.fraction
     ends, roots = [], []
     for left, right in _tiles(seats):
         shared = hyperminhash.intersection_sizes([sets[i] for i in left], [sets[i] for i in right])

@@ -81,6 +81,21 @@ def test_a_large_group_of_near_copies_is_not_paired_up(spark):
     assert work["shuffled"] < 100 * copies
 
 
+def test_twice_the_pages_of_one_template_take_about_twice_the_shuffle(spark):
+    rng, shuffled = random.Random(0), []
+    template = words(rng, 150)
+    for count in (1000, 2000):
+        pages = [template + words(rng, 35) for _ in range(count)]
+        pages[-20:] = [edited(rng, page, 1) for page in pages[-40:-20]]
+        docs = documents(spark, enumerate(map(" ".join, pages)))
+        with work_done(spark) as work:
+            dropped = near_duplicate_groups(docs, Resemblance(block_size=32)).where("NOT kept")
+        expected = [(n, n - 20) for n in range(count - 20, count)]
+        assert_rows(dropped.select("doc_id", "component_id"), expected)
+        shuffled.append(work["bytes_shuffled"])
+    assert shuffled[1] < 2.3 * shuffled[0]
+
+
 def test_repeated_rows_and_missing_ids(spark):
     rows = [(1, "a"), (1, "a"), (2, "A"), (None, "a"), (3, "b"), (3, "c"), (4, "c")]
     docs = documents(spark, rows)
