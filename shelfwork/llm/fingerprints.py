@@ -1,6 +1,6 @@
 """Fingerprints of texts as multisets of paragraphs, which can be added and subtracted.
 
-Each paragraph is hashed to a wide vector, and a fingerprint is their sum in 16-bit lanes (after
+Each paragraph is hashed to a wide vector, and a fingerprint is their sum in 32-bit lanes (after
 Bellare and Micciancio, 1997). So the order of paragraphs does not matter, an edit needs only the
 paragraphs that it changes, and the fingerprints of documents add up to that of their corpus.
 
@@ -26,17 +26,20 @@ from shelfwork.llm.frames import private_name, vectorized, with_computed
 
 LANES = 256
 
-_ZERO = bytes(2 * LANES)
+_ZERO = bytes(4 * LANES)
 _PARAGRAPHS_AT_ONCE = 4096
 
 
 def fingerprint(text: Column | str) -> Column:
-    """The 512 bytes of a whole text. A null text, or one without paragraphs, gives zeros."""
+    """The 1,024 bytes of a whole text. A null text, or one without paragraphs, gives zeros."""
     return vectorized(lambda texts: _pack(_sums(texts)), "binary")(text)
 
 
 def fingerprint_documents(docs: DataFrame) -> DataFrame:
-    """All rows with the `fingerprint` of their text, in place of any column of that name."""
+    """All rows with the `fingerprint` of their text, in place of any column of that name.
+
+    Each row is taken alone and whole, however long, so repeated rows repeat. No rows give no rows.
+    """
     return with_computed(docs, fingerprint=fingerprint("text"))
 
 
@@ -56,7 +59,7 @@ def likeness(first: Column | str, second: Column | str) -> Column:
     """An estimate, from 0 to 1, of the share of paragraphs that two fingerprints have in common.
 
     It is 1 just if they are equal, and within about 0.06 of 0 for unrelated texts. Lanes wrap at
-    some 20,000 paragraphs, or 256 copies of one, beyond which only equality holds. Null is empty.
+    16 million copies of one paragraph, which spoils the estimate but not equality. Null is empty.
     """
     return vectorized(_likeness, "double")(first, second)
 
@@ -68,7 +71,7 @@ def combined_fingerprints(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     before the shuffle, so a group may be of any size.
     """
     name = private_name("lanes")
-    as_lanes = vectorized(lambda texts: pa.array(list(_sums(texts))), "array<smallint>")
+    as_lanes = vectorized(lambda texts: pa.array(list(_sums(texts))), "array<int>")
     totals = F.array(*(F.coalesce(F.sum(F.col(name)[lane]), F.lit(0)) for lane in range(LANES)))
     pack = vectorized(lambda lists: _pack(lists.flatten().to_numpy()), "binary")
     summed = docs.select(*by, as_lanes("text").alias(name)).groupBy(*by).agg(totals.alias(name))
@@ -76,26 +79,26 @@ def combined_fingerprints(docs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _sums(texts: pa.Array) -> np.ndarray:
-    sums = np.zeros((len(texts), LANES), np.int16)
+    sums = np.zeros((len(texts), LANES), np.int32)
     for row, text in zip(sums, texts.cast(pa.large_binary()).fill_null(b"").to_pylist()):
         paragraphs = Counter(filter(None, text.splitlines()))
         for some in batched(paragraphs.items(), _PARAGRAPHS_AT_ONCE):
             hashes = b"".join(hashlib.shake_128(paragraph).digest(LANES) for paragraph, _ in some)
             # Without -128 the lanes average zero, so long texts do not drift towards each other.
             vectors = np.maximum(np.frombuffer(hashes, np.int8).reshape(-1, LANES), -127)
-            row += (np.array([copies for _, copies in some]) @ vectors).astype(np.int16)
+            row += (np.array([copies for _, copies in some]) @ vectors).astype(np.int32)
     return sums
 
 
 def _pack(lanes: np.ndarray) -> pa.Array:
-    return pa.array([row.tobytes() for row in lanes.astype("<i2").reshape(-1, LANES)], pa.binary())
+    return pa.array([row.tobytes() for row in lanes.astype("<i4").reshape(-1, LANES)], pa.binary())
 
 
 def _unpack(fingerprints: pa.Array) -> np.ndarray:
     filled = fingerprints.cast(pa.binary()).fill_null(_ZERO)
     if not pc.all(pc.equal(pc.binary_length(filled), len(_ZERO)), min_count=0).as_py():
         raise ValueError(f"a fingerprint has {len(_ZERO)} bytes")
-    return utf8_bytes(filled)[0].view("<i2").reshape(-1, LANES)
+    return utf8_bytes(filled)[0].view("<i4").reshape(-1, LANES)
 
 
 def _likeness(firsts: pa.Array, seconds: pa.Array) -> pa.Array:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import struct
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -22,11 +25,32 @@ def paragraphs(numbers) -> str:
 def test_order_does_not_matter_but_content_and_number_do(spark):
     long = paragraphs(range(100_000))
     equal = [["a\nb", "b\na", "\nb\r\n\na\n"], [None, "", "\n"], [long]]
+    equal += [["hello"], ["hello" + "\nagain" * 65_536]]
     equal += [[long + "!"], ["a\nb\nb"], ["a b"], ["A\nb"], *([text] for text in ODD_TEXTS[2:])]
     docs = documents(spark, [(n, text) for n, texts in enumerate(equal) for text in texts])
     found = {(row.doc_id, bytes(row.fingerprint)) for row in fingerprint_documents(docs).collect()}
     assert len(found) == len({value for _, value in found}) == len(equal)
-    assert dict(found)[1] == bytes(512)
+    assert dict(found)[1] == bytes(1024)
+
+
+def plain_lanes(text: str | None) -> list[int]:
+    lanes = [0] * 256
+    for paragraph in filter(None, (text or "").encode().splitlines()):
+        own = struct.unpack("256b", hashlib.shake_128(paragraph).digest(256))
+        lanes = [total + max(value, -127) for total, value in zip(lanes, own)]
+    return lanes
+
+
+def test_fingerprints_and_likeness_equal_plain_sums(spark):
+    base = "again\n" * 3000
+    texts = [*ODD_TEXTS, paragraphs(range(5000)), base + paragraphs(range(9)), "again\r" * 1000]
+    alike = likeness(fingerprint("text"), fingerprint(F.lit(base)))
+    found = documents(spark, enumerate(texts)).select("text", fingerprint("text"), alike)
+    other = plain_lanes(base)
+    for text, packed, near in found.collect():
+        own = plain_lanes(text)
+        shared = 2 * sum(a * b for a, b in zip(own, other)) / sum(a * a for a in own + other)
+        assert (packed, near) == (struct.pack("<256i", *own), pytest.approx(max(shared, 0)))
 
 
 def test_an_edit_needs_only_the_paragraphs_that_it_changes(spark):
@@ -49,5 +73,5 @@ def test_a_corpus_has_the_fingerprint_of_all_its_paragraphs(spark):
     combined = combined_fingerprints(docs, ["doc_id"]).collect()
     ((whole,),) = spark.range(1).select(fingerprint(F.lit("a\nb\nc\nc"))).collect()
     assert dict(combined) == {1: whole, None: whole}
-    assert combined_fingerprints(docs.limit(0)).collect() == [(bytes(512),)]
+    assert combined_fingerprints(docs.limit(0)).collect() == [(bytes(1024),)]
     assert fingerprint_documents(docs.limit(0)).collect() == []
