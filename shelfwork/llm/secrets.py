@@ -43,9 +43,14 @@ BASE_RULES = (
     Rule("access", "AKIA[A-Z0-9]{16,}"),
     Rule("hex", "[0-9a-f]{24,}"),
 )
+# A key runs through its END line, whatever headers or escaped line breaks lie before that. One that
+# is cut off runs as far as it looks like a key.
+_KEY_LINE = "[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+_WHOLE_KEY = f"[^-]*+(?:-(?!----)[^-]*+)*+-----END {_KEY_LINE}"
+_CUT_KEY = r"(?:(?:\s|\\[rn])++[A-Za-z-]++: [^\r\n\\]*+)*+[A-Za-z0-9+/=\r\n\\]{32,}"
 # Credentials in published formats that announce themselves.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[A-Za-z0-9+/=\r\n]{32,})?"),
+    Rule("private_key", f"-----BEGIN {_KEY_LINE}(?:{_WHOLE_KEY}|{_CUT_KEY})?"),
     Rule("github", "gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("slack", "xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", "[rs]k_live_[A-Za-z0-9]{16,}"),

@@ -122,3 +122,15 @@ def test_the_stage_masks_overlapping_findings_once_and_leaves_the_rest(spark):
         [(text, len(text or ""), "mine") for text in masked.values()],
     )
     assert not any(map(plain.secret_spans, masked.values()))
+
+
+def test_a_private_key_is_masked_whole_whatever_its_headers_and_line_breaks(spark):
+    lines = ["-----BEGIN RSA PRIVATE KEY-----", "Proc-Type: 4,ENCRYPTED", "DEK-Info: X-1,0", ""]
+    lines += ["Q" * 64] * 5000
+    whole = [*lines, "-----END RSA PRIVATE KEY-----"]
+    keys = [gap.join(key) for gap in ("\n", "\r\n", r"\n", r"\r\n") for key in (lines, whole)]
+    keys += ["\n    ".join(whole), " ".join(whole)]
+    docs = documents(spark, [(n, f"before '{key}' after") for n, key in enumerate(keys)])
+    masked = secrets.redact_secrets(docs).select("text")
+    assert_rows(masked, [("before '[REDACTED]' after",)] * len(keys))
+    assert trigram_query(secrets.FORMAT_RULES[0].pattern) != EVERYTHING
