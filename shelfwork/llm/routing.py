@@ -5,7 +5,7 @@ This runs on totals per source and per membership pattern, never on documents.
 
 from __future__ import annotations
 
-from collections import Counter, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Sequence
 
 Pattern = tuple[int, ...]
@@ -33,25 +33,35 @@ def route(sizes: dict[Pattern, int], quotas: Sequence[int], passes: int) -> dict
     If the quotas cannot all be met, it is as large as it can be.
     """
     flows: dict[Pattern, Counter] = {pattern: Counter() for pattern in sorted(sizes)}
-    suppliers: list[list[Pattern]] = [[] for _ in quotas]
-    for pattern in flows:
-        for source in pattern:
-            suppliers[source].append(pattern)
     wanted = list(quotas)
+    # The patterns that give to one source and could give to another instead.
+    movable: list[dict[int, dict[Pattern, None]]] = [defaultdict(dict) for _ in quotas]
+    # Sources from which no want can be reached. No later path can change that.
+    exhausted: set[int] = set()
+
+    def give(pattern: Pattern, source: int, amount: int) -> None:
+        flows[pattern][source] += amount
+        for other in pattern:
+            if flows[pattern][source]:
+                movable[source][other][pattern] = None
+            else:
+                del movable[source][other][pattern]
 
     def path_from(start: Pattern) -> list[tuple[Pattern, int]]:
         """Arcs from `start` to a source in want. Each frees the next one's pattern to move on."""
-        paths = deque([(start, source)] for source in start)
-        seen = set(start)
-        while paths:
-            path = paths.popleft()
-            _, source = path[-1]
-            if wanted[source]:
-                return path
-            for pattern in suppliers[source]:
-                if flows[pattern][source]:
-                    paths.extend([*path, (pattern, to)] for to in pattern if to not in seen)
-                    seen.update(pattern)
+        paths = {source: [(start, source)] for source in start if source not in exhausted}
+        if direct := next((path for source, path in paths.items() if wanted[source]), None):
+            return direct
+        waiting = deque(paths)
+        while waiting:
+            source = waiting.popleft()
+            for other, patterns in movable[source].items():
+                if patterns and other not in paths and other not in exhausted:
+                    paths[other] = [*paths[source], (next(reversed(patterns)), other)]
+                    if wanted[other]:
+                        return paths[other]
+                    waiting.append(other)
+        exhausted.update(paths)
         return []
 
     for _ in range(passes):
@@ -64,9 +74,9 @@ def route(sizes: dict[Pattern, int], quotas: Sequence[int], passes: int) -> dict
                 _, last = path[-1]
                 amount = min(spare, wanted[last], *(flows[p][source] for p, source in undone))
                 for pattern, source in path:
-                    flows[pattern][source] += amount
+                    give(pattern, source, amount)
                 for pattern, source in undone:
-                    flows[pattern][source] -= amount
+                    give(pattern, source, -amount)
                 spare -= amount
                 wanted[last] -= amount
     return {pattern: +given for pattern, given in flows.items()}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 from collections import Counter
 from itertools import product
 
@@ -42,6 +43,19 @@ def test_the_flow_is_the_cheapest_of_the_largest(seed):
     assert merit(found) == max(map(merit, every_flow))
 
 
+def test_twenty_thousand_overlapping_patterns_are_routed_in_seconds():
+    rng = random.Random(0)
+    patterns = (tuple(sorted(rng.sample(range(60), rng.randint(3, 6)))) for _ in range(21_000))
+    sizes = {pattern: rng.randint(1, 1000) for pattern in patterns}
+    quotas = [sum(sizes.values()) * (5, 2, 1)[source % 3] // 107 for source in range(60)]
+    started = time.process_time()
+    taken = Counter()
+    for given in route(sizes, quotas, 2).values():
+        taken.update(given)
+    assert [taken[source] for source in range(60)] == quotas
+    assert len(sizes) > 20_000 and time.process_time() - started < 10
+
+
 def test_sources_meet_their_targets_and_reruns_agree(spark, large):
     rng = random.Random(0)
     sources = ["hot"] * 6 + ["B", "é", None]
