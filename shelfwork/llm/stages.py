@@ -1,7 +1,7 @@
 """The stages that turn raw documents into training tokens, with their production settings.
 
 Each takes the session, the documents that the stage before kept, and the folder of input tables.
-Their handling of nulls, repeats and extra columns is that of the operators which they call.
+All read texts of any length whole, pass extra columns on, and give no rows for no rows.
 """
 
 from __future__ import annotations
@@ -29,7 +29,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Learn the languages that `lang` names, and drop the documents that are in none of them.
 
     Those are the texts that are null or have no letter, and those whose best language is not
-    likelier than all others together. If no row names a language, only the former go.
+    likelier than all others together. If no row names a language, only the former go. Repeated
+    rows stay or go together.
     """
     model = language.train_language_model(docs)
     if not model.languages:
@@ -38,12 +39,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the least id of each group that shares 80% of its five-word shingles."""
+    """Keep the least id of each group that shares 80% of its five-word shingles.
+
+    Null and wordless texts, and rows without an id, are in no group and stay. Of rows that repeat
+    both id and text, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask every credential. All documents stay, and `n_chars` follows the new text."""
+    """Mask every credential. All rows stay, null texts too, and `n_chars` follows the new text."""
     redacted = secrets.redact_secrets(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -51,17 +56,26 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Give each document none, one or two times, so that the sources meet their weights."""
+    """Give each document none, one or two times, so that the sources meet their weights.
+
+    Null is a source like any other, a null or empty text has no words, and repeated rows are just
+    more documents.
+    """
     return mixing.mix_sources(docs, source_weights(docs), MIX_BUDGET)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The `token_ids` of every row, with a digest of what they decode to for readers to check."""
+    """The `token_ids` of every row, with a digest of what they decode to for readers to check.
+
+    They take the place of `text`; `source` and all other columns stay. A null or empty text has no
+    tokens, and each copy of a document is encoded.
+    """
     round_trip = default_tokenizer(spark).round_trip("text")
     digest = vectorized(_digest_decoded, "token_ids array<int>, decoded_sha256 string")
-    return docs.select("doc_id", digest(round_trip).alias("tokens")).selectExpr(
-        "doc_id", "bigint(size(tokens.token_ids)) AS n_tokens", "tokens.*"
-    )
+    tokens = F.col("text")
+    fields = {"n_tokens": F.size(tokens["token_ids"]).cast("bigint")}
+    fields |= {field: tokens[field] for field in ("token_ids", "decoded_sha256")}
+    return docs.withColumn("text", digest(round_trip)).withColumns(fields).drop("text")
 
 
 def source_weights(docs: DataFrame) -> dict[str | None, int]:

@@ -81,7 +81,10 @@ class Tokenizer:
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """All rows with the `token_ids` of their text, in place of any column of that name."""
+    """All rows with the `token_ids` of their text, in place of any column of that name.
+
+    Each text is encoded alone and whole, however long, so repeated rows repeat. No rows give none.
+    """
     return with_computed(docs, token_ids=tokenizer.encode("text"))
 
 

@@ -5,10 +5,12 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from shelfwork import files, scratch
 from shelfwork.llm import stages
-from tests.llm.corpus import documents, edited, words
+from tests.llm.corpus import ODD_TEXTS, documents, edited, words
 
 COLUMNS = ", lang string, source string, n_chars long"
 
@@ -32,6 +34,7 @@ def test_every_stage_takes_effect(spark, tmp_path):
     copies = Counter(doc_id for doc_id, _ in found)
     assert set(copies) == {*range(40), 42}
     assert [copies[n] for n in (0, 1, 2, 42)] == [2] * 4 and copies.total() in (61, 62)
+    assert tokens.where("source = 'rare'").count() == 8
     assert dict(found)[5].split() == texts[5]
     assert dict(found)[42].split() == [*texts[42][:-1], "password", "=[", "redacted", "]"]
 
@@ -39,3 +42,21 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_no_documents_give_no_tokens(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("stage", "counts"),
+    [
+        (stages.drop_near_duplicates, {len(ODD_TEXTS) + 2}),
+        (stages.mix_sources, range(1, 2 * (len(ODD_TEXTS) + 3) + 1)),
+        (stages.encode_tokens, {len(ODD_TEXTS) + 3}),
+    ],
+)
+def test_later_stages_take_null_empty_long_and_repeated_texts(spark, stage, counts):
+    long = " ".join(words(random.Random(0), 100_000))
+    rows = [(n, text, None, None, None) for n, text in enumerate([long, *ODD_TEXTS])]
+    docs = documents(spark, [*rows, rows[-1], (None, "x", "aa", "web", 1)], COLUMNS)
+    result = stage(spark, docs, "unused")
+    ids = [row.doc_id for row in result.collect()]
+    assert len(ids) in counts and 0 in ids
+    assert set(docs.columns) - set(result.columns) <= {"text"}
