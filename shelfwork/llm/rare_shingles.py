@@ -25,9 +25,9 @@ from shelfwork.scratch import discard
 def prefix_groups(docs: DataFrame, width: int, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
     """Two kinds of group, in one of which any two near duplicates with different labels meet.
 
-    Takes distinct rows of `doc_id`, `label`, `seats` and `text`, and gives them with the `anchor` of
-    each group that they are in and whether the document `is_insider` there. Insiders need not meet
-    each other. In the second kind of group, nor need the others.
+    Takes distinct rows of `doc_id`, `label`, `seats` and `text`, and gives them with the `anchor`
+    of each group that they are in and whether the document `is_insider` there. Insiders need not
+    meet each other. In the second kind of group, nor need the others.
     """
     members = _prefixes(docs, width, threshold)
     by_label = members.groupBy("shingle", "label").agg(
