@@ -42,6 +42,9 @@ def distances_from_source(edges: DataFrame) -> DataFrame:
     graph = _stored(edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", "1L AS length"))
     settled = [edges.sparkSession.sql(f"SELECT {SOURCE}L AS node, 0L AS distance")]
     bypasses, patience = [], _PATIENCE
+    if sizing.is_small(graph):
+        # Shrinking so few edges costs no more than a few rings would.
+        graph, _ = _shrink(graph, bypasses)
     while True:
         reached, horizon = _spread(graph, patience)
         if horizon is None:
