@@ -31,6 +31,9 @@ from shelfwork.scratch import discarding_steps
 _STEM_LENGTHS = range(4, 10)
 _LEARNING_RATE = 0.1
 _HELD_BACK_ONE_IN = 4
+# Most weights rest at zero, so those are looked at again only after so many steps.
+_STEPS_AT_REST = 40
+_ENTRIES_AT_ONCE = 1 << 18
 
 
 class Strictness(NamedTuple):
@@ -64,6 +67,10 @@ class Examples(NamedTuple):
     is_positive: np.ndarray
     copies: np.ndarray
 
+    def only(self, entries: np.ndarray) -> Examples:
+        """The same rows with just some of the features that they hold."""
+        return self._replace(rows=self.rows[entries], features=self.features[entries])
+
     def shares(self, prior: float) -> tuple[np.ndarray, np.ndarray]:
         """What each row weighs in the risk on toxic text, and in that on clean text."""
         copies, is_positive = self.copies, self.is_positive
@@ -113,7 +120,7 @@ def train_toxicity_model(
         listed = sample.select("is_toxic", is_held_back, held)
         listed = listed.groupBy(*listed.columns).count().orderBy(*listed.columns).toArrow()
     examples = Examples(
-        pc.list_parent_indices(listed["cues"].combine_chunks()).to_numpy(),
+        np.arange(len(listed), dtype=np.int32).repeat(pc.list_value_length(listed["cues"])),
         pc.list_flatten(listed["cues"]).to_numpy(),
         listed["is_toxic"].to_numpy(),
         listed["count"].to_numpy(),
@@ -150,10 +157,10 @@ def risk_and_gradient(
     Where the risk on clean text has fallen below zero, the gradient is that which undoes this.
     """
     (rows, features, _, copies), (positive, negative) = examples, shares
-    chances = _sigmoid(parameters[-1] + np.bincount(rows, parameters[features], len(copies)))
+    chances = _sigmoid(parameters[-1] + _sums(rows, parameters, features, len(copies)))
     on_clean = (negative * chances).sum()
     slopes = (-negative if on_clean < 0 else negative - positive) * chances * (1 - chances)
-    gradient = np.append(np.bincount(features, slopes[rows], len(parameters) - 1), slopes.sum())
+    gradient = np.append(_sums(features, slopes, rows, len(parameters) - 1), slopes.sum())
     return (positive * (1 - chances)).sum() + max(on_clean, 0), gradient
 
 
@@ -163,14 +170,17 @@ def fit_non_negative_risk(
     """By Adam, the weights from 0 up and bias of least risk plus `sparsity` times the weights."""
     size, shares = examples.features.max(initial=-1) + 1, examples.shares(prior)
     parameters = np.append(np.zeros(size), _log_odds(prior))
-    mean, square = np.zeros(size + 1), np.zeros(size + 1)
+    mean, square, moving = np.zeros(size + 1), np.zeros(size + 1), examples
     for step in range(1, steps + 1):
-        _, gradient = risk_and_gradient(examples, shares, parameters)
+        is_review = step % _STEPS_AT_REST == 1
+        _, gradient = risk_and_gradient(examples if is_review else moving, shares, parameters)
         gradient[:-1] += sparsity
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-12
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / scale
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
+        if is_review:
+            moving = examples.only((parameters > 0)[examples.features])
     return parameters[:-1], float(parameters[-1])
 
 
@@ -178,10 +188,10 @@ def _fit(examples: Examples, prior: float, fit: Strictness, steps: int) -> tuple
     """Weights for all features, of which those without enough evidence stay zero, and the bias."""
     rows, features, is_positive, copies = examples
     kinds = copies * is_positive, copies * ~is_positive
-    holders = [np.bincount(features, kind[rows]) for kind in kinds]
+    holders = [_sums(features, kind, rows, features.max(initial=-1) + 1) for kind in kinds]
     is_cue = _evidence(*holders, *map(np.sum, kinds)) >= fit.evidence
-    kept, weights = is_cue[features], np.zeros(len(is_cue))
-    cued = Examples(rows[kept], (np.cumsum(is_cue) - 1)[features[kept]], is_positive, copies)
+    cued, weights = examples.only(is_cue[features]), np.zeros(len(is_cue))
+    cued = cued._replace(features=(np.cumsum(is_cue, dtype=np.int32) - 1)[cued.features])
     weights[is_cue], bias = fit_non_negative_risk(cued, prior, fit.sparsity, steps)
     return weights, bias
 
@@ -195,10 +205,14 @@ def _choose_fit(
     sizes = [np.bincount(part.is_positive, part.copies) for part in (seen, unseen)]
     if not np.all(sizes):
         return training.fits[0]
-    fitted = (np.append(*_fit(seen, prior, fit, training.steps)) for fit in training.fits)
-    risks = [risk_and_gradient(unseen, unseen.shares(prior), own)[0] for own in fitted]
-    good_enough = min(risks) + prior / np.sqrt(sizes[1][1])
-    return next(fit for fit, risk in zip(training.fits, risks) if risk <= good_enough)
+    error, risks = prior / np.sqrt(sizes[1][1]), {}
+    for fit in training.fits:
+        parameters = np.append(*_fit(seen, prior, fit, training.steps))
+        risks[fit], _ = risk_and_gradient(unseen, unseen.shares(prior), parameters)
+        # No risk is negative, so no later fit could be preferred to this one.
+        if risks[fit] <= error:
+            break
+    return next(fit for fit, risk in risks.items() if risk <= min(risks.values()) + error)
 
 
 def _sample(docs: DataFrame, training: Training) -> DataFrame:
@@ -280,6 +294,15 @@ def _cue_lists(cues: np.ndarray, texts: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets.astype(np.int32), held.astype(np.int32))
 
 
+def _sums(targets: np.ndarray, values: np.ndarray, sources: np.ndarray, size: int) -> np.ndarray:
+    """For each target, the sum of the values of its sources."""
+    totals = np.zeros(size)
+    for start in range(0, len(targets), _ENTRIES_AT_ONCE):
+        some = slice(start, start + _ENTRIES_AT_ONCE)
+        totals += np.bincount(targets[some], values.take(sources[some]), size)
+    return totals
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -margins))
 
