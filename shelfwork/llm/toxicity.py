@@ -172,14 +172,14 @@ def fit_non_negative_risk(
     parameters = np.append(np.zeros(size), _log_odds(prior))
     mean, square, moving = np.zeros(size + 1), np.zeros(size + 1), examples
     for step in range(1, steps + 1):
-        is_review = step % _STEPS_AT_REST == 1
-        _, gradient = risk_and_gradient(examples if is_review else moving, shares, parameters)
+        looks_at_all = step % _STEPS_AT_REST == 1
+        _, gradient = risk_and_gradient(examples if looks_at_all else moving, shares, parameters)
         gradient[:-1] += sparsity
         mean, square = 0.9 * mean + 0.1 * gradient, 0.999 * square + 0.001 * gradient**2
         scale = np.sqrt(square / (1 - 0.999**step)) + 1e-12
         parameters -= _LEARNING_RATE * mean / (1 - 0.9**step) / scale
         np.maximum(parameters[:-1], 0, out=parameters[:-1])
-        if is_review:
+        if looks_at_all:
             moving = examples.only((parameters > 0)[examples.features])
     return parameters[:-1], float(parameters[-1])
 

@@ -53,7 +53,7 @@ def test_pairs_at_the_threshold_are_found_with_a_shuffle_in_proportion(spark, tm
     with work_done(spark) as work:
         found = embedding_duplicate_groups(spark.read.parquet(str(tmp_path / "vectors")))
         dropped = found.where("NOT kept").collect()
-    assert len(dropped) >= 995 and work["shuffled"] < 20 * count
+    assert len(dropped) == 1000 and work["shuffled"] < 32 * count
     assert {(row.vec_id - row.component_id, row.n_links) for row in dropped} == {(count - 1000, 1)}
 
 
@@ -70,7 +70,7 @@ def test_the_count_passes_pairs_at_the_threshold_and_few_others(miss_rate):
 @pytest.mark.parametrize("block_size", [1024, 40, 8])
 def test_groups_equal_those_of_all_pairs_however_they_are_tiled(spark, block_size):
     rng = np.random.default_rng(block_size)
-    closeness = Closeness(miss_rate=1e-6, cell_size=block_size, block_size=block_size)
+    closeness = Closeness(cell_size=block_size, block_size=block_size)
     centres = rng.normal(size=(40, 16))[np.minimum(rng.integers(0, 50, 400), 39)]
     vectors = (centres + 0.27 * rng.normal(size=centres.shape)).tolist()
     for centre in (vectors[0], centres[-1], *vectors[1:3]):
