@@ -102,14 +102,16 @@ def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFr
     return rows.mapInArrow(lambda batches: _apply(function, filter(len, batches)), schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: BatchFunction, schema: str) -> DataFrame:
+def map_groups(
+    rows: DataFrame, key: str, function: BatchFunction, schema: str, tasks: int | None = None
+) -> DataFrame:
     """Like `map_batches`, with all rows of a `key` side by side in one batch.
 
     The caller bounds the rows of a key. Unlike `applyInArrow`, this costs nothing per group.
     """
     limit_batches(rows.sparkSession)
     # A fixed count keeps Spark from merging partitions that are small only in bytes, not in work.
-    dealt = rows.repartition(sizing.shuffle_partitions(rows.sparkSession), key)
+    dealt = rows.repartition(tasks or sizing.shuffle_partitions(rows.sparkSession), key)
     return dealt.sortWithinPartitions(key).mapInArrow(
         lambda batches: _apply(function, whole_groups(batches, key)), schema
     )

@@ -1,14 +1,13 @@
 """Removing passages that occur earlier in the corpus (Lee et al., 2022), exactly.
 
-The corpus goes through a `SuffixIndex` batch by batch, which finds the anchors that share their
-head. Only the *stretches* of text whose windows picked those anchors are then brought together by
-head, and all of their suffixes are sorted to the full window length. Bytes decide, never hashes.
+The corpus goes through a `SuffixIndex` in ranges of ids, and adding a range gives its repeats. For
+documents that arrive over time, use the index directly, and `cut_repeats` on each batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -17,18 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwork.llm.arrays import hash_strings, offsets_of, ranges, run_starts, utf8_bytes
-from shelfwork.llm.frames import id_and_text, map_batches, map_groups, store
-from shelfwork.llm.suffix_index import SuffixIndex, find_anchors, substrings
-from shelfwork.scratch import discarding_steps, reusable
+from shelfwork import sizing
+from shelfwork.llm.arrays import offsets_of, utf8_bytes
+from shelfwork.llm.frames import id_and_text, map_batches
+from shelfwork.llm.stretches import TEXT, byte_slices, covered_runs, versioned
+from shelfwork.llm.suffix_index import SuffixIndex
+from shelfwork.scratch import reusable
 
-_TEXT = ["doc_id", "version"]
-_SPAN_COLUMNS = [*_TEXT, "start", "end"]
-_SPANS = "doc_id long, version long, start long, end long"
-# A stretch without `bytes` is already known to be a repeat, and only passes through.
-_STRETCHES = f"key long, {_SPANS}, bytes binary"
-_LONGEST_RUN = 1024
-_WINDOWS_AT_ONCE = 100_000
+_SHARD_BYTES = 32 << 20
 
 
 def remove_repeats(
@@ -41,7 +36,7 @@ def remove_repeats(
     Spans are maximal runs, with `start` and exclusive `end`, and may split a character.
 
     The other arguments change only how the work is done: the bytes by which the index orders
-    suffixes, the ranges of ids that it takes in turn, and the uses from which a head is split up.
+    suffixes, the ranges of ids that it takes in turn, and the size from which a head is split up.
 
     A null text counts as empty, and one shorter than a window stays whole. So does a row without an
     id, which is not earlier than anything. Repeated rows count once and repeat in the result.
@@ -50,39 +45,26 @@ def remove_repeats(
     if batches < 1:
         raise ValueError(f"there must be at least one batch, not {batches}")
     texts = reusable(id_and_text(docs))
-    with discarding_steps() as keep:
-        with SuffixIndex(docs.sparkSession, length, depth) as index:
-            matches = [index.add(batch) for batch in _id_ranges(texts, batches)]
-        spans = keep(repeated_spans(texts, reduce(DataFrame.union, matches), length, depth, crowd))
+    with SuffixIndex(docs.sparkSession, length, depth, crowd, _shards(texts, batches)) as index:
+        spans = [index.add(batch) for batch in _id_ranges(texts, batches)]
+    return cut_repeats(texts, reduce(DataFrame.union, spans))
+
+
+def cut_repeats(docs: DataFrame, spans: DataFrame) -> DataFrame:
+    """What `remove_repeats` gives for these rows, from the `spans` that an index found in them."""
     return map_batches(
-        _versioned(texts).join(spans, _TEXT, "left"),
+        versioned(docs).join(spans, TEXT, "left"),
         _cut_out,
         "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary",
     )
 
 
-def repeated_spans(
-    docs: DataFrame, matches: DataFrame, length: int, depth: int, crowd: int = 1000
-) -> DataFrame:
-    """The overlapping `spans` of repeated windows in each text, given an index's matches so far."""
-    crowded = store(matches.groupBy("key").count().where(F.col("count") > crowd))
-    by_document = store(
-        matches.join(crowded, "key", "left")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_set("place").alias("places"),
-            F.collect_set(F.when(F.col("count").isNotNull(), F.col("place"))).alias("crowded"),
-        )
-    )
-    matched = _versioned(docs).join(by_document, "doc_id")
-    stretches = map_batches(matched, partial(_stretches, length, depth), _STRETCHES)
-    spans = map_groups(stretches, "key", partial(_repeats, length), _SPANS)
-    return store(spans.groupBy(*_TEXT).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-
-
-def _versioned(docs: DataFrame) -> DataFrame:
-    """The ids and texts, with a `version` that tells apart different texts under one id."""
-    return id_and_text(docs).withColumn("version", F.xxhash64("text"))
+def _shards(texts: DataFrame, batches: int) -> int:
+    """Enough shards that each takes a bounded share of a batch, as far as Spark allows."""
+    spark = texts.sparkSession
+    needed = sizing.input_bytes(texts) // (batches * _SHARD_BYTES)
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(max(needed, sizing.shuffle_partitions(spark)), allowed)
 
 
 def _id_ranges(texts: DataFrame, count: int) -> Iterator[DataFrame]:
@@ -94,148 +76,12 @@ def _id_ranges(texts: DataFrame, count: int) -> Iterator[DataFrame]:
         yield batch if high is None else batch.where(F.col("doc_id") <= high)
 
 
-def _stretches(length: int, depth: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The stretches of the matched anchors, keyed so that equal windows get equal keys."""
-    data, offsets = utf8_bytes(docs["text"])
-    if len(data) < length:
-        return
-    anchors = find_anchors(data, offsets, length, depth)
-
-    def is_among(lists: pa.Array) -> np.ndarray:
-        marks = np.zeros(len(data), bool)
-        owners = pc.list_parent_indices(lists).to_numpy()
-        places = offsets[owners] + lists.flatten().to_numpy()
-        marks[places[places < offsets[owners + 1]]] = True
-        return marks[anchors.places]
-
-    pieces = np.where(is_among(docs["places"]), -(-anchors.windows // _LONGEST_RUN), 0)
-    rows, skipped = np.repeat(np.arange(len(pieces)), pieces), ranges(0, pieces) * _LONGEST_RUN
-    owners, starts = anchors.owners[rows], anchors.firsts[rows] + skipped
-    ends = starts + np.minimum(anchors.windows[rows] - skipped, _LONGEST_RUN) + length - 1
-    stretches = pa.record_batch(
-        {
-            "key": hash_strings(pa.array(anchors.heads[rows].tolist(), pa.binary())).view(np.int64),
-            "doc_id": docs["doc_id"].take(owners),
-            "version": docs["version"].take(owners),
-            "start": starts - offsets[owners],
-            "end": ends - offsets[owners],
-            "bytes": _slices(data, starts, ends),
-        }
-    )
-    is_crowded = is_among(docs["crowded"])[rows]
-    yield from _set_copies_aside(stretches.filter(~is_crowded))
-    # A common head has ever more distinct stretches around it, so their windows go one by one.
-    distinct, copies = _set_copies_aside(stretches.filter(is_crowded))
-    yield copies
-    for some in _bounded(distinct.sort_by("key"), length, whole_keys=False):
-        yield from _set_copies_aside(_single_windows(some, length))
-
-
-def _repeats(length: int, stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The spans of the windows that are not the first of their kind, given all of some keys."""
-    is_open = stretches["bytes"].is_valid()
-    distinct, copies = _set_copies_aside(stretches.filter(is_open))
-    yield stretches.filter(pc.invert(is_open)).select(_SPAN_COLUMNS)
-    yield copies.select(_SPAN_COLUMNS)
-    for some in _bounded(distinct, length, whole_keys=True):
-        data, places, rows, starts = _windows(some, length)
-        windows = substrings(data, length)[places]
-        order = np.argsort(windows, kind="stable")
-        kind_starts = run_starts(windows[order])
-        kinds = np.empty(len(order), np.int64)
-        kinds[order] = np.repeat(kind_starts, np.diff(kind_starts, append=len(order)))
-        is_later = _is_later(kinds, _text_ranks(some)[rows] + starts)
-        yield _spans(some, rows[is_later], starts[is_later], starts[is_later] + length)
-
-
-def _set_copies_aside(stretches: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The first of each set of equal stretches, and the spans of the later ones."""
-    kinds = stretches["bytes"].dictionary_encode().indices.to_numpy()
-    starts, ends = stretches["start"].to_numpy(), stretches["end"].to_numpy()
-    is_later = _is_later(kinds, _text_ranks(stretches) + starts)
-    earliest = np.flatnonzero(~is_later)
-    firsts = np.sort(earliest[np.unique(kinds[earliest], return_index=True)[1]])
-    spans = _spans(stretches, np.flatnonzero(is_later), starts[is_later], ends[is_later])
-    spans = spans.add_column(0, "key", pc.add(spans["doc_id"], spans["start"]))
-    return stretches.take(firsts), spans.append_column("bytes", pa.nulls(len(spans), pa.binary()))
-
-
-def _single_windows(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    data, places, rows, starts = _windows(stretches, length)
-    windows = _slices(data, places, places + length)
-    return pa.record_batch(
-        {
-            "key": hash_strings(windows).view(np.int64),
-            "doc_id": stretches["doc_id"].take(rows),
-            "version": stretches["version"].take(rows),
-            "start": starts,
-            "end": starts + length,
-            "bytes": windows,
-        }
-    )
-
-
-def _windows(stretches: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
-    """The stretches' bytes and, for each window, its place in them, row and start in its text."""
-    data, offsets = utf8_bytes(stretches["bytes"])
-    counts = np.diff(offsets) - length + 1
-    rows, steps = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-    return data, offsets[rows] + steps, rows, stretches["start"].to_numpy()[rows] + steps
-
-
-def _bounded(stretches: pa.RecordBatch, length: int, whole_keys: bool) -> Iterator[pa.RecordBatch]:
-    """The stretches in slices of a bounded number of windows."""
-    before = offsets_of(stretches["end"].to_numpy() - stretches["start"].to_numpy() - length + 1)
-    allowed = run_starts(stretches["key"].to_numpy()) if whole_keys else np.arange(len(stretches))
-    cuts = allowed[run_starts(before[allowed] // _WINDOWS_AT_ONCE)]
-    return (stretches[first:end] for first, end in pairwise([*cuts, len(stretches)]))
-
-
-def _text_ranks(stretches: pa.RecordBatch) -> np.ndarray:
-    """A number for each row's text, to which a position adds up to an order of the whole corpus."""
-    ids, versions = stretches["doc_id"].to_numpy(), stretches["version"].to_numpy()
-    order = np.lexsort([versions, ids])
-    starts = run_starts(ids[order], versions[order])
-    ranks = np.empty(len(order), np.int64)
-    ranks[order] = np.repeat(starts, np.diff(starts, append=len(order)))
-    return ranks << 32
-
-
-def _is_later(kinds: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    earliest = np.full(len(kinds), np.iinfo(np.int64).max)
-    np.minimum.at(earliest, kinds, positions)
-    return positions > earliest[kinds]
-
-
-def _spans(
-    stretches: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
-) -> pa.RecordBatch:
-    """These spans in the texts of those rows, joined where they touch."""
-    bases = _text_ranks(stretches)[rows]
-    firsts, reach = _union(bases + starts, bases + ends)
-    texts = stretches.select(_TEXT).take(rows[firsts])
-    return pa.record_batch([*texts.columns, starts[firsts], reach - bases[firsts]], _SPAN_COLUMNS)
-
-
-def _union(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each maximal run that the spans cover, in order: the span that begins it, and its end."""
-    order = np.argsort(starts, kind="stable")
-    is_apart = np.ones(len(order), bool)
-    is_apart[1:] = starts[order][1:] > np.maximum.accumulate(ends[order])[:-1]
-    return order[is_apart], np.maximum.reduceat(ends[order], np.flatnonzero(is_apart))
-
-
-def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    whole = data.tobytes()
-    return pa.array([whole[a:b] for a, b in zip(starts.tolist(), ends.tolist())], pa.binary())
-
-
 def _cut_out(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     data, offsets = utf8_bytes(docs["text"])
     owners = pc.list_parent_indices(docs["spans"]).to_numpy()
     starts, ends = (offsets[owners] + own.to_numpy() for own in docs["spans"].flatten().flatten())
     # Shifting each text by its number keeps the spans of neighbouring texts apart.
-    firsts, ends = _union(starts + owners, ends + owners)
+    firsts, ends = covered_runs(starts + owners, ends + owners)
     owners, starts, ends = owners[firsts], starts[firsts], ends - owners[firsts]
 
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(data)]])
@@ -250,6 +96,6 @@ def _cut_out(docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             "doc_id": docs["doc_id"],
             "n_bytes": np.diff(offsets),
             "removed": pa.ListArray.from_arrays(span_offsets, spans),
-            "kept": _slices(data[is_kept], kept[:-1], kept[1:]),
+            "kept": byte_slices(data[is_kept], kept[:-1], kept[1:]),
         }
     )

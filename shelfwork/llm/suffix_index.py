@@ -1,13 +1,13 @@
 """A growing corpus as a logarithmic family of sparse suffix arrays (Bentley and Saxe, 1980).
 
 Each new batch of documents gets a suffix array of its own, which is merge-scanned against every
-existing level. Two levels of as many batches then merge into one, like the digits of a binary
-counter, so n batches make about log2(n) levels and a suffix is rewritten as often.
+existing level for long matches. Two levels of as many batches then merge into one, like the digits
+of a binary counter, so n batches make about log2(n) levels and a suffix is rewritten as often.
 
-An array of all suffixes would be many times as large as the text. These hold only *anchors*: of
-each window of `length` bytes, the suffix whose head, its first `depth` bytes, hashes lowest. Equal
-windows pick equal anchors, so no repeated window goes unnoticed. Suffixes are ordered by their
-heads, and a level is a table bucketed and sorted by them, so scans and merges need no shuffle.
+An array of all suffixes would be many times as large as the text, so these hold only `anchors`. A
+level is a table bucketed and sorted by their heads, which lets scans run without a shuffle. Most
+heads occur once and just point into their text. Where heads tie, the comparison goes on in the
+`stretches` of text around them, and the level keeps those as the head's *variants*.
 """
 
 from __future__ import annotations
@@ -22,194 +22,168 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwork import files, sizing
-from shelfwork.llm.arrays import run_starts, utf8_bytes
+from shelfwork.llm import stretches
+from shelfwork.llm.anchors import find_anchors
+from shelfwork.llm.arrays import ranges, utf8_bytes
 from shelfwork.llm.frames import freeing_shuffles, id_and_text, map_batches, store
-from shelfwork.scratch import new_folder, reusable
+from shelfwork.scratch import discard, discarding_steps, new_folder, reusable
 
-# Windows are examined in blocks that fit the processor's cache.
-_BLOCK_WINDOWS = 1 << 15
 _KEY = ["head", "salt"]
-
-
-class Anchors(NamedTuple):
-    """Suffixes in a batch of texts, each with the consecutive windows that picked its head.
-
-    `places` and `firsts` (of the windows) count from the start of the batch. In text with a short
-    period, the windows pick one head at several places, of which `last_places` is the last.
-    """
-
-    owners: np.ndarray
-    heads: np.ndarray
-    places: np.ndarray
-    last_places: np.ndarray
-    firsts: np.ndarray
-    windows: np.ndarray
+_POINTER = ["doc_id", "start", "windows"]
+# In text with a short period any number of windows pick one head; a suffix stands for this many.
+_MOST_WINDOWS = 1024
 
 
 class Level(NamedTuple):
-    """The suffix array of so many `batches`."""
+    """The suffix array of so many `batches`, and the `variants` of its heads that have tied."""
 
     batches: int
     table: str
-    folder: str
+    variants: DataFrame
 
 
 class SuffixIndex:
-    """Finds where each batch of documents may repeat `length` bytes of itself or an earlier one.
+    """Finds where each batch of documents repeats `length` bytes of itself or of an earlier one.
+
+    The other arguments change only how the work is done: the bytes of a head, the stretches from
+    which one head's work is split up, and the tasks per step, by default as many as for a shuffle.
 
-    Levels lie in the shared folder until the index is closed; use it in a `with` block.
+    Levels lie in the shared folder until the index is closed; use it in a `with` block. Suffixes
+    point into the batches, so their files must stay as they are until then.
     """
 
-    def __init__(self, spark: SparkSession, length: int = 100, depth: int = 24):
+    def __init__(
+        self,
+        spark: SparkSession,
+        length: int = 100,
+        depth: int = 24,
+        crowd: int = 1000,
+        shards: int | None = None,
+    ):
         if depth < 8 or depth % 8 or depth > length:
             raise ValueError(f"the depth must be a multiple of 8 up to {length}, not {depth}")
-        self.length, self.depth = length, depth
+        self.length, self.depth, self.crowd = length, depth, crowd
         self.levels: list[Level] = []
         self._spark = spark
-        self._shards = sizing.shuffle_partitions(spark)
+        self._shards = shards or sizing.shuffle_partitions(spark)
+        self._texts: list[DataFrame] = []
+        self._folders: dict[str, str] = {}
 
     def __enter__(self) -> SuffixIndex:
         return self
 
     def __exit__(self, *failure) -> None:
-        while self.levels:
-            self._drop(self.levels.pop())
+        for table in list(self._folders):
+            self._drop(table)
+        discard(*self._texts, *(level.variants for level in self.levels))
+        self.levels, self._texts = [], []
 
     def add(self, docs: DataFrame) -> DataFrame:
-        """Index a batch, and give the `doc_id` and `place` of anchors found to share their head.
+        """Index a batch, and give the `spans` of repeated windows in each text that has any.
 
-        Over all batches, every anchor whose head occurs more than once is given at least once, with
-        a hash of the head as `key`. Rows with a null id or text are not indexed.
+        A window repeats if it also starts in an earlier batch, whatever the ids there, or in this
+        one under a smaller id or further left. Spans count UTF-8 bytes and may overlap. A text is
+        named by `doc_id` and `version`, its hash. Rows with a null id or text are not indexed.
         """
         self._merge_equal_levels()
         # Salts follow the order of the rows, which a retried task repeats only if it reads files.
+        texts = reusable(id_and_text(docs).dropna())
+        with discarding_steps() as keep:
+            table = self._write(self._sorted_suffixes(texts))
+            within = self._spark.table(table).where("is_tied")
+            ties = reduce(
+                DataFrame.union,
+                (self._merge_scan(table, level.table) for level in self.levels),
+                within.selectExpr("head", "true AS is_new", *_POINTER),
+            )
+            around = keep(stretches.fetch(ties, texts, self._texts, self.length))
+            known = [level.variants for level in self.levels]
+            spans = stretches.repeated_spans(around, known, self.length, self.crowd, self._shards)
+            spans = keep(store(spans))
+        self.levels.append(Level(1, table, around))
+        self._texts.append(texts)
+        return spans
+
+    def _sorted_suffixes(self, texts: DataFrame) -> DataFrame:
+        """One suffix of each head `leads`. All of them are tied if there are several."""
         suffixes = map_batches(
-            reusable(id_and_text(docs).dropna()),
+            texts,
             partial(_suffixes, self.length, self.depth),
-            "head binary, salt long, doc_id long, place int, is_shared boolean",
+            "head binary, salt long, doc_id long, start int, windows int, is_tied boolean",
         )
         equals = Window.partitionBy(*_KEY).orderBy("salt")
-        is_first = F.lag("place").over(equals).isNull()
-        is_shared = F.col("is_shared") | ~is_first | F.lead("place").over(equals).isNotNull()
-        new = self._write(
-            suffixes.repartition(self._shards, *_KEY).withColumns(
-                {"is_shared": is_shared, "leads": is_first & (F.col("salt") == 0)}
-            ),
-            batches=1,
+        is_first = F.lag("start").over(equals).isNull()
+        is_tied = F.col("is_tied") | ~is_first | F.lead("start").over(equals).isNotNull()
+        return suffixes.repartition(self._shards, *_KEY).withColumns(
+            {"is_tied": is_tied, "leads": is_first & (F.col("salt") == 0)}
         )
-        within = self._spark.table(new.table).where("is_shared").select("head", "doc_id", "place")
-        across = [self._merge_scan(new, level) for level in self.levels]
-        self.levels.append(new)
-        matches = reduce(DataFrame.union, across, within)
-        return store(matches.selectExpr("xxhash64(head) AS key", "doc_id", "place"))
-
-    def _leaders(self, level: Level) -> DataFrame:
-        """One suffix for each head. The others were reported when they met it."""
-        return self._spark.table(level.table).where("leads").select(*_KEY, "doc_id", "place")
-
-    def _merge_scan(self, new: Level, old: Level) -> DataFrame:
-        ours = self._leaders(new).selectExpr(*_KEY, "struct(doc_id, place) AS ours")
-        theirs = self._leaders(old).selectExpr(*_KEY, "struct(doc_id, place) AS theirs")
-        met = ours.hint("merge").join(theirs, _KEY)
-        return met.selectExpr("head", "inline(array(ours, theirs))")
+
+    def _leaders(self, table: str, name: str) -> DataFrame:
+        suffix = F.struct("is_tied", *_POINTER).alias(name)
+        return self._spark.table(table).where("leads").select(*_KEY, suffix)
+
+    def _merge_scan(self, new: str, old: str) -> DataFrame:
+        """The suffixes that tie across two arrays, but for those that tied within their own."""
+        met = self._leaders(new, "ours").hint("merge").join(self._leaders(old, "theirs"), _KEY)
+        sides = met.selectExpr("head", "stack(2, true, ours, false, theirs) AS (is_new, suffix)")
+        untied = sides.select("head", "is_new", "suffix.*").where("NOT is_tied")
+        return untied.select("head", "is_new", *_POINTER)
 
     def _merge_equal_levels(self) -> None:
-        """Merging waits for the next batch, because a level is only ever read for one."""
+        """Merging waits for the next batch, because a level is only ever read for one.
+
+        Of a head in both levels the older suffix stays, since the newer one has become a variant.
+        """
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             older, newer = self.levels[-2:]
-            merged = (
-                self._leaders(older)
-                .union(self._leaders(newer))
-                .groupBy(*_KEY)
-                .agg(F.min(F.struct("doc_id", "place")).alias("suffix"))
-                .selectExpr(*_KEY, "suffix.*", "true AS leads")
-            )
-            self.levels[-2:] = [self._write(merged, 2 * older.batches)]
-            self._drop(older)
-            self._drop(newer)
-
-    def _write(self, suffixes: DataFrame, batches: int) -> Level:
+            both = self._leaders(older.table, "older").hint("merge")
+            both = both.join(self._leaders(newer.table, "newer"), _KEY, "full")
+            merged = both.selectExpr(*_KEY, "coalesce(older, newer) AS suffix")
+            table = self._write(merged.selectExpr(*_KEY, "suffix.*", "true AS leads"))
+            variants = store(stretches.merge_variants(older.variants, newer.variants))
+            self.levels[-2:] = [Level(2 * older.batches, table, variants)]
+            for level in (older, newer):
+                self._drop(level.table)
+                discard(level.variants)
+
+    def _write(self, suffixes: DataFrame) -> str:
         folder = new_folder(self._spark, "suffixes")
-        level = Level(batches, folder.rpartition("/")[2].replace("-", "_"), folder)
+        table = folder.rpartition("/")[2].replace("-", "_")
         writer = suffixes.write.bucketBy(self._shards, *_KEY).sortBy(*_KEY)
         with freeing_shuffles(self._spark):
-            writer.saveAsTable(level.table, format="parquet", path=folder)
-        return level
+            writer.saveAsTable(table, format="parquet", path=folder)
+        self._folders[table] = folder
+        return table
 
-    def _drop(self, level: Level) -> None:
-        self._spark.sql(f"DROP TABLE {level.table}")
-        filesystem, path = files.locate(self._spark, level.folder)
+    def _drop(self, table: str) -> None:
+        self._spark.sql(f"DROP TABLE {table}")
+        filesystem, path = files.locate(self._spark, self._folders.pop(table))
         filesystem.delete(path, True)
 
 
-def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int, depth: int) -> Anchors:
-    """The anchors of all windows that lie within one text. Needs at least `length` bytes."""
-    heads = substrings(data, depth)
-    found = []
-    for start in range(0, len(data) - length + 1, _BLOCK_WINDOWS):
-        block = data[start : start + _BLOCK_WINDOWS + length - 1]
-        picks = start + _lowest_heads(block, length, depth)
-        # A run of windows also ends where windows begin or cease to fit their text.
-        near = offsets[slice(*np.searchsorted(offsets, [start, start + len(block)]))] - start
-        edges = np.concatenate([near, near - length + 1])
-        runs = np.union1d(run_starts(picks), edges[(edges >= 0) & (edges < len(picks))])
-        firsts, places = start + runs, picks[runs]
-        owners = np.searchsorted(offsets, firsts, side="right") - 1
-        fits = firsts + length <= offsets[owners + 1]
-        columns = owners, heads[places], places, places, firsts, np.diff(runs, append=len(picks))
-        found.append(_join_equal_heads(Anchors(*(column[fits] for column in columns))))
-    return _join_equal_heads(Anchors(*map(np.concatenate, zip(*found))))
-
-
-def substrings(data: np.ndarray, size: int) -> np.ndarray:
-    """A view of the `size` bytes at each position, which compare and sort as byte strings."""
-    return np.ndarray(len(data) - size + 1, f"S{size}", data, strides=1)
-
-
-def _lowest_heads(block: np.ndarray, length: int, depth: int) -> np.ndarray:
-    """For each window, the first position in it whose head has the lowest hash."""
-    eights = substrings(block, 8).view("<u8").copy()
-    count = len(block) - depth + 1
-    hashes = np.zeros(count, np.uint64)
-    for step in range(0, depth, 8):
-        hashes += eights[step : step + count]
-        hashes *= 0x9E3779B97F4A7C15
-    position_mask = np.uint64((1 << count.bit_length()) - 1)
-    lowest = hashes & ~position_mask | np.arange(count, dtype=np.uint64)
-    covered, choices = 1, length - depth + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        lowest, covered = np.minimum(lowest[:-step], lowest[step:]), covered + step
-    return (lowest & position_mask).view(np.int64)
-
-
-def _join_equal_heads(anchors: Anchors) -> Anchors:
-    starts = run_starts(anchors.owners, anchors.heads)
-    return Anchors(*(column[starts] for column in anchors))._replace(
-        last_places=np.maximum.reduceat(anchors.last_places, starts),
-        windows=np.add.reduceat(anchors.windows, starts),
-    )
-
-
 def _suffixes(length: int, depth: int, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """The anchors of some texts. Of equal heads, one goes on to meet the rest of the corpus.
 
-    The others are known to be shared, and a salt spreads them, however common their head is.
+    The others are known to tie, and a salt spreads them, however common their head is.
     """
     data, offsets = utf8_bytes(docs["text"])
     if len(data) < length:
         return
     anchors = find_anchors(data, offsets, length, depth)
-    count = len(anchors.heads)
-    heads = pa.Array.from_buffers(pa.binary(depth), count, [None, pa.py_buffer(anchors.heads)])
+    pieces = -(-anchors.windows // _MOST_WINDOWS)
+    rows, skipped = np.repeat(np.arange(len(pieces)), pieces), ranges(0, pieces) * _MOST_WINDOWS
+    owners, head_bytes = anchors.owners[rows], pa.py_buffer(anchors.heads[rows])
+    heads = pa.Array.from_buffers(pa.binary(depth), len(rows), [None, head_bytes])
     codes = heads.dictionary_encode().indices.to_numpy()
     _, firsts, uses = np.unique(codes, return_index=True, return_counts=True)
+    is_periodic = (anchors.last_places > anchors.places)[rows]
     yield pa.record_batch(
         {
             "head": heads.cast(pa.binary()),
-            "salt": np.arange(count) - firsts[codes],
-            "doc_id": docs["doc_id"].take(anchors.owners),
-            "place": (anchors.places - offsets[anchors.owners]).astype(np.int32),
-            "is_shared": (uses[codes] > 1) | (anchors.last_places > anchors.places),
+            "salt": np.arange(len(rows)) - firsts[codes],
+            "doc_id": docs["doc_id"].take(owners),
+            "start": (anchors.firsts[rows] + skipped - offsets[owners]).astype(np.int32),
+            "windows": np.minimum(anchors.windows[rows] - skipped, _MOST_WINDOWS).astype(np.int32),
+            "is_tied": (uses[codes] > 1) | is_periodic,
         }
     )

@@ -6,8 +6,8 @@ import random
 
 import pytest
 
-from shelfwork.llm import queries, suffix_index
-from shelfwork.llm.repeats import remove_repeats
+from shelfwork.llm import anchors, queries
+from shelfwork.llm.repeats import cut_repeats, remove_repeats
 from shelfwork.llm.suffix_index import SuffixIndex
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents, edited, sample, words
@@ -27,7 +27,7 @@ def outcomes(result) -> list[tuple]:
 def test_removed_bytes_equal_those_of_a_plain_search(
     spark, monkeypatch, length, depth, batches, crowd
 ):
-    monkeypatch.setattr(suffix_index, "_BLOCK_WINDOWS", 700)
+    monkeypatch.setattr(anchors, "_BLOCK_WINDOWS", 700)
     rng = random.Random(length)
     passage, original = " ".join(words(rng, 60)), words(rng, 300)
     texts = [" ".join([*words(rng, 9), passage, *words(rng, n % 4)]) for n in range(80)]
@@ -70,8 +70,35 @@ def test_levels_merge_like_a_binary_counter_and_forget_nothing(spark):
             matches = index.add(documents(spark, [(doc_id, text)]))
             matched.append({row.doc_id for row in matches.collect()})
             sizes.append([level.batches for level in index.levels])
-        scan = plan_of(index._merge_scan(*index.levels))
+        scan = plan_of(index._merge_scan(*(level.table for level in index.levels)))
         assert "SortMergeJoin" in scan and "Exchange" not in scan
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
-    assert matched == [set(), set(), set(), set(), {0, 4}]
+    assert matched == [set(), set(), set(), set(), {4}]
     assert spark.catalog.listTables(pattern="suffixes_*") == []
+
+
+def test_each_batch_gets_its_repeats_as_it_is_added_whatever_its_ids(spark, large):
+    rng = random.Random(1)
+    passage, lone, original = " ".join(words(rng, 30)), " ".join(words(rng, 90)), words(rng, 120)
+
+    def around(count: int) -> list[str]:
+        return [" ".join([*words(rng, 9), passage, *words(rng, 9)]) for _ in range(count)]
+
+    # The passage's heads are lone at first, then tied, then crowded, and at last met just once.
+    second = around(3)
+    batches = [
+        [*around(1), lone, " ".join(original), "ab" * 3000],
+        [*second, " ".join(edited(rng, original, 3)), *ODD_TEXTS],
+        [],
+        [*around(40), "ba" * 60],
+        [second[2], lone[37:300], lone[400:499], " ".join(edited(rng, original, 2))],
+    ]
+    expected = plain.without_repeats(
+        [((nth, row), text) for nth, texts in enumerate(batches) for row, text in enumerate(texts)],
+        100,
+    )
+    with SuffixIndex(spark, crowd=10, shards=3) as index:
+        for nth, texts in enumerate(batches):
+            docs = documents(spark, enumerate(texts))
+            found = dict(outcomes(cut_repeats(docs, index.add(docs))))
+            assert found == {row: expected[nth, row] for row in range(len(texts))}
