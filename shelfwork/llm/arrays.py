@@ -56,6 +56,12 @@ def strings_at(data: np.ndarray | bytes, offsets: np.ndarray) -> pa.Array:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, *buffers)
 
 
+def fixed_width(strings: np.ndarray) -> pa.Array:
+    """NumPy byte strings as Arrow ones, trailing zero bytes included, without copying them."""
+    buffers = [None, pa.py_buffer(strings)]
+    return pa.Array.from_buffers(pa.binary(strings.itemsize), len(strings), buffers)
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string, the same on every machine."""
     values = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

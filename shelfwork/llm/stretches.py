@@ -2,7 +2,7 @@
 
 A *stretch* is the text of the consecutive windows that picked one anchor. Equal windows can only
 lie in stretches of one head, so those are brought together by its hash, the `key`, and their
-windows are sorted. Bytes decide, never hashes. A stretch `is_new` if it lies in the batch at hand;
+windows are matched. Bytes decide, never hashes. A stretch `is_new` if it lies in the batch at hand;
 all others count as earlier. One without `bytes` is known to be a repeat, and only passes through.
 """
 
@@ -15,12 +15,19 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwork.llm.anchors import substrings
-from shelfwork.llm.arrays import hash_strings, offsets_of, ranges, run_starts, utf8_bytes
-from shelfwork.llm.frames import id_and_text, let, lookup_side, map_batches, map_groups, store
+from shelfwork.llm.arrays import (
+    fixed_width,
+    hash_strings,
+    offsets_of,
+    ranges,
+    run_starts,
+    utf8_bytes,
+)
+from shelfwork.llm.frames import id_and_text, lookup_side, map_batches, map_groups, store
 
 TEXT = ["doc_id", "version"]
 
@@ -41,24 +48,14 @@ def fetch(ties: DataFrame, new: DataFrame, earlier: Sequence[DataFrame], length:
     """
     pointer = F.struct("start", "windows", F.xxhash64("head"))
     pointer = pointer.cast("struct<start: long, windows: int, key: long>")
-    pointers = F.sort_array(F.collect_set(pointer)).alias("pointers")
-    wanted = store(ties.groupBy("is_new", "doc_id").agg(pointers))
+    wanted = store(ties.groupBy("is_new", "doc_id").agg(F.collect_set(pointer).alias("pointers")))
     texts = reduce(
         DataFrame.union,
         (batch.withColumn("is_new", F.lit(batch is new)) for batch in [*earlier, new]),
     )
     texts = texts.join(lookup_side(wanted.select("doc_id")), "doc_id", "left_semi")
-
-    def cut(data: Column) -> Column:
-        def stretch(at: Column) -> Column:
-            content = F.substring(data, at["start"].cast("int") + 1, at["windows"] + (length - 1))
-            return at.withField("bytes", content)
-
-        return F.transform("pointers", stretch)
-
     found = texts.join(wanted, ["is_new", "doc_id"]).withColumn("version", F.xxhash64("text"))
-    found = found.select("is_new", *TEXT, let(F.col("text").cast("binary"), cut).alias("cuts"))
-    return store(map_batches(found, partial(_unpacked, length), _SCHEMA))
+    return store(map_batches(found, partial(_cut, length), _SCHEMA))
 
 
 def merge_variants(*fetched: DataFrame) -> DataFrame:
@@ -77,9 +74,10 @@ def repeated_spans(
     is_open = F.col("bytes").isNotNull()
     rows = reduce(DataFrame.union, map(_as_earlier, known), fetched.where(is_open))
     heads = rows.groupBy("key").agg(F.count("*").alias("uses"), F.bool_or("is_new").alias("is_met"))
-    rows = rows.join(store(heads.where(F.col("uses") > crowd)), "key", "left")
-    rows = rows.where("is_met IS NOT FALSE").selectExpr(*_COLUMNS, "uses IS NOT NULL AS is_crowded")
-    dealt = map_batches(rows, partial(_split_crowds, length), _SCHEMA)
+    crowds = store(heads.where(F.col("uses") > crowd))
+    crowded = rows.join(crowds.where("is_met"), "key", "left_semi")
+    windows = map_batches(crowded, partial(_split_crowds, length), _SCHEMA)
+    dealt = rows.join(crowds, "key", "left_anti").union(windows)
     spans = map_groups(dealt, "key", partial(_repeats, length), _SCHEMA, shards)
     by_text = spans.union(fetched.where(~is_open)).groupBy(*TEXT)
     return by_text.agg(F.collect_set(F.struct("start", "end")).alias("spans"))
@@ -107,20 +105,23 @@ def _as_earlier(stretches: DataFrame) -> DataFrame:
     )
 
 
-def _unpacked(length: int, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    cuts = texts["cuts"].flatten()
-    owners = texts.select(["is_new", *TEXT]).take(pc.list_parent_indices(texts["cuts"]))
-    keys, starts, contents = (pc.struct_field(cuts, name) for name in ("key", "start", "bytes"))
-    sizes = pc.binary_length(contents)
-    columns = [keys, *owners.columns, starts, pc.add(starts, sizes), contents]
-    stretches = pa.record_batch(columns, _COLUMNS)
-    yield from _set_copies_aside(stretches.filter(pc.greater_equal(sizes, length)))
+def _cut(length: int, texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    data, offsets = utf8_bytes(texts["text"])
+    rows = pc.list_parent_indices(texts["pointers"]).to_numpy()
+    starts, windows, keys = (field.to_numpy() for field in texts["pointers"].flatten().flatten())
+    ends = np.minimum(starts + windows + (length - 1), np.diff(offsets)[rows])
+    fitting = np.flatnonzero(ends - starts >= length)
+    # In the order of the text, neighbours overlap, and so they compress well.
+    order = fitting[np.argsort((offsets[rows] + starts)[fitting])]
+    rows, starts, ends = rows[order], starts[order], ends[order]
+    owners = texts.select(["is_new", *TEXT]).take(rows)
+    contents = byte_slices(data, offsets[rows] + starts, offsets[rows] + ends)
+    columns = [keys[order], *owners.columns, starts, ends, contents]
+    yield from _set_copies_aside(pa.record_batch(columns, _COLUMNS))
 
 
-def _split_crowds(length: int, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    stretches = rows.select(_COLUMNS)
-    yield stretches.filter(pc.invert(rows["is_crowded"]))
-    distinct, copies = _set_copies_aside(stretches.filter(rows["is_crowded"]))
+def _split_crowds(length: int, stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    distinct, copies = _set_copies_aside(stretches)
     yield copies
     for some in _bounded(distinct.sort_by("key"), length, whole_keys=False):
         yield from _set_copies_aside(_single_windows(some, length))
@@ -134,41 +135,37 @@ def _repeats(length: int, stretches: pa.RecordBatch) -> Iterator[pa.RecordBatch]
     yield copies
     undecided = pc.is_in(distinct["key"], distinct["key"].filter(distinct["is_new"]))
     for some in _bounded(distinct.filter(undecided), length, whole_keys=True):
-        data, places, rows, starts = _windows(some, length)
-        windows = substrings(data, length)[places]
-        order = np.argsort(windows, kind="stable")
-        kind_starts = run_starts(windows[order])
-        kinds = np.empty(len(order), np.int64)
-        kinds[order] = np.repeat(kind_starts, np.diff(kind_starts, append=len(order)))
-        is_later = _is_later(kinds, _text_ranks(some)[rows] + starts)
-        yield _spans(some, rows[is_later], starts[is_later], starts[is_later] + length)
+        windows, rows, starts = _windows(some, length)
+        ranks = _text_ranks(some)
+        is_later = _is_later(_kinds(windows), ranks[rows] + starts)
+        yield _spans(some, ranks, rows[is_later], starts[is_later], starts[is_later] + length)
 
 
 def _set_copies_aside(stretches: pa.RecordBatch) -> tuple[pa.RecordBatch, pa.RecordBatch]:
     """The first of each set of equal stretches, and the spans of the later ones that are new."""
-    kinds = stretches["bytes"].dictionary_encode().indices.to_numpy()
+    kinds, ranks = _kinds(stretches["bytes"]), _text_ranks(stretches)
     starts, ends = stretches["start"].to_numpy(), stretches["end"].to_numpy()
-    is_later = _is_later(kinds, _text_ranks(stretches) + starts)
+    is_later = _is_later(kinds, ranks + starts)
     earliest = np.flatnonzero(~is_later)
     firsts = np.sort(earliest[np.unique(kinds[earliest], return_index=True)[1]])
-    spans = _spans(stretches, np.flatnonzero(is_later), starts[is_later], ends[is_later])
+    spans = _spans(stretches, ranks, np.flatnonzero(is_later), starts[is_later], ends[is_later])
     return stretches.take(firsts), spans
 
 
 def _single_windows(stretches: pa.RecordBatch, length: int) -> pa.RecordBatch:
-    data, places, rows, starts = _windows(stretches, length)
-    windows = byte_slices(data, places, places + length)
+    windows, rows, starts = _windows(stretches, length)
     texts = stretches.select(["is_new", *TEXT]).take(rows)
-    keys = hash_strings(windows).view(np.int64)
-    return pa.record_batch([keys, *texts.columns, starts, starts + length, windows], _COLUMNS)
+    keys, contents = hash_strings(windows).view(np.int64), windows.cast(pa.binary())
+    return pa.record_batch([keys, *texts.columns, starts, starts + length, contents], _COLUMNS)
 
 
-def _windows(stretches: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
-    """The stretches' bytes and, for each window, its place in them, row and start in its text."""
+def _windows(stretches: pa.RecordBatch, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """For each window of the stretches: its bytes, its row and its start in its text."""
     data, offsets = utf8_bytes(stretches["bytes"])
     counts = np.diff(offsets) - length + 1
     rows, steps = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-    return data, offsets[rows] + steps, rows, stretches["start"].to_numpy()[rows] + steps
+    windows = fixed_width(substrings(data, length)[offsets[rows] + steps])
+    return windows, rows, stretches["start"].to_numpy()[rows] + steps
 
 
 def _bounded(stretches: pa.RecordBatch, length: int, whole_keys: bool) -> Iterator[pa.RecordBatch]:
@@ -189,6 +186,11 @@ def _text_ranks(stretches: pa.RecordBatch) -> np.ndarray:
     return ranks << 32
 
 
+def _kinds(contents: pa.Array) -> np.ndarray:
+    """A number for each of the byte strings, which only equal ones share."""
+    return contents.dictionary_encode().indices.to_numpy()
+
+
 def _is_later(kinds: np.ndarray, positions: np.ndarray) -> np.ndarray:
     earliest = np.full(len(kinds), np.iinfo(np.int64).max)
     np.minimum.at(earliest, kinds, positions)
@@ -196,12 +198,16 @@ def _is_later(kinds: np.ndarray, positions: np.ndarray) -> np.ndarray:
 
 
 def _spans(
-    stretches: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    stretches: pa.RecordBatch,
+    ranks: np.ndarray,
+    rows: np.ndarray,
+    starts: np.ndarray,
+    ends: np.ndarray,
 ) -> pa.RecordBatch:
     """Known repeats for these spans in the texts of those rows, if new, joined where they touch."""
     is_new = stretches["is_new"].to_numpy(zero_copy_only=False)[rows]
     rows, starts, ends = rows[is_new], starts[is_new], ends[is_new]
-    bases = _text_ranks(stretches)[rows]
+    bases = ranks[rows]
     firsts, reach = covered_runs(bases + starts, bases + ends)
     texts = stretches.select(["is_new", *TEXT]).take(rows[firsts])
     starts, ends = starts[firsts], reach - bases[firsts]

@@ -13,25 +13,27 @@ heads occur once and just point into their text. Where heads tie, the comparison
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwork import files, sizing
 from shelfwork.llm import stretches
 from shelfwork.llm.anchors import find_anchors
-from shelfwork.llm.arrays import ranges, utf8_bytes
-from shelfwork.llm.frames import freeing_shuffles, id_and_text, map_batches, store
+from shelfwork.llm.arrays import fixed_width, ranges, utf8_bytes
+from shelfwork.llm.frames import freeing_shuffles, id_and_text, map_batches, store, switched_on
 from shelfwork.scratch import discard, discarding_steps, new_folder, reusable
 
 _KEY = ["head", "salt"]
 _POINTER = ["doc_id", "start", "windows"]
 # In text with a short period any number of windows pick one head; a suffix stands for this many.
 _MOST_WINDOWS = 1024
+# Without this, Spark sorts the files of a sorted table again before it merges them.
+_TRUST_ORDER = "spark.sql.legacy.bucketedTableScan.outputOrdering"
 
 
 class Level(NamedTuple):
@@ -85,18 +87,15 @@ class SuffixIndex:
         one under a smaller id or further left. Spans count UTF-8 bytes and may overlap. A text is
         named by `doc_id` and `version`, its hash. Rows with a null id or text are not indexed.
         """
-        self._merge_equal_levels()
+        with switched_on(self._spark, _TRUST_ORDER):
+            self._merge_equal_levels()
         # Salts follow the order of the rows, which a retried task repeats only if it reads files.
         texts = reusable(id_and_text(docs).dropna())
         with discarding_steps() as keep:
             table = self._write(self._sorted_suffixes(texts))
-            within = self._spark.table(table).where("is_tied")
-            ties = reduce(
-                DataFrame.union,
-                (self._merge_scan(table, level.table) for level in self.levels),
-                within.selectExpr("head", "true AS is_new", *_POINTER),
-            )
-            around = keep(stretches.fetch(ties, texts, self._texts, self.length))
+            ties = self._merge_scan(table, *(level.table for level in self.levels))
+            with switched_on(self._spark, _TRUST_ORDER):
+                around = keep(stretches.fetch(ties, texts, self._texts, self.length))
             known = [level.variants for level in self.levels]
             spans = stretches.repeated_spans(around, known, self.length, self.crowd, self._shards)
             spans = keep(store(spans))
@@ -119,15 +118,25 @@ class SuffixIndex:
         )
 
     def _leaders(self, table: str, name: str) -> DataFrame:
-        suffix = F.struct("is_tied", *_POINTER).alias(name)
-        return self._spark.table(table).where("leads").select(*_KEY, suffix)
-
-    def _merge_scan(self, new: str, old: str) -> DataFrame:
-        """The suffixes that tie across two arrays, but for those that tied within their own."""
-        met = self._leaders(new, "ours").hint("merge").join(self._leaders(old, "theirs"), _KEY)
-        sides = met.selectExpr("head", "stack(2, true, ours, false, theirs) AS (is_new, suffix)")
-        untied = sides.select("head", "is_new", "suffix.*").where("NOT is_tied")
-        return untied.select("head", "is_new", *_POINTER)
+        return self._spark.table(table).where("leads").drop("leads").hint("merge").alias(name)
+
+    def _merge_scan(self, new: str, *levels: str) -> DataFrame:
+        """In one pass, the new suffixes that tie with any, and older ones that had not tied yet."""
+        met = self._spark.table(new).alias("ours")
+        names = [f"level_{nth}" for nth in range(len(levels))]
+        for table, name in zip(levels, names):
+            equal = [F.col(f"ours.{column}") == F.col(f"{name}.{column}") for column in _KEY]
+            met = met.join(self._leaders(table, name), equal, "left")
+        met = met.where(" OR ".join(["ours.is_tied", *(f"{n}.is_tied IS NOT NULL" for n in names)]))
+
+        def side(name: str, is_wanted: Column) -> list[Column]:
+            return [is_wanted, F.lit(name == "ours"), *(F.col(f"{name}.{c}") for c in _POINTER)]
+
+        sides = side("ours", F.lit(True))
+        for name in names:
+            sides += side(name, F.col("leads") & ~F.col(f"{name}.is_tied"))
+        stacked = F.stack(F.lit(1 + len(names)), *sides).alias("is_wanted", "is_new", *_POINTER)
+        return met.select("ours.head", stacked).where("is_wanted").drop("is_wanted")
 
     def _merge_equal_levels(self) -> None:
         """Merging waits for the next batch, because a level is only ever read for one.
@@ -136,10 +145,10 @@ class SuffixIndex:
         """
         while len(self.levels) > 1 and self.levels[-1].batches == self.levels[-2].batches:
             older, newer = self.levels[-2:]
-            both = self._leaders(older.table, "older").hint("merge")
+            both = self._leaders(older.table, "older")
             both = both.join(self._leaders(newer.table, "newer"), _KEY, "full")
-            merged = both.selectExpr(*_KEY, "coalesce(older, newer) AS suffix")
-            table = self._write(merged.selectExpr(*_KEY, "suffix.*", "true AS leads"))
+            suffix = (f"coalesce(older.{c}, newer.{c}) AS {c}" for c in ["is_tied", *_POINTER])
+            table = self._write(both.selectExpr(*_KEY, *suffix, "true AS leads"))
             variants = store(stretches.merge_variants(older.variants, newer.variants))
             self.levels[-2:] = [Level(2 * older.batches, table, variants)]
             for level in (older, newer):
@@ -172,8 +181,7 @@ def _suffixes(length: int, depth: int, docs: pa.RecordBatch) -> Iterator[pa.Reco
     anchors = find_anchors(data, offsets, length, depth)
     pieces = -(-anchors.windows // _MOST_WINDOWS)
     rows, skipped = np.repeat(np.arange(len(pieces)), pieces), ranges(0, pieces) * _MOST_WINDOWS
-    owners, head_bytes = anchors.owners[rows], pa.py_buffer(anchors.heads[rows])
-    heads = pa.Array.from_buffers(pa.binary(depth), len(rows), [None, head_bytes])
+    owners, heads = anchors.owners[rows], fixed_width(anchors.heads[rows])
     codes = heads.dictionary_encode().indices.to_numpy()
     _, firsts, uses = np.unique(codes, return_index=True, return_counts=True)
     is_periodic = (anchors.last_places > anchors.places)[rows]

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from shelfwork.llm import anchors, queries
+from shelfwork.llm import anchors, queries, suffix_index
 from shelfwork.llm.repeats import cut_repeats, remove_repeats
 from shelfwork.llm.suffix_index import SuffixIndex
 from tests.llm import plain
@@ -70,8 +70,9 @@ def test_levels_merge_like_a_binary_counter_and_forget_nothing(spark):
             matches = index.add(documents(spark, [(doc_id, text)]))
             matched.append({row.doc_id for row in matches.collect()})
             sizes.append([level.batches for level in index.levels])
-        scan = plan_of(index._merge_scan(*(level.table for level in index.levels)))
-        assert "SortMergeJoin" in scan and "Exchange" not in scan
+        with settings(spark, {suffix_index._TRUST_ORDER: "true"}):
+            scan = plan_of(index._merge_scan(*(level.table for level in index.levels)))
+        assert "SortMergeJoin" in scan and "Exchange" not in scan and "Sort " not in scan
     assert sizes == [[1], [1, 1], [2, 1], [2, 1, 1], [4, 1]]
     assert matched == [set(), set(), set(), set(), {4}]
     assert spark.catalog.listTables(pattern="suffixes_*") == []
