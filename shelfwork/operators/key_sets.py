@@ -4,17 +4,21 @@ A join reads all of a table to find a few of its rows. A filter with literals do
 it against folder names, and Parquet against the bounds, dictionaries and Bloom filters of row
 groups and the bounds of pages. So a few keys are listed, and more are covered by a few ranges that
 leave out the widest gaps between them. What is collected for that is bounded; the keys are not.
+
+This serves whole numbers, dates and text. Keys of any other type are found by the join alone.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
+from heapq import nlargest
 from itertools import pairwise
 from statistics import median_low
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StringType
+from pyspark.sql.types import DataType, DateType, IntegralType, StringType
 
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.scratch import reusable
@@ -22,8 +26,28 @@ from shelfwork.scratch import reusable
 MOST_LISTED = 1000
 MOST_RANGES = 32
 
-# Whole numbers are binned by their distance from a middle one, in so many bins per doubling.
+# Keys are binned by their distance from a middle one, in so many bins per doubling.
 _BINS_PER_DOUBLING = 64
+# Texts that agree in so many first bytes count as having no gap between them.
+_TELLING_BYTES = 32
+
+
+class _Form(NamedTuple):
+    """SQL that turns a key into a number or bytes of the same order, and such a value back."""
+
+    plain: str
+    typed: str
+
+    def literal(self, key: int | bytes) -> str:
+        """Text goes by its bytes, which need no escaping."""
+        return self.typed.format(key if isinstance(key, int) else f"X'{key.hex()}'")
+
+
+_WHOLE_NUMBER = _Form("key", "{}")
+_FORMS = {
+    DateType(): _Form("unix_date(key)", "date_from_unix_date({})"),
+    StringType(): _Form("binary(key)", "string({})"),
+}
 
 
 class KeySet:
@@ -35,7 +59,7 @@ class KeySet:
     def __init__(self, values: DataFrame, kind: DataType):
         typed = values.toDF("given").select("given", F.col("given").try_cast(kind).alias("key"))
         self.rows = reusable(typed.where("key = given").select("key").distinct())
-        self._kind = kind
+        self._form = _WHOLE_NUMBER if isinstance(kind, IntegralType) else _FORMS.get(kind)
 
     def select(self, rows: DataFrame, column: str, hot: HotKeys | None = None) -> DataFrame:
         """The rows whose `column` holds one of the keys. `hot` is passed on to any `skew_join`."""
@@ -47,38 +71,36 @@ class KeySet:
 
     def narrow(self, rows: DataFrame, column: str) -> DataFrame:
         """At least the rows whose `column` holds one of the keys, chosen by a filter alone."""
-        if not self._has_literals:
+        if self._form is None:
             return rows
-        if not self._is_listed:
-            within = (f"`{column}` >= {low} AND `{column}` <= {high}" for low, high in self._ranges)
-            return rows.where(" OR ".join(within))
-        return rows.where(f"`{column}` IN ({', '.join(map(_literal, self._some)) or 'NULL'})")
+        literal = self._form.literal
+        if self._is_listed:
+            return rows.where(f"`{column}` IN ({', '.join(map(literal, self._some)) or 'NULL'})")
+        within = (
+            f"`{column}` >= {literal(low)} AND `{column}` <= {literal(high)}"
+            for low, high in self._ranges
+        )
+        return rows.where(" OR ".join(within))
 
     @property
-    def _has_literals(self) -> bool:
-        return isinstance(self._kind, IntegralType) or self._kind == StringType()
+    def _is_listed(self) -> bool:
+        return self._form is not None and len(self._some) <= MOST_LISTED
 
     @property
-    def _is_listed(self) -> bool:
-        return self._has_literals and len(self._some) <= MOST_LISTED
+    def _plain(self) -> DataFrame:
+        return self.rows.selectExpr(f"{self._form.plain} AS key")
 
     @cached_property
     def _some(self) -> list[int | bytes]:
-        exact = "key" if isinstance(self._kind, IntegralType) else "binary(key)"
-        return [key for (key,) in self.rows.selectExpr(exact).take(MOST_LISTED + 1)]
+        return [key for (key,) in self._plain.take(MOST_LISTED + 1)]
 
     @cached_property
-    def _ranges(self) -> list[tuple[str, str]]:
-        if not isinstance(self._kind, IntegralType):
-            low, high = self.rows.selectExpr("binary(min(key))", "binary(max(key))").first()
-            return [(_literal(low), _literal(high))]
-        away = F.col("key").cast("double") - median_low(self._some)
-        place = F.floor(F.sign(away) * F.log2(1 + F.abs(away)) * _BINS_PER_DOUBLING)
-        bins = self.rows.groupBy(place).agg(F.min("key"), F.max("key")).collect()
-        _, lows, highs = zip(*sorted(bins))
-        by_gap = sorted(range(1, len(lows)), key=lambda nth: highs[nth - 1] - lows[nth])
-        cuts = [0, *sorted(by_gap[: MOST_RANGES - 1]), len(lows)]
-        return [(_literal(lows[first]), _literal(highs[end - 1])) for first, end in pairwise(cuts)]
+    def _ranges(self) -> list[tuple[int | bytes, int | bytes]]:
+        bins = self._plain.groupBy(_bin(F.col("key"), median_low(self._some)).alias("bin"))
+        lows, highs = zip(*sorted(bins.agg(F.min("key"), F.max("key")).drop("bin").collect()))
+        gaps = {n: _position(lows[n]) - _position(highs[n - 1]) for n in range(1, len(lows))}
+        cuts = [0, *sorted(nlargest(MOST_RANGES - 1, gaps, key=gaps.get)), len(lows)]
+        return [(lows[first], highs[end - 1]) for first, end in pairwise(cuts)]
 
 
 def keys_for(rows: DataFrame, column: str, values: DataFrame) -> KeySet:
@@ -91,6 +113,26 @@ def with_keys(rows: DataFrame, column: str, values: DataFrame) -> DataFrame:
     return keys_for(rows, column, values).select(rows, column)
 
 
-def _literal(key: int | bytes) -> str:
-    """Text goes by its bytes, which need no escaping."""
-    return str(key) if isinstance(key, int) else f"string(X'{key.hex()}')"
+def _bin(key: Column, middle: int | bytes) -> Column:
+    """One of a bounded number of intervals of keys, which get narrower towards the middle key."""
+    if isinstance(middle, int):
+        return _on_log_scale(key.cast("double") - middle)
+    sizes = range(min(len(middle) + 1, _TELLING_BYTES))
+    starts = F.array(*(F.lit(middle[:size]) for size in sizes))
+    departure = F.size(F.filter(starts, lambda start: F.startswith(key, start)))
+
+    def next_bytes(text: Column) -> Column:
+        return F.conv(F.rpad(F.hex(F.substring(text, departure, 2)), 4, "0"), 16, 10).cast("int")
+
+    return F.struct(departure, _on_log_scale(next_bytes(key) - next_bytes(F.lit(middle))))
+
+
+def _on_log_scale(away: Column) -> Column:
+    return F.floor(F.sign(away) * F.log2(1 + F.abs(away)) * _BINS_PER_DOUBLING)
+
+
+def _position(key: int | bytes) -> int:
+    """Where a key lies on a line, on which gaps can be measured."""
+    if isinstance(key, int):
+        return key
+    return int.from_bytes(key[:_TELLING_BYTES].ljust(_TELLING_BYTES, b"\0"), "big")

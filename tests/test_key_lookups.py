@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from datetime import date
 from pathlib import Path
 
@@ -72,6 +73,37 @@ def test_many_keys_with_stragglers_skip_the_files_between_them(spark, large, tmp
     assert rows_read(spark, found) <= 3 * 5000 + len(keys)
 
 
+def test_many_text_keys_with_stragglers_skip_the_files_between_them(spark, large, tmp_path):
+    path, first = str(tmp_path / "rows"), 9_780_000_000_000
+    rows = spark.range(200_000, numPartitions=40).selectExpr(f"string({first} + id) AS isbn", "id")
+    rows.write.parquet(path)
+    stored = [(str(first + n), n) for n in (3, 70_001, *range(196_000, 200_000, 2))]
+    keys = ["", "0X", "978", "none", *(isbn for isbn, _ in stored)]
+    found = lookup(spark.read.parquet(path), "isbn", column_of(spark, keys, "string"), ["id"])
+    assert_rows(found, stored)
+    assert rows_read(spark, found) <= 3 * 5000 + len(keys)
+
+
+@pytest.mark.parametrize("shared", ["", "é" * 31, "x" * 100])
+def test_ranges_cover_every_text_key_whatever_its_bytes(spark, shared):
+    rng = random.Random(len(shared))
+    letters = "\0 'aZ\x7féè\uffff\U0001f4da"
+    texts = {shared + "".join(rng.choices(letters, k=rng.randrange(7))) for _ in range(4000)}
+    rows = column_of(spark, {"", *texts}, "string")
+    keys = key_sets.keys_for(rows, "wanted", rows)
+    assert len(texts) > key_sets.MOST_LISTED
+    assert rows_of(keys.narrow(rows, "wanted")) == rows_of(rows)
+
+
+def test_a_dataframe_of_days_opens_only_their_partitions(spark, any_number_of_keys, out_dir):
+    rows = spark.range(2000).selectExpr("id", "DATE '1969-12-22' + int(id % 20) AS day")
+    tables.append_clustered(rows, out_dir, Layout("day"))
+    days = [date(1, 1, 1), date(1969, 12, 23), date(1970, 1, 9)]
+    found = tables.lookup_table(spark, out_dir, column_of(spark, days, "date"))
+    assert rows_of(found) == rows_of(rows.where("id % 20 IN (1, 18)"))
+    assert rows_read(spark, found) <= 200 + len(days)
+
+
 def test_a_dataframe_of_keys_opens_only_their_buckets(spark, any_size, any_number_of_keys, out_dir):
     rows = spark.range(4000).selectExpr("id", "concat('Tomo ', id % 1999) AS title")
     tables.append_clustered(rows, out_dir, BY_TITLE)
