@@ -36,6 +36,14 @@ def append_clustered(
     return scan_table(spark, path)
 
 
+def rearrange_table(
+    spark: SparkSession, path: str, key: str = "title", buckets: int = 16
+) -> DataFrame:
+    """Give an archive this key and number of buckets, or merge its small appends if it has them."""
+    tables.rearrange_table(spark, path, Layout(key, buckets or None))
+    return scan_table(spark, path)
+
+
 def scan_table(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
     """All rows of an archive, with all its columns or just the given ones."""
     return with_doubles(tables.scan_table(spark, path, columns or None))

@@ -33,6 +33,21 @@ def append_clustered(rows: DataFrame, path: str, layout: Layout) -> None:
             transaction.replace(_ROWS, rows, layout)
 
 
+def rearrange_table(spark: SparkSession, path: str, layout: Layout) -> None:
+    """Arrange a table for lookups by another key, or in more buckets now that it has grown.
+
+    If it is laid out like that already, only its small appends are merged, so that a lookup opens
+    fewer files. The rows stay as they are, and readers see the old files until all are written.
+    """
+    table = Warehouse(spark, path)
+    rows = table.read(_ROWS)
+    with table.transaction() as transaction:
+        if table.layout(_ROWS) == layout:
+            transaction.compact(_ROWS)
+        else:
+            transaction.replace(_ROWS, rows, layout)
+
+
 def scan_table(
     spark: SparkSession, path: str, columns: Sequence[str | int] | None = None
 ) -> DataFrame:

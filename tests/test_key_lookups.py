@@ -154,6 +154,22 @@ def test_after_many_appends_a_lookup_skips_the_row_groups_that_lack_its_key(
         assert rows_read(spark, tables.lookup_table(spark, out_dir, titles[:1])) > 200 * 9
 
 
+def test_an_archive_is_rearranged_without_changing_its_rows(spark, out_dir):
+    rows = spark.range(900).selectExpr("id % 450 AS id", "string(nullif(id % 50, 0)) AS title")
+    for nth in range(3):
+        tables.append_clustered(rows.where(f"id % 3 = {nth}"), out_dir, Layout("title", 2))
+    appended = tables.scan_table(spark, out_dir)
+    merged = archives.rearrange_table(spark, out_dir, "title", 2)
+    assert len(merged.inputFiles()) < len(appended.inputFiles()) / 2
+    assert rows_of(merged) == rows_of(appended) == rows_of(rows)
+
+    assert rows_of(archives.rearrange_table(spark, out_dir, "id", 8)) == rows_of(rows)
+    tables.append_clustered(rows.where("id = 7"), out_dir, Layout("id", 8))
+    found = tables.lookup_table(spark, out_dir, [7])
+    assert_rows(found, [(7, "7")] * 4)
+    assert rows_read(spark, found) < 900 / 4
+
+
 def test_an_archive_is_searched_for_the_keys_in_a_file(spark, awkward_dir, tmp_path, out_dir):
     stored = archives.append_clustered(spark, awkward_dir, out_dir, key="book_id", buckets=4)
     keys = sorted(book for (book,) in rows_of(stored, "book_id"))[:3]
