@@ -130,6 +130,7 @@ def test_the_sample_round_trips_with_one_encoding_and_no_shuffle(spark):
     assert_rows(found, expected)
     docs = queries.read_table(spark, sample_dir("sf0.001"), "documents")
     staged = stages.encode_tokens(spark, docs, "unused")
-    assert_rows(staged.drop("token_ids"), [(*row[:2], row[3]) for row in expected])
+    kept = {row[0]: row for row in sample(spark, "documents", *docs.drop("text").columns)}
+    assert_rows(staged.drop("token_ids"), [(*kept[row[0]], row[1], row[3]) for row in expected])
     for plan in map(plan_of, (found, staged)):
         assert plan.count("(text#") == 1 and "Exchange" not in plan
