@@ -57,13 +57,22 @@ def token_round_trips(
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's findings as `kind:start:end`, with counts and a digest of the base ones."""
+    """Each document's matches as `kind:start:end`, with counts and a digest of the base ones.
+
+    A span is the whole match, so that of an assignment begins at its name.
+    """
 
     def of_kinds(*rules: secrets.Rule) -> Column:
         return F.filter("findings", lambda found: found["kind"].isin([r.kind for r in rules]))
 
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"]))
+        matches = F.transform(
+            findings,
+            lambda f: F.struct(*(f[n].alias(n) for n in ("match_start", "rule", "kind", "end"))),
+        )
+        spans = F.transform(
+            F.sort_array(matches), lambda m: F.concat_ws(":", m["kind"], m["match_start"], m["end"])
+        )
         return F.array_join(spans, ",")
 
     return secrets.scan_secrets(read_table(spark, data_dir, "documents")).select(

@@ -7,10 +7,11 @@ from __future__ import annotations
 
 import random
 import re
+from hashlib import sha256
 
 import pytest
 
-from shelfwork.llm import secrets, stages
+from shelfwork.llm import queries, secrets, stages
 from shelfwork.llm.trigrams import EVERYTHING, Query, build_index, search, trigram_query
 from tests.llm import plain
 from tests.llm.corpus import ODD_TEXTS, documents
@@ -134,3 +135,22 @@ def test_a_private_key_is_masked_whole_whatever_its_headers_and_line_breaks(spar
     masked = secrets.redact_secrets(docs).select("text")
     assert_rows(masked, [("before '[REDACTED]' after",)] * len(keys))
     assert trigram_query(secrets.FORMAT_RULES[0].pattern) != EVERYTHING
+
+
+def test_the_report_spans_whole_matches_in_order_of_their_start(spark, tmp_path):
+    cases = [
+        ("\U0001f4da Token = 'abcdef'", (1, 0, 0), "assign:2:17"),
+        (f"secret={'0' * 24} AKIA{'Z' * 16}", (1, 1, 1), "assign:0:31,hex:7:31,access:32:52"),
+        (f"{'f' * 23}api_key:abcdef", (1, 0, 1), "hex:0:24,assign:23:37"),
+        ("token=short passwd:abcdef", (1, 0, 0), "assign:12:25"),
+        (None, (0, 0, 0), ""),
+    ]
+    docs = documents(spark, enumerate(text for text, _, _ in cases))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert_rows(
+        queries.document_secrets(spark, str(tmp_path)),
+        [
+            (doc_id, *counts, sha256(spans.encode()).hexdigest(), spans)
+            for doc_id, (_, counts, spans) in enumerate(cases)
+        ],
+    )
