@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from shelfwork import sizing
 from shelfwork.functions.columns import named
-from shelfwork.operators.joins import skew_join
+from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.outcomes import first_that_applies, union_all
 from shelfwork.operators.periods import as_date, day_number, join_covering, merge_periods, with_days
+from shelfwork.scratch import materialize
 
 
 def discount_audit(sales: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -117,6 +119,9 @@ def _with_running_totals(readings: DataFrame, sales: DataFrame) -> DataFrame:
     per day first, so a running total has at most one row per calendar day.
     """
     spans = readings.groupBy("isbn").agg(*named(earliest="min(day)", latest="max(day)"))
+    if not sizing.is_small(sales):
+        # Spark calls off the broadcast of spans that only look small, and then splits no hot ISBN.
+        spans = materialize(spans)
     per_day = named(sold="count(*)", priced="count(price)", paid="sum(price)")
     parts = [
         skew_join(sales, spans, "isbn")
@@ -132,11 +137,11 @@ def _with_running_totals(readings: DataFrame, sales: DataFrame) -> DataFrame:
     ]
     # As a struct, the null ISBN of the whole store is a join key like any other.
     running = union_all(parts).selectExpr("struct(isbn, day) AS key", "is_read", *so_far)
-    return skew_join(
-        readings.selectExpr("struct(isbn, day) AS key", "* EXCEPT (isbn, day)"),
-        running.where("is_read"),
-        "key",
-    )
+    keyed = readings.selectExpr("struct(isbn, day) AS key", "* EXCEPT (isbn, day)")
+    # Spark sizes the readings by the discounts' files, though there are three to a discount. Either
+    # side would take dozens of times that size in every task if it were broadcast.
+    totals = running.where("is_read").hint("merge")
+    return skew_join(keyed, totals, "key", hot=HotKeys(keyed, "key"))
 
 
 def publisher_discount_days(discounts: DataFrame, editions: DataFrame) -> DataFrame:
