@@ -9,6 +9,7 @@ from graphlib import TopologicalSorter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwork import sizing
 from shelfwork.operators.joins import HotKeys, skew_join
 from shelfwork.operators.outcomes import first_that_applies, union_all
 from shelfwork.schemas import PAYMENT_METHODS
@@ -31,6 +32,8 @@ Rules = Mapping[str, TableRules]
 # What is wrong with a value, a `number` or a `text`, that its own table holds `n0` times.
 _IS_NO_KEY = "(n0 > 1 OR (number IS NULL AND text IS NULL))"
 _DANGLES = "n0 = 0 AND (number IS NOT NULL OR text IS NOT NULL)"
+# The share of a table's rows that is enough to spot a primary key which crowds it.
+_KEY_SAMPLE = 0.01
 
 # The running store, which credits authors by name and has fixed payment methods.
 STORE_RULES: Rules = {
@@ -151,9 +154,10 @@ def judge_rows(rows: DataFrame, rule: TableRules, faults: Mapping[str, DataFrame
 
 
 def _check_keys(tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
-    """Check all primary and foreign keys by counting each value's uses, in one scan and shuffle.
+    """Check all primary and foreign keys by counting each value's uses, without a join.
 
-    There is no join, and a value used by most rows is summed before it leaves its task.
+    A value used by most rows is summed before it leaves its task. The counts meet in parts whose
+    number grows with the tables, so a task holds about as many values however large they are.
     """
     # The columns that hold each table's keys, its own first.
     users = {target: [(target, rule.primary_key)] for target, rule in rules.items()}
@@ -161,22 +165,43 @@ def _check_keys(tables: Mapping[str, DataFrame], rules: Rules) -> DataFrame:
         for column, target in rule.foreign_keys.items():
             users[target].append((table, column))
 
-    cells, checks = {table: [] for table in rules}, []
+    counted, checks = [], []
     for target, columns in enumerate(users.values()):
         for i, (table, column) in enumerate(columns):
-            is_text = dict(tables[table].dtypes)[column] == "string"
-            value = f"bigint(NULL), {column}" if is_text else f"bigint({column}), string(NULL)"
-            cells[table].append(f"{target}, {i}, {value}")
+            values = tables[table].selectExpr(f"{column} AS value")
+            is_text = dict(values.dtypes)["value"] == "string"
+            number, text = ("NULL", "value") if is_text else ("value", "NULL")
+            counted.append(
+                _uses(values, is_primary=not i).selectExpr(
+                    f"{target} AS target",
+                    f"{i} AS source",
+                    f"bigint({number}) AS number",
+                    f"string({text}) AS text",
+                    "count",
+                )
+            )
             kind, fault = ("foreign_key", _DANGLES) if i else ("primary_key", _IS_NO_KEY)
             checks.append((table, column, kind, f"sum(if(target = {target} AND {fault}, n{i}, 0))"))
-    values = union_all(
-        tables[table].selectExpr(
-            f"stack({len(own)}, {', '.join(own)}) AS (target, source, number, text)"
-        )
-        for table, own in cells.items()
-    )
-    uses = [F.expr(f"count_if(source = {i}) AS n{i}") for i in range(max(map(len, users.values())))]
-    return _report(values.groupBy("target", "number", "text").agg(*uses), checks)
+    key, sources = ("target", "number", "text"), range(max(map(len, users.values())))
+    uses = [F.expr(f"sum(if(source = {i}, count, 0)) AS n{i}") for i in sources]
+    dealt = sizing.in_bounded_parts(union_all(counted), *key)
+    return _report(dealt.groupBy(*key).agg(*uses), checks)
+
+
+def _uses(values: DataFrame, is_primary: bool) -> DataFrame:
+    """Each `value` in one or more rows, whose `count` adds up to how often it is used.
+
+    Primary keys are mostly distinct. Summing those would fill a task's memory and spare the shuffle
+    nothing, so only the ones that crowd their table are summed.
+    """
+    singly = values.selectExpr("value", "1L AS count")
+    if sizing.is_small(values):
+        return singly
+    if not is_primary:
+        return values.groupBy("value").count()
+    hot = HotKeys(values, "value", values.sample(_KEY_SAMPLE, seed=0))
+    is_hot = F.xxhash64("value").isin(list(hot.tiles))
+    return singly.where(~is_hot).union(values.where(is_hot).groupBy("value").count())
 
 
 def _report(rows: DataFrame, checks: Sequence[tuple[str, str, str, str]]) -> DataFrame:

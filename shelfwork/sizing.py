@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 # A table whose files are rewritten one by one gets this many, however small it is.
 FEWEST_FILES = 8
 
+# The keys in files of this size fit a task's memory with ease once they are unpacked.
+_BYTES_PER_GROUPING_TASK = 16 << 20
+_UNKNOWN_BYTES = (1 << 63) - 1
+
 _RESIZING_STEPS = {"Aggregate", "Filter", "Join"}
 _SCANNING_STEPS = {"Filter", "LogicalRelation", "Project", "Range", "Union"}
 
@@ -61,6 +65,19 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
+def in_bounded_parts(rows: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle large rows by key into so many parts that a part does not grow with the input.
+
+    Grouping by those keys then builds no table per input split, and Spark does not merge parts
+    that are small only while compressed. The caller sees to it that no key holds many of the rows.
+    """
+    if is_small(rows):
+        return rows
+    size = input_bytes(rows)
+    needed = size // _BYTES_PER_GROUPING_TASK if size < _UNKNOWN_BYTES else 0
+    return rows.repartition(max(needed, shuffle_partitions(rows.sparkSession)), *keys)
+
+
 def tie_break(rows: DataFrame) -> Column:
     """A number that sets identical rows apart in a shuffle, and is the same when a task is retried.
 

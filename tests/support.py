@@ -122,7 +122,10 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count, when the block ends, the rows that its jobs `read`, `shuffled` and `wrote`."""
+    """Count, when the block ends, the rows that its jobs `read`, `shuffled` and `wrote`.
+
+    `task_memory` is the most bytes that the tasks of any stage held on average.
+    """
     context, work = spark.sparkContext._jsc.sc(), Counter()
     first_job = context.dagScheduler().numTotalJobs()
     yield work
@@ -136,6 +139,8 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
         work.update(shuffled=data.shuffleWriteRecords(), wrote=data.outputRecords())
         work.update(read=data.inputRecords(), bytes_read=data.inputBytes())
         work.update(bytes_shuffled=data.shuffleWriteBytes())
+        held = data.peakExecutionMemory() // max(data.numTasks(), 1)
+        work["task_memory"] = max(work["task_memory"], held)
 
 
 def plan_of(result: DataFrame) -> str:
