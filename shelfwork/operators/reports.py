@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from shelfwork.functions.columns import named
-from shelfwork.operators.joins import skew_join
+from shelfwork.operators.joins import HotKeys, long_tail_join, skew_join
 from shelfwork.operators.numbering import top_k
 from shelfwork.operators.outcomes import union_all
 from shelfwork.schemas import PAYMENT_METHODS, TOTAL
@@ -39,14 +39,15 @@ def sales_with_editions(sales: DataFrame, editions: DataFrame) -> DataFrame:
     sold = ("id", "invoiceid", "user_id", "isbn", "price", "discount_id", "sale_date")
     details = ("book_id", "editorial_name", "language", "info")
     listed = editions.selectExpr("isbn", *details, "price AS list_price")
-    enriched = skew_join(sales.selectExpr(*sold), listed, "isbn")
+    # Sales that come from a join are searched by their ISBNs alone, not written out whole first.
+    enriched = long_tail_join(sales.selectExpr(*sold), listed, "isbn", hot=HotKeys(sales, "isbn"))
     return enriched.selectExpr(*sold, *details, "list_price")
 
 
 def sales_via_product(sales: DataFrame, product: DataFrame) -> DataFrame:
     """Give sales that point to a physical copy that copy's `isbn`, null if it is unknown."""
     copies = product.selectExpr("id AS product_id", "edition_id AS isbn")
-    return skew_join(sales.drop("isbn"), copies, "product_id", "left")
+    return long_tail_join(sales.drop("isbn"), copies, "product_id", "left")
 
 
 def edition_language_counts(books: DataFrame, editions: DataFrame) -> DataFrame:

@@ -52,6 +52,11 @@ def may_prove_broadcastable(rows: DataFrame) -> bool:
     return looks_too_large and any(step in _RESIZING_STEPS for step in _steps(plan))
 
 
+def broadcastable_rows(spark: SparkSession, row_bytes: int) -> int:
+    """How many rows of that size Spark will broadcast of its own accord."""
+    return max(_broadcast_limit(spark), 0) // row_bytes
+
+
 def is_plain_scan(rows: DataFrame) -> bool:
     """Whether `rows` come straight from files, so that they are cheap to read again."""
     return all(step in _SCANNING_STEPS for step in _steps(rows._jdf.queryExecution().analyzed()))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwork.operators.joins import HotKeys, fan_out_join, skew_join
+from shelfwork.operators.joins import HotKeys, fan_out_join, long_tail_join, skew_join
+from shelfwork.operators.reports import sales_via_product, sales_with_editions
 from shelfwork.sizing import tie_break
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, settings, work_done
 
 
 @pytest.fixture
@@ -93,3 +94,30 @@ def test_a_split_join_survives_lost_shuffle_files(spark, large, facts, details,
 def test_row_positions_break_ties_only_where_their_order_is_fixed(facts):
     assert "monotonically_increasing_id" in str(tie_break(facts.where("fact > 0")))
     assert "spark_partition_id" in str(tie_break(facts.distinct()))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_long_tail_join_shuffles_only_the_rows_of_rare_keys(spark, how):
+    left = spark.range(50_000, numPartitions=4).selectExpr(
+        "CASE WHEN id % 10 = 0 THEN id WHEN id % 10 > 1 THEN id % 100 END AS key", "id AS fact"
+    )
+    right = spark.range(10_000).selectExpr("int(if(id = 9, 7, id)) AS key", "id AS detail")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}), work_done(spark) as work:
+        joined = rows_of(long_tail_join(left, right, "key", how))
+    assert joined == rows_of(left.join(right, "key", how))
+    assert work["shuffled"] < 30_000
+
+
+def test_sales_are_not_written_out_between_their_copies_and_their_editions(spark, large):
+    unused = ("invoiceid", "user_id", "price", "discount_id", "sale_date")
+    sales = spark.range(900).selectExpr(
+        "id", "nullif(id % 9, 8) AS product_id", *(f"0 AS {name}" for name in unused)
+    )
+    product = spark.range(6).selectExpr("id", "string(id DIV 2) AS edition_id")
+    details = ("book_id", "editorial_name", "language", "info", "price")
+    editions = spark.range(2).selectExpr("string(id) AS isbn", *(f"id AS {n}" for n in details))
+    with work_done(spark) as work:
+        enriched = sales_with_editions(sales_via_product(sales, product), editions)
+        found = rows_of(enriched, "isbn", "list_price")
+    assert found == {("0", 0): 200, ("1", 1): 200}
+    assert work["wrote"] == 0
