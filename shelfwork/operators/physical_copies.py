@@ -4,19 +4,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from shelfwork.operators.joins import HotKeys, skew_join
-from shelfwork.operators.outcomes import first_that_applies
+from shelfwork.operators.joins import HotKeys, long_tail_join, skew_join
+from shelfwork.operators.outcomes import union_all
+from shelfwork.scratch import reusable
 
 
 def resolve_copies(sales: DataFrame, product: DataFrame) -> DataFrame:
     """All sales with their copy's edition in `isbn`, or with the `reason` `unknown_copy`.
 
-    A sale that names no copy is accepted, without an ISBN.
+    A sale that names no copy is accepted, without an ISBN. Rejected sales are found from the
+    distinct unknown ids, so reading just those does not shuffle all the others.
     """
     copies = product.selectExpr("id AS product_id", "edition_id AS isbn", "true AS is_copy")
-    reason = first_that_applies(unknown_copy="product_id IS NOT NULL AND is_copy IS NULL")
-    resolved = skew_join(sales.drop("isbn"), copies, "product_id", "left")
-    return resolved.selectExpr(*sales.columns, f"{reason} AS reason")
+    sold, hot = sales.drop("isbn"), HotKeys(sales, "product_id")
+    named = sales.select("product_id").dropna().distinct()
+    unknown = reusable(named.join(copies, "product_id", "left_anti"))
+    resolved = long_tail_join(sold, copies, "product_id", "left", hot)
+    unresolved = skew_join(sold, unknown, "product_id", "left_semi", hot)
+    parts = [
+        resolved.where("product_id IS NULL OR is_copy"),
+        unresolved.selectExpr("*", "'unknown_copy' AS reason"),
+    ]
+    return union_all(parts).select(*sales.columns, "reason")
 
 
 def due_prices(sales: DataFrame, editions: DataFrame, discounts: DataFrame) -> DataFrame:
@@ -27,7 +36,7 @@ def due_prices(sales: DataFrame, editions: DataFrame, discounts: DataFrame) -> D
     """
     listed = editions.selectExpr("isbn", "double(price) AS list_price")
     percents = discounts.selectExpr("id AS discount_id", "discount")
-    priced = skew_join(sales, listed, "isbn", "left", HotKeys(sales, "isbn"))
-    priced = skew_join(priced, percents, "discount_id", "left", HotKeys(sales, "discount_id"))
+    priced = long_tail_join(sales, listed, "isbn", "left", HotKeys(sales, "isbn"))
+    priced = long_tail_join(priced, percents, "discount_id", "left", HotKeys(sales, "discount_id"))
     due = "coalesce(list_price * (100 - discount) / 100, list_price) AS due_price"
     return priced.selectExpr(*sales.columns, "discount", due)

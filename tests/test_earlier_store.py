@@ -8,12 +8,14 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwork.operators.outcomes import accepted, rejected
+from shelfwork.operators.physical_copies import due_prices, resolve_copies
 from shelfwork.plans.loading.exchange import import_earlier_store
 from shelfwork.plans.reports.questions import business_questions_by_copy
 from shelfwork.plans.trading.requests import add_discounts
 from shelfwork.sources.store import Store
 from shelfwork.sources.warehouse import Warehouse
-from tests.support import assert_rows, failing_commits, write_table
+from tests.support import assert_rows, failing_commits, rows_of, settings, work_done, write_table
 
 THIRD = 100 / 3
 
@@ -70,3 +72,24 @@ def test_the_imported_store_is_worked_with_and_then_not_overwritten(
     assert_rows(Store(spark, out_dir).discounts.select("discount"), [(THIRD,), (20,)])
     with pytest.raises(ValueError, match="in use"):
         import_earlier_store(spark, earlier_dir, out_dir)
+
+
+def test_popular_sales_are_judged_and_priced_without_being_shuffled(spark):
+    sales = spark.range(60_000, numPartitions=4).selectExpr(
+        "element_at(array(0L, 1L, -1L, NULL), int(id % 4) + 1) AS product_id",
+        "string(id % 2) AS isbn",
+        "if(id % 2 = 0, 50L, NULL) AS discount_id",
+    )
+    many = spark.range(10_000)
+    product = many.selectExpr("id", "string(id) AS edition_id")
+    editions = many.selectExpr("string(id) AS isbn", "id + 10 AS price")
+    discounts = many.selectExpr("id", "double(id) AS discount")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}), work_done(spark) as work:
+        judged = resolve_copies(sales, product)
+        kept = rows_of(accepted(judged), "product_id", "isbn")
+        set_aside = rows_of(rejected(judged), "product_id", "isbn", "reason")
+        due = rows_of(due_prices(sales, editions, discounts), "discount", "due_price")
+    assert kept == {(0, "0"): 15_000, (1, "1"): 15_000, (None, None): 15_000}
+    assert set_aside == {(-1, None, "unknown_copy"): 15_000}
+    assert due == {(50, 5): 30_000, (None, 11): 30_000}
+    assert work["shuffled"] < 60_000
